@@ -1,0 +1,75 @@
+"""Global order without a single-task window: gapless row numbers and exact order statistics."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from farehouse.functions.columns import any_of
+from farehouse.operators.joins import join_with_null_keys
+from farehouse.sources.scratch import materialize
+
+
+def spread_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into consecutive ranges of even size, even when a large share of the rows tie.
+
+    Tied rows are parted by the input partition they came from, which stays the same when a task is retried.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Put a column ``name`` in front that counts from ``start`` in the given order, without gaps.
+
+    Each sorted range numbers its own rows and is then shifted by the size of the ranges before it. The ranges are
+    stored in between, so the sizes that were counted are those of the rows that are returned, whatever is retried.
+    Only one row per range leaves the cluster.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialize(spread_in_order(rows, order).withColumns(places))
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    for index, first_place, size in ranges:
+        shifts[index] = start - first_place
+        start += size
+    return ranged.select((F.col("_place") + F.lit(shifts)[F.col("_range")]).alias(name), *rows.columns)
+
+
+def values_at_ranks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Callable[[Column], Column]],
+    band_width: float,
+) -> DataFrame:
+    """Exact order statistics: for each group its ``size`` and, under each name, the value at the wanted rank.
+
+    ``ranks`` gives the rank, counted from 1 in ascending order, as a function of the group's size. Null values are
+    left out. No group is ever sorted whole: counts per band of ``band_width`` show which bands hold a wanted rank,
+    and only the distinct values of those bands are put in order.
+    """
+    copies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    copies = copies.withColumn("_band", F.floor(F.col(value) / band_width))
+    wanted = {name: rank(F.col("size")) for name, rank in ranks.items()}
+
+    group = Window.partitionBy(*keys)
+    bands = copies.groupBy(*keys, "_band").agg(F.sum("_copies").alias("_in_band"))
+    bands = bands.withColumns(
+        {
+            "_below": F.sum("_in_band").over(group.orderBy("_band")) - F.col("_in_band"),
+            "size": F.sum("_in_band").over(group),
+        }
+    )
+    bands = bands.where(any_of((rank - F.col("_below")).between(1, F.col("_in_band")) for rank in wanted.values()))
+
+    reached = F.col("_below") + F.sum("_copies").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    ranked = join_with_null_keys(copies, bands, [*keys, "_band"]).withColumn("_reached", reached)
+    found = (F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in wanted.items())
+    return ranked.groupBy(*keys).agg(F.max("size").alias("size"), *found)
+
+
+def share_rank(numerator: int, denominator: int) -> Callable[[Column], Column]:
+    """The lowest rank that covers the given share of a group, for :func:`values_at_ranks`."""
+    return lambda size: F.ceil(size * numerator / denominator)

@@ -1,0 +1,56 @@
+"""Appending new months to silver. Unlike a full build, this never shifts a trip key that was given out."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
+from farehouse.operators.silver import clean_trips
+from farehouse.session import local_table, run_together
+from farehouse.sources.months import Month, file_months, in_months
+from farehouse.sources.warehouse import Warehouse
+
+CLEAN = "silver.yellow_appended_clean"
+REJECTED = "silver.yellow_appended_rejected"
+LEDGER = "ops.loaded_months"
+
+LEDGER_SCHEMA = "file_year int, file_month int, last_trip_sk bigint, load_no int"
+
+
+def append_new_months(warehouse: Warehouse, bronze: DataFrame) -> list[Month]:
+    """Load the months that the ledger lacks as the next load, and return them.
+
+    A load writes only its own ``load_no`` partitions, and counts once it is in the ledger. One that stopped before
+    that is overwritten by the next.
+    """
+    ledger = warehouse.read_or_empty(LEDGER, LEDGER_SCHEMA).collect()
+    new_months = sorted(set(file_months(bronze)) - {Month(entry.file_year, entry.file_month) for entry in ledger})
+    if ledger and not new_months:
+        return []
+    load = {"load_no": max((entry.load_no for entry in ledger), default=0) + 1}
+    last_key = max((entry.last_trip_sk for entry in ledger), default=0)
+
+    trips = bronze.where(in_months(new_months))
+    writes = [
+        lambda: warehouse.replace_partition(CLEAN, clean_trips(trips, first_key=last_key + 1), load),
+        lambda: warehouse.replace_partition(REJECTED, quarantine_trips(trips, YELLOW_CONTRACT.rules()), load),
+    ]
+    appended, _ = run_together(warehouse.spark, writes)
+    keys_used = last_key + appended.count()
+    entries = [(*month, keys_used, load["load_no"]) for month in new_months]
+    warehouse.replace_partition(LEDGER, local_table(warehouse.spark, entries, LEDGER_SCHEMA), load)
+    return new_months
+
+
+def appended_trips(warehouse: Warehouse) -> DataFrame:
+    """The clean trips of all finished loads, with their ``load_no``."""
+    return _finished(warehouse, warehouse.read(CLEAN))
+
+
+def appended_quarantine(warehouse: Warehouse) -> DataFrame:
+    """The rejected rows of all finished loads, aligned by column name."""
+    return _finished(warehouse, warehouse.read_drifted(REJECTED))
+
+
+def _finished(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    latest = warehouse.read_or_empty(LEDGER, LEDGER_SCHEMA).agg(F.max("load_no")).first()[0]
+    return rows.where(F.col("load_no") <= (latest or 0))

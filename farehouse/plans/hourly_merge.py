@@ -1,0 +1,29 @@
+"""Keeping the hourly mart current without reading old trips again."""
+
+from pyspark.sql import DataFrame
+
+from farehouse.operators.combine import add_totals
+from farehouse.operators.marts import HOURLY_KEYS, HOURLY_TOTALS, hourly_measures, hourly_totals
+from farehouse.operators.silver import curate_trips
+from farehouse.sources.months import FILE_MONTH, file_months, in_months
+from farehouse.sources.warehouse import Warehouse
+
+CONTRIBUTIONS = "merged.hourly_totals_by_file"
+MART = "merged.mart_hourly_demand"
+
+
+def merge_hourly(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Merge whole monthly files, new or republished, into the hourly mart, and return it.
+
+    One hour can draw on several files, so the exact totals that each file contributes are kept. A delivery swaps
+    its months' contributions, and the mart is added up from them: hours appear, change or vanish accordingly, and
+    repeating a merge changes nothing.
+    """
+    contributions = hourly_totals(curate_trips(delivered, FILE_MONTH), FILE_MONTH)
+    warehouse.recover(CONTRIBUTIONS)
+    if warehouse.exists(CONTRIBUTIONS):
+        untouched = warehouse.read(CONTRIBUTIONS).where(~in_months(file_months(delivered)))
+        stored = warehouse.rewrite(CONTRIBUTIONS, untouched.unionByName(contributions))
+    else:
+        stored = warehouse.replace(CONTRIBUTIONS, contributions)
+    return warehouse.replace(MART, hourly_measures(add_totals(stored, HOURLY_KEYS, HOURLY_TOTALS)))

@@ -1,0 +1,52 @@
+"""Where the parts of one lakehouse lie."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from farehouse.sources.raw_zone import RawZone
+from farehouse.sources.scratch import run_folder
+from farehouse.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Lakehouse:
+    raw: RawZone
+    lookup_csv: str
+    warehouse: Warehouse
+    export_dir: str
+    report_dir: str
+
+    @classmethod
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str,
+        raw: str | None = None,
+        lookup: str | None = None,
+        warehouse: str | None = None,
+        exports: str | None = None,
+        reports: str | None = None,
+    ) -> "Lakehouse":
+        """The usual layout below ``root``, except for the parts given a path of their own."""
+        return cls(
+            raw=RawZone(spark, raw or f"{root}/raw"),
+            lookup_csv=lookup or f"{root}/lookup/zones.csv",
+            warehouse=Warehouse(spark, warehouse or f"{root}/warehouse"),
+            export_dir=exports or f"{root}/exports",
+            report_dir=reports or f"{root}/reports",
+        )
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+
+def trial_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
+    """An empty lakehouse in the cluster's shared folder, for a run that must not touch a real one."""
+    return Lakehouse.under(spark, run_folder(spark, label))
+
+
+def trial_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """The warehouse of a new :func:`trial_lakehouse`."""
+    return trial_lakehouse(spark, label).warehouse

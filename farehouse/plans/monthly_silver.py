@@ -1,0 +1,130 @@
+"""Silver kept by file month, with the jobs that need it: backfill, reconciliation and quarantine replay.
+
+Months load independently of each other, so these clean rows carry no trip key. ``pass_no`` is the validation that
+let a row in: 0 for its load, and 1, 2, ... for replays of the quarantine.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.functions.amounts import exact_sum, money
+from farehouse.operators.combine import side_by_side
+from farehouse.operators.contract import YELLOW_CONTRACT, TripContract, quarantine_trips
+from farehouse.operators.gates import layer_counts, verdict
+from farehouse.operators.marts import count_rows, run_summary
+from farehouse.operators.silver import curate_trips
+from farehouse.session import run_together
+from farehouse.sources.months import FILE_MONTH, Month, file_months, in_months
+from farehouse.sources.scratch import materialize
+from farehouse.sources.warehouse import Warehouse
+
+CLEAN = "silver.yellow_monthly_clean"
+REJECTED = "silver.yellow_monthly_rejected"
+RUN_LOG = "ops.backfill_log"
+REPLAY_INPUT = "staging.replayed_quarantine"
+
+RUN_LOG_SCHEMA = (
+    "file_year int, file_month int, attempt int, raw_rows bigint, clean_rows bigint, rejected_rows bigint, "
+    "pickup_zones bigint, airport_trips bigint, gross_revenue double, acceptance_rate_pct double"
+)
+
+
+def load_all_months(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Replace both tables with a fresh split of all months at once."""
+    clean, rejected = _split(bronze)
+    writes = [
+        lambda: warehouse.replace(CLEAN, clean, ["pass_no", *FILE_MONTH]),
+        lambda: warehouse.replace(REJECTED, rejected, FILE_MONTH),
+    ]
+    run_together(warehouse.spark, writes)
+
+
+def backfill(warehouse: Warehouse, bronze: DataFrame, max_months: int | None = None) -> DataFrame:
+    """Load the months that the run log lacks, oldest first, and return the log.
+
+    A month is logged, with its summary and the number of this attempt, only once both of its outputs are complete.
+    An unfinished month is therefore loaded again, over whatever it left behind. ``max_months`` ends the attempt
+    early, for example to fit a maintenance window.
+    """
+    if _replay_is_unfinished(warehouse):
+        raise RuntimeError("A quarantine replay was cut short; run it again before loading more months")
+    remaining = sorted(set(file_months(bronze)) - set(file_months(warehouse.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA))))
+    if remaining:
+        attempt = int(warehouse.read_note("backfill-attempts") or 0) + 1
+        warehouse.write_note("backfill-attempts", str(attempt))
+        for month in remaining[:max_months]:
+            _load_month(warehouse, bronze.where(in_months([month])), month, attempt)
+    return warehouse.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA)
+
+
+def reconcile_months(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """Compare the raw files as they are now with stored silver, month by month.
+
+    ``total_failed_rows`` is what the whole-table gate would see. It can be lower than any month's difference,
+    because a month that shrank hides one that grew.
+    """
+    counts = materialize(layer_counts(bronze, warehouse.read(CLEAN), warehouse.read(REJECTED), FILE_MONTH))
+    difference = F.col("raw_rows") - F.col("clean_rows") - F.col("rejected_rows")
+    return counts.withColumns(
+        {
+            "failed_rows": F.abs(difference),
+            "status": verdict(difference),
+            "total_failed_rows": counts.agg(F.abs(F.sum(difference))).scalar(),
+        }
+    )
+
+
+def replay_quarantine(warehouse: Warehouse, contract: TripContract) -> DataFrame:
+    """Judge the stored quarantine by ``contract``, move the rows that now pass, and report on each month.
+
+    Both tables are written from a copy of the quarantine, and the recovered rows get a partition of their own. A
+    replay that stops halfway is redone from the same copy, so no row is lost or doubled.
+    """
+    pass_no = _finished_replays(warehouse) + 1
+    if not _replay_is_unfinished(warehouse):
+        warehouse.replace(REPLAY_INPUT, warehouse.read_drifted(REJECTED))
+        warehouse.write_tag(REPLAY_INPUT, str(pass_no))
+    quarantined = warehouse.read(REPLAY_INPUT)
+    recovered, still_rejected = _split(quarantined, contract)
+    writes = [
+        lambda: warehouse.replace_partition(CLEAN, recovered, {"pass_no": pass_no}, FILE_MONTH),
+        lambda: warehouse.replace(REJECTED, still_rejected, FILE_MONTH),
+    ]
+    run_together(warehouse.spark, writes)
+    warehouse.write_note("finished-replays", str(pass_no))
+
+    is_recovered = F.col("pass_no") == pass_no
+    clean = warehouse.read(CLEAN).groupBy(*FILE_MONTH).agg(
+        F.count_if(~is_recovered).alias("clean_before"),
+        F.count_if(is_recovered).alias("recovered_rows"),
+        money(exact_sum(F.when(is_recovered, F.col("total_amount")))).alias("recovered_revenue"),
+        F.count("*").alias("clean_after"),
+    )
+    before = count_rows(quarantined, "rejected_before", FILE_MONTH)
+    after = count_rows(warehouse.read(REJECTED), "rejected_after", FILE_MONTH)
+    figures = ("clean_before", "rejected_before", "recovered_rows", "recovered_revenue", "clean_after", "rejected_after")
+    return side_by_side([clean, before, after], FILE_MONTH).fillna(0).select(*FILE_MONTH, *figures)
+
+
+def _split(bronze: DataFrame, contract: TripContract = YELLOW_CONTRACT) -> tuple[DataFrame, DataFrame]:
+    clean = curate_trips(bronze, FILE_MONTH, contract).withColumn("pass_no", F.lit(0))
+    return clean, quarantine_trips(bronze, contract.rules())
+
+
+def _load_month(warehouse: Warehouse, trips: DataFrame, month: Month, attempt: int) -> None:
+    clean, rejected = _split(trips)
+    writes = [
+        lambda: warehouse.replace_partition(CLEAN, clean, {"pass_no": 0, **month._asdict()}),
+        lambda: warehouse.replace_partition(REJECTED, rejected, month._asdict()),
+    ]
+    summary = run_summary(trips, *run_together(warehouse.spark, writes))
+    labels = (F.lit(value).alias(name) for name, value in {**month._asdict(), "attempt": attempt}.items())
+    warehouse.replace_partition(RUN_LOG, summary.select(*labels, "*"), month._asdict())
+
+
+def _finished_replays(warehouse: Warehouse) -> int:
+    return int(warehouse.read_note("finished-replays") or 0)
+
+
+def _replay_is_unfinished(warehouse: Warehouse) -> bool:
+    return warehouse.read_tag(REPLAY_INPUT) == str(_finished_replays(warehouse) + 1)
