@@ -63,7 +63,7 @@ def from_epoch_micros(micros: Column) -> Column:
 
 def day_name(date: Column | str) -> Column:
     """Full English name of the weekday."""
-    return F.lit(list(DAY_NAMES))[F.weekday(date)]
+    return F.get(F.lit(list(DAY_NAMES)), F.weekday(date))
 
 
 def is_weekend(date: Column | str) -> Column:

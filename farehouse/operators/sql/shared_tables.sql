@@ -161,7 +161,8 @@ release_fields AS (
         line_no,
         regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,"]*),', 1) AS written,
         [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') FOR field IN written] AS fields,
-        (len(written) = 4 AND array_to_string(written, ',') = line_text AND fields[1] ~ '[0-9]{1,18}') IS TRUE AS is_valid
+        len(written) = 4 AND array_to_string(written, ',') = line_text
+            AND regexp_full_match(ifnull(fields[1], ''), '[0-9]{1,18}') AS is_valid
     FROM zone_lookup_lines
     WHERE line_text <> '' AND line_no > (SELECT min(line_no) FROM zone_lookup_lines)
 ),

@@ -16,7 +16,6 @@ from farehouse.plans.lakehouse import Lakehouse
 from farehouse.session import run_together
 from farehouse.sources.exports import export_csv
 from farehouse.sources.warehouse import Warehouse
-from farehouse.sources.zone_lookup import read_zone_csv
 
 BRONZE_TRIPS = "bronze.yellow_trips"
 ZONES = "bronze.taxi_zones"
@@ -38,8 +37,7 @@ def build(lake: Lakehouse, export: bool = True) -> DataFrame:
 
 def read_inputs(lake: Lakehouse) -> list[DataFrame]:
     """The raw yellow trips and the zone lookup. Raises ``FileNotFoundError`` if either is missing."""
-    readers = [partial(lake.raw.read, "yellow"), partial(read_zone_csv, lake.spark, lake.lookup_csv)]
-    return run_together(lake.spark, readers)
+    return run_together(lake.spark, [partial(lake.raw.read, "yellow"), lake.zones])
 
 
 def build_silver(warehouse: Warehouse, bronze: DataFrame, zones: DataFrame) -> None:

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.raw_zone import RawZone
 from farehouse.sources.scratch import run_folder
 from farehouse.sources.warehouse import Warehouse
+from farehouse.sources.zone_lookup import read_zone_csv
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class Lakehouse:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    def zones(self) -> DataFrame:
+        """The zone lookup, from its CSV file."""
+        return read_zone_csv(self.spark, self.lookup_csv)
+
 
 def trial_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
     """An empty lakehouse in the cluster's shared folder, for a run that must not touch a real one."""

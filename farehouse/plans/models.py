@@ -9,10 +9,11 @@ from farehouse.functions.amounts import exact_sum, money
 from farehouse.functions.columns import or_zero
 from farehouse.operators import marts
 from farehouse.operators.column_tests import check_not_null, check_unique
-from farehouse.operators.combine import stack
+from farehouse.operators.combine import add_totals, stack
 from farehouse.operators.enrich import enrich_trips
 from farehouse.operators.silver import stage_trips
 from farehouse.plans.build import CLEAN, ZONES
+from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
 
 LAYER = "models"
@@ -35,13 +36,11 @@ NOT_NULL = {
 }
 UNIQUE = {STAGED: "trip_sk", ENRICHED: "trip_sk"}
 
-# How many trips a row of each model stands for, and where it keeps their revenue.
-_COVERAGE = {
-    STAGED: ("1", "total_amount"),
-    ENRICHED: ("1", "total_amount"),
-    HOURLY: ("trips", "gross_revenue"),
-    ZONE: ("trips", "gross_revenue"),
-    AIRPORT: ("airport_trips", "airport_revenue"),
+# The grain of each mart, and its column of trip counts.
+_MART_GRAINS = {
+    HOURLY: (marts.HOURLY_KEYS, "trips"),
+    ZONE: (marts.ZONE_KEYS, "trips"),
+    AIRPORT: (("pickup_date", *marts.ZONE_KEYS), "airport_trips"),
 }
 
 
@@ -63,16 +62,26 @@ def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Each model's kind and size, with the trips and revenue it covers, to show that no join lost or added any."""
+    """Each model's kind and size, with the trips and revenue it covers, to show that no join lost or added any.
+
+    A mart's revenue is that of the trips behind its rows, since its own figures are rounded row by row.
+    """
+    finest = ["is_airport_trip", *marts.HOURLY_KEYS, *marts.ZONE_KEYS]
+    billed = materialize(models[ENRICHED].groupBy(*finest).agg(exact_sum("total_amount").alias("revenue")))
+
+    def coverage(name: str) -> DataFrame:
+        if name not in _MART_GRAINS:
+            return models[name].agg(F.count("*"), F.count("*"), money(exact_sum("total_amount")))
+        grain, trips = _MART_GRAINS[name]
+        behind = add_totals(billed.where("is_airport_trip = 1") if name == AIRPORT else billed, grain, ["revenue"])
+        rows = models[name].join(behind, list(grain), "left")
+        return rows.agg(F.count("*"), or_zero(F.sum(trips)), money(F.sum("revenue")))
+
     return stack(
-        models[name].agg(
-            F.lit(name).alias("model"),
-            F.lit("view" if name == STAGED else "table").alias("kind"),
-            F.count("*").alias("row_count"),
-            or_zero(F.sum(F.expr(trips))).alias("trips"),
-            money(exact_sum(revenue)).alias("revenue"),
-        )
-        for name, (trips, revenue) in _COVERAGE.items()
+        coverage(name)
+        .select(F.lit(name), F.lit("view" if name == STAGED else "table"), "*")
+        .toDF("model", "kind", "row_count", "trips", "revenue")
+        for name in models
     )
 
 

@@ -33,6 +33,12 @@ class Month(NamedTuple):
         _, length = calendar.monthrange(*self)
         return [date(*self, day) for day in range(1, length + 1)]
 
+    @classmethod
+    def parse(cls, text: str) -> "Month":
+        """The month written as ``YYYY-MM``."""
+        first_day = date.fromisoformat(f"{text}-01")
+        return cls(first_day.year, first_day.month)
+
     @classmethod
     def of_folder(cls, path: str) -> "Month":
         """The month named by the last two ``name=number`` parts of a path."""

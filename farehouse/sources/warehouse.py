@@ -78,9 +78,8 @@ class Warehouse:
             return self.replace(table, rows)
         if kind != "view":
             raise ValueError(f"A model is a table or a view, not {kind!r}")
-        view = table.partition(".")[2]
-        rows.createOrReplaceTempView(view)
-        return self.spark.table(view)
+        rows.createOrReplaceTempView(table.partition(".")[2])
+        return rows
 
     def replace_partition(
         self, table: str, rows: DataFrame, partition: Mapping[str, int], partition_by: Sequence[str] = ()

@@ -9,7 +9,6 @@ from farehouse.functions.clock import month_start
 from farehouse.functions.columns import any_of
 from farehouse.operators.combine import stack
 from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
-from farehouse.operators.joins import join_with_null_keys
 from farehouse.operators.services import TRIP_IDENTITY, with_common_times
 from farehouse.operators.silver import curate_trips
 from farehouse.session import run_together
@@ -110,7 +109,8 @@ class RefundLinks(StreamJob):
         return [self.each_batch(trips, self.links_table, self.store)]
 
     def store(self, trips: DataFrame, batch_id: int) -> None:
-        billed = with_common_times(trips).select(*TRIP_IDENTITY, "total_amount").dropna().where("total_amount <> 0")
+        identified = with_common_times(trips).dropna(subset=list(TRIP_IDENTITY))
+        billed = identified.select(*TRIP_IDENTITY, "total_amount").where("total_amount <> 0")
         earlier = self._ledger.earlier(billed, batch_id)
         new = self._ledger.add(billed, earlier, batch_id)
         known = stack([earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])

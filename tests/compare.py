@@ -1,21 +1,23 @@
 """Holding a Spark result against the answer that DuckDB gives for a SQL statement."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
 
 from farehouse.crosscheck import with_shared_tables
 
 
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection that sees each table of a data folder under its name."""
+    """An in-memory connection that holds each table of a data folder under its name."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
+        # Parquet statistics leave NaN out, and DuckDB would settle comparisons by them if it read the files itself.
+        connection.from_arrow(pq.read_table(table)).create(table.stem)
     return connection
 
 
@@ -24,9 +26,9 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
     return connect(data_dir).sql(with_shared_tables(statement)).fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(found: pa.Table, statement: str, data_dir: str) -> None:
     """Column names, their order and types, and the rows in any order must agree; doubles to eleven digits."""
-    found, expected = actual.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
+    expected = connect(data_dir).sql(statement).to_arrow_table()
     assert _shape(found) == _shape(expected)
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_in_order(found), _in_order(expected), strict=True):
