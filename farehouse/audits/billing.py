@@ -7,7 +7,7 @@ from farehouse.functions.amounts import cents, exact_sum, finite, money_or_zero
 from farehouse.functions.columns import add_up, or_zero
 from farehouse.operators.contract import YELLOW_CONTRACT, is_accepted
 from farehouse.operators.joins import lookup_join
-from farehouse.operators.ordering import share_rank, values_at_ranks
+from farehouse.operators.quantiles import share_rank, values_at_ranks
 from farehouse.operators.services import ROUTE, TRIP_IDENTITY, YELLOW_CHARGES, with_common_times
 from farehouse.sources.months import FILE_MONTH
 from farehouse.sources.scratch import materialize

@@ -3,6 +3,7 @@
 import argparse
 import json
 import sys
+import traceback
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -14,15 +15,14 @@ from farehouse.operators.contract import YELLOW_CONTRACT
 from farehouse.operators.services import unify_services
 from farehouse.operators.silver import MissingFields
 from farehouse.plans import (
-    append,
     build,
     drill,
     hourly_merge,
     housekeeping,
+    loads,
     lookup,
     models,
     monthly_run,
-    monthly_silver,
     other_feeds,
     quality,
     release,
@@ -68,6 +68,13 @@ def full_build(lake: Lakehouse, _: Namespace) -> DataFrame:
     return build.build(lake)
 
 
+def refresh_gold(lake: Lakehouse, _: Namespace) -> DataFrame:
+    """Rebuild gold and the CSV products from stored silver, as after an append, backfill or replay."""
+    summary = build.build_gold(lake.warehouse, *build.read_inputs(lake))
+    build.export_gold(lake)
+    return summary
+
+
 def check(lake: Lakehouse, _: Namespace) -> None:
     """Run the release gates and save the report."""
     quality.check(lake)
@@ -97,24 +104,24 @@ def release_months(lake: Lakehouse, _: Namespace) -> DataFrame:
 
 
 def backfill(lake: Lakehouse, args: Namespace) -> DataFrame:
-    """Load the landed months into monthly silver, resuming from the run log."""
-    return monthly_silver.backfill(lake.warehouse, lake.raw.read("yellow"), args.max_months)
+    """Load the landed months into silver one by one, resuming from the log."""
+    return loads.backfill(lake.warehouse, lake.raw.read("yellow"), args.max_months)
 
 
 def reconcile(lake: Lakehouse, _: Namespace) -> None:
-    """Compare the raw zone with monthly silver."""
-    _require_passes(monthly_silver.reconcile_months(lake.warehouse, lake.raw.read("yellow")))
+    """Compare the raw zone with silver, month by month."""
+    _require_passes(loads.reconcile_months(lake.warehouse, lake.raw.read("yellow")))
 
 
 def replay(lake: Lakehouse, args: Namespace) -> DataFrame:
-    """Judge the monthly quarantine again under other limits."""
+    """Judge the quarantine again under other limits."""
     contract = replace(YELLOW_CONTRACT, min_miles=args.min_miles, max_minutes=args.max_minutes)
-    return monthly_silver.replay_quarantine(lake.warehouse, contract)
+    return loads.replay_quarantine(lake.warehouse, contract)
 
 
 def append_months(lake: Lakehouse, _: Namespace) -> None:
     """Append newly landed months to silver, keeping existing trip keys."""
-    months = append.append_new_months(lake.warehouse, lake.raw.read("yellow"))
+    months = loads.append_new_months(lake.warehouse, lake.raw.read("yellow"))
     print(f"appended: {', '.join(map(str, months)) or 'nothing'}")
 
 
@@ -154,7 +161,8 @@ def build_other_feeds(lake: Lakehouse, _: Namespace) -> None:
 
 def stream(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Let a streaming job catch up with the raw zone, or keep following it."""
-    job, trips = STREAM_JOBS[args.job](lake), read_trip_stream(lake.raw, args.files_per_batch)
+    job = STREAM_JOBS[args.job](lake)
+    trips = read_trip_stream(lake.raw, args.files_per_batch, dict(args.column), args.since)
     if args.every:
         job.start(trips, processingTime=args.every)
         lake.spark.streams.awaitAnyTermination()
@@ -194,6 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--force", action="store_true", help="replace the month if it is landed")
 
     command("build", full_build)
+    command("gold", refresh_gold)
     command("check", check)
     command("models", build_models)
     command("check-models", check_models)
@@ -222,6 +231,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("job", choices=STREAM_JOBS)
     option("--every", metavar="INTERVAL", help="keep running and look for files this often, such as '5 minutes'")
     option("--files-per-batch", type=int, default=1000)
+    option("--column", nargs=2, action="append", default=[], metavar=("NAME", "TYPE"), help="a drifted or added column")
+    option("--since", type=Month.parse, metavar="YYYY-MM", help="leave out the files of earlier months")
 
     option = command("demo", demo)
     option("--rows", type=int, default=500)
@@ -245,14 +256,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = _run(SparkSession.getActiveSession() or build_session(), args)
+        if result is not None:
+            result.show(ROWS_SHOWN, truncate=False)
     except quality.ReleaseBlocked as failure:
         print(failure, file=sys.stderr)
         return 1
     except (FileExistsError, FileNotFoundError, InvalidLanding, MissingFields, RunInProgress) as error:
         print(error, file=sys.stderr)
         return 2
-    if result is not None:
-        result.show(ROWS_SHOWN, truncate=False)
+    except Exception:
+        # Python's own status for an uncaught error is 1, which a scheduler would take for a verdict on the data.
+        traceback.print_exc()
+        return 2
     return 0
 
 

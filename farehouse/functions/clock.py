@@ -14,14 +14,18 @@ from farehouse.functions.columns import as_column
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # Slot widths, in minutes.
+MINUTE = 1
 QUARTER_HOUR = 15
 HOUR = 60
 DAY = 24 * HOUR
 
 HOURS_PER_WEEK = 168
+MICROS_PER_MINUTE = 60_000_000
 
 EPOCH = datetime(1970, 1, 1)
 
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def wall_clock(moment: datetime) -> Column:
     """A zone-less literal; ``lit`` would read the value in the machine's time zone."""
@@ -47,8 +51,9 @@ def minutes(count: int) -> Column:
 
 def slot_number(time: Column | str, width: int) -> Column:
     """Number of the ``width``-minute slot that holds ``time``, counted from the start of 1970."""
-    days = F.unix_date(as_column(time).cast("date")).cast("long")
-    return F.floor((days * DAY + F.hour(time) * HOUR + F.minute(time)) / width)
+    # The cast drops fractions towards zero, so seconds are counted from an instant before any record.
+    seconds = (as_column(time) - wall_clock(datetime.min)).cast("long") - (EPOCH - datetime.min).total_seconds()
+    return F.floor(seconds / (60 * width))
 
 
 def slot_start(number: Column | str, width: int) -> Column:
@@ -56,9 +61,14 @@ def slot_start(number: Column | str, width: int) -> Column:
     return wall_clock(EPOCH) + minutes(width) * as_column(number)
 
 
+def epoch_micros(time: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock time. Arithmetic on these is far cheaper than on times."""
+    return F.call_function("div", as_column(time) - wall_clock(EPOCH), F.expr(_MICROSECOND))
+
+
 def from_epoch_micros(micros: Column) -> Column:
-    """The wall-clock time that lies ``micros`` microseconds after the start of 1970."""
-    return wall_clock(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    """The inverse of :func:`epoch_micros`."""
+    return wall_clock(EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def day_name(date: Column | str) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import add, and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,11 @@ def array_total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def within_groups(*keys: Column | str) -> WindowSpec:
+    """A window over many small groups. Spark sorts fast only on the first key, so a hash of all keys goes in front."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

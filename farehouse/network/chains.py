@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.amounts import exact_sum, ratio
 from farehouse.functions.clock import QUARTER_HOUR, elapsed_seconds, slot_number
 from farehouse.operators.combine import stack
-from farehouse.operators.ordering import number_rows
+from farehouse.operators.numbering import number_rows
 from farehouse.operators.services import ROUTE
 from farehouse.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.network.graph import iterate
 from farehouse.operators.combine import stack
-from farehouse.operators.ordering import share_rank, values_at_ranks
+from farehouse.operators.quantiles import share_rank, values_at_ranks
 from farehouse.sources.scratch import materialize
 
 PAIR = ["from_id", "to_id"]

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import minutes, slot_number
-from farehouse.functions.columns import all_of
+from farehouse.functions.clock import MICROS_PER_MINUTE, epoch_micros
+from farehouse.functions.columns import all_of, within_groups
 from farehouse.operators.combine import stack
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 32
+REACHES_PER_SLOT = 6
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -53,31 +54,33 @@ def nearest_event(
     direction: Literal["at_or_before", "after"],
     within_minutes: int,
 ) -> DataFrame:
-    """As-of join: add to each probe a struct ``match`` with the nearest event of the same keys, or null.
+    """As-of join: give each probe the columns of the nearest event with the same keys, and ``seconds_apart``.
 
-    Both sides have a time column ``at`` and one row per key and instant. ``match`` holds the event's ``at`` and its
-    other columns. Time is cut into slots as wide as the tolerance, and only one event of each slot is passed on to
-    its neighbour, so no task sees more than the instants of one key in one slot.
+    Both sides have a time column ``at`` and one row per key and instant, and events hold no nulls. Without an event
+    in reach, the added columns are null. Time is cut into slots a few times as wide as the reach, and an event near
+    an edge also shows in the neighbouring slot, so no task must take more than the instants of one key in one slot.
     """
-    is_probe = F.col("_is_probe")
-    if direction == "at_or_before":
-        nearest_by, neighbour, towards_probe = F.max_by, 1, [F.asc("at"), is_probe.asc()]
-    else:
-        nearest_by, neighbour, towards_probe = F.min_by, -1, [F.desc("at"), is_probe.desc()]
-
-    slot = slot_number("at", within_minutes)
-    details = [name for name in events.columns if name not in keys]
-    in_own_slot = events.withColumn("_slot", slot)
-    passed_on = (
-        in_own_slot.groupBy(*keys, "_slot")
-        .agg(*(nearest_by(name, "at").alias(name) for name in details))
-        .withColumn("_slot", F.col("_slot") + neighbour)
-    )
-    candidates = stack([in_own_slot, passed_on]).select(
-        *keys, "_slot", "at", F.struct(*details).alias("match"), F.lit(False).alias("_is_probe")
+    reach = within_minutes * MICROS_PER_MINUTE
+    position, is_probe = F.col("_position"), F.isnotnull("at")
+    # Looking ahead is looking back in reversed time, with an event at the probe's own instant left out.
+    sign, tie_order = (1, is_probe.asc()) if direction == "at_or_before" else (-1, is_probe.desc())
+
+    def slot_of(place: Column) -> Column:
+        return F.floor(place / (reach * REACHES_PER_SLOT))
+
+    slots_in_reach = F.explode(F.sequence(slot_of(position), slot_of(position + reach)))
+    timeline = stack(
+        [
+            probes.withColumn("_position", sign * epoch_micros("at")).withColumn("_slot", slot_of(position)),
+            events.withColumn("_position", sign * epoch_micros("at")).withColumn("_slot", slots_in_reach).drop("at"),
+        ]
     )
-    timeline = stack([probes.withColumns({"_slot": slot, "_is_probe": F.lit(True)}), candidates])
-    so_far = Window.partitionBy(*keys, "_slot").orderBy(*towards_probe).rowsBetween(Window.unboundedPreceding, 0)
-    matched = timeline.withColumn("match", F.last("match", ignorenulls=True).over(so_far)).where(is_probe)
-    close_enough = F.abs(F.col("match.at") - F.col("at")) <= minutes(within_minutes)
-    return matched.select(*probes.columns, F.when(close_enough, F.col("match")).alias("match"))
+    details = [name for name in events.columns if name not in (*keys, "at")]
+    passed_on = {"_event_position": F.when(~is_probe, position), **{name: F.col(name) for name in details}}
+    so_far = within_groups(*keys, "_slot").orderBy(position, tie_order).rowsBetween(Window.unboundedPreceding, 0)
+    latest = timeline.withColumns({name: F.last(value, True).over(so_far) for name, value in passed_on.items()})
+
+    apart = position - F.col("_event_position")
+    added = {"seconds_apart": apart / 1e6, **{name: F.col(name) for name in details}}
+    matches = (F.when(apart <= reach, value).alias(name) for name, value in added.items())
+    return latest.where(is_probe).select(*probes.columns, *matches)

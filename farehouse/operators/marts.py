@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum, finite, money, rounded_mean, tip_rate
 from farehouse.functions.clock import day_name
-from farehouse.operators.combine import add_totals, side_by_side, stack
+from farehouse.functions.columns import or_zero
+from farehouse.operators.combine import add_totals, stack
 from farehouse.operators.enrich import join_zone
 
 HOURLY_KEYS = ("pickup_date", "pickup_hour")
@@ -120,20 +121,18 @@ def count_distinct_values(rows: DataFrame, column: str, name: str, by: Sequence[
 
 def run_summary(bronze: DataFrame, clean: DataFrame, rejected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Row counts of the three layers, each taken on its own, with coverage, revenue and the acceptance rate."""
-    clean_figures = clean.groupBy(*by).agg(
-        F.count("*").alias("clean_rows"),
-        F.count_if(F.col("is_airport_trip") == 1).alias("airport_trips"),
-        money(exact_sum("total_amount")).alias("gross_revenue"),
+    airport_trips = F.count_if(F.col("is_airport_trip") == 1).alias("airport_trips")
+    by_zone = clean.groupBy(*by, "pickup_location_id").agg(*trips_and_revenue(), airport_trips)
+    layers = stack([count_rows(bronze, "raw_rows", by), count_rows(rejected, "rejected_rows", by), by_zone])
+    return layers.groupBy(*by).agg(
+        or_zero(F.sum("raw_rows")).alias("raw_rows"),
+        or_zero(F.sum("trips")).alias("clean_rows"),
+        or_zero(F.sum("rejected_rows")).alias("rejected_rows"),
+        F.count("pickup_location_id").alias("pickup_zones"),
+        or_zero(F.sum("airport_trips")).alias("airport_trips"),
+        money(F.sum("revenue")).alias("gross_revenue"),
+        rounded_mean(or_zero(F.sum("trips")) * 100, F.sum("raw_rows")).alias("acceptance_rate_pct"),
     )
-    figures = [
-        count_rows(bronze, "raw_rows", by),
-        count_rows(rejected, "rejected_rows", by),
-        count_distinct_values(clean, "pickup_location_id", "pickup_zones", by),
-        clean_figures,
-    ]
-    counts = ["raw_rows", "clean_rows", "rejected_rows", "pickup_zones", "airport_trips"]
-    acceptance_rate = rounded_mean(F.col("clean_rows") * 100, "raw_rows").alias("acceptance_rate_pct")
-    return side_by_side(figures, by).fillna(0, counts).select(*by, *counts, "gross_revenue", acceptance_rate)
 
 
 def mart_row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Global order without a single-task window: gapless row numbers and exact order statistics."""
+"""Exact order statistics for groups of any size."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,34 +7,6 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.columns import any_of
 from farehouse.operators.joins import join_with_null_keys
-from farehouse.sources.scratch import materialize
-
-
-def spread_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into consecutive ranges of even size, even when a large share of the rows tie.
-
-    Tied rows are parted by the input partition they came from, which stays the same when a task is retried.
-    """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Put a column ``name`` in front that counts from ``start`` in the given order, without gaps.
-
-    Each sorted range numbers its own rows and is then shifted by the size of the ranges before it. The ranges are
-    stored in between, so the sizes that were counted are those of the rows that are returned, whatever is retried.
-    Only one row per range leaves the cluster.
-    """
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ranged = materialize(spread_in_order(rows, order).withColumns(places))
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    for index, first_place, size in ranges:
-        shifts[index] = start - first_place
-        start += size
-    return ranged.select((F.col("_place") + F.lit(shifts)[F.col("_range")]).alias(name), *rows.columns)
 
 
 def values_at_ranks(

@@ -1,6 +1,7 @@
 """The full build: raw monthly files and the zone lookup to bronze, silver, gold and CSV products.
 
-Every step replaces its tables whole, so a rerun gives the same rows and nothing of a replaced file survives.
+Every step replaces its tables whole, so a rerun gives the same rows and nothing of a replaced file survives. Silver
+rows also record the file they came in and their ``load_no``, so that :mod:`farehouse.plans.loads` can add to them.
 """
 
 from functools import partial
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from farehouse.operators import marts
 from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
 from farehouse.operators.gates import AIRPORT_MART, HOURLY_MART, ZONE_MART
-from farehouse.operators.silver import clean_trips, require_contracted_fields
+from farehouse.operators.silver import clean_trips
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.session import run_together
 from farehouse.sources.exports import export_csv
+from farehouse.sources.months import FILE_MONTH
+from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
 
 BRONZE_TRIPS = "bronze.yellow_trips"
@@ -28,8 +31,8 @@ RUN_SUMMARY = "gold.pipeline_run_summary"
 def build(lake: Lakehouse, export: bool = True) -> DataFrame:
     """Build every layer and return the stored run summary. Missing inputs fail before anything is written."""
     bronze, zones = read_inputs(lake)
-    build_silver(lake.warehouse, bronze, zones)
-    summary = build_gold(lake.warehouse, bronze)
+    build_silver(lake.warehouse, bronze)
+    summary = build_gold(lake.warehouse, bronze, zones)
     if export:
         export_gold(lake)
     return summary
@@ -40,23 +43,21 @@ def read_inputs(lake: Lakehouse) -> list[DataFrame]:
     return run_together(lake.spark, [partial(lake.raw.read, "yellow"), lake.zones])
 
 
-def build_silver(warehouse: Warehouse, bronze: DataFrame, zones: DataFrame) -> None:
-    """Store the lookup, and every raw trip in either the clean table or the quarantine."""
-    require_contracted_fields(bronze)
+def build_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Store every raw trip in either the clean table or the quarantine.
+
+    A contracted field that is missing, or a code that does not fit, fails while the old tables are still in place.
+    """
     writes = [
-        lambda: store_clean(warehouse, bronze),
-        lambda: store_rejected(warehouse, bronze),
-        lambda: warehouse.replace(ZONES, zones),
+        partial(store_first_load, warehouse, CLEAN, clean_trips(bronze, FILE_MONTH)),
+        partial(store_first_load, warehouse, REJECTED, quarantine_trips(bronze, YELLOW_CONTRACT.rules())),
     ]
     run_together(warehouse.spark, writes)
 
 
-def store_clean(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    return warehouse.replace(CLEAN, clean_trips(bronze))
-
-
-def store_rejected(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    return warehouse.replace(REJECTED, quarantine_trips(bronze, YELLOW_CONTRACT.rules()))
+def store_first_load(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the whole content of a silver table, and return them as stored."""
+    return warehouse.replace(table, rows.withColumn("load_no", F.lit(1)), ["load_no"]).drop("load_no")
 
 
 def gold_marts(clean: DataFrame, zones: DataFrame, by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
@@ -68,11 +69,14 @@ def gold_marts(clean: DataFrame, zones: DataFrame, by: tuple[str, ...] = ()) ->
     }
 
 
-def build_gold(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    """Store the marts from stored silver, then the run summary with its completion time."""
+def build_gold(warehouse: Warehouse, bronze: DataFrame, zones: DataFrame) -> DataFrame:
+    """Store the marts of stored silver with the lookup that named them, then the run summary with its time."""
     clean = warehouse.read(CLEAN)
-    warehouse.replace_all(gold_marts(clean, warehouse.read(ZONES)))
-    summary = marts.run_summary(bronze, clean, warehouse.read(REJECTED))
+    steps = [
+        lambda: warehouse.replace_all({ZONES: zones, **gold_marts(clean, zones)}),
+        lambda: materialize(marts.run_summary(bronze, clean, warehouse.read(REJECTED))),
+    ]
+    _, summary = run_together(warehouse.spark, steps)
     return warehouse.replace(RUN_SUMMARY, summary.withColumn("completed_at", F.current_timestamp()))
 
 

@@ -1,39 +1,57 @@
 """Rehearsals: proof, on real or sample trips, that faults end up in the quarantine."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum, money
+from farehouse.functions.clock import MINUTE, slot_number, slot_start
+from farehouse.functions.columns import or_zero
 from farehouse.operators.combine import stack
 from farehouse.operators.contract import YELLOW_CONTRACT, filter_valid_trips, quarantine_trips
 from farehouse.operators.faults import inject_faults
-from farehouse.operators.gates import require_reconciled
-from farehouse.operators.ordering import number_rows
+from farehouse.operators.gates import Unreconciled
+from farehouse.operators.numbering import number_rows
 from farehouse.operators.services import ROUTE
 from farehouse.plans import build, quality
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources.exports import export_csv
+from farehouse.sources.scratch import materialize
 from farehouse.sources.storage import Storage
 from farehouse.sources.synthetic import SAMPLE_MONTH, synthetic_trips, synthetic_zones
 
+# The end of the corrupted stretch of time is found to within one part in this many of the trips.
+CUTOFF_ACCURACY = 1000
+
 
-def corrupt_earliest(bronze: DataFrame, one_in: int = 100) -> DataFrame:
-    """The ruled fields of all accepted trips, indexed in time order, with a fault in the earliest of them."""
+def corrupt_earliest(accepted: DataFrame, count: int) -> DataFrame:
+    """The ruled fields of accepted trips, indexed in time order, with a fault in the earliest ``count`` of them."""
     contract = YELLOW_CONTRACT
     order = [contract.pickup, *ROUTE, contract.total, contract.dropoff, contract.distance, contract.fare]
-    indexed = number_rows(filter_valid_trips(bronze, contract.rules()).select(*order), order, "row_index", start=0)
-    return inject_faults(indexed, "row_index", (indexed.count() + one_in - 1) // one_in)
+    return inject_faults(number_rows(accepted.select(*order), order, "row_index", start=0), "row_index", count)
 
 
 def fault_drill(bronze: DataFrame, one_in: int = 100) -> DataFrame:
-    """Corrupt a share of the good trips, validate them again, and count the trips of each outcome."""
-    trips = corrupt_earliest(bronze, one_in)
-    rules = YELLOW_CONTRACT.rules()
-    clean, rejected = filter_valid_trips(trips, rules), quarantine_trips(trips, rules)
-    require_reconciled(trips, clean, rejected)
+    """Corrupt the earliest share of the good trips, validate all again, and count the trips of each outcome.
+
+    Only the trips up to a safe cutoff are put in order, since the later ones stay as they are.
+    """
+    rules, pickup = YELLOW_CONTRACT.rules(), F.col(YELLOW_CONTRACT.pickup)
+    accepted = filter_valid_trips(bronze, rules)
+    cutoff = F.percentile_approx(slot_number(pickup, MINUTE), min(1 / one_in + 2 / CUTOFF_ACCURACY, 1.0), CUTOFF_ACCURACY)
+    good_trips, last_minute = accepted.agg(F.count("*"), or_zero(cutoff)).first()
+    is_early = pickup < slot_start(F.lit(last_minute + 1), MINUTE)
+    trips = stack([corrupt_earliest(accepted.where(is_early), math.ceil(good_trips / one_in)), accepted.where(~is_early)])
+
+    judged = stack([filter_valid_trips(trips, rules), quarantine_trips(trips, rules)])
     outcome = F.coalesce("rejection_reason", F.lit("accepted")).alias("outcome")
     figures = F.count("*").alias("trips"), money(exact_sum("total_amount")).alias("summed_total")
-    return stack([clean, rejected]).groupBy(outcome).agg(*figures)
+    outcomes = materialize(judged.groupBy(outcome).agg(*figures))
+    (accounted_for,) = outcomes.agg(or_zero(F.sum("trips"))).first()
+    if accounted_for != good_trips:
+        raise Unreconciled(f"The clean and rejected rows of {good_trips} trips add up to {accounted_for}")
+    return outcomes
 
 
 def run_demo(lake: Lakehouse, rows: int = 500, invalid_rows: int = 5, force: bool = False) -> dict:

@@ -7,7 +7,7 @@ from farehouse.functions.amounts import money
 from farehouse.functions.clock import file_month_start, month_start
 from farehouse.operators.contract import YELLOW_CONTRACT, filter_valid_trips
 from farehouse.operators.marts import trips_and_revenue
-from farehouse.operators.ordering import spread_in_order
+from farehouse.operators.numbering import spread_in_order
 from farehouse.operators.services import TRIP_IDENTITY, accepted_cab_trips
 from farehouse.sources.months import FILE_MONTH
 from farehouse.sources.warehouse import Warehouse
@@ -24,7 +24,8 @@ def deduplicate(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
     This is an aggregate rather than a window, so copies collapse before the shuffle however many there are.
     """
-    versions = accepted_cab_trips(bronze).groupBy(*TRIP_IDENTITY)
+    # This aggregate sorts by its keys, which is fastest when the first of them nearly settles the order.
+    versions = accepted_cab_trips(bronze).groupBy(*sorted(TRIP_IDENTITY, key=lambda name: name != "pickup_at"))
     final = versions.agg(F.max(F.struct(*VERSION_ORDER)).alias("final"), F.count("*").alias("records"))
     return warehouse.replace(DEDUPLICATED, final.select(*TRIP_IDENTITY, "final.*", "records"))
 

@@ -32,7 +32,7 @@ def run_monthly(
     actions = {
         "land": lambda: lake.raw.land_months(delivered, "yellow"),
         "silver": lambda: _refresh_silver(lake),
-        "gold": lambda: build.build_gold(lake.warehouse, lake.raw.read("yellow")),
+        "gold": lambda: build.build_gold(lake.warehouse, *build.read_inputs(lake)),
         "check": lambda: quality.check(lake),
     }
     with exclusive_run(Storage(lake.spark), f"{lake.warehouse.root}/_runs"):
@@ -61,12 +61,11 @@ def with_retries(task: str, action: Callable[[], object], delay: float) -> None:
 
 def _refresh_silver(lake: Lakehouse) -> None:
     landed_files = lake.raw.fingerprint("yellow")
-    bronze, zones = build.read_inputs(lake)
     warehouse = lake.warehouse
-    if all(warehouse.read_tag(table) == landed_files for table in (build.CLEAN, build.REJECTED)):
+    if all(warehouse.read_tag(table, "built-from") == landed_files for table in (build.CLEAN, build.REJECTED)):
         log.info("Silver already holds the landed files")
-        warehouse.replace(build.ZONES, zones)
         return
-    build.build_silver(warehouse, bronze, zones)
+    bronze, _ = build.read_inputs(lake)
+    build.build_silver(warehouse, bronze)
     for table in (build.CLEAN, build.REJECTED):
-        warehouse.write_tag(table, landed_files)
+        warehouse.write_tag(table, "built-from", landed_files)

@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 
 from farehouse.operators import marts
 from farehouse.operators.combine import stack
-from farehouse.operators.contract import YELLOW_CONTRACT
+from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
 from farehouse.operators.enrich import enrich_trips
 from farehouse.operators.gates import AIRPORT_MART, HOURLY_MART, ZONE_MART, report_checks
 from farehouse.operators.silver import clean_trips, conform_trip_types
 from farehouse.plans import (
-    append,
     build,
     drill,
     hourly_merge,
     housekeeping,
     landing,
+    loads,
     lookup,
     models,
     monthly_run,
-    monthly_silver,
     other_feeds,
     quality,
     release,
@@ -77,12 +76,14 @@ def silver_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accepted trips, typed, described and keyed."""
-    return build.store_clean(trial_warehouse(spark, "clean"), yellow_trips(spark, data_dir))
+    clean = clean_trips(yellow_trips(spark, data_dir))
+    return build.store_first_load(trial_warehouse(spark, "clean"), build.CLEAN, clean)
 
 
 def silver_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarantine: every trip that breaks the row contract, with all its reasons."""
-    return build.store_rejected(trial_warehouse(spark, "rejected"), yellow_trips(spark, data_dir))
+    rejected = quarantine_trips(yellow_trips(spark, data_dir), YELLOW_CONTRACT.rules())
+    return build.store_first_load(trial_warehouse(spark, "rejected"), build.REJECTED, rejected)
 
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,24 +178,24 @@ def gated_month_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill half of the months, then resume from the run log; return the log."""
     warehouse, bronze = trial_warehouse(spark, "backfill"), yellow_trips(spark, data_dir)
-    monthly_silver.backfill(warehouse, bronze, max_months=len(file_months(bronze)) // 2)
-    return monthly_silver.backfill(warehouse, bronze)
+    loads.backfill(warehouse, bronze, max_months=len(file_months(bronze)) // 2)
+    return loads.backfill(warehouse, bronze).drop("load_no")
 
 
 def late_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the late files after silver was built, and show which months have gone stale."""
     lake = trial_lakehouse(spark, "reconciliation")
     lake.raw.land_months(yellow_trips(spark, data_dir), "yellow")
-    monthly_silver.load_all_months(lake.warehouse, lake.raw.read("yellow"))
+    build.build_silver(lake.warehouse, lake.raw.read("yellow"))
     lake.raw.land_months(late_yellow_files(spark, data_dir), "yellow", force=True)
-    return monthly_silver.reconcile_months(lake.warehouse, lake.raw.read("yellow"))
+    return loads.reconcile_months(lake.warehouse, lake.raw.read("yellow"))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the quarantined trips that pass once very short and up to 12-hour trips are allowed."""
     warehouse = trial_warehouse(spark, "replay")
-    monthly_silver.load_all_months(warehouse, yellow_trips(spark, data_dir))
-    return monthly_silver.replay_quarantine(warehouse, RELAXED_CONTRACT)
+    build.build_silver(warehouse, yellow_trips(spark, data_dir))
+    return loads.replay_quarantine(warehouse, RELAXED_CONTRACT)
 
 
 def quarantine_fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +213,9 @@ def incremental_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, then append the new months among the late files under fresh keys."""
     warehouse = trial_warehouse(spark, "append")
-    append.append_new_months(warehouse, yellow_trips(spark, data_dir))
-    append.append_new_months(warehouse, late_yellow_files(spark, data_dir))
-    return append.appended_trips(warehouse).select(
+    loads.append_new_months(warehouse, yellow_trips(spark, data_dir))
+    loads.append_new_months(warehouse, late_yellow_files(spark, data_dir))
+    return loads.loaded_trips(warehouse).select(
         "trip_sk",
         "load_no",
         "pickup_at",
@@ -290,7 +291,7 @@ def _saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _built_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     warehouse = trial_warehouse(spark, "models")
     inputs = [
-        lambda: build.store_clean(warehouse, yellow_trips(spark, data_dir)),
+        lambda: build.store_first_load(warehouse, build.CLEAN, clean_trips(yellow_trips(spark, data_dir))),
         lambda: warehouse.replace(build.ZONES, taxi_zones(spark, data_dir)),
     ]
     run_together(spark, inputs)

@@ -1,5 +1,6 @@
 """Releasing month by month, so that one bad file does not hold back the others."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,35 +10,28 @@ from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
 from farehouse.operators.gates import HOURLY_MART, quality_report, release_counts, reported_failures
 from farehouse.operators.marts import publication_order, run_summary
 from farehouse.operators.silver import clean_trips
-from farehouse.plans.build import csv_name, gold_marts
+from farehouse.plans.build import CLEAN, REJECTED, csv_name, gold_marts
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.quality import JSON_REPORT
 from farehouse.session import run_together
 from farehouse.sources.exports import export_by_month
 from farehouse.sources.months import FILE_MONTH, file_months, in_months
+from farehouse.sources.warehouse import Warehouse
 
 LAYER = "candidate"
-REJECTED = f"{LAYER}.yellow_trips_rejected"
 REPORTS = f"{LAYER}.quality_reports"
 
 
 def release_months(lake: Lakehouse, bronze: DataFrame, zones: DataFrame) -> DataFrame:
     """Build and check each file month on its own, publish those that pass, and return one row per month.
 
-    All months go through the same few jobs, with the month as a grouping column. Their marts wait in the
+    All months go through the same few jobs, with the month as a grouping column. Their tables wait in the
     ``candidate`` layer. Every month gets a report, and only a passing one gets CSV files.
     """
     warehouse = lake.warehouse
-    clean, rejected = run_together(
-        lake.spark,
-        [
-            lambda: clean_trips(bronze, keep=FILE_MONTH),
-            lambda: warehouse.replace(REJECTED, quarantine_trips(bronze, YELLOW_CONTRACT.rules())),
-        ],
-    )
-    built = gold_marts(clean, zones, FILE_MONTH)
-    stored = warehouse.replace_all({f"{LAYER}.{table.partition('.')[2]}": mart for table, mart in built.items()})
-    candidates = dict(zip(built, stored.values(), strict=True))
+    silver = {CLEAN: clean_trips(bronze, FILE_MONTH), REJECTED: quarantine_trips(bronze, YELLOW_CONTRACT.rules())}
+    clean, rejected = _store_candidates(warehouse, silver).values()
+    candidates = _store_candidates(warehouse, gold_marts(clean, zones, FILE_MONTH))
 
     counts = release_counts(bronze, clean, rejected, candidates, FILE_MONTH)
     summary = run_summary(bronze, clean, rejected, FILE_MONTH)
@@ -53,6 +47,12 @@ def release_months(lake: Lakehouse, bronze: DataFrame, zones: DataFrame) -> Data
     return _decisions(reports)
 
 
+def _store_candidates(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store tables in the candidate layer instead of their own, and return them under their usual names."""
+    stored = warehouse.replace_all({f"{LAYER}.{table.partition('.')[2]}": rows for table, rows in tables.items()})
+    return dict(zip(tables, stored.values(), strict=True))
+
+
 def _decisions(reports: DataFrame) -> DataFrame:
     released = F.col("status") == "PASS"
     return reports.select(

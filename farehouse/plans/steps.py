@@ -1,5 +1,7 @@
 """Single steps of the build as named queries, for inspecting or timing one of them without the rest."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from farehouse.plans.lakehouse import trial_lakehouse, trial_warehouse
 from farehouse.session import local_table
 from farehouse.sources import exports, parquet, zone_lookup
 from farehouse.sources.months import file_months, in_months
-from farehouse.sources.scratch import run_folder
+from farehouse.sources.scratch import materialize, run_folder
 from farehouse.sources.tables import curated_trips, read_table, table_path, taxi_zones, yellow_trips
 
 
@@ -66,8 +68,9 @@ def export_quality_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted trips as the fault drill feeds them to the row rules."""
-    return drill.corrupt_earliest(yellow_trips(spark, data_dir))
+    """The accepted trips in time order, with the faults that the drill gives to one in a hundred."""
+    accepted = filter_valid_trips(spark, data_dir)
+    return drill.corrupt_earliest(accepted, math.ceil(accepted.count() / 100))
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +172,7 @@ def count_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.count_distinct_values(curated_trips(spark, data_dir), "pickup_location_id", "pickup_zones")
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def pipeline_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a build would report, without building."""
     return marts.run_summary(*_layers(spark, data_dir))
 
@@ -259,6 +262,6 @@ def _row_gate(spark: SparkSession, data_dir: str, gate: str) -> DataFrame:
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, _, rejected = _layers(spark, data_dir)
-    clean = silver.clean_trips(bronze)
+    clean = materialize(silver.clean_trips(bronze))
     counts = gates.release_counts(bronze, clean, rejected, build.gold_marts(clean, taxi_zones(spark, data_dir)))
     return gates.quality_report(counts, marts.run_summary(bronze, clean, rejected))

@@ -10,7 +10,7 @@ from farehouse.functions.text import is_yes
 from farehouse.operators.combine import side_by_side
 from farehouse.operators.enrich import join_zone
 from farehouse.operators.joins import nearest_event
-from farehouse.operators.ordering import share_rank, values_at_ranks
+from farehouse.operators.quantiles import share_rank, values_at_ranks
 from farehouse.operators.services import ROUTE, SERVICES
 
 
@@ -48,7 +48,7 @@ def passenger_waits(rides: DataFrame, zones: DataFrame) -> DataFrame:
 
 def fares_against_cabs(rides: DataFrame, cab_trips: DataFrame) -> DataFrame:
     """By company and hour, how for-hire fares compare with the route's latest cab fare of the past 24 hours."""
-    fare, cab_fare, copies = F.col("base_passenger_fare"), F.col("match.cab_fare"), F.col("count")
+    fare, cab_fare, copies = F.col("base_passenger_fare"), F.col("cab_fare"), F.col("count")
     priced = (
         rides.dropna(subset=["pickup_datetime", *ROUTE])
         .where(fare > 0)

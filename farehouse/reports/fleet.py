@@ -1,15 +1,15 @@
 """How the fleet is used: cabs busy at once, where they pile up, how soon they are hailed, and what could be shared.
 
 These questions are about order in time. Each report first collapses trips to one row per instant and then orders
-only one clock hour at a time, so neither a busy zone nor a busy second ends up in a single task.
+only a short stretch at a time, so neither a busy zone nor a busy second ends up in a single task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum, ratio
-from farehouse.functions.clock import HOUR, elapsed_seconds, minutes, slot_number, slot_start
-from farehouse.functions.columns import or_zero
+from farehouse.functions.clock import HOUR, MICROS_PER_MINUTE, epoch_micros, from_epoch_micros, slot_number, slot_start
+from farehouse.functions.columns import or_zero, within_groups
 from farehouse.operators.combine import one_row_each
 from farehouse.operators.joins import nearest_event
 from farehouse.operators.services import ROUTE
@@ -20,34 +20,36 @@ SMALL_PARTIES = (1, 2)
 def concurrency(trips: DataFrame) -> DataFrame:
     """For each clock hour, the trips under way, the most at one instant, and their occupied time.
 
-    A trip runs from its pickup up to, but not including, its dropoff. It is cut at every full hour, so each hour
-    starts from zero and needs nothing from the hours before it.
+    A trip runs from its pickup up to, but not including, its dropoff. It starts anew at every full hour, so each
+    hour counts from zero and needs nothing from the hours before it.
     """
-    hours = F.sequence(slot_number("pickup_at", HOUR), slot_number("dropoff_at", HOUR))
-    hour_start = F.col("hour_start")
-    pieces = (
-        trips.select("pickup_at", "dropoff_at", F.explode(hours).alias("hour"))
-        .withColumn("hour_start", slot_start("hour", HOUR))
-        .where(F.col("dropoff_at") > hour_start)
-    )
-    edges = one_row_each(
-        [
-            {"at": F.greatest("pickup_at", hour_start), "step": F.lit(1)},
-            {"at": F.least("dropoff_at", hour_start + minutes(HOUR)), "step": F.lit(-1)},
-        ]
-    )
+    start, end, at = F.col("start"), F.col("end"), F.col("at")
+    hour_length = HOUR * MICROS_PER_MINUTE
+
+    def full_hour(micros: Column) -> Column:
+        return micros - F.pmod(micros, F.lit(hour_length))
+
+    # One mark for each hour that the trip touches, and a further one that stands for its end.
+    marks = F.explode(F.sequence(full_hour(start), full_hour(end - 1) + hour_length, F.lit(hour_length)))
+    is_start = F.col("mark") < end
     changes = (
-        pieces.select("hour_start", edges)
-        .groupBy("hour_start", "at")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
+        trips.select(epoch_micros("pickup_at").alias("start"), epoch_micros("dropoff_at").alias("end"))
+        .withColumn("mark", marks)
+        .where(F.col("mark") != end)
+        .groupBy(F.when(is_start, F.greatest(start, "mark")).otherwise(end).alias("at"))
+        .agg(F.sum(F.when(is_start, 1).otherwise(-1)).alias("change"), F.count_if(is_start).alias("starts"))
+        .withColumn("hour", full_hour(at))
     )
-    levels = changes.withColumn("under_way", F.sum("change").over(Window.partitionBy("hour_start").orderBy("at")))
-    return levels.groupBy("hour_start").agg(
+    levels = changes.withColumn("under_way", F.sum("change").over(Window.partitionBy("hour").orderBy(at)))
+    seconds_left = (F.col("hour") + hour_length - at) / 1e6
+    hours = levels.groupBy("hour").agg(
+        from_epoch_micros(F.col("hour")).alias("hour_start"),
         F.sum("starts").alias("active_trips"),
         F.max("under_way").alias("peak_trips"),
-        F.min(F.struct(-F.col("under_way"), "at"))["at"].alias("peak_at"),
-        exact_sum(elapsed_seconds("hour_start", "at"), -F.col("change")).cast("double").alias("occupied_seconds"),
+        from_epoch_micros(F.min(F.struct(-F.col("under_way"), at))["at"]).alias("peak_at"),
+        exact_sum(seconds_left, F.col("change")).cast("double").alias("occupied_seconds"),
     )
+    return hours.drop("hour")
 
 
 def net_flow(trips: DataFrame) -> DataFrame:
@@ -79,14 +81,14 @@ def wait_for_next_fare(trips: DataFrame, patience_minutes: int = HOUR) -> DataFr
     """By zone and hour of day, how many dropoffs see a later pickup in that zone soon enough, and how soon."""
     dropoffs = trips.groupBy(F.col("dolocationid").alias("locationid"), F.col("dropoff_at").alias("at")).count()
     pickups = trips.select(F.col("pulocationid").alias("locationid"), F.col("pickup_at").alias("at")).distinct()
-    followed = F.sum(F.when(F.isnotnull("match"), F.col("count")).otherwise(0))
+    followed = F.sum(F.when(F.isnotnull("seconds_apart"), F.col("count")).otherwise(0))
     return (
         nearest_event(dropoffs, pickups, ["locationid"], "after", patience_minutes)
         .groupBy("locationid", F.hour("at").cast("long").alias("dropoff_hour"))
         .agg(
             F.sum("count").alias("dropoffs"),
             followed.alias("followed"),
-            ratio(exact_sum(elapsed_seconds("at", "match.at"), F.col("count")), followed).alias("avg_wait_seconds"),
+            ratio(exact_sum("seconds_apart", F.col("count")), followed).alias("avg_wait_seconds"),
         )
     )
 
@@ -99,23 +101,23 @@ def pooling_potential(trips: DataFrame, within_minutes: int = 5) -> DataFrame:
     """
     instants = (
         trips.where(F.col("passenger_count").isin(*SMALL_PARTIES))
-        .groupBy(*ROUTE, "pickup_at")
+        .groupBy(*ROUTE, epoch_micros("pickup_at").alias("at"))
         .agg(F.count("*").alias("parties"), F.sum("trip_distance").alias("miles"))
     )
-    pickup, parties, reach = F.col("pickup_at"), F.col("parties"), minutes(within_minutes)
-    hours_in_reach = F.sequence(slot_number(pickup - reach, HOUR), slot_number(pickup + reach, HOUR))
-    micros_into_hour = F.rint(elapsed_seconds(slot_start("hour", HOUR), pickup) * 1e6).cast("long")
-    in_order = Window.partitionBy(*ROUTE, "hour").orderBy("micros")
-    reach_micros = within_minutes * 60_000_000
-    up_to_latest = F.sum(parties).over(in_order.rangeBetween(Window.unboundedPreceding, reach_micros))
-    too_early = F.sum(parties).over(in_order.rangeBetween(Window.unboundedPreceding, -reach_micros - 1))
+    at, parties, reach = F.col("at"), F.col("parties"), within_minutes * MICROS_PER_MINUTE
+
+    def hour_of(micros: Column) -> Column:
+        return F.floor(micros / (HOUR * MICROS_PER_MINUTE))
+
+    in_order = within_groups(*ROUTE, "hour").orderBy(at)
+    up_to_latest = F.sum(parties).over(in_order.rangeBetween(Window.unboundedPreceding, reach))
+    too_early = F.sum(parties).over(in_order.rangeBetween(Window.unboundedPreceding, -reach - 1))
 
     has_partner = F.col("partners") > 0
     return (
-        instants.withColumn("hour", F.explode(hours_in_reach))
-        .withColumn("micros", micros_into_hour)
+        instants.withColumn("hour", F.explode(F.sequence(hour_of(at - reach), hour_of(at + reach))))
         .withColumn("partners", up_to_latest - or_zero(too_early) - 1)
-        .where(F.col("hour") == slot_number(pickup, HOUR))
+        .where(F.col("hour") == hour_of(at))
         .groupBy("pulocationid")
         .agg(
             F.sum(parties).alias("candidates"),

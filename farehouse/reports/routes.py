@@ -9,7 +9,7 @@ from farehouse.functions.amounts import exact_sum, money, ratio
 from farehouse.functions.clock import elapsed_seconds, is_weekend
 from farehouse.operators.enrich import join_both_zones, join_zone
 from farehouse.operators.marts import trips_and_revenue
-from farehouse.operators.ordering import values_at_ranks
+from farehouse.operators.quantiles import values_at_ranks
 from farehouse.operators.services import ROUTE
 
 PEAK_HOURS = (7, 8, 9, 16, 17, 18)

@@ -1,6 +1,8 @@
 """The raw zone: trip files as they were delivered, under ``TYPE/year=YYYY/month=MM``."""
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +65,7 @@ class RawZone:
             rows = self._count(staged)
             if not rows:
                 return Landing("empty", self._count(target) if was_landed else 0)
-            self._commit(staged, trip_type, month)
+            self.commit(staged, trip_type, month)
         return Landing("replaced" if was_landed else "landed", rows)
 
     def land_months(self, trips: DataFrame, trip_type: str, force: bool = False) -> list[Month]:
@@ -74,19 +76,29 @@ class RawZone:
         for folder in self._storage.matching(f"{self.root}/_ready/{trip_type}", MONTH_FOLDERS):
             self._publish(trip_type, Month.of_folder(folder))
         landed = self.months(trip_type)
-        wanted = trips if force else trips.where(~in_months(landed))
-        folder_names = {"year": _padded("file_year", 4), "month": _padded("file_month", 2)}
-        with self._storage.temporary_path(self.root) as work:
-            wanted.withColumns(folder_names).drop(*FILE_MONTH).write.partitionBy(*folder_names).parquet(work)
-            staged = {Month.of_folder(folder): folder for folder in self._storage.matching(work, MONTH_FOLDERS)}
+        with self.staged_months(trips if force else trips.where(~in_months(landed))) as staged:
             for month in staged:
                 check_landing(trip_type, month)
             for month, folder in staged.items():
-                self._commit(folder, trip_type, month)
+                self.commit(folder, trip_type, month)
         if not landed and not staged:
             trips.limit(0).drop(*FILE_MONTH).write.mode("ignore").parquet(self.path(trip_type))
         return list(staged)
 
+    @contextmanager
+    def staged_months(self, trips: DataFrame, options: Mapping[str, object] | None = None) -> Iterator[dict[Month, str]]:
+        """Write every file month out of sight in one pass. The folders last until the block ends or they are committed."""
+        folder_names = {"year": _padded("file_year", 4), "month": _padded("file_month", 2)}
+        writer = trips.withColumns(folder_names).drop(*FILE_MONTH).write.options(**options or {})
+        with self._storage.temporary_path(self.root) as work:
+            writer.partitionBy(*folder_names).parquet(work)
+            yield {Month.of_folder(folder): folder for folder in self._storage.matching(work, MONTH_FOLDERS)}
+
+    def commit(self, staged: str, trip_type: str, month: Month) -> None:
+        """Make a completely written folder the month."""
+        self._storage.move_folder(staged, self._ready_path(trip_type, month))
+        self._publish(trip_type, month)
+
     def scan(self, trip_type: str) -> DataFrame:
         """All landed rows, aligned by column name, with ``year`` and ``month`` from their folders."""
         trips = scan_partitioned_parquet(self.spark, self.path(trip_type))
@@ -110,10 +122,6 @@ class RawZone:
     def _ready_path(self, trip_type: str, month: Month) -> str:
         return f"{self.root}/_ready/{trip_type}/{month.folder}"
 
-    def _commit(self, staged: str, trip_type: str, month: Month) -> None:
-        self._storage.move_folder(staged, self._ready_path(trip_type, month))
-        self._publish(trip_type, month)
-
     def _publish(self, trip_type: str, month: Month) -> None:
         ready, target = self._ready_path(trip_type, month), self.path(trip_type, month)
         if not self._storage.exists(ready):

@@ -1,7 +1,7 @@
 """File operations through Spark's own Hadoop client, so a path means the same here as in ``spark.read``."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,10 @@ class Storage:
             while listing.hasNext():
                 yield listing.next()
 
+    def _glob(self, folder: str, pattern: str) -> Sequence:
+        system, location = self._resolve(f"{folder}/{pattern}")
+        return system.globStatus(location) or ()
+
     def exists(self, path: str) -> bool:
         system, location = self._resolve(path)
         return system.exists(location)
@@ -37,8 +41,11 @@ class Storage:
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """Sorted paths below ``folder`` that match a glob pattern."""
-        system, location = self._resolve(f"{folder}/{pattern}")
-        return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
+        return sorted(entry.getPath().toString() for entry in self._glob(folder, pattern))
+
+    def count_matching(self, folder: str, pattern: str) -> int:
+        """The number of :meth:`matching` paths, without fetching each."""
+        return len(self._glob(folder, pattern))
 
     def holds_parquet(self, folder: str) -> bool:
         """Whether a folder directly holds a finished, non-empty Parquet file."""

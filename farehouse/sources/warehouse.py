@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.operators.combine import overlay
-from farehouse.session import local_table, run_together
+from farehouse.session import run_together
 from farehouse.sources.parquet import data_folders, scan_union_by_name
 from farehouse.sources.storage import Storage
 
@@ -50,16 +50,10 @@ class Warehouse:
         schema = self._schema(table)
         if schema is None:
             raise FileNotFoundError(f"The warehouse at {self.root} has no table {table}")
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*(f"`{name}`" for name in schema.names))
-
-    def read_or_empty(self, table: str, schema: str) -> DataFrame:
-        """The stored rows, or no rows of the given schema before the first write."""
-        return self.read(table) if self.exists(table) else local_table(self.spark, [], schema)
-
-    def read_drifted(self, table: str) -> DataFrame:
-        """Like :meth:`read`, for a table whose partitions each kept the columns of their own delivery."""
-        folders = data_folders(self._storage, self.path(table))
-        return scan_union_by_name(self.spark, folders, self.path(table)) if folders else self.read(table)
+        path = self.path(table)
+        if self.read_tag(table, "drifted"):
+            return scan_union_by_name(self.spark, data_folders(self._storage, path), path)
+        return self.spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return it as stored."""
@@ -84,12 +78,18 @@ class Warehouse:
     def replace_partition(
         self, table: str, rows: DataFrame, partition: Mapping[str, int], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make ``rows`` the content of one partition, and return it as stored. Redoing a load doubles nothing."""
+        """Make ``rows`` the content of one partition, and return it as stored. Redoing a load doubles nothing.
+
+        A partition may differ from the others in its columns and types; :meth:`read` then aligns them by name.
+        """
         folder = "/".join([self.path(table), *(f"{name}={value:d}" for name, value in partition.items())])
         labels = {name: F.lit(value) for name, value in partition.items()}
-        content = rows.drop(*partition)
+        content, schema, saved = rows.drop(*partition), rows.withColumns(labels).schema, self._schema(table)
+        if saved and saved.simpleString() != schema.simpleString():
+            self.write_tag(table, "drifted", "yes")
         self._write(content, folder, partition_by)
-        self._save_schema(table, rows.withColumns(labels).schema)
+        if not saved:
+            self._save_schema(table, schema)
         return self.spark.read.schema(content.schema).parquet(folder).withColumns(labels)
 
     def rewrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -99,16 +99,15 @@ class Warehouse:
         rows: it completes a rewrite that was cut short.
         """
         self.replace(_staged(table), rows)
-        self.write_note(f"rewrite-{table}", json.dumps(list(partition_by)))
+        self.write_tag(_staged(table), "unpublished", json.dumps(list(partition_by)))
         self.recover(table)
         return self.read(table)
 
     def recover(self, table: str) -> None:
         """Publish the staged content of an unfinished :meth:`rewrite`, if there is one."""
-        unfinished = self.read_note(f"rewrite-{table}")
-        if unfinished:
-            self.replace(table, self.read(_staged(table)), json.loads(unfinished))
-            self.write_note(f"rewrite-{table}", "")
+        if partition_by := self.read_tag(_staged(table), "unpublished"):
+            self.replace(table, self.read(_staged(table)), json.loads(partition_by))
+            self.write_tag(_staged(table), "unpublished", "")
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace rows by key. The table is written anew, so this suits marts and lookups, not trips."""
@@ -117,27 +116,19 @@ class Warehouse:
             return self.replace(table, changes)
         return self.rewrite(table, overlay(self.read(table), changes, keys))
 
-    def read_tag(self, table: str) -> str:
+    def read_tag(self, table: str, name: str) -> str:
         """What a job recorded about the table's present content; empty once the table has been replaced."""
-        return self._storage.read_text(f"{self.path(table)}/_tag")
-
-    def write_tag(self, table: str, text: str) -> None:
-        self._storage.write_text(f"{self.path(table)}/_tag", text)
-
-    def read_note(self, name: str) -> str:
-        """A line of state that a job left for its next run; empty when there is none."""
-        return self._storage.read_text(f"{self.root}/_notes/{name}")
+        return self._storage.read_text(f"{self.path(table)}/_tag-{name}")
 
-    def write_note(self, name: str, text: str) -> None:
-        self._storage.write_text(f"{self.root}/_notes/{name}", text)
+    def write_tag(self, table: str, name: str, text: str) -> None:
+        self._storage.write_text(f"{self.path(table)}/_tag-{name}", text)
 
     def _schema(self, table: str) -> StructType | None:
         saved = self._storage.read_text(f"{self.path(table)}/{SCHEMA_FILE}")
         return StructType.fromJson(json.loads(saved)) if saved else None
 
     def _save_schema(self, table: str, schema: StructType) -> None:
-        if self._schema(table) != schema:
-            self._storage.write_text(f"{self.path(table)}/{SCHEMA_FILE}", schema.json())
+        self._storage.write_text(f"{self.path(table)}/{SCHEMA_FILE}", schema.json())
 
     @staticmethod
     def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

@@ -1,26 +1,32 @@
 """The frame shared by all streaming jobs: the source, checkpoints, and sinks that a replayed batch cannot harm."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farehouse.functions.clock import file_month_start
 from farehouse.operators.services import YELLOW_COLUMNS
+from farehouse.sources.months import Month
 from farehouse.sources.raw_zone import RawZone
 from farehouse.sources.warehouse import Warehouse
 
-FILE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in YELLOW_COLUMNS.items())
 
-
-def read_trip_stream(raw: RawZone, files_per_batch: int, file_schema: str = FILE_SCHEMA) -> DataFrame:
+def read_trip_stream(
+    raw: RawZone, files_per_batch: int, column_types: Mapping[str, str] | None = None, since: Month | None = None
+) -> DataFrame:
     """The yellow trips of the raw zone, file by file as they land, with ``file_year`` and ``file_month``.
 
-    A stream only ever adds. A month that is replaced by force arrives a second time, and calls for a rebuild.
+    A stream has one schema, and stops at a file whose types have drifted. Restart it with the new ``column_types``,
+    and with ``since`` if the older months are not to be read. It also only ever adds: a month that is replaced by
+    force arrives a second time, and calls for a rebuild.
     """
-    reader = raw.spark.readStream.schema(f"{file_schema}, year int, month int")
-    trips = reader.options(pathGlobFilter="*.parquet", maxFilesPerTrigger=files_per_batch).parquet(raw.path("yellow"))
-    return trips.withColumnsRenamed({"year": "file_year", "month": "file_month"})
+    columns = {**YELLOW_COLUMNS, **(column_types or {}), "year": "int", "month": "int"}
+    reader = raw.spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    files = reader.options(pathGlobFilter="*.parquet", maxFilesPerTrigger=files_per_batch).parquet(raw.path("yellow"))
+    trips = files.withColumnsRenamed({"year": "file_year", "month": "file_month"})
+    return trips.where(file_month_start() >= since.first_day) if since else trips
 
 
 class StreamJob(ABC):

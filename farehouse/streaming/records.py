@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.amounts import exact_sum, money
-from farehouse.functions.clock import month_start
-from farehouse.functions.columns import any_of
 from farehouse.operators.combine import stack
 from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.services import TRIP_IDENTITY, with_common_times
 from farehouse.operators.silver import curate_trips
 from farehouse.session import run_together
 from farehouse.sources.months import FILE_MONTH
+from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
+from farehouse.streaming.history import History
 from farehouse.streaming.job import StreamJob
 
 
@@ -43,38 +44,6 @@ class Validation(StreamJob):
         return rows.groupBy(*FILE_MONTH, "outcome").agg(*figures)
 
 
-class FirstSightings:
-    """A table that holds each distinct row once, in the partition of the batch that first brought it.
-
-    ``dropDuplicates`` would keep every row ever seen in the state store, and send all copies of a row to one task.
-    Here copies collapse before the shuffle, and a batch is compared only with the pickup months that it touches.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: str, pickup: str):
-        self._warehouse = warehouse
-        self._table = table
-        self._month = month_start(pickup)
-
-    def earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches stored for the pickup months that occur in ``rows``."""
-        if not self._warehouse.exists(self._table):
-            return rows.limit(0)
-        months = [month for (month,) in rows.select(self._month).distinct().collect()]
-        touched = any_of(F.col("pickup_month").eqNullSafe(F.lit(month)) for month in months)
-        return self._warehouse.read(self._table).where(touched & (F.col("batch_id") < batch_id)).select(*rows.columns)
-
-    def add(self, rows: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the distinct rows that are not among the :meth:`earlier` ones."""
-        both = rows.withColumn("_seen", F.lit(False)).unionByName(earlier.withColumn("_seen", F.lit(True)))
-        unseen = both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
-        dated = unseen.withColumn("pickup_month", self._month)
-        stored = self._warehouse.replace_partition(self._table, dated, {"batch_id": batch_id}, ["pickup_month"])
-        return stored.select(*rows.columns)
-
-    def rows(self) -> DataFrame:
-        return self._warehouse.read(self._table).drop("batch_id", "pickup_month")
-
-
 class RepeatFilter(StreamJob):
     """Passes each record on once, however many files later an exact copy of it is resent."""
 
@@ -82,17 +51,19 @@ class RepeatFilter(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._records = FirstSightings(warehouse, self.table, YELLOW_CONTRACT.pickup)
+        self._passed = History(warehouse, self.table, YELLOW_CONTRACT.pickup)
 
     def sinks(self, trips: DataFrame) -> list[DataStreamWriter]:
         return [self.each_batch(trips, self.table, self.store)]
 
     def store(self, trips: DataFrame, batch_id: int) -> None:
         records = trips.drop(*FILE_MONTH)
-        self._records.add(records, self._records.earlier(records, batch_id), batch_id)
+        known = _old_and_new(self._passed.related(records, batch_id), records)
+        unseen = known.groupBy(*records.columns).agg(F.every("is_new").alias("is_new")).where("is_new")
+        self._passed.add(unseen.drop("is_new"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._records.rows()
+        return self._passed.rows()
 
 
 class RefundLinks(StreamJob):
@@ -103,27 +74,31 @@ class RefundLinks(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._ledger = FirstSightings(warehouse, self.ledger_table, "pickup_at")
+        self._ledger = History(warehouse, self.ledger_table, "pickup_at")
 
     def sinks(self, trips: DataFrame) -> list[DataStreamWriter]:
         return [self.each_batch(trips, self.links_table, self.store)]
 
     def store(self, trips: DataFrame, batch_id: int) -> None:
         identified = with_common_times(trips).dropna(subset=list(TRIP_IDENTITY))
-        billed = identified.select(*TRIP_IDENTITY, "total_amount").where("total_amount <> 0")
-        earlier = self._ledger.earlier(billed, batch_id)
-        new = self._ledger.add(billed, earlier, batch_id)
-        known = stack([earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-
-        charges = known.where("total_amount > 0").toDF(*TRIP_IDENTITY, "charged", "new_charge")
-        refunds = known.where("total_amount < 0").toDF(*TRIP_IDENTITY, "reversed", "new_refund")
-        refunded = -F.col("reversed")
+        billed = self._ledger.add(identified.select(*TRIP_IDENTITY, "total_amount").where("total_amount <> 0"), batch_id)
+        known = _old_and_new(self._ledger.related(billed, batch_id), billed)
+
+        # Refunds are few. Their copies collapse first, and the charges look them up without being shuffled.
+        refunds = known.where("total_amount < 0").groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("refunded"))
+        refunds = materialize(refunds.agg(F.every("is_new").alias("is_new_refund")))
         links = (
-            charges.join(refunds, list(TRIP_IDENTITY))
-            .where("new_charge OR new_refund")
-            .select(*TRIP_IDENTITY, "charged", refunded.alias("refunded"), (F.col("charged") == refunded).alias("is_full"))
+            lookup_join(known.where("total_amount > 0"), refunds, TRIP_IDENTITY, "inner")
+            .groupBy(*TRIP_IDENTITY, F.col("total_amount").alias("charged"), "refunded")
+            .agg((F.every("is_new") | F.every("is_new_refund")).alias("is_new"))
+            .where("is_new")
+            .select(*TRIP_IDENTITY, "charged", "refunded", F.expr("charged = refunded").alias("is_full"))
         )
         self.warehouse.replace_partition(self.links_table, links, {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.links_table).drop("batch_id")
+
+
+def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))

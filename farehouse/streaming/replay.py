@@ -4,24 +4,30 @@ import math
 
 from pyspark.sql import DataFrame
 
-from farehouse.sources.months import Month, file_months, in_months
+from farehouse.sources.months import FILE_MONTH, Month
 from farehouse.sources.raw_zone import RawZone
 from farehouse.sources.storage import Storage
 from farehouse.streaming.job import StreamJob, read_trip_stream
 
 BATCHES_PER_SITTING = 2
 
+# A batch has only some of the files, so they are made easy to split among tasks.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def replay(job: StreamJob, trips: DataFrame, raw: RawZone) -> DataFrame:
     """Land the older half of the months and let the job catch up; then land the rest and restart it."""
-    months = file_months(trips)
+    storage = Storage(raw.spark)
+    with raw.staged_months(trips, {"parquet.block.size": ROW_GROUP_BYTES}) as staged:
+        months = sorted(staged)
+        middle = len(months) // 2
+        for sitting in filter(None, (months[:middle], months[middle:])):
+            files = sum(storage.count_matching(staged[month], "*.parquet") for month in sitting)
+            for month in sitting:
+                raw.commit(staged[month], "yellow", month)
+            job.catch_up(read_trip_stream(raw, math.ceil(files / BATCHES_PER_SITTING)))
     if not months:
         # A job creates its tables in its first batch, and only a file starts one.
-        trips.drop(*Month._fields).write.parquet(raw.path("yellow", Month(1970, 1)))
+        trips.drop(*FILE_MONTH).write.parquet(raw.path("yellow", Month(1970, 1)))
         job.catch_up(read_trip_stream(raw, files_per_batch=1))
-    middle = len(months) // 2
-    for sitting in filter(None, (months[:middle], months[middle:])):
-        raw.land_months(trips.where(in_months(sitting)), "yellow")
-        files = sum(len(Storage(raw.spark).matching(raw.path("yellow", month), "*.parquet")) for month in sitting)
-        job.catch_up(read_trip_stream(raw, math.ceil(files / BATCHES_PER_SITTING)))
     return job.result()

@@ -75,24 +75,29 @@ class QualityAlerts(RunningTotals):
         )
 
 
-class BusySpells(RunningTotals):
+class BusySpells(StreamJob):
     """Spells in which a zone never goes more than a quarter of an hour without a pickup.
 
-    Pickups within one quarter hour always share a spell, so the stream keeps one row per zone and quarter hour, and
-    spells are stitched from those rows on reading. Unlike a session window, this spreads a busy zone over all
-    tasks, and a late trip that bridges two spells needs nothing retracted.
+    Pickups within one quarter hour always share a spell, so each batch stores its totals by zone and quarter hour,
+    and spells are stitched from those on reading. Unlike a session window, this spreads a busy zone over all tasks,
+    and a late trip that bridges two spells needs nothing retracted.
     """
 
     table = "live.zone_quarter_hours"
-    keys = ("pulocationid", "slot")
 
-    def totals(self, trips: DataFrame) -> DataFrame:
+    def sinks(self, trips: DataFrame) -> list[DataStreamWriter]:
+        return [self.each_batch(trips, self.table, self.store)]
+
+    def store(self, trips: DataFrame, batch_id: int) -> None:
         slots = accepted_cab_trips(trips).groupBy("pulocationid", slot_number("pickup_at", QUARTER_HOUR).alias("slot"))
-        return slots.agg(F.min("pickup_at").alias("first"), F.max("pickup_at").alias("last"), *marts.trips_and_revenue())
+        pickups = F.min("pickup_at").alias("first"), F.max("pickup_at").alias("last")
+        totals = slots.agg(*pickups, *marts.trips_and_revenue())
+        self.warehouse.replace_partition(self.table, totals, {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
-        in_order = Window.partitionBy("pulocationid").orderBy("slot")
-        slots = super().result().withColumn("lull", F.col("first") - F.lag("last").over(in_order))
+        in_order = Window.partitionBy("pulocationid").orderBy("first")
+        latest_before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        slots = self.warehouse.read(self.table).withColumn("lull", F.col("first") - latest_before)
         spells = slots.withColumn("spell", F.count_if(F.col("lull") > minutes(QUARTER_HOUR)).over(in_order))
         return (
             spells.groupBy("pulocationid", "spell")

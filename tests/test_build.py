@@ -7,20 +7,22 @@ from pathlib import Path
 
 import pytest
 
+from farehouse.crosscheck import with_shared_tables
 from farehouse.operators.faults import inject_faults
 from farehouse.operators.silver import MissingFields
 from farehouse.plans import build, drill, models, monthly_run, quality, release, steps
 from farehouse.plans.lakehouse import Lakehouse
+from farehouse.sources.exports import export_csv
 from farehouse.sources.lock import RunInProgress, exclusive_run
 from farehouse.sources.months import Month
 from farehouse.sources.storage import Storage
 from farehouse.sources.synthetic import synthetic_trips
 from farehouse.sources.tables import taxi_zones, yellow_trips
-from farehouse.crosscheck import with_shared_tables
-from farehouse.sources.exports import export_csv
 from tests.compare import assert_matches_sql
 from tests.rows import HARBOUR, crashing, trip, values, yellow, zones
 
+LINEAGE = ("file_year", "file_month", "load_no")
+
 
 def exported(lake: Lakehouse, name: str) -> list[dict]:
     with Path(lake.export_dir, name).open(newline="", encoding="utf-8") as file:
@@ -73,12 +75,15 @@ def test_stored_tables_and_exports_hold_the_expected_rows_in_order(spark, lake,
     assert abs(datetime.now() - summary.completed_at) < timedelta(minutes=10)
     expected = {
         build.ZONES: "FROM taxi_zones",
-        build.CLEAN: "FROM clean",
-        build.REJECTED: "SELECT source.*, rejection_reason FROM yellow WHERE NOT ok",
+        build.REJECTED: "SELECT source.*, rejection_reason, 1 AS load_no FROM yellow WHERE NOT ok",
         **dict(zip(build.MARTS, ("FROM hourly_mart", "FROM zone_mart", "FROM airport_mart"), strict=True)),
     }
     for table, statement in expected.items():
         assert_matches_sql(lake.warehouse.read(table).toArrow(), with_shared_tables(statement), awkward_dir)
+    clean = lake.warehouse.read(build.CLEAN)
+    assert_matches_sql(clean.drop(*LINEAGE).toArrow(), with_shared_tables("FROM clean"), awkward_dir)
+    origins = with_shared_tables("SELECT pickup_at, file_year, file_month, 1 AS load_no FROM accepted")
+    assert_matches_sql(clean.select("pickup_at", *LINEAGE).toArrow(), origins, awkward_dir)
 
     hours = [(row["pickup_date"], int(row["pickup_hour"])) for row in exported(lake, "mart_hourly_demand.csv")]
     revenues = [-float(row["gross_revenue"]) for row in exported(lake, "mart_zone_revenue.csv")]
@@ -107,6 +112,16 @@ def test_missing_inputs_fail_before_anything_is_written(spark, lake, tmp_path):
     assert not Path(lake.warehouse.root).exists()
 
 
+def test_a_code_that_does_not_fit_fails_the_rebuild_while_the_old_tables_stand(spark, lake):
+    lake.raw.land_months(yellow(spark, [trip()]), "yellow")
+    build.build(lake, export=False)
+    stored = files_of(lake.warehouse.root)
+    lake.raw.land(yellow(spark, [trip(payment_type=2**40)]), "yellow", Month(2024, 2))
+    with pytest.raises(Exception, match="payment_type does not fit int"):
+        build.build(lake)
+    assert files_of(lake.warehouse.root) == stored
+
+
 def test_files_landed_after_the_build_fail_the_check_which_changes_no_table(spark, lake):
     lake.raw.land_months(yellow(spark, [trip()]), "yellow")
     build.build(lake, export=False)
@@ -123,7 +138,7 @@ def test_files_landed_after_the_build_fail_the_check_which_changes_no_table(spar
 
 
 def test_a_repeated_lookup_id_fails_just_the_enriched_key_test(spark, warehouse):
-    build.store_clean(warehouse, yellow(spark, [trip(), trip(pulocationid=HARBOUR)]))
+    build.build_silver(warehouse, yellow(spark, [trip(), trip(pulocationid=HARBOUR)]))
     warehouse.replace(build.ZONES, zones(spark).union(zones(spark).where(f"locationid = {HARBOUR}")))
     results = models.check_models(models.build_models(warehouse))
     assert values(results.where("status = 'FAIL'")) == [(models.ENRICHED, "trip_sk", "unique", 3, 1, "FAIL")]

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from farehouse.cli import main
-from tests.rows import trip, yellow
+from tests.rows import trip, values, yellow
 
 
 @pytest.fixture
@@ -25,6 +25,7 @@ def land(spark, run, tmp_path_factory):
 
 def test_exit_status_tells_success_from_failed_checks_and_impossible_jobs(run, land, tmp_path):
     assert [run("build"), run("check"), run("check-models"), land(13, [trip()]), land(1, [])] == [2] * 5
+    assert run("land", "--source", tmp_path / "nowhere", "--year", 2024, "--month", 1) == 2
     assert [land(1, [trip()]), run("build"), run("check"), run("models"), run("check-models")] == [0] * 5
     assert land(1, [trip(), trip()], "--force") == 0
     assert run("check") == 1
@@ -55,6 +56,7 @@ def test_maintenance_commands_work_from_the_raw_zone(run, land, lake):
         ["replay", "--min-miles", 0],
         ["reconcile"],
         ["append"],
+        ["gold"],
         ["merge-hourly", "2024-01"],
         ["release"],
         ["deduplicate"],
@@ -63,11 +65,20 @@ def test_maintenance_commands_work_from_the_raw_zone(run, land, lake):
         ["stream", "hourly-demand"],
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
-    assert lake.warehouse.read("silver.yellow_monthly_clean").count() == 2
+    assert lake.warehouse.read("silver.yellow_trips_clean").count() == 2
     land(2, [trip()])
     assert run("reconcile") == 1
 
 
+def test_a_stream_stops_at_a_drifted_file_and_goes_on_under_the_new_types(run, land, lake):
+    land(1, [trip()])
+    assert run("stream", "hourly-demand") == 0
+    land(2, [trip(passenger_count=2.7)], passenger_count="double")
+    assert run("stream", "hourly-demand") == 2
+    assert run("stream", "hourly-demand", "--column", "passenger_count", "double") == 0
+    assert values(lake.warehouse.read("live.mart_hourly_demand"), "trips", "passengers") == [(2, 4)]
+
+
 def test_named_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "route_flow_matrix" in capsys.readouterr().out

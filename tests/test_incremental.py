@@ -7,11 +7,15 @@ from pathlib import Path
 import pytest
 
 from farehouse.operators.contract import YELLOW_CONTRACT
-from farehouse.plans import append, build, hourly_merge, housekeeping, lookup, monthly_silver
+from farehouse.plans import build, hourly_merge, housekeeping, loads, lookup, quality
 from farehouse.session import local_table
 from farehouse.sources.warehouse import Warehouse
 from tests.rows import crashing, trip, values, yellow, zones
 
+RELAXED = replace(YELLOW_CONTRACT, min_miles=0, max_minutes=720)
+# One trip that is valid, one that the relaxed limits let in, and one that they still reject.
+REPLAYABLE = [trip(), trip(trip_distance=0), trip(dropoff=800, trip_distance=0)]
+
 
 def writing(table: str):
     return lambda _, name, *args, **kwargs: name == table
@@ -19,55 +23,87 @@ def writing(table: str):
 
 def test_backfill_redoes_only_the_month_that_was_not_logged(spark, warehouse):
     bronze = yellow(spark, [trip(), trip(file_month=2), trip(None, file_month=2), trip(None, file_month=3)])
-    monthly_silver.backfill(warehouse, bronze, max_months=1)
-    january = warehouse.read(monthly_silver.CLEAN).inputFiles()
-    with crashing(Warehouse, "replace_partition", writing(monthly_silver.RUN_LOG)):
-        monthly_silver.backfill(warehouse, bronze)
+    loads.backfill(warehouse, bronze, max_months=1)
+    january = warehouse.read(build.CLEAN).inputFiles()
+    with crashing(Warehouse, "replace_partition", writing(loads.LOG)):
+        loads.backfill(warehouse, bronze)
 
     for _ in range(2):
-        log = monthly_silver.backfill(warehouse, bronze)
+        log = loads.backfill(warehouse, bronze)
         assert values(log, "file_month", "attempt", "gross_revenue") == [(1, 1, 10.0), (2, 3, 10.0), (3, 3, None)]
-    assert set(january) < set(warehouse.read(monthly_silver.CLEAN).inputFiles())
-    assert values(monthly_silver.reconcile_months(warehouse, bronze), "status") == ["PASS"] * 3
-
-
-def test_a_killed_replay_moves_each_row_once_and_refreshes_the_other_reasons(spark, warehouse):
-    bronze = yellow(spark, [trip(), trip(trip_distance=0), trip(dropoff=800, trip_distance=0)])
-    relaxed = replace(YELLOW_CONTRACT, min_miles=0, max_minutes=720)
-    monthly_silver.load_all_months(warehouse, bronze)
-    with crashing(Warehouse, "write_note"):
-        monthly_silver.replay_quarantine(warehouse, relaxed)
-    with pytest.raises(RuntimeError, match="cut short"):
-        monthly_silver.backfill(warehouse, bronze)
-
-    assert values(monthly_silver.replay_quarantine(warehouse, relaxed)) == [(2024, 1, 1, 2, 1, 10.0, 2, 1)]
-    assert values(monthly_silver.replay_quarantine(warehouse, relaxed)) == [(2024, 1, 2, 1, 0, 0.0, 2, 1)]
-    assert values(warehouse.read(monthly_silver.REJECTED), "rejection_reason") == ["duration_over_720_minutes"]
+    assert set(january) < set(warehouse.read(build.CLEAN).inputFiles())
+    assert values(warehouse.read(build.CLEAN), "trip_sk") == [1, 2]
+    assert values(loads.reconcile_months(warehouse, bronze), "status") == ["PASS"] * 3
+
+
+def test_a_replay_killed_before_it_is_logged_moves_each_row_once_and_refreshes_the_other_reasons(spark, warehouse):
+    build.build_silver(warehouse, yellow(spark, REPLAYABLE))
+    with crashing(Warehouse, "replace_partition", writing(loads.LOG)):
+        loads.replay_quarantine(warehouse, RELAXED)
+
+    assert values(loads.replay_quarantine(warehouse, RELAXED)) == [(2024, 1, 1, 2, 1, 10.0, 2, 1)]
+    assert values(loads.replay_quarantine(warehouse, RELAXED)) == [(2024, 1, 2, 1, 0, 0.0, 2, 1)]
+    assert values(warehouse.read(build.REJECTED), "rejection_reason") == ["duration_over_720_minutes"]
+
+
+@pytest.mark.parametrize(
+    ("method", "table", "keys", "rejected"),
+    [("replace_partition", loads.LOG, [1, 2], 2), ("_save_schema", build.REJECTED, [1, 2, 3], 1)],
+    ids=["before it is logged", "while it rewrites the quarantine"],
+)
+def test_the_next_job_drops_or_completes_a_killed_replay(spark, warehouse, method, table, keys, rejected):
+    build.build_silver(warehouse, yellow(spark, REPLAYABLE))
+    with crashing(Warehouse, method, writing(table)):
+        loads.replay_quarantine(warehouse, RELAXED)
+    for _ in range(2):
+        loads.append_new_months(warehouse, yellow(spark, [trip(file_month=2)]))
+    assert values(warehouse.read(build.CLEAN), "trip_sk") == keys
+    assert warehouse.read(build.REJECTED).count() == rejected
 
 
 def test_replay_reads_a_quarantine_whose_months_have_different_schemas(spark, warehouse):
-    monthly_silver.backfill(warehouse, yellow(spark, [trip(trip_distance=0)]))
+    loads.backfill(warehouse, yellow(spark, [trip(trip_distance=0)]))
     drifted = yellow(spark, [trip(trip_distance=0, file_month=2, passenger_count=2.7)], passenger_count="double")
-    monthly_silver.backfill(warehouse, drifted)
-    monthly_silver.replay_quarantine(warehouse, replace(YELLOW_CONTRACT, min_miles=0))
-    assert values(warehouse.read(monthly_silver.CLEAN), "passenger_count") == [1, 3]
+    loads.backfill(warehouse, drifted)
+    loads.replay_quarantine(warehouse, replace(YELLOW_CONTRACT, min_miles=0))
+    assert values(warehouse.read(build.CLEAN), "passenger_count") == [1, 3]
 
 
-def test_appending_keeps_old_keys_and_ignores_a_load_that_never_reached_the_ledger(spark, warehouse):
-    append.append_new_months(warehouse, yellow(spark, [trip(), trip(None)]))
-    first_load = warehouse.read(append.CLEAN).inputFiles()
+def test_appending_keeps_old_keys_and_ignores_a_load_that_never_reached_the_log(spark, warehouse):
+    loads.append_new_months(warehouse, yellow(spark, [trip(), trip(None)]))
+    first_load = warehouse.read(build.CLEAN).inputFiles()
     late_records = [trip("2024-01-16"), trip("2023-06-01", file_month=2), trip(None, file_month=2, passenger_count=2.5)]
     late = yellow(spark, late_records, passenger_count="double")
-    with crashing(Warehouse, "replace_partition", writing(append.LEDGER)):
-        append.append_new_months(warehouse, late)
-    assert append.appended_trips(warehouse).count() == 1
+    with crashing(Warehouse, "replace_partition", writing(loads.LOG)):
+        loads.append_new_months(warehouse, late)
+    assert loads.loaded_trips(warehouse).count() == 1
 
-    assert append.append_new_months(warehouse, late) == [(2024, 2)]
-    assert append.append_new_months(warehouse, late) == []
-    keys = values(append.appended_trips(warehouse), "trip_sk", "load_no", "pickup_date")
+    assert loads.append_new_months(warehouse, late) == [(2024, 2)]
+    assert loads.append_new_months(warehouse, late) == []
+    keys = values(loads.loaded_trips(warehouse), "trip_sk", "load_no", "pickup_date")
     assert keys == [(1, 1, date(2024, 1, 15)), (2, 2, date(2023, 6, 1))]
-    assert set(first_load) < set(warehouse.read(append.CLEAN).inputFiles())
-    assert values(append.appended_quarantine(warehouse), "passenger_count") == [1.0, 2.5]
+    assert set(first_load) < set(warehouse.read(build.CLEAN).inputFiles())
+    assert values(warehouse.read(build.REJECTED), "passenger_count") == [1.0, 2.5]
+
+
+def test_an_append_extends_a_full_build_and_the_next_full_build_starts_over(spark, lake):
+    def land_and_append(month: int) -> list:
+        lake.raw.land_months(yellow(spark, [trip("2023-12-31", file_month=month)]), "yellow")
+        return loads.append_new_months(lake.warehouse, lake.raw.read("yellow"))
+
+    def keys() -> list:
+        return values(loads.loaded_trips(lake.warehouse), "trip_sk", "file_month", "load_no")
+
+    lake.raw.land_months(yellow(spark, [trip(), trip(None)]), "yellow")
+    build.build(lake, export=False)
+    assert land_and_append(2) == [(2024, 2)]
+    assert keys() == [(1, 1, 1), (2, 2, 2)]
+    build.build_gold(lake.warehouse, *build.read_inputs(lake))
+    assert quality.check(lake).first().status == "PASS"
+
+    build.build(lake, export=False)
+    assert land_and_append(3) == [(2024, 3)]
+    assert keys() == [(1, 2, 1), (2, 1, 1), (3, 3, 2)]
 
 
 def test_a_merge_inserts_updates_and_deletes_hours_even_after_a_crash(spark, warehouse):

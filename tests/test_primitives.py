@@ -8,9 +8,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.operators import numbering
 from farehouse.operators.combine import fill_grid, overlay
 from farehouse.operators.joins import lookup_join, nearest_event
-from farehouse.operators.ordering import number_rows, share_rank, spread_in_order, values_at_ranks
+from farehouse.operators.numbering import number_rows, number_rows_by_slot, spread_in_order
+from farehouse.operators.quantiles import share_rank, values_at_ranks
 from farehouse.operators.sampling import sample_few, sample_many
 from farehouse.session import local_table
 from tests.rows import values
@@ -40,6 +42,20 @@ def test_numbers_are_gapless_and_ordered_across_ranges(uncoalesced):
     assert numbered == list(enumerate(reversed(values(rows)), start=5))
 
 
+@pytest.mark.parametrize(
+    ("key", "max_slots", "is_stored"),
+    [("hash(id) % 90000", 10_000, False), ("hash(id) % 90000", 100, True), ("if(id % 3 = 0, 7, id)", 10_000, True)],
+    ids=["even slots", "too many slots", "crowded slot"],
+)
+def test_numbering_by_slot_stores_the_rows_only_when_it_must(uncoalesced, monkeypatch, key, max_slots, is_stored):
+    monkeypatch.setattr(numbering, "MAX_SLOTS", max_slots)
+    rows = uncoalesced.range(120_000, numPartitions=32).select(F.expr(key).alias("key"))
+    numbered = number_rows_by_slot(rows, F.floor(F.col("key") / 100), ["key"], "number", start=5)
+    assert values(numbered) == list(enumerate(values(rows), start=5))
+    assert bool(numbered.inputFiles()) == is_stored
+    assert largest_partition_share(numbered) < 0.3
+
+
 def test_identical_rows_are_spread_over_ranges(uncoalesced):
     assert largest_partition_share(spread_in_order(mostly_one_key(uncoalesced), ["key"])) < 0.25
 
@@ -82,9 +98,10 @@ def test_nearest_event_agrees_with_a_search_of_all_events(spark, direction):
             return min((time for time in close if time > at), default=None)
         return max((time for time in close if time <= at), default=None)
 
-    tables = (local_table(spark, rows, "key int, at timestamp_ntz") for rows in (probes, events))
-    found = nearest_event(*tables, ["key"], direction, 30)
-    assert values(found, "key", "at", "match.at") == [(*probe, expected(*probe)) for probe in probes]
+    probe_table, event_table = (local_table(spark, rows, "key int, at timestamp_ntz") for rows in (probes, events))
+    found = values(nearest_event(probe_table, event_table.withColumn("match", F.col("at")), ["key"], direction, 30))
+    assert [(key, at, match) for key, at, _, match in found] == [(*probe, expected(*probe)) for probe in probes]
+    assert all(apart == (match and abs(match - at).total_seconds()) for _, at, apart, match in found)
 
 
 def test_small_samples_give_every_copy_its_own_chance(spark):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from farehouse.plans.lakehouse import Lakehouse
-from farehouse.streaming import records, totals
+from farehouse.streaming import history, records, totals
 from farehouse.streaming.job import StreamJob, read_trip_stream
 from tests.rows import Crash, trip, values, yellow
 
@@ -54,6 +54,16 @@ def test_a_replayed_batch_does_not_take_its_own_rows_for_repeats(lake):
     assert values(job.result(), "tip_amount") == [0, 2, 3]
 
 
+@pytest.mark.parametrize("max_probes", [0, 1, 1000])
+def test_late_copies_are_recognised_whether_or_not_their_month_is_sifted(lake, monkeypatch, max_probes):
+    monkeypatch.setattr(history, "MAX_PROBES", max_probes)
+    job = records.RepeatFilter(lake.warehouse)
+    first_file = [trip(), trip("2023-12-01"), trip(None), trip(pulocationid=None)]
+    deliver(lake, job, 1, first_file)
+    deliver(lake, job, 2, [*first_file, trip(tip_amount=3), *[trip("2024-02-01")] * 5])
+    assert job.result().count() == 6
+
+
 def test_a_refund_may_arrive_before_its_charge(lake):
     job = records.RefundLinks(lake.warehouse)
     deliver(lake, job, 1, [trip(total_amount=-10), trip(total_amount=-10, vendorid=None)])
