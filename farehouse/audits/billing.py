@@ -9,6 +9,7 @@ from farehouse.operators.contract import YELLOW_CONTRACT, is_accepted
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.quantiles import share_rank, values_at_ranks
 from farehouse.operators.services import ROUTE, TRIP_IDENTITY, YELLOW_CHARGES, with_common_times
+from farehouse.operators.silver import AIRPORT_RATE_CODE, AIRPORT_ZONES
 from farehouse.sources.months import FILE_MONTH
 from farehouse.sources.scratch import materialize
 
@@ -54,6 +55,25 @@ def net_of_reversals(bronze: DataFrame) -> DataFrame:
     )
 
 
+def flat_fare_use(trips: DataFrame) -> DataFrame:
+    """Each file's trips at the flat airport rate: the usual fare, and how many depart from it or touch no airport.
+
+    The rate code alone puts a trip in the airport marts, so the last count shows how far those are overstated.
+    """
+    at_airport = F.col("pulocationid").isin(*AIRPORT_ZONES) | F.col("dolocationid").isin(*AIRPORT_ZONES)
+    by_fare = (
+        trips.where(F.col("ratecodeid") == AIRPORT_RATE_CODE)
+        .groupBy(*FILE_MONTH, "fare_amount")
+        .agg(F.count("*").alias("trips"), F.count_if(~at_airport).alias("elsewhere"))
+    )
+    return by_fare.groupBy(*FILE_MONTH).agg(
+        F.sum("trips").alias("trips"),
+        F.min(F.struct(-F.col("trips"), "fare_amount"))["fare_amount"].alias("usual_fare"),
+        (F.sum("trips") - F.max("trips")).alias("other_fare_trips"),
+        F.sum("elsewhere").alias("no_airport_trips"),
+    )
+
+
 def overpriced_trips(trips: DataFrame, min_route_trips: int = 5, spreads: int = 3) -> DataFrame:
     """Trips billed more than ``spreads`` interquartile ranges above the upper quartile of their route."""
     quartiles = values_at_ranks(trips, ROUTE, "total_amount", {"q1": share_rank(1, 4), "q3": share_rank(3, 4)}, 5)

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from farehouse.functions.amounts import exact_sum, finite, money
-from farehouse.functions.clock import file_month_start, month_start, trip_duration_minutes
+from farehouse.functions.clock import elapsed_seconds, trip_duration_minutes
 from farehouse.operators.combine import one_row_each, stack
 from farehouse.operators.contract import YELLOW_CONTRACT
 from farehouse.operators.gates import ROW_GATES, evaluate_gates, row_counts
@@ -109,13 +109,14 @@ def diff_reissue(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def misfiled_trips(all_services: DataFrame) -> DataFrame:
-    """Rows of each file by how many months after their pickup they were filed; negative for pickups ahead."""
-    file = ["service", *FILE_MONTH]
-    counts = all_services.groupBy(*file, month_start("pickup_at").alias("pickup_month")).agg(F.count("*").alias("trips"))
-    return counts.select(
-        *file,
-        F.months_between(file_month_start(), "pickup_month").cast("int").alias("months_late"),
-        "trips",
-        (F.col("trips") / F.sum("trips").over(Window.partitionBy(*file))).alias("share_of_file"),
+def hire_time_conflicts(rides: DataFrame, tolerated_seconds: int = 60) -> DataFrame:
+    """By file and company, the for-hire records whose times contradict each other. A missing time contradicts none."""
+    request, arrival, pickup = F.col("request_datetime"), F.col("on_scene_datetime"), F.col("pickup_datetime")
+    misreported = F.abs(elapsed_seconds(pickup, "dropoff_datetime") - F.col("trip_time")) > tolerated_seconds
+    return rides.groupBy(*FILE_MONTH, "hvfhs_license_num").agg(
+        F.count("*").alias("rides"),
+        F.count_if(request > pickup).alias("requested_after_pickup"),
+        F.count_if(arrival > pickup).alias("arrived_after_pickup"),
+        F.count_if(arrival.isNull()).alias("arrival_missing"),
+        F.count_if(misreported).alias("duration_misreported"),
     )

@@ -1,15 +1,17 @@
-"""Understanding the quarantine: who breaks which rule, and what such rows look like."""
+"""Understanding the quarantine: who breaks which rule, what such rows look like, and which could be mended."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import add_up
-from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
-from farehouse.operators.joins import join_with_null_keys
+from farehouse.operators.contract import YELLOW_CONTRACT, filter_valid_trips, quarantine_trips
+from farehouse.operators.joins import join_with_null_keys, lookup_join
 from farehouse.operators.marts import count_rows
+from farehouse.operators.quantiles import share_rank, values_at_ranks
 from farehouse.operators.sampling import sample_few
 from farehouse.operators.services import ROUTE, with_common_times
 from farehouse.sources.months import FILE_MONTH
+from farehouse.sources.scratch import materialize
 
 VENDOR_FILE = (*FILE_MONTH, "vendorid")
 
@@ -41,3 +43,17 @@ def review_sample(bronze: DataFrame, size: int = 20) -> DataFrame:
     sizes = count_rows(rejected, "stratum_rows", VENDOR_FILE)
     sample = join_with_null_keys(sample_few(rejected, VENDOR_FILE, size), sizes, VENDOR_FILE)
     return sample.select(*VENDOR_FILE, "sample_no", "stratum_rows", *SHOWN)
+
+
+def suggest_distances(bronze: DataFrame, min_route_trips: int = 5) -> DataFrame:
+    """The rows rejected for their distance alone, each with the lower median distance of its route's accepted trips.
+
+    The suggestion is null on a route with too few trips. No row is changed; that is for the feed's owner to decide.
+    """
+    rules = YELLOW_CONTRACT.rules()
+    median = {"suggested_distance": share_rank(1, 2)}
+    routes = values_at_ranks(filter_valid_trips(bronze, rules), ROUTE, "trip_distance", median, band_width=1)
+    routes = routes.where(F.col("size") >= min_route_trips).withColumnRenamed("size", "route_trips")
+    candidates = with_common_times(quarantine_trips(bronze, rules)).where("rejection_reason = 'invalid_distance'")
+    shown = candidates.select(*VENDOR_FILE, *SHOWN).drop("rejection_reason")
+    return lookup_join(shown, materialize(routes), ROUTE).select(*shown.columns, "route_trips", *median)

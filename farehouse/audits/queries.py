@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.audits import billing, coverage, deliveries, quarantine, shifts
+from farehouse.audits import billing, coverage, deliveries, lateness, quarantine, shifts
 from farehouse.functions.clock import file_month_start
 from farehouse.sources.months import FILE_MONTH
 from farehouse.sources.tables import (
@@ -40,7 +40,17 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each file, in every service, belongs to another month."""
-    return deliveries.misfiled_trips(all_service_trips(spark, data_dir))
+    return lateness.misfiled_trips(all_service_trips(spark, data_dir))
+
+
+def late_trip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many trips of each month are yet to arrive, before a recent month is read as a decline."""
+    return lateness.trips_still_to_come(all_service_trips(spark, data_dir))
+
+
+def hire_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the for-hire records whose request, arrival and reported duration contradict their trip."""
+    return deliveries.hire_time_conflicts(read_table(spark, data_dir, "fhvhv_trips"))
 
 
 def rejection_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +63,11 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.review_sample(yellow_trips(spark, data_dir))
 
 
+def distance_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a distance for every trip that was rejected for nothing else."""
+    return quarantine.suggest_distances(yellow_trips(spark, data_dir))
+
+
 def unresolved_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the location ids in use that the lookup cannot name."""
     return coverage.unnamed_locations(all_service_trips(spark, data_dir), taxi_zones(spark, data_dir))
@@ -73,6 +88,11 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.net_of_reversals(yellow_trips(spark, data_dir))
 
 
+def flat_fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that trips at the flat airport rate pay one fare and do touch an airport."""
+    return billing.flat_fare_use(accepted_trips(spark, data_dir))
+
+
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips billed far above what their route usually costs."""
     return billing.overpriced_trips(accepted_trips(spark, data_dir))

@@ -6,6 +6,7 @@ import sys
 import traceback
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,9 @@ from farehouse.streaming.job import read_trip_stream
 LAYOUT_PARTS = ("raw", "lookup", "warehouse", "exports", "reports")
 ROWS_SHOWN = 50
 
+# These change silver, gold or the stored lookup, and share their lock with the monthly run.
+EXCLUSIVE_COMMANDS = ("build", "gold", "append", "backfill", "replay", "upsert-lookup", "demo")
+
 STREAM_JOBS = {
     "validation": lambda lake: records.Validation(lake.warehouse),
     "repeat-filter": lambda lake: records.RepeatFilter(lake.warehouse),
@@ -81,6 +85,11 @@ def check(lake: Lakehouse, _: Namespace) -> None:
     _announce(quality.saved_report(lake))
 
 
+def check_marts(lake: Lakehouse, _: Namespace) -> None:
+    """Check that the stored marts are those of stored silver."""
+    _require_passes(quality.compare_marts(lake.warehouse))
+
+
 def build_models(lake: Lakehouse, _: Namespace) -> DataFrame:
     """Rebuild the analyst models from stored silver."""
     return models.describe_models(models.build_models(lake.warehouse))
@@ -171,8 +180,13 @@ def stream(lake: Lakehouse, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def sample(lake: Lakehouse, args: Namespace) -> None:
+    """Land sample trips with known faults, and write a lookup for them."""
+    drill.land_sample(lake, args.rows, args.invalid_rows, args.force)
+
+
 def demo(lake: Lakehouse, args: Namespace) -> None:
-    """Land sample trips with known faults, build, and check."""
+    """Land the sample, build, and check."""
     _announce(drill.run_demo(lake, args.rows, args.invalid_rows, args.force))
 
 
@@ -204,6 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("build", full_build)
     command("gold", refresh_gold)
     command("check", check)
+    command("check-marts", check_marts)
     command("models", build_models)
     command("check-models", check_models)
 
@@ -234,10 +249,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--column", nargs=2, action="append", default=[], metavar=("NAME", "TYPE"), help="a drifted or added column")
     option("--since", type=Month.parse, metavar="YYYY-MM", help="leave out the files of earlier months")
 
-    option = command("demo", demo)
-    option("--rows", type=int, default=500)
-    option("--invalid-rows", type=int, default=5)
-    option("--force", action="store_true", help="write over the lookup and the sample's month")
+    for option in (command("sample", sample), command("demo", demo)):
+        option("--rows", type=int, default=500)
+        option("--invalid-rows", type=int, default=5)
+        option("--force", action="store_true", help="write over the lookup and the sample's month")
 
     command("sql", sql)("statement")
 
@@ -272,10 +287,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    if args.command != "query":
-        return args.action(Lakehouse.under(spark, args.root, *(getattr(args, part) for part in LAYOUT_PARTS)), args)
-    result = named_queries()[args.name](spark, args.data_dir)
-    return result.write.parquet(args.output) if args.output else result
+    if args.command == "query":
+        result = named_queries()[args.name](spark, args.data_dir)
+        return result.write.parquet(args.output) if args.output else result
+    lake = Lakehouse.under(spark, args.root, *(getattr(args, part) for part in LAYOUT_PARTS))
+    with lake.exclusive() if args.command in EXCLUSIVE_COMMANDS else nullcontext():
+        return args.action(lake, args)
 
 
 def _announce(report: dict) -> None:

@@ -1,6 +1,4 @@
-"""What the network jobs share: the zone graph, and a loop that keeps lineage short."""
-
-from collections.abc import Callable
+"""The zone graph that the network jobs share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +22,3 @@ def zone_traffic(flows: DataFrame) -> DataFrame:
         ]
     )
     return add_totals(flows.select(ends), ["locationid"], ["trips_out", "trips_in"])
-
-
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], is_settled: Callable[[DataFrame], bool], stride: int
-) -> DataFrame:
-    """Apply ``step`` until the state is settled. Every ``stride`` steps it is stored, and only then examined."""
-    while True:
-        for _ in range(stride):
-            state = step(state)
-        state = materialize(state)
-        if is_settled(state):
-            return state

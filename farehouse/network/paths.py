@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.network.graph import iterate
 from farehouse.operators.combine import stack
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.quantiles import share_rank, values_at_ranks
 from farehouse.sources.scratch import materialize
 
 PAIR = ["from_id", "to_id"]
 
+STEPS_PER_PASS = 4
+
 # A path's cost has its seconds in the high bits and its legs in these low ones, so that one minimum finds the
 # fastest path and, among equals, the one with the fewest legs.
 _LEG_BITS = 20
@@ -41,11 +43,14 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     def extend(paths: DataFrame) -> DataFrame:
         best = F.min(F.col("cost") + F.col("extra"))
         known = F.min(F.when(F.col("extra") == 0, F.col("cost")))
-        options = paths.join(onward, ["to_id", "improved"]).where("from_id <> next_id").groupBy("from_id", "next_id")
-        return options.agg(best, ~best.eqNullSafe(known)).toDF(*paths.columns)
-
-    direct = legs.select(*PAIR, cost.alias("cost"), F.lit(True).alias("improved"))
-    best = iterate(direct, extend, lambda paths: paths.where("improved").isEmpty(), stride=4)
+        options = lookup_join(paths, onward, ["to_id", "improved"], "inner").where("from_id <> next_id")
+        return options.groupBy("from_id", "next_id").agg(best, ~best.eqNullSafe(known)).toDF(*paths.columns)
+
+    best = legs.select(*PAIR, cost.alias("cost"), F.lit(True).alias("improved"))
+    while not best.where("improved").isEmpty():
+        for _ in range(STEPS_PER_PASS):
+            best = extend(best)
+        best = materialize(best)
     return best.join(legs, PAIR, "left").select(
         *PAIR,
         F.shiftright("cost", _LEG_BITS).alias("best_seconds"),

@@ -1,15 +1,25 @@
-"""How central each zone is in the flow of trips (PageRank)."""
+"""How central each zone is in the flow of trips (PageRank).
 
-from pyspark.sql import DataFrame, Window
+One walker starts in every zone. At each step the share ``damping`` of them follows a trip and the others drop out,
+as do all in a zone without pickups. Since a jump would only start a walker afresh, the visits that a zone collects
+are in proportion to its score.
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.network.graph import iterate, zone_traffic
+from farehouse.functions.columns import add_up, or_zero
+from farehouse.network.graph import zone_traffic
 from farehouse.operators.combine import stack
+from farehouse.operators.joins import lookup_join
 from farehouse.sources.scratch import materialize
 
-# Stands for "anywhere". Zones without pickups lead here, and it leads to all zones alike. A walker only loses a
-# step on it, so the zones' relative scores are unchanged, and no step needs a total over all zones.
-_HUB = -(2**63)
+# The walkers still under way after 0, 1, 2, ... further steps. They are stored and examined after the last.
+WAVES = tuple(f"wave_{step}" for step in range(9))
 
 
 def flow_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -19,28 +29,43 @@ def flow_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     it jumps to a random zone.
     """
     zones = materialize(zone_traffic(flows))
-    share = 1 / max(zones.count(), 1)
-    zone, hub = F.col("locationid"), F.lit(_HUB)
-    moves = [
-        flows.select("from_id", "to_id", F.col("trips") / F.sum("trips").over(Window.partitionBy("from_id"))),
-        zones.where(F.col("trips_out") == 0).select(zone, hub, F.lit(1.0)),
-        zones.select(hub, zone, F.lit(share)),
-        # A loop that is never taken keeps every zone in the result, and shows it its own last score.
-        zones.select(zone, zone, F.lit(0.0)),
-    ]
+    chance = damping * F.col("trips") / F.sum("trips").over(Window.partitionBy("from_id"))
+    # A loop that is never taken carries each zone's own figures through every step.
+    moves = [flows.select("from_id", "to_id", chance), zones.select("locationid", "locationid", F.lit(0.0))]
     moves = materialize(stack(kind.toDF("locationid", "to_id", "chance") for kind in moves))
 
-    def walk(scores: DataFrame) -> DataFrame:
-        jumped_in = F.when(F.col("to_id") == hub, 0.0).otherwise((1 - damping) * share)
-        arrivals = scores.join(moves, "locationid").groupBy("to_id")
-        return arrivals.agg(
-            jumped_in + damping * F.sum(F.col("score") * F.col("chance")),
-            F.max(F.when(zone == F.col("to_id"), F.col("score"))),
-        ).toDF("locationid", "score", "last_score")
+    state = zones.select("locationid", F.lit(0.0).alias("visits"), F.lit(1.0).alias(WAVES[0]))
+    while True:
+        for wave, next_wave in pairwise(WAVES):
+            state = _step(state, moves, wave, next_wave)
+        state, visits, under_way = _count_visits(materialize(state))
+        if under_way / (1 - damping) <= tolerance * visits:
+            return zones.join(state, "locationid").select(*zones.columns, (F.col("visits") / visits).alias("score"))
+
+
+def _step(state: DataFrame, moves: DataFrame, wave: str, next_wave: str) -> DataFrame:
+    is_own = F.col("locationid") == F.col("to_id")
+    carried = (F.max(F.when(is_own, F.col(name))) for name in state.columns[1:])
+    arrivals = lookup_join(state, moves, ["locationid"], "inner").groupBy("to_id")
+    return arrivals.agg(*carried, F.sum(F.col(wave) * F.col("chance"))).toDF(*state.columns, next_wave)
+
+
+def _count_visits(state: DataFrame) -> tuple[DataFrame, float, float]:
+    """Add the waves to the visits; return the new state, its total visits, and the walkers not yet accounted for.
+
+    Adding each wave once always makes progress, but slowly where boroughs are loosely linked. Least-squares weights
+    also stand in for the waves to come (reduced rank extrapolation), and are used whenever they leave less over.
+    """
+    drops = [F.col(wave) - F.col(next_wave) for wave, next_wave in pairwise(WAVES)]
+    products = (or_zero(F.sum(drop * other)) for drop in drops for other in (F.col(WAVES[0]), *drops))
+    equations = np.reshape(state.agg(*products).first(), (len(drops), -1))
+    fitted, *_ = np.linalg.lstsq(equations[:, 1:], equations[:, 0], rcond=1e-11)
 
-    def is_settled(scores: DataFrame) -> bool:
-        change = scores.agg(F.sum(F.abs(F.col("score") - F.col("last_score")))).first()[0] or 0
-        return change * damping / (1 - damping) <= tolerance
+    def weighted(weights: Sequence[float]) -> tuple[Column, Column]:
+        visits = F.col("visits") + add_up(weight * F.col(wave) for weight, wave in zip(weights, WAVES[:-1], strict=True))
+        return visits, F.col(WAVES[0]) - add_up(weight * drop for weight, drop in zip(weights, drops, strict=True))
 
-    scores = zones.join(iterate(zones.select(zone, F.lit(share).alias("score")), walk, is_settled, stride=8), "locationid")
-    return scores.select(*zones.columns, (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    options = [weighted([1.0] * len(drops)), weighted(fitted.tolist())]
+    totals = state.agg(*(F.array(or_zero(F.sum(F.abs(left))), F.sum(visits)) for visits, left in options)).first()
+    (under_way, visits), best = min(zip(totals, options, strict=True), key=lambda option: option[0][0])
+    return state.select("locationid", *best).toDF("locationid", "visits", WAVES[0]), visits or 1.0, under_way

@@ -140,8 +140,12 @@ def mart_row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     return stack(mart.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, mart in marts.items())
 
 
+def mart_keys(mart: DataFrame) -> list[str]:
+    """The columns that identify a row of any of the marts."""
+    return [name for name in (*HOURLY_KEYS, *ZONE_KEYS) if name in mart.columns]
+
+
 def publication_order(mart: DataFrame) -> list[Column]:
     """Dated marts are published oldest first, and the zone mart as a leaderboard with ties in name order."""
-    if "pickup_date" in mart.columns:
-        return [F.asc(name) for name in (*HOURLY_KEYS, *ZONE_KEYS) if name in mart.columns]
-    return [F.desc("gross_revenue"), *(F.asc(name) for name in ZONE_KEYS)]
+    by_keys = [F.asc(name) for name in mart_keys(mart)]
+    return by_keys if "pickup_date" in mart.columns else [F.desc("gross_revenue"), *by_keys]

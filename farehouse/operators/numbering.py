@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ IDS_PER_PARTITION = 2**33
 def spread_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into consecutive ranges of even size, even when a large share of the rows tie.
 
-    Tied rows are parted by the input partition they came from, which stays the same when a task is retried.
+    Tied rows are parted by their input partition and their place in their file. Unlike a random salt, both stay the
+    same when a task is retried.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    tagged = rows.withColumn("_origin", F.xxhash64(F.spark_partition_id(), _place_in_file(rows)))
     return tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
 
 
@@ -86,6 +88,15 @@ def number_rows_by_slot(
     return ranged.select((_pick(first_numbers, "_range") + place).alias(name), *rows.columns)
 
 
+def _place_in_file(rows: DataFrame) -> Column:
+    """A row's index in its Parquet file, or 0 for rows that do not come straight from one."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    return metadata["row_index"] if "row_index" in rows.select(metadata).schema[0].dataType.names else F.lit(0)
+
+
 def _with_range(slotted: DataFrame, first_slots: Sequence[float]) -> DataFrame:
     if len(first_slots) == 1:
         return slotted.withColumn("_range", F.lit(0))

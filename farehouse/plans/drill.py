@@ -54,16 +54,21 @@ def fault_drill(bronze: DataFrame, one_in: int = 100) -> DataFrame:
     return outcomes
 
 
-def run_demo(lake: Lakehouse, rows: int = 500, invalid_rows: int = 5, force: bool = False) -> dict:
-    """Land sample trips with known faults, build, check, and return the report.
+def land_sample(lake: Lakehouse, rows: int, invalid_rows: int, force: bool = False) -> None:
+    """Land sample trips with known faults, and write a lookup for their zones.
 
     A lakehouse that already has a lookup or the sample's month is only written over when forced.
     """
     sample = inject_faults(synthetic_trips(lake.spark, rows), "row_index", invalid_rows).drop("row_index")
     if not force and (SAMPLE_MONTH in lake.raw.months("yellow") or Storage(lake.spark).exists(lake.lookup_csv)):
-        raise FileExistsError("This lakehouse already holds data; use another root, or force the demo")
+        raise FileExistsError("This lakehouse already holds data; use another root, or force the sample")
     lake.raw.land(sample, "yellow", SAMPLE_MONTH, force)
     export_csv(synthetic_zones(lake.spark), lake.lookup_csv)
+
+
+def run_demo(lake: Lakehouse, rows: int = 500, invalid_rows: int = 5, force: bool = False) -> dict:
+    """Land the sample, build, check, and return the report."""
+    land_sample(lake, rows, invalid_rows, force)
     build.build(lake)
     quality.check(lake)
     return quality.saved_report(lake)

@@ -1,11 +1,14 @@
 """Where the parts of one lakehouse lie."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.sources.lock import exclusive_run
 from farehouse.sources.raw_zone import RawZone
 from farehouse.sources.scratch import run_folder
+from farehouse.sources.storage import Storage
 from farehouse.sources.warehouse import Warehouse
 from farehouse.sources.zone_lookup import read_zone_csv
 
@@ -42,6 +45,10 @@ class Lakehouse:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    def exclusive(self) -> AbstractContextManager[None]:
+        """The lock that a job holds while it changes the warehouse."""
+        return exclusive_run(Storage(self.spark), f"{self.warehouse.root}/_runs")
+
     def zones(self) -> DataFrame:
         """The zone lookup, from its CSV file."""
         return read_zone_csv(self.spark, self.lookup_csv)

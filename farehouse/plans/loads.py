@@ -1,8 +1,8 @@
 """Adding to silver without rebuilding it: appends, backfills and replays of the quarantine.
 
 Each adds a *load*: a new ``load_no`` partition whose trip keys continue those given out, so no stored trip is
-rewritten and no key shifts. A load counts once it is in the log. One that stopped before that is overwritten by the
-next, and fails the reconciliation gate until then. A full build starts over as load 1.
+rewritten and no key shifts. A load counts once it is in the log. One that stopped before that is set aside by the
+next job here, and is left out by :func:`loaded_trips` until then. A full build starts over as load 1.
 """
 
 from functools import partial
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.combine import side_by_side, stack
-from farehouse.operators.contract import YELLOW_CONTRACT, TripContract, quarantine_trips
+from farehouse.operators.contract import YELLOW_CONTRACT, TripContract, is_accepted, quarantine_trips
 from farehouse.operators.gates import layer_counts, verdict
 from farehouse.operators.marts import count_rows, run_summary
 from farehouse.operators.silver import clean_trips
 from farehouse.plans.build import CLEAN, REJECTED
-from farehouse.session import local_table, run_together
+from farehouse.session import local_table, run_ahead, run_together
 from farehouse.sources.months import FILE_MONTH, Month, file_months, in_months
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
@@ -44,25 +44,37 @@ class Progress(NamedTuple):
         return {"load_no": self.last_load + 1}
 
 
+class StoredLoad(NamedTuple):
+    """A load whose rows are complete, and that only waits to be logged."""
+
+    partition: dict[str, int]
+    log_entries: DataFrame
+
+
 def append_new_months(warehouse: Warehouse, bronze: DataFrame) -> list[Month]:
     """Add the months that silver lacks as one load, and return them. Months already loaded are skipped whole."""
     progress = _resume(warehouse)
     new_months = sorted(set(file_months(bronze)) - progress.months)
     if new_months or not warehouse.exists(CLEAN):
-        _load(warehouse, bronze.where(in_months(new_months)), progress, _new_attempt(warehouse))
+        _log(warehouse, _store(warehouse, bronze.where(in_months(new_months)), progress, _new_attempt(warehouse)))
     return new_months
 
 
 def backfill(warehouse: Warehouse, bronze: DataFrame, max_months: int | None = None) -> DataFrame:
     """Add the months that silver lacks, oldest first and each as a load of its own, and return the log.
 
-    A stop costs at most the month in hand. ``max_months`` ends the run early, for example to fit a maintenance window.
+    Accepted trips are counted first, which settles every month's keys, so a few months can be written at once. A
+    stop costs only those. ``max_months`` ends the run early, for example to fit a maintenance window.
     """
-    remaining = sorted(set(file_months(bronze)) - _resume(warehouse).months)
+    progress = _resume(warehouse)
+    unloaded = bronze.where(~in_months(progress.months)).groupBy(*FILE_MONTH)
+    remaining = sorted(unloaded.agg(F.count_if(is_accepted(YELLOW_CONTRACT.rules()))).collect())
     if remaining:
-        attempt = _new_attempt(warehouse)
-        for month in remaining[:max_months]:
-            _load(warehouse, bronze.where(in_months([month])), _progress(warehouse), attempt)
+        attempt, stores = _new_attempt(warehouse), []
+        for year, month, accepted in remaining[:max_months]:
+            stores.append(partial(_store, warehouse, bronze.where(in_months([Month(year, month)])), progress, attempt))
+            progress = progress._replace(last_load=progress.last_load + 1, last_key=progress.last_key + accepted)
+        run_ahead(warehouse.spark, stores, partial(_log, warehouse))
     return warehouse.read(LOG)
 
 
@@ -74,7 +86,7 @@ def replay_quarantine(warehouse: Warehouse, contract: TripContract) -> DataFrame
     """
     progress = _resume(warehouse)
     load = progress.next_load
-    quarantined = warehouse.read(REJECTED).where(F.col("load_no") <= progress.last_load)
+    quarantined = warehouse.read(REJECTED)
     now_valid = clean_trips(quarantined, FILE_MONTH, progress.last_key + 1, contract)
     writes = [
         partial(warehouse.replace_partition, CLEAN, now_valid, load),
@@ -83,7 +95,7 @@ def replay_quarantine(warehouse: Warehouse, contract: TripContract) -> DataFrame
     recovered, still_rejected = run_together(warehouse.spark, writes)
     warehouse.write_tag(NEXT_QUARANTINE, "awaits", str(load["load_no"]))
     entries = _log_entries(quarantined, recovered, still_rejected, _new_attempt(warehouse))
-    logged = warehouse.replace_partition(LOG, entries, load)
+    logged = _log(warehouse, StoredLoad(load, entries))
     _resume(warehouse)
     return _replay_report(warehouse, logged)
 
@@ -111,14 +123,18 @@ def loaded_trips(warehouse: Warehouse) -> DataFrame:
     return clean.where(F.col("load_no") <= _progress(warehouse).last_load) if _has_log(warehouse) else clean
 
 
-def _load(warehouse: Warehouse, trips: DataFrame, progress: Progress, attempt: int) -> None:
+def _store(warehouse: Warehouse, trips: DataFrame, progress: Progress, attempt: int) -> StoredLoad:
     load = progress.next_load
     writes = [
         lambda: warehouse.replace_partition(CLEAN, clean_trips(trips, FILE_MONTH, progress.last_key + 1), load),
         lambda: warehouse.replace_partition(REJECTED, quarantine_trips(trips, YELLOW_CONTRACT.rules()), load),
     ]
     clean, rejected = run_together(warehouse.spark, writes)
-    warehouse.replace_partition(LOG, _log_entries(trips, clean, rejected, attempt), load)
+    return StoredLoad(load, materialize(_log_entries(trips, clean, rejected, attempt)))
+
+
+def _log(warehouse: Warehouse, stored: StoredLoad) -> DataFrame:
+    return warehouse.replace_partition(LOG, stored.log_entries, stored.partition)
 
 
 def _log_entries(judged: DataFrame, clean: DataFrame, rejected: DataFrame, attempt: int) -> DataFrame:
@@ -127,11 +143,15 @@ def _log_entries(judged: DataFrame, clean: DataFrame, rejected: DataFrame, attem
 
 
 def _resume(warehouse: Warehouse) -> Progress:
-    """Make the log and the quarantine agree with the clean table, whatever ran last, and return the progress."""
+    """Make both silver tables agree with the log, whatever ran last, and return the progress."""
     if not _has_log(warehouse):
         warehouse.replace(LOG, _opening_entries(warehouse), ["load_no"])
         warehouse.write_tag(CLEAN, "attempts", "0")
     progress = _progress(warehouse)
+    for table in (CLEAN, REJECTED):
+        for load_no in warehouse.partition_values(table, "load_no"):
+            if load_no > progress.last_load:
+                warehouse.set_aside(table, {"load_no": load_no})
     if awaited_load := warehouse.read_tag(NEXT_QUARANTINE, "awaits"):
         if int(awaited_load) == progress.last_load:
             warehouse.replace(REJECTED, warehouse.read(NEXT_QUARANTINE), ["load_no"])

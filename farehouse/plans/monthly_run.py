@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 
 from farehouse.plans import build, quality
 from farehouse.plans.lakehouse import Lakehouse
-from farehouse.sources.lock import exclusive_run
-from farehouse.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +33,7 @@ def run_monthly(
         "gold": lambda: build.build_gold(lake.warehouse, *build.read_inputs(lake)),
         "check": lambda: quality.check(lake),
     }
-    with exclusive_run(Storage(lake.spark), f"{lake.warehouse.root}/_runs"):
+    with lake.exclusive():
         for task in TASKS:
             with_retries(task, actions[task], retry_delay)
             if task == stop_after:

@@ -1,15 +1,20 @@
-"""Checking a built warehouse against the release gates."""
+"""Checking a built warehouse against the release gates, and its marts against silver."""
 
 import json
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.operators.gates import quality_report, release_counts
-from farehouse.plans.build import CLEAN, MARTS, REJECTED, RUN_SUMMARY
+from farehouse.operators.combine import stack
+from farehouse.operators.gates import quality_report, release_counts, verdict
+from farehouse.operators.marts import mart_keys
+from farehouse.plans.build import CLEAN, MARTS, REJECTED, RUN_SUMMARY, ZONES, gold_marts
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources.exports import export_json
 from farehouse.sources.storage import Storage
+from farehouse.sources.warehouse import Warehouse
 
 JSON_REPORT = "quality_report.json"
 MARKDOWN_REPORT = "quality_report.md"
@@ -35,6 +40,27 @@ def check(lake: Lakehouse) -> DataFrame:
     return lake.spark.read.schema(report.schema).json(path)
 
 
+def compare_marts(warehouse: Warehouse) -> DataFrame:
+    """How many rows of each stored mart are missing, surplus or outdated, judged by stored silver.
+
+    The release gates only ask that a mart has rows, so they pass one that was not refreshed after a load.
+    """
+
+    def differences(table: str, due: DataFrame) -> DataFrame:
+        keys, row = mart_keys(due), F.struct(*due.columns)
+        both = warehouse.read(table).select(*keys, row.alias("stored"))
+        counts = both.join(due.select(*keys, row.alias("due")), keys, "full").agg(
+            F.count("stored").alias("stored_rows"),
+            F.count_if(F.isnull("stored")).alias("missing_rows"),
+            F.count_if(F.isnull("due")).alias("surplus_rows"),
+            F.count_if(F.col("stored") != F.col("due")).alias("outdated_rows"),
+        )
+        status = verdict(F.expr("missing_rows + surplus_rows + outdated_rows"))
+        return counts.select(F.lit(table).alias("table_name"), "*", status.alias("status"))
+
+    return stack(starmap(differences, gold_marts(warehouse.read(CLEAN), warehouse.read(ZONES)).items()))
+
+
 def saved_report(lake: Lakehouse) -> dict:
     """The document that the latest :func:`check` saved."""
     return json.loads(Storage(lake.spark).read_text(f"{lake.report_dir}/{JSON_REPORT}"))

@@ -226,6 +226,15 @@ def incremental_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new months to a built warehouse, and count the mart rows that this leaves out of date."""
+    warehouse, bronze = trial_warehouse(spark, "stale"), yellow_trips(spark, data_dir)
+    build.build_silver(warehouse, bronze)
+    build.build_gold(warehouse, bronze, taxi_zones(spark, data_dir))
+    loads.append_new_months(warehouse, late_yellow_files(spark, data_dir))
+    return quality.compare_marts(warehouse)
+
+
 def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current lookup and merge the new release into it."""
     warehouse = trial_warehouse(spark, "lookup")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+MAX_ACTIONS_AHEAD = 3
 
 # Any session will do: no figure depends on these settings, nor on the session time zone.
 DEFAULT_SETTINGS = {
@@ -44,6 +45,16 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [outcome.result() for outcome in pending]
 
 
+def run_ahead(spark: SparkSession, actions: Iterable[Callable[[], T]], finish: Callable[[T], object]) -> None:
+    """Work on several actions at once, but ``finish`` their results strictly in order and none after a failure."""
+    pool = ThreadPoolExecutor(MAX_ACTIONS_AHEAD)
+    try:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            finish(outcome.result())
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of plain values as a table. Unlike ``createDataFrame``, this starts no Python worker."""
     names = StructType.fromDDL(schema).names

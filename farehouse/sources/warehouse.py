@@ -2,6 +2,8 @@
 
 import json
 import re
+import threading
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Literal
@@ -24,13 +26,14 @@ class Warehouse:
     """Keeps table ``layer.name`` as plain Parquet in the folder ``root/layer/name``.
 
     A table's schema is saved beside its files once they are complete. That marks the table as finished, and lets a
-    table without rows be read. Each table must have one writer at a time.
+    table without rows be read. Only one job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._storage = Storage(spark)
+        self._schema_lock = threading.Lock()
 
     def path(self, table: str) -> str:
         if not re.fullmatch(r"\w+\.\w+", table):
@@ -82,16 +85,26 @@ class Warehouse:
 
         A partition may differ from the others in its columns and types; :meth:`read` then aligns them by name.
         """
-        folder = "/".join([self.path(table), *(f"{name}={value:d}" for name, value in partition.items())])
+        folder = self._partition_path(table, partition)
         labels = {name: F.lit(value) for name, value in partition.items()}
-        content, schema, saved = rows.drop(*partition), rows.withColumns(labels).schema, self._schema(table)
-        if saved and saved.simpleString() != schema.simpleString():
-            self.write_tag(table, "drifted", "yes")
+        content, schema = rows.drop(*partition), rows.withColumns(labels).schema
         self._write(content, folder, partition_by)
-        if not saved:
-            self._save_schema(table, schema)
+        with self._schema_lock:
+            if not self.exists(table):
+                self._save_schema(table, schema)
+            elif self._schema(table).simpleString() != schema.simpleString():
+                self.write_tag(table, "drifted", "yes")
         return self.spark.read.schema(content.schema).parquet(folder).withColumns(labels)
 
+    def partition_values(self, table: str, column: str) -> list[int]:
+        """The values of a table's first partition column that have a folder, finished or not."""
+        return [int(folder.rpartition("=")[2]) for folder in self._storage.matching(self.path(table), f"{column}=*")]
+
+    def set_aside(self, table: str, partition: Mapping[str, int]) -> None:
+        """Take a partition out of a table. It is kept under ``_set_aside`` for whoever looks into the cause."""
+        kept = f"{self.root}/_set_aside/{table}-{uuid.uuid4().hex}"
+        self._storage.move_folder(self._partition_path(table, partition), kept)
+
     def rewrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with rows that were derived from it.
 
@@ -123,6 +136,9 @@ class Warehouse:
     def write_tag(self, table: str, name: str, text: str) -> None:
         self._storage.write_text(f"{self.path(table)}/_tag-{name}", text)
 
+    def _partition_path(self, table: str, partition: Mapping[str, int]) -> str:
+        return "/".join([self.path(table), *(f"{name}={value:d}" for name, value in partition.items())])
+
     def _schema(self, table: str) -> StructType | None:
         saved = self._storage.read_text(f"{self.path(table)}/{SCHEMA_FILE}")
         return StructType.fromJson(json.loads(saved)) if saved else None

@@ -57,6 +57,7 @@ def test_maintenance_commands_work_from_the_raw_zone(run, land, lake):
         ["reconcile"],
         ["append"],
         ["gold"],
+        ["check-marts"],
         ["merge-hourly", "2024-01"],
         ["release"],
         ["deduplicate"],
@@ -67,7 +68,14 @@ def test_maintenance_commands_work_from_the_raw_zone(run, land, lake):
     assert [run(*command) for command in commands] == [0] * len(commands)
     assert lake.warehouse.read("silver.yellow_trips_clean").count() == 2
     land(2, [trip()])
-    assert run("reconcile") == 1
+    assert [run("reconcile"), run("append"), run("reconcile"), run("check-marts")] == [1, 0, 0, 1]
+
+
+def test_a_command_that_changes_silver_does_not_start_beside_another(run, land, lake):
+    land(1, [trip()])
+    with lake.exclusive():
+        assert [run("build"), run("append")] == [2, 2]
+    assert lake.warehouse.tables() == []
 
 
 def test_a_stream_stops_at_a_drifted_file_and_goes_on_under_the_new_types(run, land, lake):

@@ -36,6 +36,15 @@ def test_backfill_redoes_only_the_month_that_was_not_logged(spark, warehouse):
     assert values(loads.reconcile_months(warehouse, bronze), "status") == ["PASS"] * 3
 
 
+def test_months_that_a_killed_backfill_wrote_ahead_are_not_doubled_by_an_append(spark, warehouse):
+    bronze = yellow(spark, [trip(pickup, file_month=month) for month in (1, 2, 3) for pickup in ("2024-01-15", None)])
+    with crashing(Warehouse, "replace_partition", writing(loads.LOG)):
+        loads.backfill(warehouse, bronze)
+    assert len(loads.append_new_months(warehouse, bronze)) == 3
+    assert values(warehouse.read(build.CLEAN), "trip_sk", "load_no") == [(1, 1), (2, 1), (3, 1)]
+    assert values(loads.reconcile_months(warehouse, bronze), "status") == ["PASS"] * 3
+
+
 def test_a_replay_killed_before_it_is_logged_moves_each_row_once_and_refreshes_the_other_reasons(spark, warehouse):
     build.build_silver(warehouse, yellow(spark, REPLAYABLE))
     with crashing(Warehouse, "replace_partition", writing(loads.LOG)):

@@ -60,6 +60,11 @@ def test_identical_rows_are_spread_over_ranges(uncoalesced):
     assert largest_partition_share(spread_in_order(mostly_one_key(uncoalesced), ["key"])) < 0.25
 
 
+def test_identical_rows_of_one_file_are_spread_too(uncoalesced, tmp_path):
+    mostly_one_key(uncoalesced).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    assert largest_partition_share(spread_in_order(uncoalesced.read.parquet(str(tmp_path / "rows")), ["key"])) < 0.25
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_evenly_spread(uncoalesced):
     facts = mostly_one_key(uncoalesced)
     lookup = local_table(uncoalesced, [(7, "hot"), (8, "twice"), (8, "again")], "key bigint, name string")
