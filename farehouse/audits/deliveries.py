@@ -100,7 +100,7 @@ def diff_reissue(old: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct rows whose number of copies differs between two editions, over the months and columns both have."""
     shared = [name for name in old.columns if name.lower() in map(str.lower, new.columns)]
     reissued = file_months(old.where(in_months(file_months(new))))
-    editions = stack(rows.select(*shared, F.lit(is_new).alias("is_new")) for rows, is_new in ((old, False), (new, True)))
+    editions = stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
     return (
         editions.where(in_months(reissued))
         .groupBy(*shared)

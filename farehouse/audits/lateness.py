@@ -30,7 +30,8 @@ def trips_still_to_come(all_services: DataFrame) -> DataFrame:
     service, trips, age = Window.partitionBy("service"), F.col("trips"), F.col("age")
     months_old = F.months_between(F.max("file").over(service), "pickup_month").cast("int")
     filed = (
-        all_services.groupBy("service", file_month_start().alias("file"), month_start("pickup_at").alias("pickup_month"))
+        all_services.withColumns({"file": file_month_start(), "pickup_month": month_start("pickup_at")})
+        .groupBy("service", "file", "pickup_month")
         .agg(F.count_if("is_accepted").alias("trips"))
         .withColumns({"months_old": months_old, "first_file": F.min("file").over(service)})
         .where("trips > 0 AND months_old >= 0 AND pickup_month >= first_file")

@@ -54,6 +54,7 @@ def heavy_routes(all_services: DataFrame, one_in: int = 1000) -> DataFrame:
     A task's counters are bounded by the square of the number of zones, no more than a frequency sketch would take.
     The counts are therefore simply kept, and the estimate has no error.
     """
-    counts = materialize(all_services.dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("approx_trips")))
+    routed = all_services.dropna(subset=list(ROUTE))
+    counts = materialize(routed.groupBy(*ROUTE).agg(F.count("*").alias("approx_trips")))
     with_total = counts.withColumn("total_trips", counts.agg(F.sum("approx_trips")).scalar())
     return with_total.where(F.col("approx_trips") * one_in >= F.col("total_trips"))

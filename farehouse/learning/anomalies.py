@@ -64,7 +64,8 @@ def learn_norms(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     low, median, high = (F.col("deciles")[index] for index in range(3))
     spread = F.greatest((high - low) / DECILE_RANGE, F.lit(1 / STEP))
-    return deciles.where(F.col("peers") >= MIN_PEERS).select(*group, "peers", median.alias("median"), spread.alias("spread"))
+    norms = deciles.select(*group, "peers", median.alias("median"), spread.alias("spread"))
+    return norms.where(F.col("peers") >= MIN_PEERS)
 
 
 def score_trips(trips: DataFrame, zones: DataFrame, norms: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def score_trips(trips: DataFrame, zones: DataFrame, norms: DataFrame) -> DataFra
 
     A signal that is missing, or has too few peers at every level, deviates by 0.
     """
-    rows = _with_signals(trips, zones).withColumns({f"{name}_deviation": F.lit(None).cast("double") for name in SIGNALS})
+    unknown = F.lit(None).cast("double")
+    rows = _with_signals(trips, zones).withColumns({f"{name}_deviation": unknown for name in SIGNALS})
     for comparison, (name, peers) in enumerate(_comparisons()):
         norm = norms.where(F.col("comparison") == comparison).select("peer_group", "median", "spread")
         deviation = F.coalesce(f"{name}_deviation", (_in_steps(name) - F.col("median")) / F.col("spread"))

@@ -29,9 +29,8 @@ def link_trips(trips: DataFrame) -> DataFrame:
     a difference of two numbers, so a crowded queue is never sorted by one task.
     """
     distinct = trips.select("pickup_at", "dropoff_at", *ROUTE).distinct()
-    queued = distinct.withColumns(
-        {"pickup_slot": slot_number("pickup_at", QUARTER_HOUR), "next_slot": slot_number("dropoff_at", QUARTER_HOUR) + 1}
-    )
+    pickup_slot, dropoff_slot = slot_number("pickup_at", QUARTER_HOUR), slot_number("dropoff_at", QUARTER_HOUR)
+    queued = distinct.withColumns({"pickup_slot": pickup_slot, "next_slot": dropoff_slot + 1})
     by_pickup = number_rows(queued, [*PICKUP_QUEUE, "pickup_at", "dropoff_at", "dolocationid"], "trip_no")
     numbered = number_rows(by_pickup, [*NEXT_QUEUE, "dropoff_at", "pickup_at", "pulocationid"], "arrival_no")
 

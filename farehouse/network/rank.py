@@ -62,8 +62,9 @@ def _count_visits(state: DataFrame) -> tuple[DataFrame, float, float]:
     fitted, *_ = np.linalg.lstsq(equations[:, 1:], equations[:, 0], rcond=1e-11)
 
     def weighted(weights: Sequence[float]) -> tuple[Column, Column]:
-        visits = F.col("visits") + add_up(weight * F.col(wave) for weight, wave in zip(weights, WAVES[:-1], strict=True))
-        return visits, F.col(WAVES[0]) - add_up(weight * drop for weight, drop in zip(weights, drops, strict=True))
+        added = add_up(weight * F.col(wave) for weight, wave in zip(weights, WAVES[:-1], strict=True))
+        settled = add_up(weight * drop for weight, drop in zip(weights, drops, strict=True))
+        return F.col("visits") + added, F.col(WAVES[0]) - settled
 
     options = [weighted([1.0] * len(drops)), weighted(fitted.tolist())]
     totals = state.agg(*(F.array(or_zero(F.sum(F.abs(left))), F.sum(visits)) for visits, left in options)).first()

@@ -98,7 +98,8 @@ def flag_airport_trips(
 def describe_trips(conformed: DataFrame) -> DataFrame:
     """Add the pickup's calendar parts, the duration and the airport flag."""
     duration = trip_duration_minutes("pickup_at", "dropoff_at")
-    return flag_airport_trips(conformed.withColumns(pickup_calendar_parts("pickup_at") | {"duration_minutes": duration}))
+    timed = conformed.withColumns({**pickup_calendar_parts("pickup_at"), "duration_minutes": duration})
+    return flag_airport_trips(timed)
 
 
 def assign_trip_key(conformed: DataFrame, first_key: int = 1) -> DataFrame:

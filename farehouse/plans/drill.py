@@ -39,10 +39,12 @@ def fault_drill(bronze: DataFrame, one_in: int = 100) -> DataFrame:
     """
     rules, pickup = YELLOW_CONTRACT.rules(), F.col(YELLOW_CONTRACT.pickup)
     accepted = filter_valid_trips(bronze, rules)
-    cutoff = F.percentile_approx(slot_number(pickup, MINUTE), min(1 / one_in + 2 / CUTOFF_ACCURACY, 1.0), CUTOFF_ACCURACY)
+    safe_share = min(1 / one_in + 2 / CUTOFF_ACCURACY, 1.0)
+    cutoff = F.percentile_approx(slot_number(pickup, MINUTE), safe_share, CUTOFF_ACCURACY)
     good_trips, last_minute = accepted.agg(F.count("*"), or_zero(cutoff)).first()
     is_early = pickup < slot_start(F.lit(last_minute + 1), MINUTE)
-    trips = stack([corrupt_earliest(accepted.where(is_early), math.ceil(good_trips / one_in)), accepted.where(~is_early)])
+    corrupted = corrupt_earliest(accepted.where(is_early), math.ceil(good_trips / one_in))
+    trips = stack([corrupted, accepted.where(~is_early)])
 
     judged = stack([filter_valid_trips(trips, rules), quarantine_trips(trips, rules)])
     outcome = F.coalesce("rejection_reason", F.lit("accepted")).alias("outcome")

@@ -166,7 +166,8 @@ def reload_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     before = lake.warehouse.replace("ops.previous_run_summary", build.build(lake, export=False))
     lake.raw.land_months(late_yellow_files(spark, data_dir), "yellow", force=True)
     summaries = {"before": before, "after": build.build(lake, export=False)}
-    return stack(rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in summaries.items()).drop("completed_at")
+    stages = (summary.select(F.lit(stage).alias("stage"), "*") for stage, summary in summaries.items())
+    return stack(stages).drop("completed_at")
 
 
 def gated_month_release(spark: SparkSession, data_dir: str) -> DataFrame:

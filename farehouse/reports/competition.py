@@ -24,7 +24,8 @@ def market_share(all_services: DataFrame) -> DataFrame:
     )
     pickups = {service: F.col(f"{service}_count") for service in SERVICES}
     shares = {f"{service}_share": count / add_up(pickups.values()) for service, count in pickups.items()}
-    leader = F.coalesce(*(F.when(count == F.greatest(*pickups.values()), service) for service, count in pickups.items()))
+    most = F.greatest(*pickups.values())
+    leader = F.coalesce(*(F.when(count == most, service) for service, count in pickups.items()))
     return counts.withColumns({**shares, "leader": leader})
 
 

@@ -51,9 +51,9 @@ def airport_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
             ("to", "dolocationid", "pulocationid", "dropoff_at"),
         )
     )
-    movements = touching.select(ends, "total_amount", "duration_minutes").where(F.col("airport_id").isin(*AIRPORT_ZONES))
     return (
-        join_zone(movements, zones, "other_id", "other")
+        join_zone(touching.select(ends, "total_amount", "duration_minutes"), zones, "other_id", "other")
+        .where(F.col("airport_id").isin(*AIRPORT_ZONES))
         .groupBy("airport_id", "direction", "other_borough", F.hour("at").cast("long").alias("hour_of_day"))
         .agg(
             F.count("*").alias("trips"),

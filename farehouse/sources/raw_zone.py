@@ -86,8 +86,8 @@ class RawZone:
         return list(staged)
 
     @contextmanager
-    def staged_months(self, trips: DataFrame, options: Mapping[str, object] | None = None) -> Iterator[dict[Month, str]]:
-        """Write every file month out of sight in one pass. The folders last until the block ends or they are committed."""
+    def staged_months(self, trips: DataFrame, options: Mapping[str, int] | None = None) -> Iterator[dict[Month, str]]:
+        """Write every file month out of sight in one pass. Folders that the block does not commit are removed."""
         folder_names = {"year": _padded("file_year", 4), "month": _padded("file_month", 2)}
         writer = trips.withColumns(folder_names).drop(*FILE_MONTH).write.options(**options or {})
         with self._storage.temporary_path(self.root) as work:

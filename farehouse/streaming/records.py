@@ -80,8 +80,8 @@ class RefundLinks(StreamJob):
         return [self.each_batch(trips, self.links_table, self.store)]
 
     def store(self, trips: DataFrame, batch_id: int) -> None:
-        identified = with_common_times(trips).dropna(subset=list(TRIP_IDENTITY))
-        billed = self._ledger.add(identified.select(*TRIP_IDENTITY, "total_amount").where("total_amount <> 0"), batch_id)
+        amounts = with_common_times(trips).select(*TRIP_IDENTITY, "total_amount").dropna(subset=list(TRIP_IDENTITY))
+        billed = self._ledger.add(amounts.where("total_amount <> 0"), batch_id)
         known = _old_and_new(self._ledger.related(billed, batch_id), billed)
 
         # Refunds are few. Their copies collapse first, and the charges look them up without being shuffled.

@@ -28,6 +28,7 @@ MOMENTS = [
     datetime(2024, 3, 10, 1),
 ]
 LOCATIONS = [1, 1, 2, 3, 4, 5, 6, 7, 132, 132, 132, 138, 999]
+EDGE_SECONDS = [0, -600, 21600, 21659, 21660, 43200, 2e7]
 
 ZONES = [
     (1, "North", "Old Town", "Inner"),
@@ -146,7 +147,7 @@ def _cab_trips(draw: random.Random, count: int, months: list[tuple[int, int]]) -
         trip = _cab_trip(draw, months)
         pickup, total = trip["tpep_pickup_datetime"], trip["total_amount"]
         faults = [
-            {"tpep_dropoff_datetime": pickup + timedelta(seconds=draw.choice([0, -600, 21600, 21659, 21660, 43200, 2e7]))},
+            {"tpep_dropoff_datetime": pickup + timedelta(seconds=draw.choice(EDGE_SECONDS))},
             {"trip_distance": draw.choice([0.0, 0.09, 100.01, -1.0, NAN])},
             {"total_amount": draw.choice([0.0, 1000.0, 1000.01, NAN])},
             {draw.choice(["fare_amount", "tip_amount"]): draw.choice([-0.01, NAN])},

@@ -50,7 +50,11 @@ def accepted(spark: SparkSession, trips: Iterable[dict]) -> DataFrame:
 
 
 def zones(spark: SparkSession) -> DataFrame:
-    lookup = [(MIDTOWN, "Centre", "Midtown", "Inner"), (HARBOUR, "Shore", "Harbour", None), (AIRPORT, "Shore", "Airport", None)]
+    lookup = [
+        (MIDTOWN, "Centre", "Midtown", "Inner"),
+        (HARBOUR, "Shore", "Harbour", None),
+        (AIRPORT, "Shore", "Airport", None),
+    ]
     return local_table(spark, lookup, "locationid bigint, borough string, zone string, service_zone string")
 
 

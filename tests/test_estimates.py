@@ -37,7 +37,7 @@ def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
 
 
 def test_the_sample_has_its_size_estimates_well_and_repeats(spark, data_dir):
-    totals = {borough: np.array(amounts) for borough, amounts in ask(data_dir, TOTALS_BY_BOROUGH) if borough is not None}
+    totals = {name: np.array(amounts) for name, amounts in ask(data_dir, TOTALS_BY_BOROUGH) if name is not None}
     found = values(queries.sampled_revenue_estimate(spark, data_dir))
     assert found == values(queries.sampled_revenue_estimate(spark, data_dir))
     assert len(found) == len(totals)

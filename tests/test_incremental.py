@@ -124,7 +124,8 @@ def test_a_merge_inserts_updates_and_deletes_hours_even_after_a_crash(spark, war
     with crashing(Warehouse, "_save_schema", writing(hourly_merge.CONTRIBUTIONS)):
         hourly_merge.merge_hourly(warehouse, delivery)
     for _ in range(2):
-        assert values(hourly_merge.merge_hourly(warehouse, delivery), "pickup_hour", "trips") == [(1, 1), (2, 3), (5, 1)]
+        mart = hourly_merge.merge_hourly(warehouse, delivery)
+        assert values(mart, "pickup_hour", "trips") == [(1, 1), (2, 3), (5, 1)]
 
 
 def test_merging_a_lookup_release_again_changes_nothing(spark, warehouse):

@@ -98,7 +98,8 @@ def test_clusters_are_stable_and_tighter_than_parts_of_the_day(spark, data_dir):
     ids, trips, peaks, clusters, distances = np.array(values(queries.zone_profile_clusters(spark, data_dir))).T
     counts = np.array([np.bincount(hours[zone], minlength=24) for zone in sorted(hours)])
     profiles = counts / counts.sum(axis=1, keepdims=True)
-    assert (list(ids), list(trips), list(peaks)) == (sorted(hours), list(counts.sum(axis=1)), list(counts.argmax(axis=1)))
+    assert list(ids) == sorted(hours)
+    assert (list(trips), list(peaks)) == (list(counts.sum(axis=1)), list(counts.argmax(axis=1)))
 
     def to_means(labels: np.ndarray) -> np.ndarray:
         return np.array([((profiles - profiles[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in labels])

@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
-import pytest
 
 from farehouse.network import queries
 from farehouse.network.catchments import catchments

@@ -91,9 +91,9 @@ def test_order_statistics_agree_with_sorting(spark, band_width):
 
 @pytest.mark.parametrize("direction", ["at_or_before", "after"])
 def test_nearest_event_agrees_with_a_search_of_all_events(spark, direction):
-    draw = random.Random(2)
+    draw, midnight = random.Random(2), datetime(2024, 3, 10)
     probes, events = (
-        sorted({(draw.randrange(3), datetime(2024, 3, 10) + timedelta(minutes=5 * draw.randrange(300))) for _ in range(n)})
+        sorted({(draw.randrange(3), midnight + timedelta(minutes=5 * draw.randrange(300))) for _ in range(n)})
         for n in (400, 60)
     )
 

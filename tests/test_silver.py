@@ -65,7 +65,8 @@ def test_field_names_may_differ_in_case_but_not_be_missing(spark):
 
 
 def test_keys_follow_time_then_route_and_identical_trips_are_neighbours(spark):
-    records = [trip(passenger_count=None), trip(pulocationid=HARBOUR), trip(), trip("2024-01-14", pulocationid=9), trip()]
+    day_before = trip("2024-01-14", pulocationid=9)
+    records = [trip(passenger_count=None), trip(pulocationid=HARBOUR), trip(), day_before, trip()]
     clean = clean_trips(yellow(spark, records).repartition(3))
     assert tuple(clean.columns) == CLEAN_COLUMNS
     expected = [(1, 9, 1), (2, 1, 1), (3, 1, 1), (4, 1, None), (5, HARBOUR, 1)]

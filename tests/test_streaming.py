@@ -36,7 +36,8 @@ def test_validation_stores_a_replayed_batch_once(lake):
     job = records.Validation(lake.warehouse)
     deliver(lake, job, 1, [trip()])
     deliver_twice(lake, job, 2, [trip(), trip(None, fare_amount=-1)])
-    assert values(job.result(), "file_month", "outcome", "row_count") == [(1, "clean", 1), (2, "clean", 1), (2, "rejected", 1)]
+    expected = [(1, "clean", 1), (2, "clean", 1), (2, "rejected", 1)]
+    assert values(job.result(), "file_month", "outcome", "row_count") == expected
     assert values(lake.warehouse.read(job.rejected_table), "rejection_reason") == ["missing_pickup_at; invalid_fare"]
 
 
