@@ -36,27 +36,26 @@ def precheck_files(bronze: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Exact counts of nulls, distinct values and repeats for every column, from one scan.
+    """Exact counts of nulls, distinct values and repeats for every column, each of which is read once.
 
-    Each cell becomes a row. Its value sits in the slot of its own type, so none is compared as text.
+    The columns of one type are unpivoted and counted together, so no value is compared as text.
     """
-    slots = {kind: f"value_{number}" for number, kind in enumerate(dict.fromkeys(kind for _, kind in rows.dtypes))}
-
-    def cell(name: str, own_kind: str) -> dict[str, Column]:
-        values = {slot: F.col(name) if kind == own_kind else F.lit(None).cast(kind) for kind, slot in slots.items()}
-        return {"column_no": F.lit(rows.columns.index(name)), "is_null": F.isnull(name), **values}
-
-    cells = rows.select(one_row_each(cell(name, kind) for name, kind in rows.dtypes))
-    copies, is_null = F.col("count"), F.col("is_null")
-    counts = cells.groupBy(*cells.columns).count().groupBy("column_no").agg(
-        F.sum(copies).alias("row_count"),
-        F.sum(F.when(is_null, copies)).alias("null_rows"),
-        F.count_if(~is_null).alias("distinct_values"),
-        F.count_if(~is_null & (copies > 1)).alias("repeated_values"),
-    )
-    names = local_table(rows.sparkSession, enumerate(map(str.lower, rows.columns)), "column_no int, column_name string")
-    profile = names.join(counts, "column_no", "left").drop("column_no").fillna(0)
-    return profile.withColumn("surplus_rows", F.col("row_count") - F.col("distinct_values"))
+    copies, is_null = F.col("count"), F.isnull("value")
+
+    def counts(kind: str) -> DataFrame:
+        numbered = [F.col(name).alias(str(number)) for number, (name, own) in enumerate(rows.dtypes) if own == kind]
+        values = rows.unpivot([], numbered, "column_no", "value").groupBy("column_no", "value").count()
+        return values.groupBy("column_no").agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(is_null, copies)).alias("null_rows"),
+            F.count_if(~is_null).alias("distinct_values"),
+            F.count_if(~is_null & (copies > 1)).alias("repeated_values"),
+        )
+
+    names = [(str(number), name.lower()) for number, name in enumerate(rows.columns)]
+    columns = local_table(rows.sparkSession, names, "column_no string, column_name string")
+    profile = columns.join(stack(map(counts, sorted({kind for _, kind in rows.dtypes}))), "column_no", "left")
+    return profile.drop("column_no").fillna(0).withColumn("surplus_rows", F.expr("row_count - distinct_values"))
 
 
 def compare_schemas(expected: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,55 +1,98 @@
-"""Working through a queue of landing requests."""
+"""Working through a queue of landing requests.
+
+What a request does follows from row counts and the requests before it, so the whole queue is settled with one window.
+The trips are then landed in a few passes for each feed, however long the queue is.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
-
-from farehouse.session import local_table, run_together
-from farehouse.sources.months import Month, file_months, in_months
-from farehouse.sources.raw_zone import InvalidLanding, RawZone, check_landing
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-OUTCOME_SCHEMA = "request_id bigint, status string, rows_after bigint"
+from farehouse.operators.combine import side_by_side
+from farehouse.operators.joins import lookup_join
+from farehouse.operators.marts import count_rows
+from farehouse.session import run_together
+from farehouse.sources.months import FILE_MONTH, Month, in_months
+from farehouse.sources.raw_zone import TRIP_TYPES, RawZone
+from farehouse.sources.scratch import materialize
 
+TARGET = ("trip_type", *FILE_MONTH)
 
-class Deliveries:
-    """What the publisher has on offer: the first edition of each feed, and the months it has since reissued."""
 
-    def __init__(self, published: Mapping[str, DataFrame], reissued: Mapping[str, DataFrame]):
-        self._published = published
-        self._reissued = {(kind, month): trips for kind, trips in reissued.items() for month in file_months(trips)}
+class Feed(NamedTuple):
+    """What the publisher offers of one trip type: the first edition of its months, and those reissued since."""
 
-    def fetch(self, trip_type: str, month: Month, latest: bool) -> DataFrame:
-        """The rows of one monthly file, from its reissue if the ``latest`` edition is asked for and there is one."""
-        first_edition = self._published[trip_type]
-        edition = self._reissued.get((trip_type, month), first_edition) if latest else first_edition
-        return edition.where(in_months([month]))
+    published: DataFrame
+    reissued: DataFrame | None = None
 
 
-def apply_landing_requests(raw: RawZone, requests: DataFrame, deliveries: Deliveries) -> DataFrame:
-    """Carry out requests in ``request_id`` order, and return the status and resulting row count of each.
+def apply_landing_requests(raw: RawZone, requests: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame:
+    """Leave the raw zone as the requests would in ``request_id`` order; return each one's status and row count.
 
-    A request is a command that starts a Spark job of its own, so the queue is read here; the trips never are.
-    Requests for different months cannot affect each other and run side by side.
+    A request has a ``trip_type``, a file month and the flag ``forced``. A forced one takes the month's reissue, if
+    there is one. The statuses are those of :meth:`RawZone.land`, and ``invalid``.
     """
-    queues: dict[tuple[str, Month], list[Row]] = {}
-    for request in sorted(requests.collect(), key=lambda request: request.request_id):
-        queues.setdefault((request.trip_type, Month(request.file_year, request.file_month)), []).append(request)
-    workers = (partial(_work_through, raw, deliveries, *target, queue) for target, queue in queues.items())
-    outcomes = [outcome for queue in run_together(raw.spark, workers) for outcome in queue]
-    return local_table(raw.spark, sorted(outcomes), OUTCOME_SCHEMA)
-
-
-def _work_through(
-    raw: RawZone, deliveries: Deliveries, trip_type: str, month: Month, queue: Sequence[Row]
-) -> list[tuple[int, str, int | None]]:
-    try:
-        check_landing(trip_type, month)
-    except InvalidLanding:
-        return [(request.request_id, "invalid", None) for request in queue]
-    outcomes = []
-    for request in queue:
-        force = bool(request.forced)
-        landing = raw.land(deliveries.fetch(trip_type, month, latest=force), trip_type, month, force)
-        outcomes.append((request.request_id, *landing))
-    return outcomes
+    settled = materialize(_settle(requests, _row_counts(raw, feeds)))
+    # Of several replacements of a month only the last would remain, so there are at most two writes for each.
+    writes = (
+        settled.where(F.col("status").isin("landed", "replaced"))
+        .groupBy(*TARGET, (F.col("status") == "replaced").alias("replaces"))
+        .agg(F.max_by("takes_reissue", "request_id").alias("takes_reissue"))
+        .collect()
+    )
+    run_together(raw.spark, (partial(_land_feed, raw, trip_type, feed, writes) for trip_type, feed in feeds.items()))
+    return settled.select("request_id", "status", "rows_after")
+
+
+def _row_counts(raw: RawZone, feeds: Mapping[str, Feed]) -> DataFrame:
+    """The rows of each month in either edition and in the raw zone; null where there are none."""
+
+    def counts(trip_type: str, feed: Feed) -> list[DataFrame]:
+        nothing = feed.published.limit(0)
+        places = {
+            "published_rows": feed.published,
+            "reissued_rows": nothing if feed.reissued is None else feed.reissued,
+            "landed_rows": raw.read(trip_type) if raw.months(trip_type) else nothing,
+        }
+        label = F.lit(trip_type)
+        return [count_rows(trips, name, FILE_MONTH).withColumn("trip_type", label) for name, trips in places.items()]
+
+    return materialize(side_by_side((table for feed in feeds.items() for table in counts(*feed)), TARGET))
+
+
+def _settle(requests: DataFrame, row_counts: DataFrame) -> DataFrame:
+    is_valid = F.col("trip_type").isin(*TRIP_TYPES) & F.isnotnull("file_year") & F.col("file_month").between(1, 12)
+    is_forced = F.col("forced").eqNullSafe(True)
+    takes_reissue = is_forced & F.isnotnull("reissued_rows")
+    fetched = F.when(takes_reissue, F.col("reissued_rows")).otherwise(F.col("published_rows"))
+
+    so_far = Window.partitionBy(*TARGET).orderBy("request_id")
+    fetched_before = F.count(fetched).over(so_far.rowsBetween(Window.unboundedPreceding, -1)) > 0
+    was_landed = F.isnotnull("landed_rows") | fetched_before
+    status = (
+        F.when(~is_valid.eqNullSafe(True), "invalid")
+        .when(was_landed & ~is_forced, "skipped")
+        .when(fetched.isNull(), "empty")
+        .when(was_landed, "replaced")
+        .otherwise("landed")
+    )
+    last_written = F.last(F.when(F.col("status").isin("landed", "replaced"), fetched), ignorenulls=True).over(so_far)
+    return (
+        lookup_join(requests, row_counts, TARGET)
+        .withColumns({"status": status, "takes_reissue": takes_reissue})
+        .withColumn("rows_after", F.when(is_valid, F.coalesce(last_written, "landed_rows", F.lit(0))))
+    )
+
+
+def _land_feed(raw: RawZone, trip_type: str, feed: Feed, writes: Sequence[Row]) -> None:
+    passes: dict[tuple[bool, bool], list[Month]] = {}
+    for write in writes:
+        if write.trip_type == trip_type:
+            month = Month(write.file_year, write.file_month)
+            passes.setdefault((write.replaces, write.takes_reissue), []).append(month)
+    for (replaces, takes_reissue), months in sorted(passes.items()):
+        edition = feed.reissued if takes_reissue else feed.published
+        raw.land_months(edition.where(in_months(months)), trip_type, force=replaces)

@@ -51,9 +51,10 @@ RELAXED_CONTRACT = replace(YELLOW_CONTRACT, min_miles=0, max_minutes=720)
 
 def land_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the logged landing requests to an empty raw zone."""
-    deliveries = landing.Deliveries(service_feeds(spark, data_dir), {"yellow": late_yellow_files(spark, data_dir)})
+    reissued = {"yellow": late_yellow_files(spark, data_dir)}
+    feeds = {name: landing.Feed(trips, reissued.get(name)) for name, trips in service_feeds(spark, data_dir).items()}
     requests = read_table(spark, data_dir, "landing_requests")
-    return landing.apply_landing_requests(trial_lakehouse(spark, "landing").raw, requests, deliveries)
+    return landing.apply_landing_requests(trial_lakehouse(spark, "landing").raw, requests, feeds)
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.audits.deliveries import month_inventory
+from farehouse.plans.landing import Feed, apply_landing_requests
+from farehouse.session import local_table
 from farehouse.sources.months import Month
 from farehouse.sources.raw_zone import InvalidLanding, RawZone
 from farehouse.sources.storage import Storage
@@ -67,6 +69,28 @@ def test_a_landing_stopped_between_its_renames_is_finished_by_the_next(spark, ra
     assert values(raw.read("yellow"), "file_month") == [1, 1, 2]
 
 
+def test_a_queue_of_requests_does_what_they_would_do_one_by_one(spark, raw, tmp_path):
+    published = yellow(spark, [trip(file_month=month) for month in (1, 2, 2, 3)])
+    reissued = yellow(spark, [trip(file_month=month, tip_amount=9) for month in (2, 2, 2, 4)])
+    one_by_one = RawZone(spark, str(tmp_path / "one-by-one"))
+    for zone in (raw, one_by_one):
+        zone.land(yellow(spark, [trip()] * 5), "yellow", JANUARY)
+
+    def land(month: int, forced: bool | None) -> tuple:
+        edition = reissued if forced and month in (2, 4) else published
+        return one_by_one.land(edition.where(F.col("file_month") == month), "yellow", Month(2024, month), bool(forced))
+
+    queue = [(month, forced) for forced in (None, True, False) for month in (1, 2, 4, 5)] + [(3, True)] * 3
+    expected = [(number, *land(*request)) for number, request in enumerate(queue)]
+    requests = local_table(
+        spark,
+        [(number, "yellow", 2024, *request) for number, request in enumerate(queue)][::-1],
+        "request_id bigint, trip_type string, file_year int, file_month int, forced boolean",
+    )
+    assert values(apply_landing_requests(raw, requests, {"yellow": Feed(published, reissued)})) == expected
+    assert values(raw.read("yellow")) == values(one_by_one.read("yellow"))
+
+
 def test_unfinished_downloads_count_neither_as_rows_nor_as_a_landed_month(spark, raw):
     raw.land(yellow(spark, [trip(), trip("2003-01-01", total_amount=None)]), "yellow", JANUARY)
     for month in (JANUARY, FEBRUARY):
