@@ -18,10 +18,10 @@ from farehouse.operators.silver import MissingFields
 from farehouse.plans import (
     build,
     drill,
-    hourly_merge,
     housekeeping,
     loads,
     lookup,
+    merge,
     models,
     monthly_run,
     other_feeds,
@@ -29,9 +29,9 @@ from farehouse.plans import (
     release,
     sql_access,
 )
-from farehouse.plans.lakehouse import Lakehouse
 from farehouse.session import build_session
 from farehouse.sources.exports import export_csv
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.lock import RunInProgress
 from farehouse.sources.months import Month, in_months
 from farehouse.sources.raw_zone import TRIP_TYPES, InvalidLanding
@@ -42,8 +42,8 @@ from farehouse.streaming.job import read_trip_stream
 LAYOUT_PARTS = ("raw", "lookup", "warehouse", "exports", "reports")
 ROWS_SHOWN = 50
 
-# These change silver, gold or the stored lookup, and share their lock with the monthly run.
-EXCLUSIVE_COMMANDS = ("build", "gold", "append", "backfill", "replay", "upsert-lookup", "demo")
+# These change silver, the marts or the stored lookup, and share their lock with the monthly run.
+EXCLUSIVE_COMMANDS = ("build", "gold", "append", "backfill", "replay", "merge", "upsert-lookup", "demo")
 
 STREAM_JOBS = {
     "validation": lambda lake: records.Validation(lake.warehouse),
@@ -134,9 +134,13 @@ def append_months(lake: Lakehouse, _: Namespace) -> None:
     print(f"appended: {', '.join(map(str, months)) or 'nothing'}")
 
 
-def merge_hourly(lake: Lakehouse, args: Namespace) -> None:
-    """Merge the given landed months into the incremental hourly mart."""
-    hourly_merge.merge_hourly(lake.warehouse, lake.raw.read("yellow").where(in_months(args.months)))
+def merge_months(lake: Lakehouse, args: Namespace) -> None:
+    """Merge the given landed months, new or republished, into the three running marts."""
+    bronze, zones = build.read_inputs(lake)
+    delivered = bronze.where(in_months(args.months))
+    merge.merge_hourly(lake.warehouse, delivered)
+    merge.merge_zone_revenue(lake.warehouse, delivered, zones)
+    merge.merge_airport(lake.warehouse, delivered)
 
 
 def upsert_lookup(lake: Lakehouse, args: Namespace) -> DataFrame:
@@ -236,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--max-minutes", type=int, default=YELLOW_CONTRACT.max_minutes)
 
     command("append", append_months)
-    command("merge-hourly", merge_hourly)("months", nargs="+", type=Month.parse, metavar="YYYY-MM")
+    command("merge", merge_months)("months", nargs="+", type=Month.parse, metavar="YYYY-MM")
     command("upsert-lookup", upsert_lookup)("release", help="CSV file of the new release")
     command("deduplicate", deduplicate)
     command("compact", compact)
@@ -256,9 +260,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("sql", sql)("statement")
 
-    query = commands.add_parser("query", help="Run a named query over a folder of tables.")
+    query = commands.add_parser("query", help="Run a named query over a lakehouse or a data folder.")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help="root of a lakehouse, or a folder with one Parquet table for each feed")
     query.add_argument("--output", help="write the whole result as Parquet to this new folder")
     commands.add_parser("queries", help="List the named queries.")
     return parser

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.estimates import sample, sketches
-from farehouse.plans.lakehouse import trial_warehouse
+from farehouse.sources.lakehouse import trial_warehouse
 from farehouse.sources.tables import accepted_trips, all_service_trips, taxi_zones
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.functions.clock import EPOCH, elapsed_seconds
 from farehouse.learning import anomalies, duration, forecast, rhythms, tariff, tipping
 from farehouse.operators.services import ROUTE, TRIP_IDENTITY
-from farehouse.plans.lakehouse import trial_warehouse
+from farehouse.sources.lakehouse import trial_warehouse
 from farehouse.sources.months import in_months
 from farehouse.sources.scratch import run_folder
 from farehouse.sources.tables import accepted_trips, taxi_zones, yellow_months

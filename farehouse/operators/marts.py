@@ -1,8 +1,8 @@
 """The published marts and the run summary.
 
-The hourly and zone marts come in two halves: additive totals, and the measures derived from them. Full builds,
-incremental merges and streams share both halves, and therefore agree to the cent. ``by`` names further grouping
-columns, such as the file month.
+Every mart comes in two halves: additive totals, and the measures derived from them. Full builds, incremental merges
+and streams share both halves, and therefore agree to the cent. ``by`` names further grouping columns, such as the
+file month.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +20,7 @@ HOURLY_KEYS = ("pickup_date", "pickup_hour")
 HOURLY_TOTALS = ("trips", "passengers", "minutes", "miles", "revenue")
 ZONE_KEYS = ("pickup_borough", "pickup_zone")
 ZONE_TOTALS = ("trips", "revenue", "tips", "miles")
+AIRPORT_TOTALS = ("trips", "revenue", "minutes", "tip_points", "rated_trips")
 
 
 def trips_and_revenue() -> list[Column]:
@@ -28,6 +29,7 @@ def trips_and_revenue() -> list[Column]:
 
 
 def hourly_totals(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The additive totals of each pickup date and hour."""
     return clean.groupBy(*by, *HOURLY_KEYS).agg(
         *trips_and_revenue(),
         F.sum("passenger_count").alias("passengers"),
@@ -37,6 +39,7 @@ def hourly_totals(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def hourly_measures(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The hourly mart from :func:`hourly_totals`."""
     return totals.select(
         *by,
         *HOURLY_KEYS,
@@ -55,6 +58,7 @@ def hourly_demand(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def zone_totals(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The additive totals behind the zone mart, by any keys."""
     return trips.groupBy(*keys).agg(
         *trips_and_revenue(),
         exact_sum("tip_amount").alias("tips"),
@@ -63,6 +67,7 @@ def zone_totals(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def zone_measures(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The zone mart from :func:`zone_totals` by name."""
     return totals.select(
         *by,
         *ZONE_KEYS,
@@ -74,43 +79,67 @@ def zone_measures(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def zone_revenue(clean: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Trips, revenue, tips, distance and average ticket by pickup borough and zone. Ids sharing both names merge."""
-    named = join_zone(zone_totals(clean, [*by, "pickup_location_id"]), zones, "pickup_location_id", "pickup")
+def location_totals(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`zone_totals` by pickup location id, which hold under any lookup."""
+    return zone_totals(clean, [*by, "pickup_location_id"])
+
+
+def named_zone_measures(totals: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The zone mart from :func:`location_totals`. Ids that share both names merge."""
+    named = join_zone(totals, zones, "pickup_location_id", "pickup")
     return zone_measures(add_totals(named, [*by, *ZONE_KEYS], ZONE_TOTALS), by)
 
 
+def zone_revenue(clean: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Trips, revenue, tips, distance and average ticket by pickup borough and zone."""
+    return named_zone_measures(location_totals(clean, by), zones, by)
+
+
 def enriched_zone_revenue(enriched: DataFrame) -> DataFrame:
     """:func:`zone_revenue` for trips that already carry their zone names."""
     return zone_measures(zone_totals(enriched, ZONE_KEYS))
 
 
+def airport_totals(clean: DataFrame, by: Sequence[str] = (), rate: Column | None = None) -> DataFrame:
+    """The additive totals of airport trips by day. Tip rates are unrounded, unless another ``rate`` is given."""
+    # Rates are totalled in basis points, which keeps ten of their decimal places.
+    basis_points = (tip_rate() if rate is None else rate) * 10_000
+    return (
+        clean.where(F.col("is_airport_trip") == 1)
+        .groupBy("pickup_date", *by)
+        .agg(
+            *trips_and_revenue(),
+            F.sum("duration_minutes").alias("minutes"),
+            exact_sum(basis_points).alias("tip_points"),
+            F.count(finite(basis_points)).alias("rated_trips"),
+        )
+    )
+
+
+def airport_measures(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """An airport mart from :func:`airport_totals`."""
+    return totals.select(
+        "pickup_date",
+        *by,
+        F.col("trips").alias("airport_trips"),
+        money("revenue").alias("airport_revenue"),
+        (rounded_mean("tip_points", "rated_trips", digits=0) / 10_000).alias("avg_tip_rate"),
+        rounded_mean("minutes", "trips").alias("avg_duration_minutes"),
+    )
+
+
 def airport_daily(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Volume, revenue, tip rate and duration of airport trips by day. The tip rate averages unrounded ratios."""
-    return _airport_measures(clean, [*by, "pickup_date"], tip_rate())
+    return airport_measures(airport_totals(clean, by), by)
 
 
 def airport_by_zone(enriched: DataFrame) -> DataFrame:
     """The airport measures by day and pickup zone. The tip rate averages the trips' stored four-place rates."""
-    return _airport_measures(enriched, ["pickup_date", *ZONE_KEYS], F.col("tip_rate"))
-
-
-def _airport_measures(trips: DataFrame, keys: Sequence[str], rate: Column) -> DataFrame:
-    # Rates are totalled in basis points, which keeps ten of their decimal places.
-    mean_basis_points = rounded_mean(exact_sum(rate * 10_000), F.count(finite(rate)), digits=0)
-    return (
-        trips.where(F.col("is_airport_trip") == 1)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("airport_trips"),
-            money(exact_sum("total_amount")).alias("airport_revenue"),
-            (mean_basis_points / 10_000).alias("avg_tip_rate"),
-            rounded_mean(F.sum("duration_minutes"), F.count("*")).alias("avg_duration_minutes"),
-        )
-    )
+    return airport_measures(airport_totals(enriched, ZONE_KEYS, F.col("tip_rate")), ZONE_KEYS)
 
 
 def count_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """The number of rows, as a column ``name``."""
     return rows.groupBy(*by).agg(F.count("*").alias(name))
 
 

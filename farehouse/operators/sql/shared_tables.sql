@@ -97,20 +97,22 @@ hourly_by_stage AS (
     FROM stages WHERE ok GROUP BY stage, pickup_date, pickup_hour, pickup_day_name
 ),
 hourly_mart AS (SELECT * EXCLUDE (stage) FROM hourly_by_stage WHERE stage = 'before'),
-zone_mart AS (
+zones_by_stage AS (
     SELECT
-        pickup_borough, pickup_zone, count(*) AS trips,
+        stage, pickup_borough, pickup_zone, count(*) AS trips,
         round(sum(total), 2)::DOUBLE AS gross_revenue, round(sum(tip), 2)::DOUBLE AS tips,
         round(sum(miles) * 100 / trips) / 100 AS avg_trip_distance, round(sum(total) * 100 / trips) / 100 AS avg_ticket
-    FROM accepted GROUP BY pickup_borough, pickup_zone
+    FROM stages WHERE ok GROUP BY stage, pickup_borough, pickup_zone
 ),
-airport_mart AS (
+zone_mart AS (SELECT * EXCLUDE (stage) FROM zones_by_stage WHERE stage = 'before'),
+airport_by_stage AS (
     SELECT
-        pickup_date, count(*) AS airport_trips, round(sum(total), 2)::DOUBLE AS airport_revenue,
+        stage, pickup_date, count(*) AS airport_trips, round(sum(total), 2)::DOUBLE AS airport_revenue,
         round(avg(try_cast(tip_share * 1e4 AS DECIMAL(28, 8)))) / 1e4 AS avg_tip_rate,
         round(sum(duration_minutes) * 100 / airport_trips) / 100 AS avg_duration_minutes
-    FROM accepted WHERE at_airport GROUP BY pickup_date
+    FROM stages WHERE ok AND at_airport GROUP BY stage, pickup_date
 ),
+airport_mart AS (SELECT * EXCLUDE (stage) FROM airport_by_stage WHERE stage = 'before'),
 mart_sizes (place, table_name, row_count) AS (
     VALUES
         (1, 'gold.mart_hourly_demand', (SELECT count(*) FROM hourly_mart)),
@@ -133,7 +135,8 @@ gate_failures (place, check_name, failed_rows) AS (
         (3, 'valid_trip_duration', (SELECT count(*) FILTER (duration_minutes NOT IN range(1, 361)) FROM accepted)),
         (4, 'valid_distance', (SELECT count(*) FILTER (NOT (miles > 0 AND miles <= 100)) FROM accepted)),
         (5, 'location_keys_present', (SELECT count(*) - count(pulocationid + dolocationid) FROM accepted)),
-        (6, 'trip_key_unique', (SELECT count(*) FROM (SELECT trip_sk FROM clean EXCEPT ALL SELECT DISTINCT trip_sk FROM clean))),
+        (6, 'trip_key_unique',
+            (SELECT count(*) FROM (SELECT trip_sk FROM clean EXCEPT ALL SELECT DISTINCT trip_sk FROM clean))),
         (7, 'raw_rows_reconciled', (SELECT abs(raw_rows - clean_rows - rejected_rows) FROM summary)),
         (8, 'pickup_zones_resolved', (SELECT count(*) FILTER (pickup_zone = 'Unknown') FROM zone_mart)),
         (9, 'gold_marts_have_rows', (SELECT (min(row_count) = 0)::BIGINT FROM mart_sizes))

@@ -13,9 +13,9 @@ from farehouse.operators import marts
 from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
 from farehouse.operators.gates import AIRPORT_MART, HOURLY_MART, ZONE_MART
 from farehouse.operators.silver import clean_trips
-from farehouse.plans.lakehouse import Lakehouse
 from farehouse.session import run_together
 from farehouse.sources.exports import export_csv
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.months import FILE_MONTH
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse

@@ -15,8 +15,8 @@ from farehouse.operators.gates import Unreconciled
 from farehouse.operators.numbering import number_rows
 from farehouse.operators.services import ROUTE
 from farehouse.plans import build, quality
-from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources.exports import export_csv
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.scratch import materialize
 from farehouse.sources.storage import Storage
 from farehouse.sources.synthetic import SAMPLE_MONTH, synthetic_trips, synthetic_zones

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from farehouse.plans import build, quality
-from farehouse.plans.lakehouse import Lakehouse
+from farehouse.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from farehouse.operators.combine import stack
 from farehouse.operators.gates import quality_report, release_counts, verdict
 from farehouse.operators.marts import mart_keys
 from farehouse.plans.build import CLEAN, MARTS, REJECTED, RUN_SUMMARY, ZONES, gold_marts
-from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources.exports import export_json
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.storage import Storage
 from farehouse.sources.warehouse import Warehouse
 

@@ -18,20 +18,20 @@ from farehouse.operators.silver import clean_trips, conform_trip_types
 from farehouse.plans import (
     build,
     drill,
-    hourly_merge,
     housekeeping,
     landing,
     loads,
     lookup,
+    merge,
     models,
     monthly_run,
     other_feeds,
     quality,
     release,
 )
-from farehouse.plans.lakehouse import Lakehouse, trial_lakehouse, trial_warehouse
 from farehouse.session import run_together
 from farehouse.sources.exports import export_csv, read_csv
+from farehouse.sources.lakehouse import Lakehouse, trial_lakehouse, trial_warehouse
 from farehouse.sources.months import file_months
 from farehouse.sources.tables import (
     accepted_trips,
@@ -208,8 +208,22 @@ def quarantine_fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly mart, then merge the late files into it."""
     warehouse = trial_warehouse(spark, "merge")
-    hourly_merge.merge_hourly(warehouse, yellow_trips(spark, data_dir))
-    return hourly_merge.merge_hourly(warehouse, late_yellow_files(spark, data_dir))
+    merge.merge_hourly(warehouse, yellow_trips(spark, data_dir))
+    return merge.merge_hourly(warehouse, late_yellow_files(spark, data_dir))
+
+
+def incremental_zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the zone revenue mart, then merge the late files into it."""
+    warehouse, zones = trial_warehouse(spark, "merge"), taxi_zones(spark, data_dir)
+    merge.merge_zone_revenue(warehouse, yellow_trips(spark, data_dir), zones)
+    return merge.merge_zone_revenue(warehouse, late_yellow_files(spark, data_dir), zones)
+
+
+def incremental_airport_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the airport mart, then merge the late files into it."""
+    warehouse = trial_warehouse(spark, "merge")
+    merge.merge_airport(warehouse, yellow_trips(spark, data_dir))
+    return merge.merge_airport(warehouse, late_yellow_files(spark, data_dir))
 
 
 def incremental_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:

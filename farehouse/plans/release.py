@@ -11,10 +11,10 @@ from farehouse.operators.gates import HOURLY_MART, quality_report, release_count
 from farehouse.operators.marts import publication_order, run_summary
 from farehouse.operators.silver import clean_trips
 from farehouse.plans.build import CLEAN, REJECTED, csv_name, gold_marts
-from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.quality import JSON_REPORT
 from farehouse.session import run_together
 from farehouse.sources.exports import export_by_month
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.months import FILE_MONTH, file_months, in_months
 from farehouse.sources.warehouse import Warehouse
 

@@ -1,7 +1,7 @@
 """Making a lakehouse available to Spark SQL under the tables' own names, such as ``gold.mart_hourly_demand``."""
 
 from farehouse.plans.build import BRONZE_TRIPS
-from farehouse.plans.lakehouse import Lakehouse
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.parquet import data_folders, group_by_schema
 from farehouse.sources.storage import Storage
 

@@ -10,9 +10,9 @@ from farehouse.operators import column_tests, contract, enrich, gates, marts, si
 from farehouse.operators.contract import YELLOW_CONTRACT
 from farehouse.operators.services import YELLOW_COLUMNS
 from farehouse.plans import build, drill, quality
-from farehouse.plans.lakehouse import trial_lakehouse, trial_warehouse
 from farehouse.session import local_table
 from farehouse.sources import exports, parquet, zone_lookup
+from farehouse.sources.lakehouse import trial_lakehouse, trial_warehouse
 from farehouse.sources.months import file_months, in_months
 from farehouse.sources.scratch import materialize, run_folder
 from farehouse.sources.tables import curated_trips, read_table, table_path, taxi_zones, yellow_trips

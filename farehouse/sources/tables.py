@@ -1,10 +1,16 @@
-"""A data folder: one Parquet table for each feed, named ``<table>.parquet``. The named queries start from here."""
+"""The tables that the named queries start from.
+
+``data_dir`` is either a folder with one ``<table>.parquet`` for each, or the root of a lakehouse, which offers its
+landed feeds and its zone lookup.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.services import SERVICES, accepted_cab_trips, unify_services
 from farehouse.operators.silver import curate_trips
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.months import Month, file_months
+from farehouse.sources.storage import Storage
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,7 +18,16 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
+    """A table of the data folder. Raises ``FileNotFoundError`` when there is none of that name."""
+    if Storage(spark).exists(table_path(data_dir, table)):
+        return spark.read.parquet(table_path(data_dir, table))
+    lake, service = Lakehouse.under(spark, data_dir), table.removesuffix("_trips")
+    if table == "taxi_zones":
+        return lake.zones()
+    if service not in SERVICES or not lake.raw.months(service):
+        raise FileNotFoundError(f"{data_dir} has no table {table}")
+    trips = lake.raw.read(service)
+    return trips.toDF(*map(str.lower, trips.columns))
 
 
 def yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +60,10 @@ def curated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw yellow, green and for-hire records, by service."""
-    return {service: read_table(spark, data_dir, f"{service}_trips") for service in SERVICES}
+    """The raw yellow, green and for-hire records, by service. A lakehouse gives those that it has landed."""
+    raw = Lakehouse.under(spark, data_dir).raw
+    services = [service for service in SERVICES if raw.months(service)] or SERVICES
+    return {service: read_table(spark, data_dir, f"{service}_trips") for service in services}
 
 
 def all_service_trips(spark: SparkSession, data_dir: str) -> DataFrame:

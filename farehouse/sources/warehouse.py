@@ -54,8 +54,8 @@ class Warehouse:
         if schema is None:
             raise FileNotFoundError(f"The warehouse at {self.root} has no table {table}")
         path = self.path(table)
-        if self.read_tag(table, "drifted"):
-            return scan_union_by_name(self.spark, data_folders(self._storage, path), path)
+        if self.read_tag(table, "drifted") and (folders := data_folders(self._storage, path)):
+            return scan_union_by_name(self.spark, folders, path)
         return self.spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -105,21 +105,21 @@ class Warehouse:
         kept = f"{self.root}/_set_aside/{table}-{uuid.uuid4().hex}"
         self._storage.move_folder(self._partition_path(table, partition), kept)
 
-    def rewrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table with rows that were derived from it.
+    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace an unpartitioned table with rows that were derived from it.
 
         The new content is staged in full before the table is touched. Call :meth:`recover` before deriving the
         rows: it completes a rewrite that was cut short.
         """
         self.replace(_staged(table), rows)
-        self.write_tag(_staged(table), "unpublished", json.dumps(list(partition_by)))
+        self.write_tag(_staged(table), "unpublished", "yes")
         self.recover(table)
         return self.read(table)
 
     def recover(self, table: str) -> None:
         """Publish the staged content of an unfinished :meth:`rewrite`, if there is one."""
-        if partition_by := self.read_tag(_staged(table), "unpublished"):
-            self.replace(table, self.read(_staged(table)), json.loads(partition_by))
+        if self.read_tag(_staged(table), "unpublished"):
+            self.replace(table, self.read(_staged(table)))
             self.write_tag(_staged(table), "unpublished", "")
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans.lakehouse import trial_lakehouse
+from farehouse.sources.lakehouse import trial_lakehouse
 from farehouse.sources.tables import taxi_zones, yellow_trips
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import records, totals

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from farehouse.plans.lakehouse import Lakehouse
 from farehouse.session import build_session
 from farehouse.sources.exports import export_csv
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.warehouse import Warehouse
 from tests import awkward, rows
 

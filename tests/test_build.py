@@ -11,8 +11,8 @@ from farehouse.crosscheck import with_shared_tables
 from farehouse.operators.faults import inject_faults
 from farehouse.operators.silver import MissingFields
 from farehouse.plans import build, drill, models, monthly_run, quality, release, steps
-from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources.exports import export_csv
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.lock import RunInProgress, exclusive_run
 from farehouse.sources.months import Month
 from farehouse.sources.storage import Storage

@@ -58,7 +58,7 @@ def test_maintenance_commands_work_from_the_raw_zone(run, land, lake):
         ["append"],
         ["gold"],
         ["check-marts"],
-        ["merge-hourly", "2024-01"],
+        ["merge", "2024-01"],
         ["release"],
         ["deduplicate"],
         ["compact"],
@@ -87,6 +87,17 @@ def test_a_stream_stops_at_a_drifted_file_and_goes_on_under_the_new_types(run, l
     assert values(lake.warehouse.read("live.mart_hourly_demand"), "trips", "passengers") == [(2, 4)]
 
 
+def test_a_named_query_also_runs_over_a_lakehouse(spark, lake, tmp_path):
+    delivered = yellow(spark, [trip(), trip(), trip(None)], pulocationid="int")
+    lake.raw.land_months(delivered.withColumnRenamed("pulocationid", "PULocationID"), "yellow")
+    for name in ("route_flow_matrix", "service_market_share"):
+        assert main(["query", name, str(tmp_path), "--output", str(tmp_path / name)]) == 0
+    flows, shares = (spark.read.parquet(str(tmp_path / name)) for name in ("route_flow_matrix", "service_market_share"))
+    assert values(flows, "pickup_zone", "dropoff_zone", "trips") == [("Midtown", "Airport", 2)]
+    assert values(shares, "yellow_count", "green_count") == [(2, 0)]
+    assert main(["query", "hire_wait_times", str(tmp_path)]) == 2
+
+
 def test_named_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "route_flow_matrix" in capsys.readouterr().out

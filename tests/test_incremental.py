@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from farehouse.operators.contract import YELLOW_CONTRACT
-from farehouse.plans import build, hourly_merge, housekeeping, loads, lookup, quality
+from farehouse.plans import build, housekeeping, loads, lookup, merge, quality
 from farehouse.session import local_table
 from farehouse.sources.warehouse import Warehouse
 from tests.rows import crashing, trip, values, yellow, zones
@@ -119,12 +119,12 @@ def test_a_merge_inserts_updates_and_deletes_hours_even_after_a_crash(spark, war
     def at(hour: int, month: int, **changes) -> dict:
         return trip(f"2024-01-15 {hour:02d}:00", file_month=month, **changes)
 
-    hourly_merge.merge_hourly(warehouse, yellow(spark, [at(1, 1), at(2, 1), at(2, 2), at(3, 2), at(4, 3)]))
+    merge.merge_hourly(warehouse, yellow(spark, [at(1, 1), at(2, 1), at(2, 2), at(3, 2), at(4, 3)]))
     delivery = yellow(spark, [at(2, 2), at(2, 2), at(5, 2), at(4, 3, fare_amount=-1)])
-    with crashing(Warehouse, "_save_schema", writing(hourly_merge.CONTRIBUTIONS)):
-        hourly_merge.merge_hourly(warehouse, delivery)
+    with crashing(Warehouse, "_save_schema", writing(merge.contributions_table(merge.HOURLY))):
+        merge.merge_hourly(warehouse, delivery)
     for _ in range(2):
-        mart = hourly_merge.merge_hourly(warehouse, delivery)
+        mart = merge.merge_hourly(warehouse, delivery)
         assert values(mart, "pickup_hour", "trips") == [(1, 1), (2, 3), (5, 1)]
 
 

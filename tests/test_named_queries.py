@@ -21,7 +21,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected queries, run a few at a time, since one of them on small tables leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(8)
 
     def run(name: str, folder: str):
         return QUERIES[name](spark, folders[folder]).toArrow()

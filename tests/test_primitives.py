@@ -56,6 +56,19 @@ def test_numbering_by_slot_stores_the_rows_only_when_it_must(uncoalesced, monkey
     assert largest_partition_share(numbered) < 0.3
 
 
+def test_numbers_stay_the_same_when_the_shuffle_is_lost_between_any_two_tasks(uncoalesced):
+    rows = uncoalesced.range(80_000, numPartitions=8).select(F.expr("hash(id) % 5000").alias("key"))
+    numbered = number_rows_by_slot(rows, F.floor(F.col("key") / 100), ["key"], "number")
+    tracker = uncoalesced.sparkContext._jsc.sc().env().mapOutputTracker()
+    host = uncoalesced.sparkContext._jsc.sc().env().blockManager().blockManagerId().host()
+    found = []
+    for row in numbered.toLocalIterator():
+        if len(found) % 5000 == 0:
+            tracker.removeOutputsOnHost(host)
+        found.append(tuple(row))
+    assert found == list(enumerate(values(rows), start=1))
+
+
 def test_identical_rows_are_spread_over_ranges(uncoalesced):
     assert largest_partition_share(spread_in_order(mostly_one_key(uncoalesced), ["key"])) < 0.25
 

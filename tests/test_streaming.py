@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from farehouse.plans.lakehouse import Lakehouse
+from farehouse.sources.lakehouse import Lakehouse
+from farehouse.sources.months import Month
 from farehouse.streaming import history, records, totals
 from farehouse.streaming.job import StreamJob, read_trip_stream
 from tests.rows import Crash, trip, values, yellow
@@ -82,6 +83,14 @@ def test_a_late_trip_bridges_two_spells(lake):
     assert values(job.result(), "trips") == [1, 3]
 
 
+def test_a_stream_can_leave_out_older_files_of_another_schema(lake):
+    lake.raw.land_months(yellow(lake.spark, [trip(passenger_count=1.5)], passenger_count="double"), "yellow")
+    lake.raw.land_months(yellow(lake.spark, [trip(file_month=2)]), "yellow")
+    job = records.Validation(lake.warehouse)
+    job.catch_up(read_trip_stream(lake.raw, files_per_batch=10, since=Month(2024, 2)))
+    assert values(job.result(), "file_month", "row_count") == [(2, 1)]
+
+
 def test_later_rows_clear_an_alert(lake):
     job = totals.QualityAlerts(lake.warehouse)
     deliver(lake, job, 1, [trip(fare_amount=-1), *[trip()] * 9])
