@@ -21,6 +21,7 @@ QUERY_MODULES = (
 
 
 def named_queries() -> dict[str, Query]:
+    """Every query by name. Its docstring says what it is for."""
     modules = [import_module(f"farehouse.{name}") for name in QUERY_MODULES]
     return {
         name: member

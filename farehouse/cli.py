@@ -269,6 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "queries":
         print("\n".join(f"{name:30}{query.__doc__}" for name, query in named_queries().items()))

@@ -19,7 +19,7 @@ from farehouse.sources.scratch import materialize
 PICKUP_QUEUE = ["pickup_slot", "pulocationid"]
 NEXT_QUEUE = ["next_slot", "dolocationid"]
 
-MERGES_PER_PASS = 4
+MERGES_PER_PASS = 3
 
 
 def link_trips(trips: DataFrame) -> DataFrame:
@@ -57,15 +57,14 @@ def collapse_chains(linked: DataFrame) -> DataFrame:
     """
     pieces = linked.withColumn("chain_length", F.lit(1).cast("long"))
     is_whole = F.col("is_first") & F.isnull("next_no")
-    chains = []
-    seeds = count()
-    while not chains or not pieces.isEmpty():
+    chains, seeds = [], count()
+    while not chains or not pieces.where(~is_whole).isEmpty():
+        chains.append(pieces.where(is_whole))
+        pieces = pieces.where(~is_whole)
         for _ in range(MERGES_PER_PASS):
             pieces = _merge_neighbours(pieces, next(seeds))
-        stored = materialize(pieces)
-        chains.append(stored.where(is_whole))
-        pieces = stored.where(~is_whole)
-    return stack(chains).select("pickup_at", "dropoff_at", "chain_length")
+        pieces = materialize(pieces)
+    return stack([*chains, pieces]).select("pickup_at", "dropoff_at", "chain_length")
 
 
 def summarise_chains(chains: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from farehouse.functions.columns import or_zero
+from farehouse.functions.columns import add_up, or_zero
 from farehouse.operators.gates import verdict
 
+RUN_BITS = 4
+
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the null rows of each column, all in one scan."""
@@ -19,10 +22,20 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """Count the non-null values that occur more than once: three copies of one value are one failure."""
-    copies = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))
-    repeated = F.count_if(F.col("value").isNotNull() & (F.col("copies") > 1))
-    return _results(copies.agg(or_zero(F.sum("copies")).alias("rows_tested"), repeated.alias(column)), "unique")
+    """Count the non-null values that occur more than once: three copies of one value are one failure.
+
+    Whole numbers are counted in runs of neighbours, so keys that are stored in order shuffle one row for each run.
+    """
+    value = F.col(column)
+    if isinstance(rows.select(value).schema[0].dataType, IntegralType):
+        run = F.shiftright(value, RUN_BITS)
+        members = [value.bitwiseAND(2**RUN_BITS - 1) == place for place in range(2**RUN_BITS)]
+    else:
+        run, members = value, [value.isNotNull()]
+    repeated = add_up((F.count_if(is_member) > 1).cast("int") for is_member in members)
+    runs = rows.groupBy(run.alias("run")).agg(F.count("*").alias("rows"), repeated.alias("repeated"))
+    totals = runs.agg(or_zero(F.sum("rows")).alias("rows_tested"), or_zero(F.sum("repeated")).alias(column))
+    return _results(totals, "unique")
 
 
 def _results(failures: DataFrame, test: str) -> DataFrame:

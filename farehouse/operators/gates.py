@@ -57,6 +57,7 @@ class Unreconciled(RuntimeError):
 
 
 def verdict(failures: Column) -> Column:
+    """``PASS`` for no failures, otherwise ``FAIL``."""
     return F.when(failures == 0, "PASS").otherwise("FAIL")
 
 

@@ -67,7 +67,8 @@ def number_rows_by_slot(
     pass counts the slots, which fixes the ranges and their exact sizes; the result is then one lazy shuffle. If the
     slots turn out too many, or one of them too crowded for a task, :func:`number_rows` takes over.
 
-    The first pass also evaluates the ``checked`` columns, so one that raises does so here and not in a later write.
+    ``rows`` must be the same each time they are read. The first pass also evaluates the ``checked`` columns, so one
+    that raises does so here and not in a later write.
     """
     slotted = rows.withColumn("_slot", slot)
     counts = slotted.groupBy("_slot").agg(F.count("*").alias("size"), F.max(F.hash("_slot", *checked)))

@@ -94,4 +94,5 @@ def export_table(lake: Lakehouse, table: str) -> str:
 
 
 def csv_name(table: str) -> str:
+    """The file name of a table's CSV product."""
     return f"{table.partition('.')[2]}.csv"

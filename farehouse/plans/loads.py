@@ -41,6 +41,7 @@ class Progress(NamedTuple):
 
     @property
     def next_load(self) -> dict[str, int]:
+        """The partition that the next load goes into."""
         return {"load_no": self.last_load + 1}
 
 
@@ -134,7 +135,8 @@ def _store(warehouse: Warehouse, trips: DataFrame, progress: Progress, attempt:
 
 
 def _log(warehouse: Warehouse, stored: StoredLoad) -> DataFrame:
-    return warehouse.replace_partition(LOG, stored.log_entries, stored.partition)
+    # One file, so that all months of a load are logged or none.
+    return warehouse.replace_partition(LOG, stored.log_entries.coalesce(1), stored.partition)
 
 
 def _log_entries(judged: DataFrame, clean: DataFrame, rejected: DataFrame, attempt: int) -> DataFrame:
@@ -147,7 +149,7 @@ def _resume(warehouse: Warehouse) -> Progress:
     if not _has_log(warehouse):
         warehouse.replace(LOG, _opening_entries(warehouse), ["load_no"])
         warehouse.write_tag(NEXT_QUARANTINE, "awaits", "")
-        warehouse.write_tag(CLEAN, "attempts", "0")
+        warehouse.write_tag(CLEAN, "logged", "yes")
     progress = _progress(warehouse)
     for table in (CLEAN, REJECTED):
         for load_no in warehouse.partition_values(table, "load_no"):
@@ -162,7 +164,7 @@ def _resume(warehouse: Warehouse) -> Progress:
 
 def _has_log(warehouse: Warehouse) -> bool:
     # A full build clears the clean table's tags, which retires the log of the table that it replaced.
-    return bool(warehouse.read_tag(CLEAN, "attempts"))
+    return bool(warehouse.read_tag(CLEAN, "logged"))
 
 
 def _opening_entries(warehouse: Warehouse) -> DataFrame:
@@ -184,7 +186,7 @@ def _progress(warehouse: Warehouse) -> Progress:
 
 
 def _new_attempt(warehouse: Warehouse) -> int:
-    attempt = int(warehouse.read_tag(CLEAN, "attempts")) + 1
+    attempt = int(warehouse.read_tag(CLEAN, "attempts") or 0) + 1
     warehouse.write_tag(CLEAN, "attempts", str(attempt))
     return attempt
 

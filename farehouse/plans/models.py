@@ -52,6 +52,7 @@ def build_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def store_enriched(warehouse: Warehouse, clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Replace the enriched trip table, and return it as stored."""
     return warehouse.materialize(f"{LAYER}.{ENRICHED}", enrich_trips(clean, zones), "table")
 
 

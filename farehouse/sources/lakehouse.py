@@ -15,6 +15,8 @@ from farehouse.sources.zone_lookup import read_zone_csv
 
 @dataclass(frozen=True)
 class Lakehouse:
+    """The inputs of the jobs (raw zone and lookup) and their outputs (tables, CSV products and reports)."""
+
     raw: RawZone
     lookup_csv: str
     warehouse: Warehouse

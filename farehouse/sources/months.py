@@ -14,6 +14,8 @@ FILE_MONTH = ("file_year", "file_month")
 
 
 class Month(NamedTuple):
+    """The year and month that a file was delivered for. Months sort by time."""
+
     file_year: int
     file_month: int
 

@@ -63,6 +63,7 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file, in place of an earlier one."""
         system, location = self._resolve(path)
         stream = system.create(location, True)
         try:

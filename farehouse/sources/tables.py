@@ -46,6 +46,7 @@ def late_yellow_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup: ``locationid``, ``borough``, ``zone`` and ``service_zone``."""
     return read_table(spark, data_dir, "taxi_zones")
 
 

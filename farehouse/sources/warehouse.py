@@ -36,6 +36,7 @@ class Warehouse:
         self._schema_lock = threading.Lock()
 
     def path(self, table: str) -> str:
+        """A table's folder. The name is checked, so that a write cannot reach outside it."""
         if not re.fullmatch(r"\w+\.\w+", table):
             raise ValueError(f"A table is named layer.name, not {table!r}")
         return f"{self.root}/{table.replace('.', '/')}"
@@ -64,9 +65,9 @@ class Warehouse:
         self._save_schema(table, rows.schema)
         return self.read(table)
 
-    def replace_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at once, and return them as stored."""
-        writes = (partial(self.replace, table, rows, partition_by) for table, rows in tables.items())
+        writes = (partial(self.replace, table, rows) for table, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, writes), strict=True))
 
     def materialize(self, table: str, rows: DataFrame, kind: Literal["table", "view"]) -> DataFrame:
@@ -134,6 +135,7 @@ class Warehouse:
         return self._storage.read_text(f"{self.path(table)}/_tag-{name}")
 
     def write_tag(self, table: str, name: str, text: str) -> None:
+        """Record a short text beside the table's files; see :meth:`read_tag`."""
         self._storage.write_text(f"{self.path(table)}/_tag-{name}", text)
 
     def _partition_path(self, table: str, partition: Mapping[str, int]) -> str:

@@ -35,6 +35,7 @@ class History:
         return stored.select(*rows.columns)
 
     def rows(self) -> DataFrame:
+        """The rows of all batches."""
         return self._warehouse.read(self._table).drop("batch_id", "pickup_month")
 
     def related(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -71,3 +71,8 @@ def test_distinct_keys_are_exact_across_signs_and_runs_of_64(spark):
     keys = local_table(spark, [(key,) for key in distinct * 2], "trip_sk bigint").repartition(3)
     assert values(gates.key_counts(keys)) == [(2 * len(distinct), len(distinct))]
     assert values(check_unique(keys, "trip_sk"), "failed_rows") == [len(distinct)]
+
+
+def test_neighbouring_keys_are_told_apart(spark):
+    keys = spark.range(-100, 100).union(spark.range(-100, 100, 7))
+    assert values(check_unique(keys, "id"), "rows_tested", "failed_rows") == [(229, 29)]

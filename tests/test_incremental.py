@@ -45,6 +45,15 @@ def test_months_that_a_killed_backfill_wrote_ahead_are_not_doubled_by_an_append(
     assert values(loads.reconcile_months(warehouse, bronze), "status") == ["PASS"] * 3
 
 
+def test_a_load_is_logged_in_one_file_and_the_log_outlives_a_torn_attempt_counter(spark, warehouse):
+    bronze = yellow(spark, [trip(file_month=month) for month in range(1, 6)])
+    loads.backfill(warehouse, bronze, max_months=2)
+    warehouse.write_tag(build.CLEAN, "attempts", "")
+    loads.append_new_months(warehouse, bronze)
+    assert values(warehouse.read(build.CLEAN), "trip_sk", "load_no") == [(1, 1), (2, 2), (3, 3), (4, 3), (5, 3)]
+    assert len(warehouse.read(loads.LOG).inputFiles()) == 3
+
+
 def test_a_replay_killed_before_it_is_logged_moves_each_row_once_and_refreshes_the_other_reasons(spark, warehouse):
     build.build_silver(warehouse, yellow(spark, REPLAYABLE))
     with crashing(Warehouse, "replace_partition", writing(loads.LOG)):
