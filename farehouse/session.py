@@ -1,8 +1,10 @@
 """Spark session defaults, and small conveniences around a session."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,9 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 MAX_ACTIONS_AHEAD = 3
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+
 # Any session will do: no figure depends on these settings, nor on the session time zone.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -36,6 +41,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def shuffle_partitions_capped(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions to ``limit`` for a moment, as for starting a stream, which keeps them."""
+    with _SETTINGS_LOCK:
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so one job's last tasks do not leave the cluster idle.
 

@@ -8,10 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farehouse.functions.clock import file_month_start
 from farehouse.operators.services import YELLOW_COLUMNS
+from farehouse.session import shuffle_partitions_capped
 from farehouse.sources.months import Month
 from farehouse.sources.raw_zone import RawZone
 from farehouse.sources.warehouse import Warehouse
 
+# Every shuffle partition of a streaming aggregate is a state store that each batch commits. Totals by calendar and
+# zone need few, however many the session has for its batch jobs.
+STATE_PARTITIONS = 16
+
 
 def read_trip_stream(
     raw: RawZone, files_per_batch: int, column_types: Mapping[str, str] | None = None, since: Month | None = None
@@ -32,6 +37,8 @@ def read_trip_stream(
 class StreamJob(ABC):
     """A job that consumes the trip stream. Its tables and its progress are both kept in the warehouse."""
 
+    max_partitions: int | None = None
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
@@ -45,7 +52,9 @@ class StreamJob(ABC):
 
     def start(self, trips: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
         """Start, or resume from the checkpoint, with any of Spark's triggers."""
-        return [sink.trigger(**trigger).start() for sink in self.sinks(trips)]
+        sinks = [sink.trigger(**trigger) for sink in self.sinks(trips)]
+        with shuffle_partitions_capped(trips.sparkSession, self.max_partitions):
+            return [sink.start() for sink in sinks]
 
     def catch_up(self, trips: DataFrame) -> None:
         """Process everything that has landed since the last run, then stop."""
@@ -79,6 +88,7 @@ class RunningTotals(StreamJob):
 
     table: str
     keys: Sequence[str]
+    max_partitions = STATE_PARTITIONS
 
     @abstractmethod
     def totals(self, trips: DataFrame) -> DataFrame:

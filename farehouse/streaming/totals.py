@@ -13,7 +13,7 @@ from farehouse.operators.enrich import join_zone
 from farehouse.operators.services import accepted_cab_trips
 from farehouse.operators.silver import AIRPORT_ZONES, curate_trips
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.job import RunningTotals, StreamJob
+from farehouse.streaming.job import STATE_PARTITIONS, RunningTotals, StreamJob
 
 
 class HourlyDemand(RunningTotals):
@@ -121,6 +121,7 @@ class LateTripRouting(StreamJob):
     totals_table = "live.daily_revenue"
     late_table = "live.late_trips"
     grace_days = 7
+    max_partitions = STATE_PARTITIONS
 
     def sinks(self, trips: DataFrame) -> list[DataStreamWriter]:
         accepted = accepted_cab_trips(trips)

@@ -7,7 +7,7 @@ import pytest
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.months import Month
 from farehouse.streaming import history, records, totals
-from farehouse.streaming.job import StreamJob, read_trip_stream
+from farehouse.streaming.job import STATE_PARTITIONS, StreamJob, read_trip_stream
 from tests.rows import Crash, trip, values, yellow
 
 
@@ -91,6 +91,15 @@ def test_a_stream_can_leave_out_older_files_of_another_schema(lake):
     assert values(job.result(), "file_month", "row_count") == [(2, 1)]
 
 
+def test_totals_keep_few_state_stores_and_leave_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 400)
+    lake = Lakehouse.under(session, str(tmp_path))
+    deliver(lake, totals.HourlyDemand(lake.warehouse), 1, [trip()])
+    assert len(list(tmp_path.rglob("1.delta"))) == STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "400"
+
+
 def test_later_rows_clear_an_alert(lake):
     job = totals.QualityAlerts(lake.warehouse)
     deliver(lake, job, 1, [trip(fare_amount=-1), *[trip()] * 9])
