@@ -10,6 +10,7 @@ from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.catalog import named_queries
 from farehouse.operators.contract import YELLOW_CONTRACT
@@ -33,7 +34,7 @@ from farehouse.session import build_session
 from farehouse.sources.exports import export_csv
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.lock import RunInProgress
-from farehouse.sources.months import Month, in_months
+from farehouse.sources.months import FILE_MONTH, Month, in_months
 from farehouse.sources.raw_zone import TRIP_TYPES, InvalidLanding
 from farehouse.sources.zone_lookup import read_lines
 from farehouse.streaming import records, totals
@@ -102,7 +103,12 @@ def check_models(lake: Lakehouse, _: Namespace) -> None:
 
 def monthly(lake: Lakehouse, args: Namespace) -> None:
     """Land, build, check and publish, as one restartable run."""
-    status = monthly_run.run_monthly(lake, lake.spark.read.parquet(args.source), args.stop_after, args.retry_delay)
+    delivered = lake.spark.read.parquet(args.source)
+    if args.month:
+        delivered = delivered.withColumns({name: F.lit(number) for name, number in args.month._asdict().items()})
+    elif not set(FILE_MONTH) <= set(delivered.columns):
+        raise InvalidLanding(f"{args.source} does not say which month it holds; give --month")
+    status = monthly_run.run_monthly(lake, delivered, args.stop_after, args.retry_delay)
     if status != "STOPPED":
         _announce(quality.saved_report(lake))
 
@@ -227,7 +233,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("check-models", check_models)
 
     option = command("monthly", monthly)
-    option("--source", required=True, help="Parquet table of yellow trips with file_year and file_month")
+    option("--source", required=True, help="Parquet file or folder of yellow trips")
+    option("--month", type=Month.parse, metavar="YYYY-MM", help="its month, unless rows have file_year and file_month")
     option("--stop-after", choices=monthly_run.TASKS)
     option("--retry-delay", type=float, default=monthly_run.RETRY_DELAY_SECONDS, metavar="SECONDS")
 

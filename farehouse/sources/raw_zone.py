@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.sources.months import FILE_MONTH, Month, in_months
@@ -88,11 +88,9 @@ class RawZone:
     @contextmanager
     def staged_months(self, trips: DataFrame, options: Mapping[str, int] | None = None) -> Iterator[dict[Month, str]]:
         """Write every file month out of sight in one pass. Folders that the block does not commit are removed."""
-        folder_names = {"year": _padded("file_year", 4), "month": _padded("file_month", 2)}
-        writer = trips.withColumns(folder_names).drop(*FILE_MONTH).write.options(**options or {})
         with self._storage.temporary_path(self.root) as work:
-            writer.partitionBy(*folder_names).parquet(work)
-            yield {Month.of_folder(folder): folder for folder in self._storage.matching(work, MONTH_FOLDERS)}
+            trips.write.options(**options or {}).partitionBy(*FILE_MONTH).parquet(work)
+            yield {Month.of_folder(folder): folder for folder in self._storage.matching(work, "*=*/*=*")}
 
     def commit(self, staged: str, trip_type: str, month: Month) -> None:
         """Make a completely written folder the month."""
@@ -141,8 +139,3 @@ def check_landing(trip_type: str | None, month: Month) -> None:
 def _check_trip_type(trip_type: str | None) -> None:
     if trip_type not in TRIP_TYPES:
         raise InvalidLanding(f"Trip type must be one of {', '.join(TRIP_TYPES)}, not {trip_type!r}")
-
-
-def _padded(number: str, digits: int) -> Column:
-    text = F.col(number).cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0")

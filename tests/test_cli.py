@@ -38,6 +38,13 @@ def test_a_failed_gate_fails_the_monthly_run(spark, run, tmp_path):
     assert run("monthly", "--source", tmp_path / "delivery") == 1
 
 
+def test_the_monthly_run_takes_a_plain_file_once_it_is_told_the_month(spark, run, lake, tmp_path):
+    yellow(spark, [trip()]).drop("file_year", "file_month").write.parquet(str(tmp_path / "delivery"))
+    landing = ["--source", tmp_path / "delivery", "--stop-after", "land"]
+    assert [run("monthly", *landing), run("monthly", *landing, "--month", "2024-02")] == [2, 0]
+    assert lake.raw.months("yellow") == [(2024, 2)]
+
+
 def test_sql_sees_drifted_bronze_and_a_new_lookup_release_reaches_the_next_build(run, land, tmp_path, capsys):
     land(1, [trip()])
     land(2, [trip(passenger_count=2.5, cordon_fee=0.75)], passenger_count="double", cordon_fee="double")
