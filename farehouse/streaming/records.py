@@ -12,7 +12,7 @@ from farehouse.operators.services import TRIP_IDENTITY, with_common_times
 from farehouse.operators.silver import curate_trips
 from farehouse.session import run_together
 from farehouse.sources.months import FILE_MONTH
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import materialized
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.history import History
 from farehouse.streaming.job import StreamJob
@@ -86,15 +86,9 @@ class RefundLinks(StreamJob):
 
         # Refunds are few. Their copies collapse first, and the charges look them up without being shuffled.
         refunds = known.where("total_amount < 0").groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("refunded"))
-        refunds = materialize(refunds.agg(F.every("is_new").alias("is_new_refund")))
-        links = (
-            lookup_join(known.where("total_amount > 0"), refunds, TRIP_IDENTITY, "inner")
-            .groupBy(*TRIP_IDENTITY, F.col("total_amount").alias("charged"), "refunded")
-            .agg((F.every("is_new") | F.every("is_new_refund")).alias("is_new"))
-            .where("is_new")
-            .select(*TRIP_IDENTITY, "charged", "refunded", F.expr("charged = refunded").alias("is_full"))
-        )
-        self.warehouse.replace_partition(self.links_table, links, {"batch_id": batch_id})
+        with materialized(refunds.agg(F.every("is_new").alias("is_new_refund"))) as distinct_refunds:
+            links = _new_links(known.where("total_amount > 0"), distinct_refunds)
+            self.warehouse.replace_partition(self.links_table, links, {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.links_table).drop("batch_id")
@@ -102,3 +96,14 @@ class RefundLinks(StreamJob):
 
 def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
     return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+
+
+def _new_links(charges: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The distinct links of which at least one side was never seen before this batch."""
+    return (
+        lookup_join(charges, refunds, TRIP_IDENTITY, "inner")
+        .groupBy(*TRIP_IDENTITY, F.col("total_amount").alias("charged"), "refunded")
+        .agg((F.every("is_new") | F.every("is_new_refund")).alias("is_new"))
+        .where("is_new")
+        .select(*TRIP_IDENTITY, "charged", "refunded", F.expr("charged = refunded").alias("is_full"))
+    )

@@ -1,6 +1,7 @@
 """The command line, end to end."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -110,3 +111,11 @@ def test_named_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert "route_flow_matrix" in capsys.readouterr().out
     assert main(["query", "raw_column_profile", small_dir, "--output", str(tmp_path / "profile")]) == 0
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 19
+
+
+def test_the_python_example_of_the_readme_runs_on_the_sample(spark, tmp_path, capsys):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    example = readme.partition("```python")[2].partition("```")[0]
+    assert main(["sample", "--root", str(tmp_path)]) == 0
+    exec(example.replace("/tmp/demo-lake", str(tmp_path)), {})
+    assert "invalid_time_order" in capsys.readouterr().out

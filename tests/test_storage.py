@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farehouse.session import local_table, run_together
 from farehouse.sources.exports import export_csv, export_json, read_csv
 from farehouse.sources.lock import RunInProgress, exclusive_run
-from farehouse.sources.scratch import materialize, shared_folder
+from farehouse.sources.scratch import materialize, materialized, shared_folder
 from farehouse.sources.storage import Storage
 from farehouse.sources.warehouse import Warehouse
 from farehouse.sources.zone_lookup import parse_zone_lines, read_lines, read_zone_csv, scan_csv_lookup
@@ -118,6 +118,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scoped_intermediate_result_is_gone_after_its_block(spark):
+    with materialized(spark.range(3)) as rows:
+        assert values(rows) == [0, 1, 2]
+        (file, *_) = rows.inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
