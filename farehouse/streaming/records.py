@@ -99,11 +99,17 @@ def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _new_links(charges: DataFrame, refunds: DataFrame) -> DataFrame:
-    """The distinct links of which at least one side was never seen before this batch."""
+    """The links of which at least one side was never seen before this batch.
+
+    Copies of a charge collapse before it meets its trip's refunds, so that no link is formed twice.
+    """
+    disputed = (
+        lookup_join(charges, refunds.select(*TRIP_IDENTITY).distinct(), TRIP_IDENTITY, "inner")
+        .groupBy(*TRIP_IDENTITY, F.col("total_amount").alias("charged"))
+        .agg(F.every("is_new").alias("is_new_charge"))
+    )
     return (
-        lookup_join(charges, refunds, TRIP_IDENTITY, "inner")
-        .groupBy(*TRIP_IDENTITY, F.col("total_amount").alias("charged"), "refunded")
-        .agg((F.every("is_new") | F.every("is_new_refund")).alias("is_new"))
-        .where("is_new")
+        lookup_join(disputed, refunds, TRIP_IDENTITY, "inner")
+        .where("is_new_charge OR is_new_refund")
         .select(*TRIP_IDENTITY, "charged", "refunded", F.expr("charged = refunded").alias("is_full"))
     )
