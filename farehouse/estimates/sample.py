@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum, ratio
 from farehouse.operators.enrich import join_zone
-from farehouse.operators.sampling import sample_many
+from farehouse.operators.joins import sift
+from farehouse.operators.sampling import number_copies, row_digest, sample_many
+from farehouse.sources.scratch import materialize
 
 SAMPLE = "gold.trip_sample"
 
@@ -13,17 +15,21 @@ SAMPLE = "gold.trip_sample"
 def borough_sample(trips: DataFrame, zones: DataFrame, one_in: int = 100, at_least: int = 1000) -> DataFrame:
     """Draw one in ``one_in`` of each borough's trips, but ``at_least`` so many, each with its ``weight``.
 
-    Trips have no id, so they must come straight from files: a row's place in its file is what tells it from its
-    copies, and what makes a rerun draw the same rows.
+    Trips have no id, so a lot is drawn from a digest of a row's values and its number among its copies. The same rows
+    thus give the same sample however they are filed. Only digests are shuffled, and then the rows that were drawn.
     """
-    placed = trips.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index", "pickup_at"))
-    sample = sample_many(
-        join_zone(placed, zones, "pulocationid", "pickup"),
+    keys = ["digest", "pickup_at", "pulocationid"]
+    digested = trips.withColumn("digest", row_digest(trips))
+    entrants = materialize(number_copies(digested.select(*keys)))
+    lots = sample_many(
+        join_zone(entrants, zones, "pulocationid", "pickup"),
         strata=["pickup_borough"],
-        identity=["place"],
+        identity=[*keys, "copy_no"],
         size=lambda rows: F.greatest(F.ceil(rows / one_in), F.lit(at_least)),
     )
-    return sample.drop("place")
+    drawn = materialize(lots)
+    records = sift(digested, drawn, keys).distinct()
+    return drawn.join(records, keys).select(*trips.columns, "pickup_borough", "pickup_zone", "stratum_rows", "weight")
 
 
 def estimate_revenue(sample: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, and_, or_
+from operator import add, and_
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR; false when there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    """The conditions joined by OR; false when there are none. A balanced tree stays shallow for thousands."""
+    terms = list(conditions) or [F.lit(False)]
+    return terms[0] if len(terms) == 1 else any_of(terms[: len(terms) // 2]) | any_of(terms[len(terms) // 2 :])
 
 
 def add_up(terms: Iterable[Column]) -> Column:
@@ -33,6 +34,11 @@ def array_total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def bit_at(place: Column) -> Column:
+    """A 64-bit number in which only the given bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def within_groups(*keys: Column | str) -> WindowSpec:
     """A window over many small groups. Spark sorts fast only on the first key, so a hash of all keys goes in front."""
     return Window.partitionBy(F.xxhash64(*keys), *keys)

@@ -1,18 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import MICROS_PER_MINUTE, epoch_micros
-from farehouse.functions.columns import all_of, within_groups
+from farehouse.functions.columns import all_of, bit_at, within_groups
 from farehouse.operators.combine import stack
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 32
 REACHES_PER_SLOT = 6
+FILTER_WORDS = 2**22
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -40,6 +42,20 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and a few others, without shuffling them. Null keys match.
+
+    ``wanted`` becomes a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, which is broadcast. However many rows
+    are wanted, it grows no larger: ten million keys let about one other row in 500 through, and more keys more.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = reduce(lambda one, other: one.bitwiseOR(other), (bit_at(place) for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. The key columns are those of the left side."""
     renamed = {name: f"_right_{name}" for name in keys}

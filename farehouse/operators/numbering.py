@@ -7,21 +7,21 @@ before it. The two functions differ in how they learn those sizes in a way that
 import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import epoch_micros
 from farehouse.sources.scratch import materialize
 
 # Ranges are sized to keep every core busy, within these limits.
 MIN_RANGE_ROWS, MAX_RANGE_ROWS = 20_000, 5_000_000
 MIN_PARALLELISM = 8
-
-# The most slot counts that are fetched, and the most rows of one slot that a task is given.
-MAX_SLOTS, MAX_SLOT_ROWS = 500_000, 100_000_000
+SECONDS_PER_DAY = 86_400
 
 # The low part of ``monotonically_increasing_id`` counts the rows of a partition.
 IDS_PER_PARTITION = 2**33
@@ -53,40 +53,66 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ranged.select((F.col("_id") + _pick(shifts, "_part")).alias(name), *rows.columns)
 
 
-def number_rows_by_slot(
-    rows: DataFrame,
-    slot: Column,
-    order: Sequence[Column | str],
-    name: str,
-    start: int = 1,
-    checked: Sequence[str] = (),
-) -> DataFrame:
-    """:func:`number_rows` without the stored copy, for an order that follows time.
+@dataclass
+class TimeRange:
+    """Consecutive seconds that one task numbers, or a single second that is too ``crowded`` for one."""
+
+    first_second: float
+    rows: int
+    crowded: bool = False
 
-    ``slot`` is a whole number, such as a row's minute, that is never null and never falls along the order. A first
-    pass counts the slots, which fixes the ranges and their exact sizes; the result is then one lazy shuffle. If the
-    slots turn out too many, or one of them too crowded for a task, :func:`number_rows` takes over.
 
-    ``rows`` must be the same each time they are read. The first pass also evaluates the ``checked`` columns, so one
-    that raises does so here and not in a later write.
+def number_rows_by_time(
+    rows: DataFrame, time: str, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """:func:`number_rows` without the stored copy, for an order that begins with a wall-clock ``time``.
+
+    A first pass over that column fixes the ranges and their exact sizes; the result is then one lazy shuffle. Only
+    the rows of a second that alone outweighs a range are stored, to be split by the rest of the order. The time must
+    not be null, and ``rows`` must be the same each time they are read.
     """
-    slotted = rows.withColumn("_slot", slot)
-    counts = slotted.groupBy("_slot").agg(F.count("*").alias("size"), F.max(F.hash("_slot", *checked)))
-    slots = sorted(counts.head(MAX_SLOTS + 1))
-    *offsets, total = accumulate((each.size for each in slots), initial=0)
-    parallelism = max(rows.sparkSession.sparkContext.defaultParallelism, MIN_PARALLELISM)
-    fair_share = max(math.ceil(total / parallelism), MIN_RANGE_ROWS)
-    if len(slots) > MAX_SLOTS or any(each.size > min(fair_share, MAX_SLOT_ROWS) for each in slots):
-        return number_rows(rows, order, name, start)
-
-    first_slots, first_numbers = [-math.inf], [start]
-    for each, offset in zip(slots, offsets, strict=True):
-        if offset >= len(first_slots) * min(fair_share, MAX_RANGE_ROWS):
-            first_slots.append(float(each["_slot"]))
-            first_numbers.append(start + offset)
-    ranged = _with_range(slotted, first_slots).repartitionById(len(first_slots), "_range").sortWithinPartitions(*order)
+    timed = rows.withColumn("_second", F.call_function("div", epoch_micros(time), F.lit(1_000_000)))
+    ranges = _time_ranges(timed)
+    first_numbers = list(accumulate((each.rows for each in ranges), initial=start))
+    ranged = _with_range(timed, [each.first_second for each in ranges])
+    crowded = [index for index, each in enumerate(ranges) if each.crowded]
+    in_crowd = F.col("_range").isin(crowded) if crowded else F.lit(False)
+
+    spread = ranged.where(~in_crowd).repartitionById(len(ranges), "_range").sortWithinPartitions(*order)
     place = F.monotonically_increasing_id() % IDS_PER_PARTITION
-    return ranged.select((_pick(first_numbers, "_range") + place).alias(name), *rows.columns)
+    numbered = spread.select((_pick(first_numbers, "_range") + place).alias(name), *rows.columns)
+    if not crowded:
+        return numbered
+    in_earlier_crowds = accumulate((each.rows * each.crowded for each in ranges), initial=0)
+    shifts = [first - earlier for first, earlier in zip(first_numbers, in_earlier_crowds, strict=True)]
+    crowds = number_rows(ranged.where(in_crowd), order, name, start=0)
+    return numbered.union(crowds.select(F.col(name) + _pick(shifts, "_range"), *rows.columns))
+
+
+def _time_ranges(timed: DataFrame) -> list[TimeRange]:
+    """Even ranges of seconds.
+
+    The counts and their running sums stay in Spark, a day to a window. Only the places where a day may be cut are
+    fetched: one for each quiet day, and one for each range's worth of a busy day's rows.
+    """
+    parallelism = max(timed.sparkSession.sparkContext.defaultParallelism, MIN_PARALLELISM)
+    seconds = timed.groupBy("_second").count().withColumn("day", F.floor(F.col("_second") / SECONDS_PER_DAY))
+    day, size = Window.partitionBy("day").orderBy("_second"), F.col("count")
+    in_day = F.sum(size).over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    earlier = F.sum(size).over(day.rowsBetween(Window.unboundedPreceding, 0)) - size
+    piece_rows = F.least(F.greatest(in_day / parallelism, F.lit(MIN_RANGE_ROWS)), F.lit(MAX_RANGE_ROWS))
+    cut = seconds.withColumns({"piece": F.floor(earlier / piece_rows), "alone": size > piece_rows})
+    pieces = cut.groupBy("day", "piece", "alone").agg(F.min("_second").alias("first"), F.sum(size).alias("rows"))
+
+    ordered = sorted(pieces.select("first", "rows", "alone").collect())
+    range_rows = min(max(sum(piece.rows for piece in ordered) / parallelism, MIN_RANGE_ROWS), MAX_RANGE_ROWS)
+    ranges = [TimeRange(-math.inf, 0)]
+    for first, count, alone in ordered:
+        is_crowded = alone and count > range_rows
+        if is_crowded or ranges[-1].rows >= range_rows or ranges[-1].rows + count > 1.5 * range_rows:
+            ranges.append(TimeRange(first, 0, is_crowded))
+        ranges[-1].rows += count
+    return ranges
 
 
 def _place_in_file(rows: DataFrame) -> Column:
@@ -98,11 +124,11 @@ def _place_in_file(rows: DataFrame) -> Column:
     return metadata["row_index"] if "row_index" in rows.select(metadata).schema[0].dataType.names else F.lit(0)
 
 
-def _with_range(slotted: DataFrame, first_slots: Sequence[float]) -> DataFrame:
-    if len(first_slots) == 1:
-        return slotted.withColumn("_range", F.lit(0))
-    bucketed = Bucketizer(splits=[*first_slots, math.inf], inputCol="_slot", outputCol="_range").transform(slotted)
-    return bucketed.withColumn("_range", F.col("_range").cast("int"))
+def _with_range(timed: DataFrame, first_seconds: Sequence[float]) -> DataFrame:
+    if len(first_seconds) == 1:
+        return timed.withColumn("_range", F.lit(0))
+    bucketizer = Bucketizer(splits=[*map(float, first_seconds), math.inf], inputCol="_second", outputCol="_range")
+    return bucketizer.transform(timed).withColumn("_range", F.col("_range").cast("int"))
 
 
 def _pick(numbers: Sequence[int], index: str) -> Column:

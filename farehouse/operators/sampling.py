@@ -12,6 +12,20 @@ from farehouse.operators.joins import lookup_join
 from farehouse.sources.scratch import materialize
 
 LOT_BAND_BITS = 14
+COPIES_PER_RUN = 100_000
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit hash of all of a row's values. The hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which counts identical rows from 1. They are counted and dealt out anew, never gathered."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_RUN))))
+    numbers = F.sequence("_first", F.least("_copies", F.col("_first") + COPIES_PER_RUN - 1))
+    return runs.repartition(*rows.columns, "_first").select(*rows.columns, F.explode(numbers).alias("copy_no"))
 
 
 def sample_few(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -30,9 +44,7 @@ def sample_few(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0)
         place = F.row_number().over(Window.partitionBy(*strata).orderBy("_lot", *rows.columns))
         return lots.withColumn("sample_no", place).where(F.col("sample_no") <= size)
 
-    # The hash skips nulls, so their places are hashed too.
-    digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    records = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_digest", digest)
+    records = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_digest", row_digest(rows))
     contenders = lowest(records.withColumn("_lot", gap_before(F.lit(1))))
 
     copy_numbers = F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import HOUR, MINUTE, pickup_calendar_parts, slot_number, trip_duration_minutes
+from farehouse.functions.clock import pickup_calendar_parts, trip_duration_minutes
 from farehouse.operators.contract import YELLOW_CONTRACT, TripContract, filter_valid_trips
-from farehouse.operators.joins import estimated_bytes
-from farehouse.operators.numbering import number_rows_by_slot
+from farehouse.operators.numbering import number_rows_by_time
 
 # The airports' location ids, and the rate code of the flat airport fare.
 AIRPORT_ZONES = (132, 138)
@@ -56,9 +55,6 @@ CLEAN_COLUMNS = (
 _LEADING_KEY_ORDER = ("pickup_at", "pickup_location_id", "dropoff_location_id")
 KEY_ORDER = (*_LEADING_KEY_ORDER, *(name for name, _ in CONTRACTED_FIELDS.values() if name not in _LEADING_KEY_ORDER))
 
-# While one hour's trips easily fit a task, counting them by the minute would only cost time.
-HOURLY_SLOTS_BELOW_BYTES = 2**32
-
 
 class MissingFields(ValueError):
     """A delivery lacks fields that the clean table is made of."""
@@ -103,14 +99,8 @@ def describe_trips(conformed: DataFrame) -> DataFrame:
 
 
 def assign_trip_key(conformed: DataFrame, first_key: int = 1) -> DataFrame:
-    """Add ``trip_sk``, a gapless chronological key, to accepted trips. Identical trips get consecutive keys.
-
-    The trips are counted at once, and a code that does not fit its type fails then, before any table is touched.
-    """
-    order = [F.asc_nulls_last(name) for name in KEY_ORDER]
-    codes = [name for name, kind in CONTRACTED_FIELDS.values() if kind == "int"]
-    slot = slot_number("pickup_at", HOUR if estimated_bytes(conformed) < HOURLY_SLOTS_BELOW_BYTES else MINUTE)
-    return number_rows_by_slot(conformed, slot, order, "trip_sk", first_key, checked=codes)
+    """Add ``trip_sk``, a gapless chronological key, to accepted trips. Identical trips get consecutive keys."""
+    return number_rows_by_time(conformed, "pickup_at", list(map(F.asc_nulls_last, KEY_ORDER)), "trip_sk", first_key)
 
 
 def curate_trips(bronze: DataFrame, keep: Sequence[str] = (), contract: TripContract = YELLOW_CONTRACT) -> DataFrame:

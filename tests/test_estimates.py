@@ -8,8 +8,9 @@ import pytest
 
 from farehouse.audits.queries import quarantine_review_sample
 from farehouse.estimates import queries
+from farehouse.estimates.sample import borough_sample
 from tests.compare import ask
-from tests.rows import values
+from tests.rows import accepted, trip, values, zones
 
 TOTALS_BY_BOROUGH = "SELECT pickup_borough, list(total_amount) FROM accepted GROUP BY ROLLUP (pickup_borough)"
 
@@ -48,6 +49,14 @@ def test_the_sample_has_its_size_estimates_well_and_repeats(spark, data_dir):
         assert revenue == pytest.approx(mean * trips)
 
 
+def test_the_same_rows_give_the_same_sample_however_they_are_filed(spark):
+    records = [trip(total_amount=number % 40) for number in range(200)]
+    layouts = accepted(spark, records), accepted(spark, reversed(records)).repartition(3)
+    first, second = (values(borough_sample(trips, zones(spark), at_least=90), "total_amount") for trips in layouts)
+    assert first == second and len(first) == 90
+    assert set(Counter(first).values()) > {1, 2, 3}
+
+
 def test_the_review_sample_takes_twenty_real_rows_of_each_stratum(spark, data_dir):
     rejected = ask(
         data_dir,

@@ -8,12 +8,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.operators import numbering
+from farehouse.operators import joins, sampling
 from farehouse.operators.combine import fill_grid, overlay
-from farehouse.operators.joins import lookup_join, nearest_event
-from farehouse.operators.numbering import number_rows, number_rows_by_slot, spread_in_order
+from farehouse.operators.joins import lookup_join, nearest_event, sift
+from farehouse.operators.numbering import number_rows, number_rows_by_time, spread_in_order
 from farehouse.operators.quantiles import share_rank, values_at_ranks
-from farehouse.operators.sampling import sample_few, sample_many
+from farehouse.operators.sampling import number_copies, sample_few, sample_many
 from farehouse.session import local_table
 from tests.rows import values
 
@@ -42,23 +42,38 @@ def test_numbers_are_gapless_and_ordered_across_ranges(uncoalesced):
     assert numbered == list(enumerate(reversed(values(rows)), start=5))
 
 
+def timed_rows(session, second: str, rows: int):
+    at = f"TIMESTAMP_NTZ '1969-06-01' + INTERVAL 1 SECOND * ({second}) AS at"
+    return session.range(rows, numPartitions=8).selectExpr(at, "if(id % 2 = 0, 0, hash(id)) AS key")
+
+
+def test_three_years_of_minutes_are_numbered_by_even_tasks_without_a_stored_copy(uncoalesced):
+    minutes = 3 * 365 * 24 * 60
+    rows = timed_rows(uncoalesced, f"60 * (id * 7919 % {minutes})", minutes)
+    numbered = number_rows_by_time(rows, "at", ["at", "key"], "number")
+    misplaced = F.expr("at != TIMESTAMP_NTZ '1969-06-01' + INTERVAL 1 MINUTE * (number - 1)")
+    tasks = values(numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(misplaced)))
+    assert sum(size for _, size, _ in tasks) == minutes
+    assert all(size < minutes / 7 and not wrong for _, size, wrong in tasks)
+    assert not numbered.inputFiles()
+
+
 @pytest.mark.parametrize(
-    ("key", "max_slots", "is_stored"),
-    [("hash(id) % 90000", 10_000, False), ("hash(id) % 90000", 100, True), ("if(id % 3 = 0, 7, id)", 10_000, True)],
-    ids=["even slots", "too many slots", "crowded slot"],
+    ("second", "stored_rows"),
+    [("hash(id) % 9000", 0), ("if(id % 3 = 0, -7, id)", 40_000), ("if(id % 4 = 0, id * 900, 1 + id % 4 % 2)", 90_000)],
+    ids=["two busy days", "a crowded first instant", "two crowded instants in a row"],
 )
-def test_numbering_by_slot_stores_the_rows_only_when_it_must(uncoalesced, monkeypatch, key, max_slots, is_stored):
-    monkeypatch.setattr(numbering, "MAX_SLOTS", max_slots)
-    rows = uncoalesced.range(120_000, numPartitions=32).select(F.expr(key).alias("key"))
-    numbered = number_rows_by_slot(rows, F.floor(F.col("key") / 100), ["key"], "number", start=5)
-    assert values(numbered) == list(enumerate(values(rows), start=5))
-    assert bool(numbered.inputFiles()) == is_stored
-    assert largest_partition_share(numbered) < 0.3
+def test_only_the_rows_of_a_crowded_instant_are_stored_to_be_split(uncoalesced, second, stored_rows):
+    rows = timed_rows(uncoalesced, second, 120_000)
+    numbered = number_rows_by_time(rows, "at", ["at", "key"], "number", start=5)
+    assert values(numbered) == [(number, *row) for number, row in enumerate(values(rows), start=5)]
+    assert sum(uncoalesced.read.parquet(file).count() for file in numbered.inputFiles()) == stored_rows
+    assert max(map(len, numbered.select("number").rdd.glom().collect())) < 0.3 * 120_000
 
 
 def test_numbers_stay_the_same_when_the_shuffle_is_lost_between_any_two_tasks(uncoalesced):
-    rows = uncoalesced.range(80_000, numPartitions=8).select(F.expr("hash(id) % 5000").alias("key"))
-    numbered = number_rows_by_slot(rows, F.floor(F.col("key") / 100), ["key"], "number")
+    rows = timed_rows(uncoalesced, "hash(id) % 5000", 80_000).select("at")
+    numbered = number_rows_by_time(rows, "at", ["at"], "number")
     tracker = uncoalesced.sparkContext._jsc.sc().env().mapOutputTracker()
     host = uncoalesced.sparkContext._jsc.sc().env().blockManager().blockManagerId().host()
     found = []
@@ -86,6 +101,22 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_evenly_spread(uncoa
     assert largest_partition_share(salted) < 0.35
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(joins.FILTER_WORDS, 2010), (2, 20_000)])
+def test_sifting_loses_no_wanted_row_even_when_its_filter_is_full(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("ifnull(key, 0) % 10 = 0")
+    kept = values(sift(rows, wanted, ["key"]))
+    assert set(kept) >= set(values(wanted)) and len(kept) <= most_kept
+
+
+def test_copies_are_numbered_without_being_gathered(uncoalesced, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES_PER_RUN", 70)
+    numbered = number_copies(mostly_one_key(uncoalesced))
+    assert values(numbered.where("key IN (4, 7)")) == [(4, 1), *((7, number) for number in range(1, 12_001))]
+    assert largest_partition_share(numbered) < 0.25
+
+
 @pytest.mark.parametrize("band_width", [0.01, 7, 1e9])
 def test_order_statistics_agree_with_sorting(spark, band_width):
     draw = random.Random(1)
