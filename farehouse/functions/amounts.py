@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.columns import as_column
 
+TOTAL_TYPE = "decimal(38,6)"
+
 # Narrow enough that dividing by a row count keeps 18 places, so a mean is rounded only once in effect.
-TOTAL_TYPE = "decimal(26,6)"
+DIVIDEND_TYPE = "decimal(26,6)"
 
 
 def finite(value: Column | str) -> Column:
@@ -25,7 +27,8 @@ def exact_sum(value: Column | str, copies: Column | None = None) -> Column:
     """Aggregate: the decimal total of the finite values, each taken ``copies`` times; null without any.
 
     Whole units and millionths are added apart as machine numbers, which is several times faster than casting each
-    row to a decimal and cannot overflow below ten trillion rows in a group.
+    row to a decimal and cannot overflow below ten trillion rows in a group. Totals are exact up to 2⁵³, have a
+    double's precision beyond that, and must stay below 10³¹.
     """
     amount = finite(value)
     units = F.rint(amount)
@@ -33,7 +36,7 @@ def exact_sum(value: Column | str, copies: Column | None = None) -> Column:
     if copies is not None:
         units, millionths = units * copies, millionths * copies
     fraction = F.sum(millionths).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
-    return (F.sum(units).cast("decimal(20,0)") + fraction).cast(TOTAL_TYPE)
+    return (F.sum(units).cast("decimal(31,0)") + fraction).cast(TOTAL_TYPE)
 
 
 def money(total: Column | str) -> Column:
@@ -48,7 +51,8 @@ def money_or_zero(total: Column | str) -> Column:
 
 def rounded_mean(total: Column | str, count: Column | str, digits: int = 2) -> Column:
     """An exact total over a count, halves away from zero; null when the count is 0."""
-    return F.round(F.try_divide(as_column(total).cast(TOTAL_TYPE), count), digits).cast("double")
+    exact = F.round(F.try_divide(as_column(total).try_cast(DIVIDEND_TYPE), count), digits).cast("double")
+    return F.coalesce(exact, ratio(total, count))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

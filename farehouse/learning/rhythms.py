@@ -13,6 +13,8 @@ HOURS = range(24)
 # Distances below this are floating-point noise.
 SAME_PLACE = 1e-12
 
+MAX_PASSES = 500
+
 Centre = list[float]
 
 
@@ -43,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """
     profiles = materialize(profiles)
     centres = _centres(profiles, F.floor(F.col("peak_hour") * clusters / len(HOURS)))
-    while True:
+    for _ in range(MAX_PASSES):
         assigned = _assign(profiles, centres)
         if len(centres) < clusters:
             misfit = assigned.orderBy(F.desc("squared_distance"), "pulocationid").first()
@@ -54,6 +56,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         if len(moved) == len(centres) and all(distance < SAME_PLACE for distance in map(math.dist, moved, centres)):
             break
         centres = moved
+    else:
+        raise RuntimeError(f"The clusters have not settled after {MAX_PASSES} passes")
     ids = assigned.groupBy("cluster").agg(F.min("pulocationid").alias("cluster_id"))
     return assigned.join(ids, "cluster").select("pulocationid", "trips", "peak_hour", "cluster_id", "squared_distance")
 

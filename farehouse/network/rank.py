@@ -20,6 +20,7 @@ from farehouse.sources.scratch import materialize
 
 # The walkers still under way after 0, 1, 2, ... further steps. They are stored and examined after the last.
 WAVES = tuple(f"wave_{step}" for step in range(9))
+MAX_PASSES = 500
 
 
 def flow_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -35,12 +36,13 @@ def flow_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     moves = materialize(stack(kind.toDF("locationid", "to_id", "chance") for kind in moves))
 
     state = zones.select("locationid", F.lit(0.0).alias("visits"), F.lit(1.0).alias(WAVES[0]))
-    while True:
+    for _ in range(MAX_PASSES):
         for wave, next_wave in pairwise(WAVES):
             state = _step(state, moves, wave, next_wave)
         state, visits, under_way = _count_visits(materialize(state))
         if under_way / (1 - damping) <= tolerance * visits:
             return zones.join(state, "locationid").select(*zones.columns, (F.col("visits") / visits).alias("score"))
+    raise RuntimeError(f"The scores have not settled after {MAX_PASSES} passes")
 
 
 def _step(state: DataFrame, moves: DataFrame, wave: str, next_wave: str) -> DataFrame:

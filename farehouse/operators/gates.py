@@ -4,7 +4,7 @@ Tables are first reduced to one row of counts, and every gate is arithmetic on t
 evaluated together, and no column is scanned twice. With ``by``, each group is judged on its own.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,20 +63,20 @@ def verdict(failures: Column) -> Column:
 
 def row_counts(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``clean_rows``, and the rows that fail each row gate. A comparison with null is no failure."""
-    failures = (F.count_if(F.expr(fault)).alias(name) for name, fault in ROW_GATES.items())
-    return clean.groupBy(*by).agg(F.count("*").alias("clean_rows"), *failures)
+    return clean.groupBy(*by).agg(*_row_totals(ROW_GATES))
 
 
-def key_counts(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``clean_rows`` and the exact number of ``distinct_keys``.
+def key_counts(clean: DataFrame, by: Sequence[str] = (), row_gates: Collection[str] = ()) -> DataFrame:
+    """``clean_rows`` and the exact number of ``distinct_keys``, and in the same scan the failures of ``row_gates``.
 
     Each run of 64 keys is folded into the bits of one number before the shuffle. Keys are stored in order, so about
     one row in 64 crosses the network.
     """
     bit = F.expr("shiftleft(1L, int(trip_sk & 63))")
-    runs = clean.groupBy(*by, F.shiftright("trip_sk", 6)).agg(F.count("*").alias("rows"), F.bit_or(bit).alias("seen"))
+    runs = clean.groupBy(*by, F.shiftright("trip_sk", 6)).agg(*_row_totals(row_gates), F.bit_or(bit).alias("seen"))
     return runs.groupBy(*by).agg(
-        or_zero(F.sum("rows")).alias("clean_rows"), or_zero(F.sum(F.bit_count("seen"))).alias("distinct_keys")
+        *(or_zero(F.sum(name)).alias(name) for name in ("clean_rows", *row_gates)),
+        or_zero(F.sum(F.bit_count("seen"))).alias("distinct_keys"),
     )
 
 
@@ -103,15 +103,16 @@ def mart_counts(marts: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataF
 def release_counts(
     bronze: DataFrame, clean: DataFrame, rejected: DataFrame, marts: Mapping[str, DataFrame], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Every count that the nine gates need."""
-    counts = [
-        count_rows(bronze, "raw_rows", by),
-        count_rows(rejected, "rejected_rows", by),
-        row_counts(clean, by),
-        key_counts(clean, by),
-        mart_counts(marts, by),
-    ]
-    return side_by_side(counts, by).fillna(0)
+    """Every count that the nine gates need, from one scan of the clean table."""
+    return with_other_counts(key_counts(clean, by, ROW_GATES), bronze, rejected, marts, by)
+
+
+def with_other_counts(
+    of_clean: DataFrame, bronze: DataFrame, rejected: DataFrame, marts: Mapping[str, DataFrame], by: Sequence[str] = ()
+) -> DataFrame:
+    """Complete the counts of the clean table to :func:`release_counts`. Of trips, only file footers are read."""
+    others = [count_rows(bronze, "raw_rows", by), count_rows(rejected, "rejected_rows", by), mart_counts(marts, by)]
+    return side_by_side([of_clean, *others], by).fillna(0)
 
 
 def evaluate_gates(counts: DataFrame, gates: Iterable[str] = GATES, keep: Sequence[str] = ()) -> DataFrame:
@@ -142,6 +143,10 @@ def reported_failures(gate: str) -> Column:
     return F.col("checks")[list(GATES).index(gate)]["failed_rows"]
 
 
+def _row_totals(row_gates: Iterable[str]) -> list[Column]:
+    return [F.count("*").alias("clean_rows"), *(F.count_if(F.expr(ROW_GATES[gate])).alias(gate) for gate in row_gates)]
+
+
 def _checks(gates: Iterable[str]) -> Column:
     def check(gate: str) -> Column:
         failures = _failures(gate)

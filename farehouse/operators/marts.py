@@ -20,6 +20,7 @@ HOURLY_KEYS = ("pickup_date", "pickup_hour")
 HOURLY_TOTALS = ("trips", "passengers", "minutes", "miles", "revenue")
 ZONE_KEYS = ("pickup_borough", "pickup_zone")
 ZONE_TOTALS = ("trips", "revenue", "tips", "miles")
+LOCATION_TOTALS = (*ZONE_TOTALS, "airport_trips")
 AIRPORT_TOTALS = ("trips", "revenue", "minutes", "tip_points", "rated_trips")
 
 
@@ -57,12 +58,13 @@ def hourly_demand(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return hourly_measures(hourly_totals(clean, by), by)
 
 
-def zone_totals(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+def zone_totals(trips: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """The additive totals behind the zone mart, by any keys."""
     return trips.groupBy(*keys).agg(
         *trips_and_revenue(),
         exact_sum("tip_amount").alias("tips"),
         exact_sum("trip_distance").alias("miles"),
+        *more,
     )
 
 
@@ -80,8 +82,9 @@ def zone_measures(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def location_totals(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`zone_totals` by pickup location id, which hold under any lookup."""
-    return zone_totals(clean, [*by, "pickup_location_id"])
+    """:func:`zone_totals` and airport trips by pickup location id, which hold under any lookup."""
+    airport_trips = F.count_if(F.col("is_airport_trip") == 1).alias("airport_trips")
+    return zone_totals(clean, [*by, "pickup_location_id"], airport_trips)
 
 
 def named_zone_measures(totals: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -150,8 +153,11 @@ def count_distinct_values(rows: DataFrame, column: str, name: str, by: Sequence[
 
 def run_summary(bronze: DataFrame, clean: DataFrame, rejected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Row counts of the three layers, each taken on its own, with coverage, revenue and the acceptance rate."""
-    airport_trips = F.count_if(F.col("is_airport_trip") == 1).alias("airport_trips")
-    by_zone = clean.groupBy(*by, "pickup_location_id").agg(*trips_and_revenue(), airport_trips)
+    return summary_of_totals(bronze, location_totals(clean, by), rejected, by)
+
+
+def summary_of_totals(bronze: DataFrame, by_zone: DataFrame, rejected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`run_summary` from the :func:`location_totals` of the clean trips."""
     layers = stack([count_rows(bronze, "raw_rows", by), count_rows(rejected, "rejected_rows", by), by_zone])
     return layers.groupBy(*by).agg(
         or_zero(F.sum("raw_rows")).alias("raw_rows"),

@@ -1,7 +1,8 @@
 """The full build: raw monthly files and the zone lookup to bronze, silver, gold and CSV products.
 
-Every step replaces its tables whole, so a rerun gives the same rows and nothing of a replaced file survives. Silver
-rows also record the file they came in and their ``load_no``, so that :mod:`farehouse.plans.loads` can add to them.
+A build replaces its tables whole and together, so a rerun gives the same rows, nothing of a replaced file survives,
+and a build that fails changes nothing. Silver is partitioned by ``load_no``, so that :mod:`farehouse.plans.loads` can
+add to it, and by the file that a row came in.
 """
 
 from functools import partial
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from farehouse.operators import marts
 from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
-from farehouse.operators.gates import AIRPORT_MART, HOURLY_MART, ZONE_MART
-from farehouse.operators.silver import clean_trips
+from farehouse.operators.gates import AIRPORT_MART, HOURLY_MART, ZONE_MART, Unreconciled
+from farehouse.operators.silver import clean_trips, require_contracted_fields
 from farehouse.session import run_together
 from farehouse.sources.exports import export_csv
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.months import FILE_MONTH
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import materialized
 from farehouse.sources.warehouse import Warehouse
 
 BRONZE_TRIPS = "bronze.yellow_trips"
@@ -28,36 +29,54 @@ MARTS = (HOURLY_MART, ZONE_MART, AIRPORT_MART)
 RUN_SUMMARY = "gold.pipeline_run_summary"
 
 
-def build(lake: Lakehouse, export: bool = True) -> DataFrame:
-    """Build every layer and return the stored run summary. Missing inputs fail before anything is written."""
-    bronze, zones = read_inputs(lake)
-    build_silver(lake.warehouse, bronze)
-    summary = build_gold(lake.warehouse, bronze, zones)
+def build(lake: Lakehouse, export: bool = True, pattern: str | None = None) -> DataFrame:
+    """Build every layer and return the stored run summary. Missing inputs fail before anything is written.
+
+    ``pattern`` is a glob that chooses raw folders or files, such as ``year=2024``; later checks reconcile with those.
+    """
+    summary = build_tables(lake.warehouse, *read_inputs(lake, pattern), pattern)
     if export:
         export_gold(lake)
     return summary
 
 
-def read_inputs(lake: Lakehouse) -> list[DataFrame]:
+def read_inputs(lake: Lakehouse, pattern: str | None = None) -> list[DataFrame]:
     """The raw yellow trips and the zone lookup. Raises ``FileNotFoundError`` if either is missing."""
-    return run_together(lake.spark, [partial(lake.raw.read, "yellow"), lake.zones])
+    return run_together(lake.spark, [partial(lake.raw.read, "yellow", pattern), lake.zones])
 
 
-def build_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Store every raw trip in either the clean table or the quarantine.
+def raw_rows(lake: Lakehouse) -> DataFrame:
+    """A row without content for each one that is now in the raw files which the warehouse is meant to hold."""
+    return lake.raw.unread_rows("yellow", lake.warehouse.read_tag(CLEAN, "raw-pattern"))
+
+
+def build_tables(warehouse: Warehouse, bronze: DataFrame, zones: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Replace the lookup, silver and gold, or none unless all are written and reconcile; return the run summary."""
+    with warehouse.replacing() as draft:
+        build_silver(draft, bronze)
+        summary = build_gold(draft, bronze, zones).first()
+        if summary.raw_rows != summary.clean_rows + summary.rejected_rows:
+            raise Unreconciled(f"Rows were lost or doubled: {summary.asDict()}")
+        if pattern:
+            draft.write_tag(CLEAN, "raw-pattern", pattern)
+    return warehouse.read(RUN_SUMMARY)
 
-    A contracted field that is missing, or a code that does not fit, fails while the old tables are still in place.
-    """
-    writes = [
-        partial(store_first_load, warehouse, CLEAN, clean_trips(bronze, FILE_MONTH)),
-        partial(store_first_load, warehouse, REJECTED, quarantine_trips(bronze, YELLOW_CONTRACT.rules())),
-    ]
-    run_together(warehouse.spark, writes)
+
+def build_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Store every raw trip in either the clean table or the quarantine. If either write fails, neither counts."""
+    with warehouse.replacing() as draft:
+        require_contracted_fields(bronze)
+        writes = [
+            lambda: store_first_load(draft, CLEAN, clean_trips(bronze, FILE_MONTH)),
+            lambda: store_first_load(draft, REJECTED, quarantine_trips(bronze, YELLOW_CONTRACT.rules())),
+        ]
+        run_together(warehouse.spark, writes)
 
 
 def store_first_load(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` the whole content of a silver table, and return them as stored."""
-    return warehouse.replace(table, rows.withColumn("load_no", F.lit(1)), ["load_no"]).drop("load_no")
+    partition_by = ["load_no", *(name for name in FILE_MONTH if name in rows.columns)]
+    return warehouse.replace(table, rows.withColumn("load_no", F.lit(1)), partition_by).drop("load_no")
 
 
 def gold_marts(clean: DataFrame, zones: DataFrame, by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
@@ -70,14 +89,27 @@ def gold_marts(clean: DataFrame, zones: DataFrame, by: tuple[str, ...] = ()) ->
 
 
 def build_gold(warehouse: Warehouse, bronze: DataFrame, zones: DataFrame) -> DataFrame:
-    """Store the marts of stored silver with the lookup that named them, then the run summary with its time."""
+    """Replace gold from stored silver, which each mart scans once, and return the run summary."""
     clean = warehouse.read(CLEAN)
-    steps = [
-        lambda: warehouse.replace_all({ZONES: zones, **gold_marts(clean, zones)}),
-        lambda: materialize(marts.run_summary(bronze, clean, warehouse.read(REJECTED))),
-    ]
-    _, summary = run_together(warehouse.spark, steps)
-    return warehouse.replace(RUN_SUMMARY, summary.withColumn("completed_at", F.current_timestamp()))
+    totals = marts.hourly_totals(clean), marts.location_totals(clean), marts.airport_totals(clean)
+    return store_gold(warehouse, *totals, bronze, zones)
+
+
+def store_gold(
+    warehouse: Warehouse, hourly: DataFrame, by_zone: DataFrame, airport: DataFrame, bronze: DataFrame, zones: DataFrame
+) -> DataFrame:
+    """Replace the marts from their totals, with the lookup that named them and the run summary, which is returned."""
+
+    def store_zones_and_summary(draft: Warehouse) -> None:
+        with materialized(by_zone) as totals:
+            summary = marts.summary_of_totals(bronze, totals, warehouse.read(REJECTED))
+            completed = summary.withColumn("completed_at", F.current_timestamp())
+            draft.replace_all({ZONE_MART: marts.named_zone_measures(totals, zones), RUN_SUMMARY: completed})
+
+    others = {ZONES: zones, HOURLY_MART: marts.hourly_measures(hourly), AIRPORT_MART: marts.airport_measures(airport)}
+    with warehouse.replacing() as draft:
+        run_together(warehouse.spark, [partial(store_zones_and_summary, draft), partial(draft.replace_all, others)])
+    return warehouse.read(RUN_SUMMARY)
 
 
 def export_gold(lake: Lakehouse) -> None:

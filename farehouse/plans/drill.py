@@ -1,4 +1,4 @@
-"""Rehearsals: proof, on real or sample trips, that faults end up in the quarantine."""
+"""Rehearsals: proof, on real trips, that faults end up in the quarantine."""
 
 import math
 
@@ -15,11 +15,19 @@ from farehouse.operators.gates import Unreconciled
 from farehouse.operators.numbering import number_rows
 from farehouse.operators.services import ROUTE
 from farehouse.plans import build, quality
-from farehouse.sources.exports import export_csv
 from farehouse.sources.lakehouse import Lakehouse
+from farehouse.sources.months import Month
 from farehouse.sources.scratch import materialize
-from farehouse.sources.storage import Storage
-from farehouse.sources.synthetic import SAMPLE_MONTH, synthetic_trips, synthetic_zones
+
+# The ruled fields, in the order that decides which trips get the faults.
+FAULT_ORDER = (
+    YELLOW_CONTRACT.pickup,
+    *ROUTE,
+    YELLOW_CONTRACT.total,
+    YELLOW_CONTRACT.dropoff,
+    YELLOW_CONTRACT.distance,
+    YELLOW_CONTRACT.fare,
+)
 
 # The end of the corrupted stretch of time is found to within one part in this many of the trips.
 CUTOFF_ACCURACY = 1000
@@ -27,9 +35,7 @@ CUTOFF_ACCURACY = 1000
 
 def corrupt_earliest(accepted: DataFrame, count: int) -> DataFrame:
     """The ruled fields of accepted trips, indexed in time order, with a fault in the earliest ``count`` of them."""
-    contract = YELLOW_CONTRACT
-    order = [contract.pickup, *ROUTE, contract.total, contract.dropoff, contract.distance, contract.fare]
-    return inject_faults(number_rows(accepted.select(*order), order, "row_index", start=0), "row_index", count)
+    return _with_faults(accepted.select(*FAULT_ORDER), count)
 
 
 def fault_drill(bronze: DataFrame, one_in: int = 100) -> DataFrame:
@@ -56,21 +62,19 @@ def fault_drill(bronze: DataFrame, one_in: int = 100) -> DataFrame:
     return outcomes
 
 
-def land_sample(lake: Lakehouse, rows: int, invalid_rows: int, force: bool = False) -> None:
-    """Land sample trips with known faults, and write a lookup for their zones.
+def rehearse(lake: Lakehouse, trips: DataFrame, month: Month, faults: int, force: bool = False) -> dict:
+    """Land the accepted ``trips`` as one month, the earliest with a fault each; build, check, and return the report.
 
-    A lakehouse that already has a lookup or the sample's month is only written over when forced.
+    A lakehouse that already holds trips is only used when forced.
     """
-    sample = inject_faults(synthetic_trips(lake.spark, rows), "row_index", invalid_rows).drop("row_index")
-    if not force and (SAMPLE_MONTH in lake.raw.months("yellow") or Storage(lake.spark).exists(lake.lookup_csv)):
-        raise FileExistsError("This lakehouse already holds data; use another root, or force the sample")
-    lake.raw.land(sample, "yellow", SAMPLE_MONTH, force)
-    export_csv(synthetic_zones(lake.spark), lake.lookup_csv)
-
-
-def run_demo(lake: Lakehouse, rows: int = 500, invalid_rows: int = 5, force: bool = False) -> dict:
-    """Land the sample, build, check, and return the report."""
-    land_sample(lake, rows, invalid_rows, force)
+    if not force and lake.raw.months("yellow"):
+        raise FileExistsError("This lakehouse already holds trips; use another root, or force the rehearsal")
+    accepted = filter_valid_trips(trips, YELLOW_CONTRACT.rules())
+    lake.raw.land(_with_faults(accepted, faults).drop("row_index"), "yellow", month, force)
     build.build(lake)
     quality.check(lake)
     return quality.saved_report(lake)
+
+
+def _with_faults(accepted: DataFrame, count: int) -> DataFrame:
+    return inject_faults(number_rows(accepted, FAULT_ORDER, "row_index", start=0), "row_index", count)

@@ -54,7 +54,7 @@ class StoredLoad(NamedTuple):
 
 def append_new_months(warehouse: Warehouse, bronze: DataFrame) -> list[Month]:
     """Add the months that silver lacks as one load, and return them. Months already loaded are skipped whole."""
-    progress = _resume(warehouse)
+    progress = resume(warehouse)
     new_months = sorted(set(file_months(bronze)) - progress.months)
     if new_months or not warehouse.exists(CLEAN):
         _log(warehouse, _store(warehouse, bronze.where(in_months(new_months)), progress, _new_attempt(warehouse)))
@@ -67,7 +67,7 @@ def backfill(warehouse: Warehouse, bronze: DataFrame, max_months: int | None = N
     Accepted trips are counted first, which settles every month's keys, so a few months can be written at once. A
     stop costs only those. ``max_months`` ends the run early, for example to fit a maintenance window.
     """
-    progress = _resume(warehouse)
+    progress = resume(warehouse)
     unloaded = bronze.where(~in_months(progress.months)).groupBy(*FILE_MONTH)
     remaining = sorted(unloaded.agg(F.count_if(is_accepted(YELLOW_CONTRACT.rules()))).collect())
     if remaining:
@@ -85,19 +85,19 @@ def replay_quarantine(warehouse: Warehouse, contract: TripContract) -> DataFrame
     The recovered rows become a load. What is left of the quarantine waits in a staging table until that load is
     logged, so a replay that stops at any point either has no effect or is completed by the next job.
     """
-    progress = _resume(warehouse)
+    progress = resume(warehouse)
     load = progress.next_load
     quarantined = warehouse.read(REJECTED)
     now_valid = clean_trips(quarantined, FILE_MONTH, progress.last_key + 1, contract)
     writes = [
-        partial(warehouse.replace_partition, CLEAN, now_valid, load),
+        partial(warehouse.replace_partition, CLEAN, now_valid, load, FILE_MONTH),
         partial(warehouse.replace, NEXT_QUARANTINE, quarantine_trips(quarantined, contract.rules())),
     ]
     recovered, still_rejected = run_together(warehouse.spark, writes)
     warehouse.write_tag(NEXT_QUARANTINE, "awaits", str(load["load_no"]))
     entries = _log_entries(quarantined, recovered, still_rejected, _new_attempt(warehouse))
     logged = _log(warehouse, StoredLoad(load, entries))
-    _resume(warehouse)
+    resume(warehouse)
     return _replay_report(warehouse, logged)
 
 
@@ -124,13 +124,35 @@ def loaded_trips(warehouse: Warehouse) -> DataFrame:
     return clean.where(F.col("load_no") <= _progress(warehouse).last_load) if _has_log(warehouse) else clean
 
 
+def resume(warehouse: Warehouse) -> Progress:
+    """Make both silver tables agree with the log, whatever ran last, and return the progress."""
+    if not _has_log(warehouse):
+        warehouse.replace(LOG, _opening_entries(warehouse), ["load_no"])
+        warehouse.write_tag(NEXT_QUARANTINE, "awaits", "")
+        warehouse.write_tag(CLEAN, "logged", "yes")
+    progress = _progress(warehouse)
+    for table in (CLEAN, REJECTED):
+        for load_no in warehouse.partition_values(table, "load_no"):
+            if load_no > progress.last_load:
+                warehouse.set_aside(table, {"load_no": load_no})
+    if awaited_load := warehouse.read_tag(NEXT_QUARANTINE, "awaits"):
+        if int(awaited_load) == progress.last_load:
+            warehouse.replace(REJECTED, warehouse.read(NEXT_QUARANTINE), ["load_no", *FILE_MONTH])
+        warehouse.write_tag(NEXT_QUARANTINE, "awaits", "")
+    return progress
+
+
 def _store(warehouse: Warehouse, trips: DataFrame, progress: Progress, attempt: int) -> StoredLoad:
     load = progress.next_load
+    write = partial(warehouse.replace_partition, partition=load, partition_by=FILE_MONTH)
     writes = [
-        lambda: warehouse.replace_partition(CLEAN, clean_trips(trips, FILE_MONTH, progress.last_key + 1), load),
-        lambda: warehouse.replace_partition(REJECTED, quarantine_trips(trips, YELLOW_CONTRACT.rules()), load),
+        lambda: write(CLEAN, clean_trips(trips, FILE_MONTH, progress.last_key + 1)),
+        lambda: write(REJECTED, quarantine_trips(trips, YELLOW_CONTRACT.rules())),
     ]
     clean, rejected = run_together(warehouse.spark, writes)
+    # From now on silver is meant to hold every landed month, whichever files it was first built from.
+    if warehouse.read_tag(CLEAN, "raw-pattern"):
+        warehouse.write_tag(CLEAN, "raw-pattern", "")
     return StoredLoad(load, materialize(_log_entries(trips, clean, rejected, attempt)))
 
 
@@ -144,24 +166,6 @@ def _log_entries(judged: DataFrame, clean: DataFrame, rejected: DataFrame, attem
     return summary.select(*FILE_MONTH, F.lit(attempt).alias("attempt"), *summary.drop(*FILE_MONTH).columns)
 
 
-def _resume(warehouse: Warehouse) -> Progress:
-    """Make both silver tables agree with the log, whatever ran last, and return the progress."""
-    if not _has_log(warehouse):
-        warehouse.replace(LOG, _opening_entries(warehouse), ["load_no"])
-        warehouse.write_tag(NEXT_QUARANTINE, "awaits", "")
-        warehouse.write_tag(CLEAN, "logged", "yes")
-    progress = _progress(warehouse)
-    for table in (CLEAN, REJECTED):
-        for load_no in warehouse.partition_values(table, "load_no"):
-            if load_no > progress.last_load:
-                warehouse.set_aside(table, {"load_no": load_no})
-    if awaited_load := warehouse.read_tag(NEXT_QUARANTINE, "awaits"):
-        if int(awaited_load) == progress.last_load:
-            warehouse.replace(REJECTED, warehouse.read(NEXT_QUARANTINE), ["load_no"])
-        warehouse.write_tag(NEXT_QUARANTINE, "awaits", "")
-    return progress
-
-
 def _has_log(warehouse: Warehouse) -> bool:
     # A full build clears the clean table's tags, which retires the log of the table that it replaced.
     return bool(warehouse.read_tag(CLEAN, "logged"))

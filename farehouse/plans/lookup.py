@@ -46,9 +46,8 @@ def merge_release(zones: DataFrame, release: DataFrame) -> DataFrame:
 
 def upsert_release(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge a release into the stored lookup, and return the stored record of what happened to each id."""
-    warehouse.recover(ZONES)
     changes = warehouse.replace(CHANGES, merge_release(warehouse.read(ZONES), load_release(warehouse, lines)))
-    warehouse.rewrite(ZONES, changes.select(*ZONE_COLUMNS))
+    warehouse.replace(ZONES, changes.select(*ZONE_COLUMNS))
     return changes
 
 

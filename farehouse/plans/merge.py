@@ -48,8 +48,7 @@ def _swap_contributions(
     warehouse: Warehouse, mart: str, delivered: DataFrame, totals: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:
     table, contributions = contributions_table(mart), totals(curate_trips(delivered, FILE_MONTH), FILE_MONTH)
-    warehouse.recover(table)
     if not warehouse.exists(table):
         return warehouse.replace(table, contributions)
     untouched = warehouse.read(table).where(~in_months(file_months(delivered)))
-    return warehouse.rewrite(table, untouched.unionByName(contributions))
+    return warehouse.replace(table, untouched.unionByName(contributions))

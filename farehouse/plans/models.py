@@ -11,7 +11,7 @@ from farehouse.operators import marts
 from farehouse.operators.column_tests import check_not_null, check_unique
 from farehouse.operators.combine import add_totals, stack
 from farehouse.operators.enrich import enrich_trips
-from farehouse.operators.silver import stage_trips
+from farehouse.operators.silver import CLEAN_COLUMNS, stage_trips
 from farehouse.plans.build import CLEAN, ZONES
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
@@ -45,9 +45,11 @@ _MART_GRAINS = {
 
 
 def build_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace all five models from the stored clean table and zone lookup, and return them by name."""
-    enriched = store_enriched(warehouse, _staging_view(warehouse), warehouse.read(ZONES))
-    warehouse.replace_all({f"{LAYER}.{name}": mart(enriched) for name, mart in MART_MODELS.items()})
+    """Replace all five models, or none, from the stored clean table and zone lookup, and return them by name."""
+    with warehouse.replacing() as draft:
+        draft.define_view(f"{LAYER}.{STAGED}", CLEAN, CLEAN_COLUMNS)
+        enriched = store_enriched(draft, stage_trips(warehouse.read(CLEAN)), warehouse.read(ZONES))
+        draft.replace_all({f"{LAYER}.{name}": mart(enriched) for name, mart in MART_MODELS.items()})
     return read_models(warehouse)
 
 
@@ -58,8 +60,7 @@ def store_enriched(warehouse: Warehouse, clean: DataFrame, zones: DataFrame) ->
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The stored models by name."""
-    tables = {name: warehouse.read(f"{LAYER}.{name}") for name in (ENRICHED, *MART_MODELS)}
-    return {STAGED: _staging_view(warehouse), **tables}
+    return {name: warehouse.read(f"{LAYER}.{name}") for name in (STAGED, ENRICHED, *MART_MODELS)}
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,11 +69,13 @@ def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
     A mart's revenue is that of the trips behind its rows, since its own figures are rounded row by row.
     """
     finest = ["is_airport_trip", *marts.HOURLY_KEYS, *marts.ZONE_KEYS]
-    billed = materialize(models[ENRICHED].groupBy(*finest).agg(exact_sum("total_amount").alias("revenue")))
+    billed = materialize(models[ENRICHED].groupBy(*finest).agg(*marts.trips_and_revenue()))
 
     def coverage(name: str) -> DataFrame:
-        if name not in _MART_GRAINS:
+        if name == STAGED:
             return models[name].agg(F.count("*"), F.count("*"), money(exact_sum("total_amount")))
+        if name == ENRICHED:
+            return billed.agg(or_zero(F.sum("trips")), or_zero(F.sum("trips")), money(F.sum("revenue")))
         grain, trips = _MART_GRAINS[name]
         behind = add_totals(billed.where("is_airport_trip = 1") if name == AIRPORT else billed, grain, ["revenue"])
         rows = models[name].join(behind, list(grain), "left")
@@ -91,7 +94,3 @@ def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     results = [(name, check_not_null(models[name], columns)) for name, columns in NOT_NULL.items()]
     results += [(name, check_unique(models[name], column)) for name, column in UNIQUE.items()]
     return stack(result.select(F.lit(name).alias("model"), "*") for name, result in results)
-
-
-def _staging_view(warehouse: Warehouse) -> DataFrame:
-    return warehouse.materialize(f"{LAYER}.{STAGED}", stage_trips(warehouse.read(CLEAN)), "view")

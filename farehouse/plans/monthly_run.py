@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from farehouse.plans import build, quality
+from farehouse.plans import build, increments, quality
 from farehouse.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -17,22 +17,35 @@ RETRY_DELAY_SECONDS = 300
 
 
 def run_monthly(
-    lake: Lakehouse, delivered: DataFrame, stop_after: str | None = None, retry_delay: float = RETRY_DELAY_SECONDS
+    lake: Lakehouse,
+    delivered: DataFrame,
+    stop_after: str | None = None,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+    incremental: bool = False,
 ) -> str:
     """Run the tasks in order and return ``PASS``, ``FAIL`` (a gate failed) or ``STOPPED`` (at ``stop_after``).
 
     ``delivered`` holds yellow trips with their file months. Only one run may be active. A task that raises is tried
     twice more; a failed gate is a verdict, and is not. After any kind of stop, simply run again: landed months are
     skipped, and so is silver if it was built from the files that are landed now.
+
+    An ``incremental`` run appends the new months instead of rebuilding silver, and reads no older trip. Its marts equal
+    a full run's, but its keys follow the order of loading, and it does not take in a month that was republished.
     """
     if stop_after not in (None, *TASKS):
         raise ValueError(f"There is no task {stop_after!r}")
     actions = {
         "land": lambda: lake.raw.land_months(delivered, "yellow"),
         "silver": lambda: _refresh_silver(lake),
-        "gold": lambda: build.build_gold(lake.warehouse, *build.read_inputs(lake)),
+        "gold": lambda: build.build_gold(lake.warehouse, build.raw_rows(lake), lake.zones()),
         "check": lambda: quality.check(lake),
     }
+    if incremental:
+        actions |= {
+            "silver": lambda: increments.append_landed_months(lake),
+            "gold": lambda: increments.refresh_gold(lake),
+            "check": lambda: quality.check(lake, lake.warehouse.read(increments.GATE_COUNTS)),
+        }
     with lake.exclusive():
         for task in TASKS:
             with_retries(task, actions[task], retry_delay)
@@ -59,11 +72,9 @@ def with_retries(task: str, action: Callable[[], object], delay: float) -> None:
 
 def _refresh_silver(lake: Lakehouse) -> None:
     landed_files = lake.raw.fingerprint("yellow")
-    warehouse = lake.warehouse
-    if all(warehouse.read_tag(table, "built-from") == landed_files for table in (build.CLEAN, build.REJECTED)):
+    if lake.warehouse.read_tag(build.CLEAN, "built-from") == landed_files:
         log.info("Silver already holds the landed files")
         return
     bronze, _ = build.read_inputs(lake)
-    build.build_silver(warehouse, bronze)
-    for table in (build.CLEAN, build.REJECTED):
-        warehouse.write_tag(table, "built-from", landed_files)
+    build.build_silver(lake.warehouse, bronze)
+    lake.warehouse.write_tag(build.CLEAN, "built-from", landed_files)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.combine import stack
-from farehouse.operators.gates import quality_report, release_counts, verdict
+from farehouse.operators.gates import ROW_GATES, key_counts, quality_report, verdict, with_other_counts
 from farehouse.operators.marts import mart_keys
-from farehouse.plans.build import CLEAN, MARTS, REJECTED, RUN_SUMMARY, ZONES, gold_marts
+from farehouse.plans.build import CLEAN, MARTS, REJECTED, RUN_SUMMARY, ZONES, gold_marts, raw_rows
 from farehouse.sources.exports import export_json
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.storage import Storage
@@ -24,15 +24,17 @@ class ReleaseBlocked(RuntimeError):
     """At least one release gate failed."""
 
 
-def check(lake: Lakehouse) -> DataFrame:
+def check(lake: Lakehouse, of_clean: DataFrame | None = None) -> DataFrame:
     """Evaluate all gates, save the report as JSON and Markdown whether it passes or not, and return it as saved.
 
     No table is changed. The raw files are counted anew, so files landed since the build fail the reconciliation.
+    The clean table is scanned once, unless its counts are given as ``of_clean``.
     Raises ``FileNotFoundError`` when the warehouse has not been built.
     """
     read = lake.warehouse.read
     summary = read(RUN_SUMMARY)
-    counts = release_counts(lake.raw.read("yellow"), read(CLEAN), read(REJECTED), {mart: read(mart) for mart in MARTS})
+    of_clean = key_counts(read(CLEAN), row_gates=ROW_GATES) if of_clean is None else of_clean
+    counts = with_other_counts(of_clean, raw_rows(lake), read(REJECTED), {mart: read(mart) for mart in MARTS})
     report = quality_report(counts, summary)
     path = f"{lake.report_dir}/{JSON_REPORT}"
     export_json(report, path)

@@ -14,12 +14,13 @@ from farehouse.operators.combine import stack
 from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
 from farehouse.operators.enrich import enrich_trips
 from farehouse.operators.gates import AIRPORT_MART, HOURLY_MART, ZONE_MART, report_checks
-from farehouse.operators.silver import clean_trips, conform_trip_types
+from farehouse.operators.silver import clean_trips, conform_trip_types, curate_trips
 from farehouse.plans import (
     build,
     drill,
     housekeeping,
     landing,
+    lineage,
     loads,
     lookup,
     merge,
@@ -32,7 +33,7 @@ from farehouse.plans import (
 from farehouse.session import run_together
 from farehouse.sources.exports import export_csv, read_csv
 from farehouse.sources.lakehouse import Lakehouse, trial_lakehouse, trial_warehouse
-from farehouse.sources.months import file_months
+from farehouse.sources.months import FILE_MONTH, file_months
 from farehouse.sources.tables import (
     accepted_trips,
     all_service_trips,
@@ -251,6 +252,12 @@ def stale_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.compare_marts(warehouse)
 
 
+def trace_mart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each monthly file contributes to each row of the gold marts."""
+    clean = curate_trips(yellow_trips(spark, data_dir), FILE_MONTH)
+    return lineage.store_lineage(trial_warehouse(spark, "lineage"), clean, taxi_zones(spark, data_dir))
+
+
 def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current lookup and merge the new release into it."""
     warehouse = trial_warehouse(spark, "lookup")

@@ -1,6 +1,7 @@
 """Releasing month by month, so that one bad file does not hold back the others."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from farehouse.plans.quality import JSON_REPORT
 from farehouse.session import run_together
 from farehouse.sources.exports import export_by_month
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.months import FILE_MONTH, file_months, in_months
+from farehouse.sources.months import FILE_MONTH, Month, file_months, in_months
+from farehouse.sources.storage import Storage
 from farehouse.sources.warehouse import Warehouse
 
 LAYER = "candidate"
@@ -26,7 +28,8 @@ def release_months(lake: Lakehouse, bronze: DataFrame, zones: DataFrame) -> Data
     """Build and check each file month on its own, publish those that pass, and return one row per month.
 
     All months go through the same few jobs, with the month as a grouping column. Their tables wait in the
-    ``candidate`` layer. Every month gets a report, and only a passing one gets CSV files.
+    ``candidate`` layer. Every month gets a report, and only a passing one gets CSV files. Those of a month that
+    passed before and fails now are moved to a folder beside the exports, whose name ends in ``_withdrawn``.
     """
     warehouse = lake.warehouse
     silver = {CLEAN: clean_trips(bronze, FILE_MONTH), REJECTED: quarantine_trips(bronze, YELLOW_CONTRACT.rules())}
@@ -38,7 +41,9 @@ def release_months(lake: Lakehouse, bronze: DataFrame, zones: DataFrame) -> Data
     reports = warehouse.replace(REPORTS, quality_report(counts, summary, FILE_MONTH))
     export_by_month(reports, lake.report_dir, JSON_REPORT)
 
-    passed = in_months(file_months(reports.where(F.col("status") == "PASS")))
+    blocked = file_months(reports.where(F.col("status") != "PASS"))
+    _withdraw(lake, blocked)
+    passed = ~in_months(blocked)
     exports = (
         partial(export_by_month, mart.where(passed), lake.export_dir, csv_name(table), publication_order(mart))
         for table, mart in candidates.items()
@@ -47,6 +52,13 @@ def release_months(lake: Lakehouse, bronze: DataFrame, zones: DataFrame) -> Data
     return _decisions(reports)
 
 
+def _withdraw(lake: Lakehouse, months: Iterable[Month]) -> None:
+    storage, exports = Storage(lake.spark), lake.export_dir.rstrip("/")
+    for month in months:
+        if storage.exists(published := f"{exports}/{month.folder}"):
+            storage.move_folder(published, f"{exports}_withdrawn/{month}-{uuid.uuid4().hex}")
+
+
 def _store_candidates(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store tables in the candidate layer instead of their own, and return them under their usual names."""
     stored = warehouse.replace_all({f"{LAYER}.{table.partition('.')[2]}": rows for table, rows in tables.items()})

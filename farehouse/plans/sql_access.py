@@ -1,49 +1,104 @@
-"""Making a lakehouse available to Spark SQL under the tables' own names, such as ``gold.mart_hourly_demand``."""
+"""Making a lakehouse available to Spark SQL under its own names, such as ``gold.mart_hourly_demand``.
 
+The names are views in Spark's catalog that point at the files and own no data. They are derived from the folders
+alone, so any later session can have them without a metastore.
+"""
+
+import threading
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.operators.contract import YELLOW_CONTRACT
 from farehouse.plans.build import BRONZE_TRIPS
+from farehouse.session import NANOS_AS_LONG
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.parquet import data_folders, group_by_schema
+from farehouse.sources.parquet import (
+    DATA_FILES,
+    data_files,
+    literal_path,
+    paths_to_read,
+    plan_scans,
+    sql_name,
+    sql_string,
+)
 from farehouse.sources.storage import Storage
+from farehouse.sources.warehouse import Warehouse
+
+# The sessions of one application share a catalog, in which a name can stand for only one lakehouse at a time.
+_CATALOG_LOCK = threading.Lock()
+
+
+def run_sql(lake: Lakehouse, statement: str) -> DataFrame:
+    """The result of a statement over the lakehouse's tables and views, and over the raw files that are landed now."""
+    with _CATALOG_LOCK:
+        register_views(lake)
+        return lake.spark.sql(statement)
+
+
+def describe_catalog(lake: Lakehouse) -> DataFrame:
+    """Every relation that SQL can name, with its number of rows and, if it holds trips, their span of pickup times."""
+
+    def describe(name: str) -> str:
+        layer, _, relation = name.partition(".")
+        columns = {column.lower() for column in lake.spark.table(name).columns}
+        pickup = next(iter(columns & {"pickup_at", YELLOW_CONTRACT.pickup}), "CAST(NULL AS timestamp_ntz)")
+        return f"""SELECT '{layer}' AS layer, '{relation}' AS relation, count(*) AS row_count,
+            min({pickup}) AS first_pickup_at, max({pickup}) AS last_pickup_at FROM {name}"""
+
+    with _CATALOG_LOCK:
+        names = register_views(lake)
+        if not names:
+            raise FileNotFoundError(f"There is nothing in {lake.raw.root} or {lake.warehouse.root}")
+        return lake.spark.sql(" UNION ALL ".join(map(describe, names)))
 
 
 def register_views(lake: Lakehouse) -> list[str]:
-    """Define a catalog view for the raw yellow trips and for every stored table that has files; return the names.
+    """Define a catalog view for the raw yellow trips and for every stored table and view, and return the names.
 
-    The views point at the files and own no data. Register again after landing a month with a new schema.
+    Register again after landing or building. This lets the session read nanosecond times, which raw files may hold.
     """
-    warehouse = lake.warehouse
-    roots = {BRONZE_TRIPS: lake.raw.path("yellow"), **{table: warehouse.path(table) for table in warehouse.tables()}}
-    selects = {table: select for table, root in roots.items() if (select := _select_all(lake, root))}
-    for table, select in selects.items():
-        layer = table.partition(".")[0]
-        lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_literal(f'{warehouse.root}/_catalog/{layer}')}")
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {table} WITH SCHEMA EVOLUTION AS {select}")
+    spark, warehouse = lake.spark, lake.warehouse
+    spark.conf.set(NANOS_AS_LONG, "true")
+    selects = {table: _select_table(warehouse, table) for table in warehouse.tables()}
+    if lake.raw.has_feed("yellow"):
+        landed = _select_files(spark, lake.raw.paths("yellow"), lake.raw.path("yellow"))
+        selects[BRONZE_TRIPS] = landed or _select_nothing(lake.raw.scan("yellow"))
+    for view, definition in warehouse.views().items():
+        selects[view] = f"SELECT {', '.join(map(sql_name, definition['columns']))} FROM {definition['source']}"
+    for name, select in selects.items():
+        layer = name.partition(".")[0]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {sql_string(f'{warehouse.root}/_catalog/{layer}')}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
     return list(selects)
 
 
-def _select_all(lake: Lakehouse, root: str) -> str:
-    def files(path: str) -> str:
-        return f"parquet.{_identifier(path)} WITH (pathGlobFilter = '*.parquet', basePath = {_literal(root)})"
-
-    groups = group_by_schema(lake.spark, data_folders(Storage(lake.spark), root))
-    if len(groups) == 1:
-        return f"SELECT * FROM {files(root)}"
-    present = {
-        path: [name.lower() for name in lake.spark.sql(f"FROM {files(path)}").columns]
-        for paths in groups.values()
-        for path in paths
-    }
-    columns = dict.fromkeys(name for names in present.values() for name in names)
+def _select_table(warehouse: Warehouse, table: str) -> str:
+    spark, folder, rows = warehouse.spark, warehouse.location(table), warehouse.read(table)
+    if not Storage(spark).holds_parquet(folder):
+        return _select_nothing(rows)
+    if warehouse.read_tag(table, "drifted"):
+        return _select_files(spark, paths_to_read(spark, data_files(spark, folder)), folder)
+    return f"SELECT {', '.join(map(sql_name, rows.columns))} FROM parquet.{sql_name(folder)}"
 
-    def aligned(names: list[str]) -> str:
-        return ", ".join(_identifier(name) if name in names else f"NULL AS {_identifier(name)}" for name in columns)
 
-    return " UNION ALL ".join(f"SELECT {aligned(names)} FROM {files(path)}" for path, names in present.items())
+def _select_nothing(like: DataFrame) -> str:
+    return f"SELECT inline(CAST(array() AS array<struct<{like.schema.toNullable().toDDL()}>>))"
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _select_files(spark: SparkSession, paths: Sequence[str], root: str) -> str:
+    """What ``scan_union_by_name`` reads, as a statement; empty without paths."""
+    sources = {}
+    for scan in plan_scans(spark, paths, root):
+        below = (literal_path(path.removeprefix(f"{scan.base}/")).replace(",", "\\,") for path in scan.paths)
+        pattern = f"{literal_path(scan.base)}/{{{','.join(below)}}}"
+        options = f"pathGlobFilter = '{DATA_FILES}', mergeSchema = 'true', basePath = {sql_string(scan.base)}"
+        source = f"parquet.{sql_name(pattern)} WITH ({options})"
+        columns = scan.columns(spark.sql(f"FROM {source}").dtypes)
+        sources[source] = {name.lower(): value for name, value in columns.items()}
+    names = dict.fromkeys(name for columns in sources.values() for name in columns)
 
+    def aligned(columns: dict[str, str]) -> str:
+        return ", ".join(f"{columns.get(name, 'NULL')} AS {sql_name(name)}" for name in names)
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return " UNION ALL ".join(f"SELECT {aligned(columns)} FROM {source}" for source, columns in sources.items())

@@ -18,6 +18,7 @@ MAX_CONCURRENT_ACTIONS = 8
 MAX_ACTIONS_AHEAD = 3
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 _SETTINGS_LOCK = threading.Lock()
 
 # Any session will do: no figure depends on these settings, nor on the session time zone.
@@ -26,7 +27,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    NANOS_AS_LONG: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -60,6 +60,11 @@ def in_months(months: Iterable[Month]) -> Column:
     return any_of((F.col("file_year") == year) & F.col("file_month").isin(listed) for year, listed in by_year.items())
 
 
+def folder_pattern(months: Iterable[Month]) -> str:
+    """A glob pattern for the raw folders of one or more months, whether or not their numbers are padded."""
+    return "{" + ",".join(f"year={year:04d}/month={{{month},{month:02d}}}" for year, month in months) + "}"
+
+
 def picked_up_in(months: Iterable[Month]) -> Column:
     """A filter for trips whose ``pickup_month`` is one of the given months, whichever file they came in."""
     return F.col("pickup_month").isin([month.first_day for month in months])

@@ -1,81 +1,164 @@
-"""Reading folders of Parquet files whose columns and types have drifted over time."""
+"""Reading Parquet files that lie at any depth, and whose columns and types have drifted over time."""
 
-from collections.abc import Sequence
+import posixpath
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.functions.clock import from_epoch_micros
 from farehouse.operators.combine import stack
 from farehouse.session import run_together
 from farehouse.sources.storage import Storage
 
+DATA_FILES = "*.parquet"
+
+
+class Scan(NamedTuple):
+    """Paths that one Spark scan can read.
+
+    Spark finds the ``name=value`` folders between ``base`` and the files. It does not look past a plainly named
+    folder, so the values of those further up are given as ``labels``.
+    """
+
+    paths: list[str]
+    schema: StructType
+    base: str
+    labels: tuple[str, ...]
+
+    def columns(self, types: Iterable[tuple[str, str]]) -> dict[str, str]:
+        """The SQL expression for each column, given the names and types with which Spark reads the paths."""
+        labels = (label.split("=", 1) for label in self.labels)
+        constants = {name: str(int(value)) if value.isdecimal() else sql_string(value) for name, value in labels}
+        return {name: _wall_clock_sql(name, kind) for name, kind in types} | constants
+
 
 def scan_partitioned_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Read every ``*.parquet`` file below ``root`` as one table, with ``name=value`` folders as last columns.
 
     Other files, such as unfinished downloads, are ignored. Raises ``FileNotFoundError`` when nothing is left.
     """
-    folders = data_folders(Storage(spark), root)
-    if not folders:
-        raise FileNotFoundError(f"No Parquet files below {root}")
-    return scan_union_by_name(spark, folders, root)
+    return scan_union_by_name(spark, paths_to_read(spark, data_files(spark, root)), root)
 
 
-def scan_union_by_name(spark: SparkSession, folders: Sequence[str], root: str) -> DataFrame:
-    """Read folders below ``root`` as one table: columns align by name, absent ones are null, and types widen.
+def scan_union_by_name(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
+    """Read files or folders below ``root`` as one table: columns align by name, absent ones are null, types widen.
 
     Spark's ``mergeSchema`` cannot reconcile a column that is an integer in one file and a double in another, so
-    there is one scan for each distinct schema, however many folders share it.
+    there is one scan for each distinct schema and layout, however many folders share it.
     """
-    groups = group_by_schema(spark, folders)
-    rows = stack(
-        _with_wall_clock_times(_reader(spark).schema(schema).option("basePath", root).parquet(*paths))
-        for schema, paths in groups.items()
-    )
-    in_files = {name.lower() for schema in groups for name in schema.names}
-    return rows.select(*(f"`{name}`" for name in sorted(rows.columns, key=lambda name: name.lower() not in in_files)))
+    if not paths:
+        raise FileNotFoundError(f"No Parquet files to read below {root}")
+
+    def read(scan: Scan) -> DataFrame:
+        rows = _reader(spark).schema(scan.schema).option("basePath", scan.base).parquet(*map(literal_path, scan.paths))
+        return rows.selectExpr(*(f"{value} AS {sql_name(name)}" for name, value in scan.columns(rows.dtypes).items()))
+
+    scans = plan_scans(spark, paths, root)
+    rows = stack(map(read, scans))
+    in_files = {name.lower() for scan in scans for name in scan.schema.names}
+    return rows.select(*map(sql_name, sorted(rows.columns, key=lambda name: name.lower() not in in_files)))
 
 
-def data_folders(storage: Storage, root: str) -> list[str]:
-    """The folders that hold Parquet files, among ``root`` and the ``name=value`` folders below it."""
-    below = [folder for child in storage.matching(root, "*=*") for folder in data_folders(storage, child)]
-    return below or ([root] if storage.holds_parquet(root) else [])
+def unread_rows(spark: SparkSession, pattern: str) -> DataFrame:
+    """A row without content for each row of the Parquet files that a glob pattern matches or holds at any depth.
+
+    No column is read, so files of any schema count alike. ``folders/**/name`` chooses files by their name.
+    """
+    folders, _, name = pattern.partition("/**/")
+    return spark.read.schema("unread int").parquet(folders, pathGlobFilter=name or DATA_FILES, recursiveFileLookup=True)
 
 
-def group_by_schema(spark: SparkSession, folders: Sequence[str]) -> dict[StructType, list[str]]:
-    """Paths by the schema that reads them. File footers are read by the executors."""
-    groups: dict[StructType, list[str]] = {}
-    for schemas in run_together(spark, (partial(_schemas, spark, folder) for folder in folders)):
+def data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted files of :func:`unread_rows`, as Spark lists them. Names that begin with ``_`` or ``.`` are hidden."""
+    try:
+        files = unread_rows(spark, pattern).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(unquote(file).replace(":///", ":/", 1) for file in files if file.endswith(".parquet"))
+
+
+def paths_to_read(spark: SparkSession, chosen: Sequence[str], others: Iterable[str] = ()) -> list[str]:
+    """The ``chosen`` files, with a folder in place of its files where it holds no ``others`` and nothing deeper."""
+    by_folder = defaultdict(list)
+    for file in chosen:
+        by_folder[posixpath.dirname(file)].append(file)
+    mixed = {path[: slash.start()] for path in (*by_folder, *others) for slash in re.finditer("/", path)}
+    folders = filter(Storage(spark).holds_parquet, by_folder)
+    return [path for folder in folders for path in (by_folder[folder] if folder in mixed else [folder])]
+
+
+def plan_scans(spark: SparkSession, paths: Sequence[str], root: str) -> list[Scan]:
+    """Group paths by their schema and the names of their folders. File footers are read by the executors."""
+    storage = Storage(spark)
+    root = storage.qualified(root)
+    by_folder = defaultdict(list)
+    for path in paths:
+        path = path if path.startswith(root) else storage.qualified(path)
+        by_folder[posixpath.dirname(path) if path.endswith(".parquet") else path].append(path)
+
+    scans: dict[tuple, Scan] = {}
+    found = run_together(spark, (partial(_schemas, spark, members) for members in by_folder.values()))
+    for folder, schemas in zip(by_folder, found, strict=True):
+        base, labels, names = _layout(folder, root)
         for path, schema in schemas.items():
-            groups.setdefault(schema, []).append(path)
-    return groups
+            scans.setdefault((schema, base, names), Scan([], schema, base, labels)).paths.append(path)
+    return list(scans.values())
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark takes no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _layout(folder: str, root: str) -> tuple[str, tuple[str, ...], tuple[str, ...]]:
+    """Where a folder's last run of ``name=value`` parts begins, the such parts above that, and the run's names."""
+    runs = list(re.finditer(r"(/[^/=]+=[^/]*)+", folder.removeprefix(root)))
+    if not runs:
+        return folder, (), ()
+    above = runs[-1].string[: runs[-1].start()]
+    labels = tuple(part for part in above.split("/") if "=" in part)
+    return root + above, labels, tuple(re.findall(r"/([^/=]+)=", runs[-1][0]))
 
 
-def _schemas(spark: SparkSession, folder: str) -> dict[str, StructType]:
+def _schemas(spark: SparkSession, paths: Sequence[str]) -> Mapping[str, StructType]:
+    """One merged schema for the paths of a folder, or each file's own where their types conflict."""
     try:
-        return {folder: _reader(spark).option("mergeSchema", True).parquet(folder).schema}
+        return dict.fromkeys(paths, _reader(spark).parquet(*map(literal_path, paths), mergeSchema=True).schema)
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    return {file: spark.read.parquet(file).schema for file in Storage(spark).matching(folder, "*.parquet")}
+    parts = paths if len(paths) > 1 else data_files(spark, literal_path(paths[0]))
+    return {path: schema for part in parts for path, schema in _schemas(spark, [part]).items()}
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("pathGlobFilter", "*.parquet")
+    return spark.read.option("pathGlobFilter", DATA_FILES)
 
 
-def _with_wall_clock_times(rows: DataFrame) -> DataFrame:
+def _wall_clock_sql(name: str, kind: str) -> str:
     """Give ``*_datetime`` columns one type, whichever tool wrote the files.
 
     Some writers label wall-clock times as UTC instants. Others store nanoseconds, which Spark reads as integers
     when ``spark.sql.legacy.parquet.nanosAsLong`` is on.
     """
-    times = {name: kind for name, kind in rows.dtypes if name.lower().endswith("_datetime")}
-    instants = {name: F.unix_micros(name) for name, kind in times.items() if kind == "timestamp"}
-    nanos = {name: F.expr(f"`{name}` div 1000") for name, kind in times.items() if kind == "bigint"}
-    return rows.withColumns({name: from_epoch_micros(micros) for name, micros in (instants | nanos).items()})
+    micros = {"timestamp": f"unix_micros({sql_name(name)})", "bigint": f"({sql_name(name)} div 1000)"}
+    if name.lower().endswith("_datetime") and kind in micros:
+        return f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * {micros[kind]}"
+    return sql_name(name)

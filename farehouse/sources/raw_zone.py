@@ -1,5 +1,6 @@
 """The raw zone: trip files as they were delivered, under ``TYPE/year=YYYY/month=MM``."""
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,18 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.sources.months import FILE_MONTH, Month, in_months
-from farehouse.sources.parquet import scan_partitioned_parquet
+from farehouse.sources.parquet import DATA_FILES, data_files, paths_to_read, scan_union_by_name, unread_rows
 from farehouse.sources.storage import Storage
 
 TRIP_TYPES = ("yellow", "green", "fhvhv")
 
-MONTH_FOLDERS = "year=*/month=*"
+MONTH_FOLDERS = "year=[0-9]*/month=[0-9]*"
+EDITION_FILE = "_edition"
 
 
 class InvalidLanding(ValueError):
     """The trip type or the month of a landing does not exist."""
 
 
+class MisplacedFile(ValueError):
+    """A Parquet file of a feed lies in no month's folder."""
+
+
 class Landing(NamedTuple):
     """What a landing did (``landed``, ``replaced``, ``skipped`` or ``empty``) and the rows the month now holds."""
 
@@ -46,6 +52,10 @@ class RawZone:
         _check_trip_type(trip_type)
         return f"{self.root}/{trip_type}" + (f"/{month.folder}" if month else "")
 
+    def has_feed(self, trip_type: str) -> bool:
+        """Whether anything of a trip type was delivered, if only its columns."""
+        return self._storage.holds_parquet(self.path(trip_type)) or self._storage.exists(self._columns_path(trip_type))
+
     def months(self, trip_type: str) -> list[Month]:
         """The landed months, oldest first."""
         folders = self._storage.matching(self.path(trip_type), MONTH_FOLDERS)
@@ -58,13 +68,13 @@ class RawZone:
         self._publish(trip_type, month)
         was_landed = self._storage.holds_parquet(target)
         if was_landed and not force:
-            return Landing("skipped", self._count(target))
+            return Landing("skipped", unread_rows(self.spark, target).count())
         with self._storage.temporary_path(self.root) as work:
             staged = f"{work}/month"
             trips.drop(*FILE_MONTH).write.parquet(staged)
-            rows = self._count(staged)
+            rows = unread_rows(self.spark, staged).count()
             if not rows:
-                return Landing("empty", self._count(target) if was_landed else 0)
+                return Landing("empty", unread_rows(self.spark, target).count() if was_landed else 0)
             self.commit(staged, trip_type, month)
         return Landing("replaced" if was_landed else "landed", rows)
 
@@ -82,7 +92,7 @@ class RawZone:
             for month, folder in staged.items():
                 self.commit(folder, trip_type, month)
         if not landed and not staged:
-            trips.limit(0).drop(*FILE_MONTH).write.mode("ignore").parquet(self.path(trip_type))
+            trips.limit(0).drop(*FILE_MONTH).write.mode("ignore").parquet(self._columns_path(trip_type))
         return list(staged)
 
     @contextmanager
@@ -94,28 +104,68 @@ class RawZone:
 
     def commit(self, staged: str, trip_type: str, month: Month) -> None:
         """Make a completely written folder the month."""
+        if self._storage.exists(self.path(trip_type, month)):
+            self._storage.write_text(f"{staged}/{EDITION_FILE}", str(self.edition(trip_type, month) + 1))
         self._storage.move_folder(staged, self._ready_path(trip_type, month))
         self._publish(trip_type, month)
 
-    def scan(self, trip_type: str) -> DataFrame:
-        """All landed rows, aligned by column name, with ``year`` and ``month`` from their folders."""
-        trips = scan_partitioned_parquet(self.spark, self.path(trip_type))
-        has_months = "year" in trips.columns
-        return trips if has_months else trips.withColumns(dict.fromkeys(("year", "month"), F.lit(None).cast("int")))
+    def edition(self, trip_type: str, month: Month) -> int:
+        """How often a month has been replaced."""
+        return int(self._storage.read_text(f"{self.path(trip_type, month)}/{EDITION_FILE}") or 0)
+
+    @staticmethod
+    def month_of(trip_type: str, file: str) -> Month:
+        """The month in whose folder a file lies, at any depth. Raises :class:`MisplacedFile` if there is none."""
+        found = re.search(rf"/{trip_type}/year=(\d+)/month=(0?[1-9]|1[0-2])/", file)
+        if not found:
+            raise MisplacedFile(f"{file} lies in no {trip_type}/year=YYYY/month=MM folder")
+        return Month(int(found[1]), int(found[2]))
 
-    def read(self, trip_type: str) -> DataFrame:
+    def paths(self, trip_type: str, pattern: str | None = None) -> list[str]:
+        """What to read for all landed files, or for those at any depth that a glob ``pattern`` chooses.
+
+        The pattern may leave out the trip type's folder, as in ``year=2024``. Raises :class:`MisplacedFile` rather
+        than pass over a file that belongs to no month.
+        """
+        landed = data_files(self.spark, self.path(trip_type))
+        chosen = data_files(self.spark, self._glob(trip_type, pattern)) if pattern else landed
+        for file in chosen:
+            self.month_of(trip_type, file)
+        return paths_to_read(self.spark, chosen, set(landed) - set(chosen))
+
+    def scan(self, trip_type: str, pattern: str | None = None) -> DataFrame:
+        """The rows of :meth:`paths`, aligned by column name, with ``year`` and ``month`` from their folders."""
+        paths = self.paths(trip_type, pattern)
+        if not paths and not pattern and self._storage.exists(self._columns_path(trip_type)):
+            no_month = dict.fromkeys(("year", "month"), F.lit(None).cast("int"))
+            return self.spark.read.parquet(self._columns_path(trip_type)).withColumns(no_month)
+        return scan_union_by_name(self.spark, paths, self.path(trip_type))
+
+    def read(self, trip_type: str, pattern: str | None = None) -> DataFrame:
         """The bronze table: the :meth:`scan`, with its folders as ``file_year`` and ``file_month``."""
-        return self.scan(trip_type).withColumnsRenamed({"year": "file_year", "month": "file_month"})
+        return self.scan(trip_type, pattern).withColumnsRenamed({"year": "file_year", "month": "file_month"})
+
+    def unread_rows(self, trip_type: str, pattern: str | None = None) -> DataFrame:
+        """A row for each one in the feed's files, wherever they lie. Counting these is a check on :meth:`read`."""
+        if not self._storage.exists(self.path(trip_type)):
+            return self.read(trip_type)
+        return unread_rows(self.spark, self._glob(trip_type, pattern))
 
     def fingerprint(self, trip_type: str) -> str:
         """A digest of the landed files' names, sizes and ages. It changes whenever one of them does."""
-        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path(trip_type))
+        if not self._storage.exists(self.path(trip_type)):
+            return "no files"
+        reader = self.spark.read.format("binaryFile").options(pathGlobFilter=DATA_FILES, recursiveFileLookup=True)
+        files = reader.load(self.path(trip_type))
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{count}:{digest}"
 
-    def _count(self, folder: str) -> int:
-        # No column is read, so any schema does, and files of differing schemas are counted alike.
-        return self.spark.read.schema("unread int").option("pathGlobFilter", "*.parquet").parquet(folder).count()
+    def _glob(self, trip_type: str, pattern: str | None) -> str:
+        feed = self.path(trip_type)
+        return f"{feed}/{pattern.removeprefix(feed + '/')}" if pattern else feed
+
+    def _columns_path(self, trip_type: str) -> str:
+        return f"{self.root}/_columns/{trip_type}"
 
     def _ready_path(self, trip_type: str, month: Month) -> str:
         return f"{self.root}/_ready/{trip_type}/{month.folder}"

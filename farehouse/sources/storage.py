@@ -1,5 +1,6 @@
 """File operations through Spark's own Hadoop client, so a path means the same here as in ``spark.read``."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -48,8 +49,19 @@ class Storage:
         return len(self._glob(folder, pattern))
 
     def holds_parquet(self, folder: str) -> bool:
-        """Whether a folder directly holds a finished, non-empty Parquet file."""
-        return any(entry.getPath().getName().endswith(".parquet") and entry.getLen() for entry in self._entries(folder))
+        """Whether there is a finished, non-empty Parquet file below a folder, at any depth."""
+        for entry in self._entries(folder):
+            path = entry.getPath().toString()
+            if posixpath.basename(path).startswith(("_", ".")):
+                continue
+            if self.holds_parquet(path) if entry.isDirectory() else path.endswith(".parquet") and entry.getLen():
+                return True
+        return False
+
+    def qualified(self, path: str) -> str:
+        """A path in full, with its file system, as listings give it."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file, or an empty string when there is no such file."""
@@ -96,6 +108,18 @@ class Storage:
         finally:
             system.delete(location, True)
 
+    @contextmanager
+    def handed_over(self, own_folder: str, parent: str) -> Iterator[None]:
+        """Rename a folder of this run's to a new path below ``parent``, for the block to move its content out.
+
+        The emptied folder is then removed. If the block raises, it stays with whatever is left in it.
+        """
+        path = f"{parent}/{uuid.uuid4().hex}"
+        self.move_folder(own_folder, path)
+        yield
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
     def session_folder(self, parent: str) -> str:
         """Make a new folder below ``parent`` that is removed when the application ends."""
         path = f"{parent}/work-{uuid.uuid4().hex}"

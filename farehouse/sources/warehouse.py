@@ -4,7 +4,8 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Literal
 
@@ -14,61 +15,94 @@ from pyspark.sql.types import StructType
 
 from farehouse.operators.combine import overlay
 from farehouse.session import run_together
-from farehouse.sources.parquet import data_folders, scan_union_by_name
+from farehouse.sources.parquet import scan_partitioned_parquet, sql_name
 from farehouse.sources.storage import Storage
 
 MAX_ROWS_PER_FILE = 10_000_000
 
 SCHEMA_FILE = "_schema.json"
+VIEW_FILE = "_view.json"
 
 
 class Warehouse:
     """Keeps table ``layer.name`` as plain Parquet in the folder ``root/layer/name``.
 
-    A table's schema is saved beside its files once they are complete. That marks the table as finished, and lets a
-    table without rows be read. Only one job at a time may write to a table.
+    A table's schema is saved beside its files, which lets one without rows be read. New tables are written out of
+    sight and renamed into place, and those they replace are kept under ``_superseded``. Only one job at a time may
+    write to a table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._storage = Storage(spark)
-        self._schema_lock = threading.Lock()
+        self._lock = threading.Lock()
 
     def path(self, table: str) -> str:
         """A table's folder. The name is checked, so that a write cannot reach outside it."""
-        if not re.fullmatch(r"\w+\.\w+", table):
+        if not re.fullmatch(r"[^\W_]\w*\.\w+", table):
             raise ValueError(f"A table is named layer.name, not {table!r}")
         return f"{self.root}/{table.replace('.', '/')}"
 
+    def location(self, table: str) -> str:
+        """Where a table's content is now: in its folder, unless a job was killed while renaming it into that."""
+        return next(iter(self._waiting(table)), self.path(table))
+
     def exists(self, table: str) -> bool:
-        return self._schema(table) is not None
+        return self._schema(self.location(table)) is not None
 
     def tables(self) -> list[str]:
-        """Names of all finished tables."""
-        files = self._storage.matching(self.root, f"*/*/{SCHEMA_FILE}")
-        return [".".join(file.split("/")[-3:-1]) for file in files]
+        """Names of all stored tables."""
+        return self._names(SCHEMA_FILE)
+
+    def views(self) -> dict[str, dict]:
+        """The ``source`` table and the ``columns`` of every view, by name."""
+        return {view: self._view(self.location(view)) for view in self._names(VIEW_FILE)}
 
     def read(self, table: str) -> DataFrame:
-        """The stored rows. Raises ``FileNotFoundError`` for a table that is missing or unfinished."""
-        schema = self._schema(table)
+        """The rows of a table or view. Raises ``FileNotFoundError`` if there is none of that name."""
+        folder = self.location(table)
+        schema = self._schema(folder)
         if schema is None:
+            if view := self._view(folder):
+                return self.read(view["source"]).select(*view["columns"])
             raise FileNotFoundError(f"The warehouse at {self.root} has no table {table}")
-        path = self.path(table)
-        if self.read_tag(table, "drifted") and (folders := data_folders(self._storage, path)):
-            return scan_union_by_name(self.spark, folders, path)
-        return self.spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
+        if self._storage.exists(f"{folder}/_tag-drifted") and self._storage.holds_parquet(folder):
+            return scan_partitioned_parquet(self.spark, folder)
+        return self.spark.read.schema(schema).parquet(folder).selectExpr(*map(sql_name, schema.names))
+
+    @contextmanager
+    def replacing(self) -> Iterator["Warehouse"]:
+        """An empty warehouse whose tables replace this one's when the block ends: all of them or, if it raises, none.
+
+        The old tables stay readable meanwhile. One rename, into ``_ready``, makes all new ones count.
+        """
+        with self._storage.temporary_path(self.root) as work:
+            draft = _Draft(self.spark, f"{work}/draft")
+            yield draft
+            if written := draft._names(f"{{{SCHEMA_FILE},{VIEW_FILE}}}"):
+                # What a killed job left waiting goes first, so that no table ever has two waiting versions.
+                self._move_into_place(written)
+                with self._storage.handed_over(draft.root, f"{self.root}/_ready"):
+                    self._move_into_place(written)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return it as stored."""
-        self._write(rows, self.path(table), partition_by)
-        self._save_schema(table, rows.schema)
+        """Make ``rows``, which may be derived from it, the whole content of the table, and return it as stored."""
+        with self.replacing() as draft:
+            draft._create(table, rows, partition_by)
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables at once, and return them as stored."""
-        writes = (partial(self.replace, table, rows) for table, rows in tables.items())
-        return dict(zip(tables, run_together(self.spark, writes), strict=True))
+        """Replace several independent tables, all or none, and return them as stored."""
+        with self.replacing() as draft:
+            run_together(self.spark, (partial(draft._create, table, rows) for table, rows in tables.items()))
+        return {table: self.read(table) for table in tables}
+
+    def define_view(self, view: str, source: str, columns: Sequence[str]) -> None:
+        """Save a view of some columns of a table. It outlasts the session and follows the table."""
+        with self.replacing() as draft:
+            definition = json.dumps({"source": source, "columns": list(columns)})
+            self._storage.write_text(f"{draft.path(view)}/{VIEW_FILE}", definition)
 
     def materialize(self, table: str, rows: DataFrame, kind: Literal["table", "view"]) -> DataFrame:
         """Replace a stored table, or a view of the session that goes by the name without its layer."""
@@ -86,65 +120,70 @@ class Warehouse:
 
         A partition may differ from the others in its columns and types; :meth:`read` then aligns them by name.
         """
+        self._move_into_place([table])
         folder = self._partition_path(table, partition)
         labels = {name: F.lit(value) for name, value in partition.items()}
         content, schema = rows.drop(*partition), rows.withColumns(labels).schema
         self._write(content, folder, partition_by)
-        with self._schema_lock:
-            if not self.exists(table):
+        with self._lock:
+            stored_schema = self._schema(self.path(table))
+            if stored_schema is None:
                 self._save_schema(table, schema)
-            elif self._schema(table).simpleString() != schema.simpleString():
+            elif stored_schema.simpleString() != schema.simpleString():
                 self.write_tag(table, "drifted", "yes")
         return self.spark.read.schema(content.schema).parquet(folder).withColumns(labels)
 
-    def partition_values(self, table: str, column: str) -> list[int]:
-        """The values of a table's first partition column that have a folder, finished or not."""
-        return [int(folder.rpartition("=")[2]) for folder in self._storage.matching(self.path(table), f"{column}=*")]
+    def partition_values(self, table: str, column: str, within: Mapping[str, int] | None = None) -> list[int]:
+        """The values of the first partition column, or the next one ``within`` a partition, that have a folder."""
+        folders = self._storage.matching(self._partition_path(table, within or {}), f"{column}=*")
+        return [int(folder.rpartition("=")[2]) for folder in folders]
 
     def set_aside(self, table: str, partition: Mapping[str, int]) -> None:
         """Take a partition out of a table. It is kept under ``_set_aside`` for whoever looks into the cause."""
         kept = f"{self.root}/_set_aside/{table}-{uuid.uuid4().hex}"
         self._storage.move_folder(self._partition_path(table, partition), kept)
 
-    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table with rows that were derived from it.
-
-        The new content is staged in full before the table is touched. Call :meth:`recover` before deriving the
-        rows: it completes a rewrite that was cut short.
-        """
-        self.replace(_staged(table), rows)
-        self.write_tag(_staged(table), "unpublished", "yes")
-        self.recover(table)
-        return self.read(table)
-
-    def recover(self, table: str) -> None:
-        """Publish the staged content of an unfinished :meth:`rewrite`, if there is one."""
-        if self.read_tag(_staged(table), "unpublished"):
-            self.replace(table, self.read(_staged(table)))
-            self.write_tag(_staged(table), "unpublished", "")
-
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace rows by key. The table is written anew, so this suits marts and lookups, not trips."""
-        self.recover(table)
-        if not self.exists(table):
-            return self.replace(table, changes)
-        return self.rewrite(table, overlay(self.read(table), changes, keys))
+        return self.replace(table, overlay(self.read(table), changes, keys) if self.exists(table) else changes)
 
     def read_tag(self, table: str, name: str) -> str:
         """What a job recorded about the table's present content; empty once the table has been replaced."""
-        return self._storage.read_text(f"{self.path(table)}/_tag-{name}")
+        return self._storage.read_text(f"{self.location(table)}/_tag-{name}")
 
     def write_tag(self, table: str, name: str, text: str) -> None:
         """Record a short text beside the table's files; see :meth:`read_tag`."""
-        self._storage.write_text(f"{self.path(table)}/_tag-{name}", text)
+        self._storage.write_text(f"{self.location(table)}/_tag-{name}", text)
+
+    def _waiting(self, table: str) -> list[str]:
+        return self._storage.matching(self.root, "_ready/*" + self.path(table).removeprefix(self.root))
+
+    def _move_into_place(self, tables: Sequence[str]) -> None:
+        with self._lock:
+            for table in tables:
+                for waiting in self._waiting(table):
+                    if self._storage.exists(target := self.path(table)):
+                        self._storage.move_folder(target, f"{self.root}/_superseded/{table}-{uuid.uuid4().hex}")
+                    self._storage.move_folder(waiting, target)
+
+    def _names(self, marker: str) -> list[str]:
+        files = self._storage.matching(self.root, f"{{[^_]*,_ready/*/*}}/*/{marker}")
+        return sorted({".".join(file.split("/")[-3:-1]) for file in files})
 
     def _partition_path(self, table: str, partition: Mapping[str, int]) -> str:
-        return "/".join([self.path(table), *(f"{name}={value:d}" for name, value in partition.items())])
+        return "/".join([self.location(table), *(f"{name}={value:d}" for name, value in partition.items())])
 
-    def _schema(self, table: str) -> StructType | None:
-        saved = self._storage.read_text(f"{self.path(table)}/{SCHEMA_FILE}")
+    def _schema(self, folder: str) -> StructType | None:
+        saved = self._storage.read_text(f"{folder}/{SCHEMA_FILE}")
         return StructType.fromJson(json.loads(saved)) if saved else None
 
+    def _view(self, folder: str) -> dict:
+        return json.loads(self._storage.read_text(f"{folder}/{VIEW_FILE}") or "{}")
+
+    def _create(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._write(rows, self.path(table), partition_by)
+        self._save_schema(table, rows.schema)
+
     def _save_schema(self, table: str, schema: StructType) -> None:
         self._storage.write_text(f"{self.path(table)}/{SCHEMA_FILE}", schema.json())
 
@@ -154,5 +193,12 @@ class Warehouse:
         writer.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(folder)
 
 
-def _staged(table: str) -> str:
-    return f"staging.{table.replace('.', '_')}"
+class _Draft(Warehouse):
+    """A warehouse that nobody else sees yet, so that its tables need no staging of their own."""
+
+    @contextmanager
+    def replacing(self) -> Iterator[Warehouse]:
+        yield self
+
+    def _waiting(self, table: str) -> list[str]:
+        return []

@@ -5,18 +5,22 @@ import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from farehouse.audits.deliveries import month_inventory
 from farehouse.crosscheck import with_shared_tables
 from farehouse.operators.faults import inject_faults
-from farehouse.operators.silver import MissingFields
+from farehouse.operators.silver import CLEAN_COLUMNS, MissingFields
 from farehouse.plans import build, drill, models, monthly_run, quality, release, steps
+from farehouse.plans.sql_access import run_sql
+from farehouse.session import NANOS_AS_LONG
 from farehouse.sources.exports import export_csv
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.lock import RunInProgress, exclusive_run
 from farehouse.sources.months import Month
 from farehouse.sources.storage import Storage
-from farehouse.sources.synthetic import synthetic_trips
 from farehouse.sources.tables import taxi_zones, yellow_trips
 from tests.compare import assert_matches_sql
 from tests.rows import HARBOUR, crashing, trip, values, yellow, zones
@@ -33,39 +37,22 @@ def files_of(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-@pytest.mark.parametrize(
-    ("rows", "faults", "rate", "airport_trips", "mart_sizes"),
-    [(120, 4, 96.67, 22, [33, 10, 2]), (500, 5, 99.0, 98, [141, 10, 6])],
-)
-def test_the_demo_gives_its_known_figures(spark, tmp_path, rows, faults, rate, airport_trips, mart_sizes):
-    lake = Lakehouse.under(spark, str(tmp_path))
-    report = drill.run_demo(lake, rows, faults)
-    *counts, revenue = report["metrics"].values()
-    assert counts == [rows, rows - faults, faults, rate, 10, airport_trips]
-    assert revenue > 0
+def test_a_rehearsal_quarantines_just_the_trips_that_it_corrupted(spark, lake):
+    trips = yellow(spark, [*(trip(datetime(2024, 1, 1) + timedelta(hours=hour)) for hour in range(120)), trip(None)])
+    report = drill.rehearse(lake, trips, Month(2024, 1), faults=4)
+    assert list(report["metrics"].values()) == [120, 116, 4, 96.67, 1, 116, 1160]
     assert [check["status"] for check in report["checks"]] == ["PASS"] * 9
-    assert list(report["mart_row_counts"].values()) == mart_sizes
+    assert list(report["mart_row_counts"].values()) == [116, 1, 5]
     reasons = {"invalid_distance", "invalid_time_order", "missing_pickup_location", "invalid_fare"}
     assert set(values(lake.warehouse.read(build.REJECTED), "rejection_reason")) == reasons
-
-
-def test_the_demo_does_not_write_over_a_real_lookup(lake):
     with pytest.raises(FileExistsError):
-        drill.run_demo(lake)
+        drill.rehearse(lake, trips, Month(2024, 2), faults=4)
 
 
-def test_sample_trips_follow_the_sample_tariff_and_refuse_impossible_sizes(spark):
-    sample = synthetic_trips(spark, 12)
-    shown = ("tpep_pickup_datetime", "trip_distance", "fare_amount", "tip_amount", "total_amount", "pulocationid")
-    assert values(sample.where("row_index IN (6, 10)"), *shown) == [
-        (datetime(2024, 1, 1, 1, 42), 3.22, 15.62, 1.25, 21.87, 237),
-        (datetime(2024, 1, 1, 2, 50), 4.9, 21.71, 0.0, 28.46, 132),
-    ]
-    for faults in (-1, 13):
-        with pytest.raises(ValueError, match="Cannot corrupt"):
-            inject_faults(sample, "row_index", faults)
-    with pytest.raises(ValueError, match="at least one row"):
-        synthetic_trips(spark, 0)
+@pytest.mark.parametrize("faults", [-1, 13])
+def test_an_impossible_number_of_faults_is_refused(spark, faults):
+    with pytest.raises(ValueError, match="Cannot corrupt"):
+        inject_faults(spark.range(12), "id", faults)
 
 
 def test_stored_tables_and_exports_hold_the_expected_rows_in_order(spark, lake, awkward_dir):
@@ -112,14 +99,50 @@ def test_missing_inputs_fail_before_anything_is_written(spark, lake, tmp_path):
     assert not Path(lake.warehouse.root).exists()
 
 
-def test_a_code_that_does_not_fit_fails_the_rebuild_while_the_old_tables_stand(spark, lake):
-    lake.raw.land_months(yellow(spark, [trip()]), "yellow")
+@pytest.mark.parametrize(
+    ("record", "types", "complaint"),
+    [
+        (trip(payment_type=2**40), {}, "payment_type does not fit int"),
+        (trip(None, tip_amount="n/a"), {"tip_amount": "string"}, "n/a"),
+    ],
+    ids=["in the clean table", "in the quarantine"],
+)
+def test_a_value_that_does_not_fit_fails_the_rebuild_while_the_old_tables_stand(spark, lake, record, types, complaint):
+    lake.raw.land_months(yellow(spark, [trip(), trip(None)]), "yellow")
     build.build(lake, export=False)
     stored = files_of(lake.warehouse.root)
-    lake.raw.land(yellow(spark, [trip(payment_type=2**40)]), "yellow", Month(2024, 2))
-    with pytest.raises(Exception, match="payment_type does not fit int"):
+    lake.raw.land(yellow(spark, [record], **types), "yellow", Month(2024, 2))
+    with pytest.raises(Exception, match=complaint):
         build.build(lake)
     assert files_of(lake.warehouse.root) == stored
+    assert [lake.warehouse.read(table).count() for table in (build.CLEAN, build.REJECTED)] == [1, 1]
+
+
+def test_an_absurd_tip_or_total_does_not_stop_the_build(spark, lake):
+    lake.raw.land_months(yellow(spark, [trip(tip_amount=1e21), trip(total_amount=1e21), trip()]), "yellow")
+    build.build(lake, export=False)
+    _, by_zone, airport = (lake.warehouse.read(mart).first() for mart in build.MARTS)
+    assert (by_zone.tips, airport.avg_tip_rate) == pytest.approx((1e21, 5e19))
+    assert values(month_inventory(lake.raw.scan("yellow")), "raw_total") == [1e21]
+
+
+def test_a_new_session_finds_the_staging_view_an_empty_quarantine_and_real_times(spark, lake, tmp_path):
+    delivered = yellow(spark, [trip()]).drop("file_year", "file_month").toArrow()
+    fields = [field.with_type(pa.timestamp("ns")) if "datetime" in field.name else field for field in delivered.schema]
+    folder = Path(lake.raw.path("yellow", Month(2024, 1)), "sent, at last")
+    folder.mkdir(parents=True)
+    pq.write_table(delivered.cast(pa.schema(fields)), folder / "nanoseconds.parquet")
+    build.build(lake, export=False)
+    models.build_models(lake.warehouse)
+    lake.raw.land(yellow(spark, [trip("2024-02-02")]), "yellow", Month(2024, 2))
+
+    later = Lakehouse.under(spark.newSession(), str(tmp_path))
+    later.spark.conf.set(NANOS_AS_LONG, "false")
+    pickups = run_sql(later, "SELECT tpep_pickup_datetime, month FROM bronze.yellow_trips")
+    assert values(pickups) == [(datetime(2024, 1, 15, 10), 1), (datetime(2024, 2, 2), 2)]
+    staged, rejected = later.spark.table("models.stg_yellow_trips"), later.spark.table(build.REJECTED)
+    assert (tuple(staged.columns), staged.count()) == (CLEAN_COLUMNS, 1)
+    assert (rejected.dtypes, rejected.count()) == (lake.warehouse.read(build.REJECTED).dtypes, 0)
 
 
 def test_files_landed_after_the_build_fail_the_check_which_changes_no_table(spark, lake):
@@ -160,6 +183,29 @@ def test_a_restarted_run_reuses_silver_unless_new_files_have_landed(spark, lake)
     assert files_of(lake.export_dir) == published
 
 
+def test_an_incremental_run_opens_no_old_trips_and_gives_the_marts_of_a_full_build(spark, lake, tmp_path):
+    lake.raw.land_months(yellow(spark, [trip(), trip(None)]), "yellow")
+    build.build(lake, export=False)
+    february = [trip(file_month=2, tip_amount=3), trip("2024-02-03", pulocationid=HARBOUR, file_month=2)]
+    assert monthly_run.run_monthly(lake, yellow(spark, february), incremental=True, retry_delay=0) == "PASS"
+
+    # Blanking the data pages, but not the footers, makes any further read of those trips fail.
+    for file in [*Path(lake.raw.root).rglob("part-*"), *Path(lake.warehouse.root, "silver").rglob("part-*")]:
+        footer = pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(file.read_bytes()[-footer:].rjust(file.stat().st_size, b"\0"))
+        file.with_name(f".{file.name}.crc").unlink()
+    silver = {path: age for path, age in files_of(f"{lake.warehouse.root}/silver").items() if "load_no" in str(path)}
+    march = yellow(spark, [trip(file_month=3, passenger_count=2.7), trip(None, file_month=3)], passenger_count="double")
+    for _ in range(2):
+        assert monthly_run.run_monthly(lake, march, incremental=True, retry_delay=0) == "PASS"
+    assert silver.items() <= files_of(f"{lake.warehouse.root}/silver").items()
+
+    whole = Lakehouse.under(spark, str(tmp_path / "whole"), lookup=lake.lookup_csv)
+    monthly_run.run_monthly(whole, yellow(spark, [trip(), trip(None), *february]).unionByName(march), retry_delay=0)
+    assert all(values(lake.warehouse.read(mart)) == values(whole.warehouse.read(mart)) for mart in build.MARTS)
+    assert quality.saved_report(lake)["metrics"] == quality.saved_report(whole)["metrics"]
+
+
 def test_a_failing_task_is_tried_three_times_and_later_tasks_do_not_start(spark, lake):
     attempts = []
     with crashing(build, "build_silver", lambda *_: attempts.append("try") or True):
@@ -180,7 +226,7 @@ def test_only_one_monthly_run_is_active(spark, lake):
     assert lake.raw.months("yellow") == []
 
 
-def test_a_blocked_month_gets_a_report_but_no_products(spark, lake):
+def test_a_blocked_month_gets_a_report_but_no_products_and_loses_those_it_had(spark, lake):
     bronze = yellow(spark, [trip("2024-01-20"), trip(), trip(dropoff=0.5, file_month=2), trip(None, file_month=3)])
     decisions = release.release_months(lake, bronze, zones(spark))
     assert values(decisions, "file_month", "status") == [(1, "released"), (2, "blocked"), (3, "blocked")]
@@ -190,3 +236,6 @@ def test_a_blocked_month_gets_a_report_but_no_products(spark, lake):
     assert [path.parent.name for path in files_of(lake.export_dir)] == ["month=01"] * 3
     hourly = exported(lake, "year=2024/month=01/mart_hourly_demand.csv")
     assert [row["pickup_date"] for row in hourly] == ["2024-01-15", "2024-01-20"]
+
+    release.release_months(lake, yellow(spark, [trip(), trip(dropoff=0.5), trip(file_month=2)]), zones(spark))
+    assert [path.parent.name for path in files_of(lake.export_dir)] == ["month=02"] * 3

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from farehouse.catalog import named_queries
+from farehouse.operators.gates import release_counts
+from farehouse.plans import build
+from tests.rows import trip, yellow, zones
 
 QUERIES = named_queries()
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("audits", "reports")]
@@ -34,6 +37,14 @@ def test_the_hourly_mart_prunes_columns_pushes_filters_and_aggregates_before_its
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+def test_all_gates_share_one_scan_of_the_clean_table(spark, warehouse, capsys):
+    bronze = yellow(spark, [trip()])
+    build.build_tables(warehouse, bronze, zones(spark))
+    stored = {table: warehouse.read(table) for table in build.MARTS}
+    release_counts(bronze, warehouse.read(build.CLEAN), warehouse.read(build.REJECTED), stored).explain("formatted")
+    assert len(re.findall(r"Location: .*yellow_trips_clean", capsys.readouterr().out)) == 1
+
+
 def test_enrichment_does_not_shuffle_the_trips(plan_of):
     plan = plan_of("enrich_trips")
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.MULTILINE)) == 2

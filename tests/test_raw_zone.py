@@ -12,7 +12,8 @@ from farehouse.audits.deliveries import month_inventory
 from farehouse.plans.landing import Feed, apply_landing_requests
 from farehouse.session import local_table
 from farehouse.sources.months import Month
-from farehouse.sources.raw_zone import InvalidLanding, RawZone
+from farehouse.sources.parquet import scan_partitioned_parquet
+from farehouse.sources.raw_zone import InvalidLanding, MisplacedFile, RawZone
 from farehouse.sources.storage import Storage
 from tests.rows import crashing, trip, values, yellow
 
@@ -24,10 +25,10 @@ def raw(spark, tmp_path):
     return RawZone(spark, str(tmp_path / "raw"))
 
 
-def drop_file(raw: RawZone, month: Month, name: str, **columns) -> None:
-    folder = Path(raw.path("yellow", month))
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), folder / name)
+def drop_file(raw: RawZone, month: Month | None, name: str, **columns) -> None:
+    file = Path(raw.path("yellow", month), name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), file)
 
 
 def test_a_landed_month_is_only_replaced_by_force_and_never_by_nothing(spark, raw):
@@ -110,6 +111,51 @@ def test_files_align_by_name_and_widen_across_and_within_months(raw, second_mont
     assert values(trips) == [(1.0, 1.5, None, *JANUARY), (2.5, 2.5, 0.75, *second_month)]
 
 
+NESTED_FILES = [
+    (JANUARY, "a.parquet"),
+    (JANUARY, "vendor2/a.parquet"),
+    (JANUARY, "resent [2], final/export.parquet/part-0.parquet"),
+    (FEBRUARY, "delivery1/b.parquet"),
+    (FEBRUARY, "day=3/a.parquet"),
+    (Month(2023, 12), "delivery2/day=4/a.parquet"),
+]
+
+
+def test_files_are_read_once_at_whatever_depth_they_lie(raw):
+    for number, (month, name) in enumerate(NESTED_FILES):
+        drop_file(raw, month, name, number=[number + 0.5 if number == 1 else number])
+    drop_file(raw, JANUARY, "_unfinished/a.parquet", number=[-1])
+    expected = [(0, 1, None), (1.5, 1, None), (2, 1, None), (3, 2, None), (4, 2, 3), (5, 12, 4)]
+    assert values(raw.read("yellow"), "number", "file_month", "day") == expected
+    assert raw.months("yellow") == [(2023, 12), JANUARY, FEBRUARY]
+    assert raw.land(raw.spark.range(1), "yellow", FEBRUARY) == ("skipped", 2)
+
+
+def test_a_pattern_chooses_files_and_no_others(raw):
+    for number, (month, name) in enumerate([*NESTED_FILES, (FEBRUARY, "delivery1/c.parquet")]):
+        drop_file(raw, month, name, number=[number])
+    choices = {
+        "year=2023": [5],
+        "year=*/month=0[2-9]": [3, 4, 6],
+        f"{raw.path('yellow')}/year=2024/**/b*.parquet": [3],
+        "year=2024/month=01/*.parquet": [0],
+        "**/c.parquet": [6],
+    }
+    assert {pattern: values(raw.read("yellow", pattern), "number") for pattern in choices} == choices
+    with pytest.raises(FileNotFoundError):
+        raw.read("yellow", "year=1999")
+
+
+@pytest.mark.parametrize("name", ["stray.parquet", "year=2024/stray.parquet", "year=2024/month=13/stray.parquet"])
+def test_a_file_outside_any_month_is_named_and_not_passed_over(spark, raw, name):
+    drop_file(raw, JANUARY, "a.parquet", number=[1])
+    drop_file(raw, None, name, number=[2])
+    with pytest.raises(MisplacedFile, match=name):
+        raw.read("yellow")
+    assert raw.unread_rows("yellow").count() == 2
+    assert values(scan_partitioned_parquet(spark, raw.path("yellow")), "number") == [1, 2]
+
+
 def test_times_read_the_same_whichever_tool_wrote_them(raw):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 123456)
     drop_file(raw, Month(2024, 1), "a.parquet", pickup_datetime=pa.array([skipped_hour], pa.timestamp("us")))

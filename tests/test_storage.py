@@ -42,16 +42,47 @@ def test_a_view_stores_nothing(spark, warehouse):
     assert warehouse.tables() == []
 
 
-def test_an_upsert_that_dies_while_publishing_loses_no_row(spark, warehouse):
+@pytest.mark.parametrize(
+    ("renaming", "value"),
+    [(lambda source, target: "_ready" in target, 2), (lambda source, target: "_ready" in source, 20)],
+    ids=["before it counts", "between its renames"],
+)
+def test_an_upsert_that_dies_while_publishing_loses_no_row(spark, warehouse, renaming, value):
     def rows(*pairs):
         return local_table(spark, pairs, "key int, value int")
 
     warehouse.upsert(TABLE, rows((1, 1), (2, 2)), ["key"])
-    with crashing(Warehouse, "_save_schema", lambda _, table, schema: table == TABLE):
+    with crashing(Storage, "move_folder", lambda _, *paths: renaming(*paths)):
         warehouse.upsert(TABLE, rows((2, 20)), ["key"])
-    with pytest.raises(FileNotFoundError):
-        warehouse.read(TABLE)
-    assert values(warehouse.upsert(TABLE, rows((3, 3)), ["key"])) == [(1, 1), (2, 20), (3, 3)]
+    assert values(warehouse.read(TABLE)) == [(1, 1), (2, value)]
+    assert values(warehouse.upsert(TABLE, rows((3, 3)), ["key"])) == [(1, 1), (2, value), (3, 3)]
+    assert warehouse.location(TABLE) == warehouse.path(TABLE)
+
+
+def test_tables_that_are_replaced_together_change_together(spark, warehouse):
+    def both(size: int) -> dict:
+        return dict.fromkeys((TABLE, "silver.numbers"), spark.range(size))
+
+    def sizes() -> list[int]:
+        return [warehouse.read(table).count() for table in warehouse.tables()]
+
+    warehouse.replace_all(both(1))
+    with pytest.raises(ZeroDivisionError), warehouse.replacing() as draft:
+        draft.replace_all(both(2))
+        assert sizes() == [1, 1]
+        raise ZeroDivisionError
+    assert sizes() == [1, 1]
+    with crashing(Storage, "move_folder", lambda _, source, target: source.endswith("silver/numbers")):
+        warehouse.replace_all(both(3))
+    assert sizes() == [3, 3]
+    warehouse.replace_all(both(4))
+    assert sizes() == [4, 4]
+
+
+def test_a_saved_view_follows_its_table(spark, warehouse):
+    warehouse.define_view("models.ids", TABLE, ["id"])
+    warehouse.replace(TABLE, spark.range(2).withColumn("other", F.lit(0)))
+    assert values(Warehouse(spark.newSession(), warehouse.root).read("models.ids")) == [0, 1]
 
 
 def test_csv_keeps_awkward_text_and_order_and_replaces_an_earlier_export(spark, tmp_path):
