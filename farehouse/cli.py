@@ -20,6 +20,7 @@ from farehouse.plans import (
     build,
     drill,
     housekeeping,
+    lineage,
     loads,
     lookup,
     merge,
@@ -34,18 +35,32 @@ from farehouse.session import build_session
 from farehouse.sources.exports import export_csv
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.lock import RunInProgress
-from farehouse.sources.months import FILE_MONTH, Month, in_months
-from farehouse.sources.raw_zone import TRIP_TYPES, InvalidLanding
+from farehouse.sources.months import FILE_MONTH, Month, folder_pattern, in_months
+from farehouse.sources.parquet import scan_partitioned_parquet
+from farehouse.sources.raw_zone import TRIP_TYPES, InvalidLanding, MisplacedFile
 from farehouse.sources.zone_lookup import read_lines
 from farehouse.streaming import records, totals
-from farehouse.streaming.job import read_trip_stream
+from farehouse.streaming.corrections import CorrectedMonths
+from farehouse.streaming.job import MonthReplaced, read_trip_stream
 
 LAYOUT_PARTS = ("raw", "lookup", "warehouse", "exports", "reports")
 ROWS_SHOWN = 50
 
-# These change silver, the marts or the stored lookup, and share their lock with the monthly run.
-EXCLUSIVE_COMMANDS = ("build", "gold", "append", "backfill", "replay", "merge", "upsert-lookup", "demo")
+# These change silver, the marts, their exports or the stored lookup, and share their lock with the monthly run.
+EXCLUSIVE_COMMANDS = "build gold models release append backfill replay merge upsert-lookup demo".split()
+
+# Faults of the input or the call, whose message says all there is to know.
+EXPECTED_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    InvalidLanding,
+    MisplacedFile,
+    MissingFields,
+    MonthReplaced,
+    RunInProgress,
+)
 
+CORRECTED_MONTHS = "corrected-months"
 STREAM_JOBS = {
     "validation": lambda lake: records.Validation(lake.warehouse),
     "repeat-filter": lambda lake: records.RepeatFilter(lake.warehouse),
@@ -68,14 +83,20 @@ def land(lake: Lakehouse, args: Namespace) -> None:
     print(f"{landing.status}: the month holds {landing.rows} rows")
 
 
-def full_build(lake: Lakehouse, _: Namespace) -> DataFrame:
-    """Rebuild bronze, silver, gold and the CSV products from the raw zone."""
-    return build.build(lake)
+def full_build(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Rebuild bronze, silver, gold and the CSV products from the raw zone, or from a part of it."""
+    if not args.months:
+        return build.build(lake, pattern=args.raw_glob)
+    first, last = args.months
+    chosen = [month for month in lake.raw.months("yellow") if first <= month <= last]
+    if not chosen:
+        raise FileNotFoundError(f"No month from {first} to {last} is landed")
+    return build.build(lake, pattern=folder_pattern(chosen))
 
 
 def refresh_gold(lake: Lakehouse, _: Namespace) -> DataFrame:
     """Rebuild gold and the CSV products from stored silver, as after an append, backfill or replay."""
-    summary = build.build_gold(lake.warehouse, *build.read_inputs(lake))
+    summary = build.build_gold(lake.warehouse, build.raw_rows(lake), lake.zones())
     build.export_gold(lake)
     return summary
 
@@ -108,7 +129,7 @@ def monthly(lake: Lakehouse, args: Namespace) -> None:
         delivered = delivered.withColumns({name: F.lit(number) for name, number in args.month._asdict().items()})
     elif not set(FILE_MONTH) <= set(delivered.columns):
         raise InvalidLanding(f"{args.source} does not say which month it holds; give --month")
-    status = monthly_run.run_monthly(lake, delivered, args.stop_after, args.retry_delay)
+    status = monthly_run.run_monthly(lake, delivered, args.stop_after, args.retry_delay, args.incremental)
     if status != "STOPPED":
         _announce(quality.saved_report(lake))
 
@@ -156,6 +177,11 @@ def upsert_lookup(lake: Lakehouse, args: Namespace) -> DataFrame:
     return changes.where("action IN ('inserted', 'updated')")
 
 
+def trace_lineage(lake: Lakehouse, _: Namespace) -> DataFrame:
+    """Store what each monthly file contributes to each row of the gold marts."""
+    return lineage.store_lineage(lake.warehouse, lake.warehouse.read(build.CLEAN), lake.warehouse.read(build.ZONES))
+
+
 def deduplicate(lake: Lakehouse, _: Namespace) -> None:
     """Store the accepted trips without copies and superseded versions."""
     housekeeping.deduplicate(lake.warehouse, lake.raw.read("yellow"))
@@ -180,30 +206,33 @@ def build_other_feeds(lake: Lakehouse, _: Namespace) -> None:
 
 def stream(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Let a streaming job catch up with the raw zone, or keep following it."""
-    job = STREAM_JOBS[args.job](lake)
-    trips = read_trip_stream(lake.raw, args.files_per_batch, dict(args.column), args.since)
+    if args.job == CORRECTED_MONTHS:
+        job, source = CorrectedMonths(lake.warehouse, lake.raw), args.files_per_batch
+    else:
+        job = STREAM_JOBS[args.job](lake)
+        source = read_trip_stream(lake.raw, args.files_per_batch, dict(args.column), args.since)
     if args.every:
-        job.start(trips, processingTime=args.every)
+        job.start(source, processingTime=args.every)
         lake.spark.streams.awaitAnyTermination()
     else:
-        job.catch_up(trips)
+        job.catch_up(source)
     return job.result()
 
 
-def sample(lake: Lakehouse, args: Namespace) -> None:
-    """Land sample trips with known faults, and write a lookup for them."""
-    drill.land_sample(lake, args.rows, args.invalid_rows, args.force)
-
-
 def demo(lake: Lakehouse, args: Namespace) -> None:
-    """Land the sample, build, and check."""
-    _announce(drill.run_demo(lake, args.rows, args.invalid_rows, args.force))
+    """Land the valid trips of a file with a few known faults, build, and check."""
+    trips = scan_partitioned_parquet(lake.spark, args.source)
+    _announce(drill.rehearse(lake, trips, args.month, args.faults, args.force))
 
 
 def sql(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement over the lakehouse's tables."""
-    sql_access.register_views(lake)
-    return lake.spark.sql(args.statement)
+    return sql_access.run_sql(lake, args.statement)
+
+
+def list_relations(lake: Lakehouse, _: Namespace) -> DataFrame:
+    """List the tables and views that SQL can name, with their sizes."""
+    return sql_access.describe_catalog(lake)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -225,7 +254,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--month", type=int, required=True)
     option("--force", action="store_true", help="replace the month if it is landed")
 
-    command("build", full_build)
+    option = command("build", full_build)
+    option("--raw-glob", metavar="PATTERN", help="take only these raw folders or files, such as 'year=2024'")
+    option("--months", nargs=2, type=Month.parse, metavar="YYYY-MM", help="or only this first to this last month")
+
     command("gold", refresh_gold)
     command("check", check)
     command("check-marts", check_marts)
@@ -235,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("monthly", monthly)
     option("--source", required=True, help="Parquet file or folder of yellow trips")
     option("--month", type=Month.parse, metavar="YYYY-MM", help="its month, unless rows have file_year and file_month")
+    option("--incremental", action="store_true", help="append the new months instead of rebuilding everything")
     option("--stop-after", choices=monthly_run.TASKS)
     option("--retry-delay", type=float, default=monthly_run.RETRY_DELAY_SECONDS, metavar="SECONDS")
 
@@ -249,23 +282,26 @@ def build_parser() -> argparse.ArgumentParser:
     command("append", append_months)
     command("merge", merge_months)("months", nargs="+", type=Month.parse, metavar="YYYY-MM")
     command("upsert-lookup", upsert_lookup)("release", help="CSV file of the new release")
+    command("lineage", trace_lineage)
     command("deduplicate", deduplicate)
     command("compact", compact)
     command("other-feeds", build_other_feeds)
 
     option = command("stream", stream)
-    option("job", choices=STREAM_JOBS)
+    option("job", choices=[*STREAM_JOBS, CORRECTED_MONTHS])
     option("--every", metavar="INTERVAL", help="keep running and look for files this often, such as '5 minutes'")
     option("--files-per-batch", type=int, default=1000)
     option("--column", nargs=2, action="append", default=[], metavar=("NAME", "TYPE"), help="a drifted or added column")
     option("--since", type=Month.parse, metavar="YYYY-MM", help="leave out the files of earlier months")
 
-    for option in (command("sample", sample), command("demo", demo)):
-        option("--rows", type=int, default=500)
-        option("--invalid-rows", type=int, default=5)
-        option("--force", action="store_true", help="write over the lookup and the sample's month")
+    option = command("demo", demo)
+    option("--source", required=True, help="Parquet file or folder of yellow trips")
+    option("--month", type=Month.parse, required=True, metavar="YYYY-MM", help="the month to land them as")
+    option("--faults", type=int, default=4, help="how many of the trips to corrupt")
+    option("--force", action="store_true", help="use a lakehouse that already holds trips")
 
     command("sql", sql)("statement")
+    command("catalog", list_relations)
 
     query = commands.add_parser("query", help="Run a named query over a lakehouse or a data folder.")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -288,7 +324,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except quality.ReleaseBlocked as failure:
         print(failure, file=sys.stderr)
         return 1
-    except (FileExistsError, FileNotFoundError, InvalidLanding, MissingFields, RunInProgress) as error:
+    except EXPECTED_ERRORS as error:
         print(error, file=sys.stderr)
         return 2
     except Exception:

@@ -4,34 +4,37 @@
 send all copies of a row to one task.
 """
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import accumulate
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import month_start
+from farehouse.functions.clock import month_start, wall_clock
+from farehouse.functions.columns import any_of
+from farehouse.operators.joins import sift
 from farehouse.operators.services import ROUTE
 from farehouse.sources.warehouse import Warehouse
 
-# At most this many rows of a batch are broadcast, as 8-byte hashes.
-MAX_PROBES = 1_000_000
+
+def same_rides(rows: DataFrame, wanted: DataFrame, pickup: str) -> DataFrame:
+    """The rows that share pickup time and route with a wanted one, and a few others, found without a shuffle."""
+    # A hash depends on the type, and that of a location id may have drifted.
+    return sift(rows, wanted, [pickup, *(F.col(name).cast("double") for name in ROUTE)])
 
 
 class History:
-    """A table of trip rows, in partitions by the batch that brought them and by pickup month."""
+    """A table of trip rows, in partitions by the batch that brought them and by pickup month, sorted by time."""
 
     def __init__(self, warehouse: Warehouse, table: str, pickup: str):
         self._warehouse = warehouse
         self._table = table
-        self._month = month_start(pickup)
-        self._ride = F.xxhash64(pickup, *ROUTE)
+        self._pickup = pickup
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, in place of those of an earlier try, and return them as stored."""
-        dated = rows.withColumn("pickup_month", self._month)
-        stored = self._warehouse.replace_partition(self._table, dated, {"batch_id": batch_id}, ["pickup_month"])
+        dated = rows.withColumn("pickup_month", month_start(self._pickup))
+        ordered = dated.sortWithinPartitions("pickup_month", self._pickup)
+        stored = self._warehouse.replace_partition(self._table, ordered, {"batch_id": batch_id}, ["pickup_month"])
         return stored.select(*rows.columns)
 
     def rows(self) -> DataFrame:
@@ -41,23 +44,23 @@ class History:
     def related(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Rows of earlier batches, among which are all that share pickup time and route with one of ``rows``.
 
-        Only the pickup months that occur in ``rows`` are read. A few late trips reach into many old months, so
-        those months are sifted in place, and not shuffled again with every batch.
+        Only the months that occur in ``rows`` are opened, and the row groups within their span of days. What is read
+        is sifted in place, so the rows that go on to a shuffle follow the batch and not the history.
         """
         if not batch_id:
             return rows.limit(0)
-        sizes = sorted(rows.groupBy(self._month).count().collect(), key=lambda month: month["count"])
-        months = [month for month, _ in sizes]
-        sparse = sum(total <= MAX_PROBES for total in accumulate(size for _, size in sizes[:-1]))
-
-        earlier = self._warehouse.read(self._table).where(F.col("batch_id") < batch_id)
-        probes = rows.where(_is_among(self._month, months[:sparse])).select(self._ride.alias("ride"))
-        sifted = earlier.where(_is_among(F.col("pickup_month"), months[:sparse]))
-        sifted = sifted.join(F.broadcast(probes), self._ride == F.col("ride"), "left_semi")
-        whole = earlier.where(_is_among(F.col("pickup_month"), months[sparse:]))
-        return sifted.unionByName(whole).select(*rows.columns)
-
+        day = F.col(self._pickup).cast("date")
+        spans = rows.groupBy(month_start(self._pickup)).agg(F.min(day), F.max(day)).collect()
+        months = [month for month, _, _ in spans]
+        in_months = F.col("pickup_month").isin(months) | (F.isnull("pickup_month") & (None in months))
+        in_spans = any_of(self._within(first, last) for _, first, last in spans)
+        earlier = self._warehouse.read(self._table).where((F.col("batch_id") < batch_id) & in_months & in_spans)
+        # A column that the stream has gained since is null in the old rows.
+        aligned = earlier.unionByName(rows.limit(0), allowMissingColumns=True).select(*rows.columns)
+        return same_rides(aligned, rows, self._pickup)
 
-def _is_among(month: Column, months: Sequence[date | None]) -> Column:
-    is_listed = month.isin([each for each in months if each])
-    return is_listed | month.isNull() if None in months else is_listed
+    def _within(self, first: date | None, last: date | None) -> Column:
+        if first is None:
+            return F.isnull(self._pickup)
+        ends = datetime.combine(first, time.min), datetime.combine(last, time.max)
+        return F.col(self._pickup).between(*map(wall_clock, ends))

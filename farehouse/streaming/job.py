@@ -1,7 +1,9 @@
 """The frame shared by all streaming jobs: the source, checkpoints, and sinks that a replayed batch cannot harm."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,7 +12,9 @@ from farehouse.functions.clock import file_month_start
 from farehouse.operators.services import YELLOW_COLUMNS
 from farehouse.session import shuffle_partitions_capped
 from farehouse.sources.months import Month
+from farehouse.sources.parquet import DATA_FILES
 from farehouse.sources.raw_zone import RawZone
+from farehouse.sources.storage import Storage
 from farehouse.sources.warehouse import Warehouse
 
 # Every shuffle partition of a streaming aggregate is a state store that each batch commits. Totals by calendar and
@@ -18,29 +22,64 @@ from farehouse.sources.warehouse import Warehouse
 STATE_PARTITIONS = 16
 
 
+class MonthReplaced(RuntimeError):
+    """A month that a stream has taken in was landed again, and would count twice."""
+
+
+class TripStream(NamedTuple):
+    """Streaming ``rows``, and the raw zone that they come from."""
+
+    rows: DataFrame
+    raw: RawZone
+    since: Month | None = None
+
+    def editions(self) -> dict[str, int]:
+        """The edition of each landed month that the stream reads."""
+        months = (month for month in self.raw.months("yellow") if not self.since or month >= self.since)
+        return {str(month): self.raw.edition("yellow", month) for month in months}
+
+
 def read_trip_stream(
     raw: RawZone, files_per_batch: int, column_types: Mapping[str, str] | None = None, since: Month | None = None
-) -> DataFrame:
+) -> TripStream:
     """The yellow trips of the raw zone, file by file as they land, with ``file_year`` and ``file_month``.
 
     A stream has one schema, and stops at a file whose types have drifted. Restart it with the new ``column_types``,
-    and with ``since`` if the older months are not to be read. It also only ever adds: a month that is replaced by
-    force arrives a second time, and calls for a rebuild.
+    and with ``since`` if the older months are not to be read.
     """
     columns = {**YELLOW_COLUMNS, **(column_types or {}), "year": "int", "month": "int"}
     reader = raw.spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    files = reader.options(pathGlobFilter="*.parquet", maxFilesPerTrigger=files_per_batch).parquet(raw.path("yellow"))
+    files = reader.options(pathGlobFilter=DATA_FILES, maxFilesPerTrigger=files_per_batch).parquet(raw.path("yellow"))
     trips = files.withColumnsRenamed({"year": "file_year", "month": "file_month"})
-    return trips.where(file_month_start() >= since.first_day) if since else trips
+    return TripStream(trips.where(file_month_start() >= since.first_day) if since else trips, raw, since)
+
+
+def checkpoint_of(warehouse: Warehouse, table: str) -> str:
+    """Where the stream that writes a table keeps its progress."""
+    return f"{warehouse.root}/_checkpoints/{table}"
+
+
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries that stop by themselves. If one fails, the others are stopped."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 class StreamJob(ABC):
-    """A job that consumes the trip stream. Its tables and its progress are both kept in the warehouse."""
+    """A job that consumes the trip stream. Its tables and its progress are both kept in the warehouse.
+
+    Such a job only ever adds. For tables that follow republished months, see :mod:`farehouse.streaming.corrections`.
+    """
 
     max_partitions: int | None = None
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._stream: TripStream | None = None
 
     @abstractmethod
     def sinks(self, trips: DataFrame) -> list[DataStreamWriter]:
@@ -50,26 +89,36 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its latest batch."""
 
-    def start(self, trips: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
+    def start(self, stream: TripStream, **trigger: bool | str) -> list[StreamingQuery]:
         """Start, or resume from the checkpoint, with any of Spark's triggers."""
-        sinks = [sink.trigger(**trigger) for sink in self.sinks(trips)]
-        with shuffle_partitions_capped(trips.sparkSession, self.max_partitions):
+        self._stream = stream
+        sinks = [sink.trigger(**trigger) for sink in self.sinks(stream.rows)]
+        with shuffle_partitions_capped(stream.rows.sparkSession, self.max_partitions):
             return [sink.start() for sink in sinks]
 
-    def catch_up(self, trips: DataFrame) -> None:
+    def catch_up(self, stream: TripStream) -> None:
         """Process everything that has landed since the last run, then stop."""
-        queries = self.start(trips, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        run_to_end(self.start(stream, availableNow=True))
 
     def each_batch(self, rows: DataFrame, table: str, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-        """A sink that hands each batch and its id to ``store``, which must be harmless to repeat."""
-        checkpoint = f"{self.warehouse.root}/_checkpoints/{table}"
-        return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+        """A sink that hands each batch and its id to ``store``, which must be harmless to repeat.
+
+        It raises :class:`MonthReplaced`, now or before any later batch, once a month that it has seen is replaced.
+        """
+        checkpoint, stream, storage = checkpoint_of(self.warehouse, table), self._stream, Storage(rows.sparkSession)
+
+        def require_same_editions() -> None:
+            seen, landed = json.loads(storage.read_text(f"{checkpoint}-editions") or "{}"), stream.editions()
+            if replaced := [month for month, edition in landed.items() if seen.get(month, edition) != edition]:
+                raise MonthReplaced(f"{', '.join(replaced)} was landed again; {table} must be streamed anew")
+            storage.write_text(f"{checkpoint}-editions", json.dumps(seen | landed))
+
+        def check_and_store(batch: DataFrame, batch_id: int) -> None:
+            require_same_editions()
+            store(batch, batch_id)
+
+        require_same_editions()
+        return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(check_and_store)
 
     def appending(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """A sink that gives each batch a partition of its own, which a replay overwrites."""

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.lakehouse import trial_lakehouse
-from farehouse.sources.tables import taxi_zones, yellow_trips
+from farehouse.sources.tables import late_yellow_files, taxi_zones, yellow_trips
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import records, totals
+from farehouse.streaming.corrections import CorrectedMonths
 from farehouse.streaming.job import StreamJob
-from farehouse.streaming.replay import replay
+from farehouse.streaming.replay import land_in_sittings, replay
 
 
 def stream_validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,16 @@ def stream_late_trip_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, totals.LateTripRouting)
 
 
+def stream_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the first files and then the late ones, taking back what a republished month had contributed."""
+    lake = trial_lakehouse(spark, "stream")
+    job = CorrectedMonths(lake.warehouse, lake.raw)
+    for delivery in (yellow_trips(spark, data_dir), late_yellow_files(spark, data_dir)):
+        for files_per_batch in land_in_sittings(delivery, lake.raw, sittings=1):
+            job.catch_up(files_per_batch)
+    return job.result()
+
+
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[[Warehouse], StreamJob]) -> DataFrame:
     lake = trial_lakehouse(spark, "stream")
     return replay(job(lake.warehouse), yellow_trips(spark, data_dir), lake.raw)

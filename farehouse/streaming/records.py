@@ -7,14 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from farehouse.functions.amounts import exact_sum, money
 from farehouse.operators.combine import stack
 from farehouse.operators.contract import YELLOW_CONTRACT, quarantine_trips
-from farehouse.operators.joins import lookup_join
 from farehouse.operators.services import TRIP_IDENTITY, with_common_times
 from farehouse.operators.silver import curate_trips
 from farehouse.session import run_together
 from farehouse.sources.months import FILE_MONTH
 from farehouse.sources.scratch import materialized
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.history import History
+from farehouse.streaming.history import History, same_rides
 from farehouse.streaming.job import StreamJob
 
 
@@ -84,9 +83,8 @@ class RefundLinks(StreamJob):
         billed = self._ledger.add(amounts.where("total_amount <> 0"), batch_id)
         known = _old_and_new(self._ledger.related(billed, batch_id), billed)
 
-        # Refunds are few. Their copies collapse first, and the charges look them up without being shuffled.
-        refunds = known.where("total_amount < 0").groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("refunded"))
-        with materialized(refunds.agg(F.every("is_new").alias("is_new_refund"))) as distinct_refunds:
+        refunds = _distinct_amounts(known.where("total_amount < 0"), "refunded", "is_new_refund")
+        with materialized(refunds) as distinct_refunds:
             links = _new_links(known.where("total_amount > 0"), distinct_refunds)
             self.warehouse.replace_partition(self.links_table, links, {"batch_id": batch_id})
 
@@ -98,18 +96,18 @@ def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
     return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
 
 
+def _distinct_amounts(billed: DataFrame, amount: str, is_new: str) -> DataFrame:
+    return billed.groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias(amount)).agg(F.every("is_new").alias(is_new))
+
+
 def _new_links(charges: DataFrame, refunds: DataFrame) -> DataFrame:
     """The links of which at least one side was never seen before this batch.
 
-    Copies of a charge collapse before it meets its trip's refunds, so that no link is formed twice.
+    Only the charges of refunded rides are shuffled, and their copies collapse first, so that no link is formed twice.
     """
-    disputed = (
-        lookup_join(charges, refunds.select(*TRIP_IDENTITY).distinct(), TRIP_IDENTITY, "inner")
-        .groupBy(*TRIP_IDENTITY, F.col("total_amount").alias("charged"))
-        .agg(F.every("is_new").alias("is_new_charge"))
-    )
+    disputed = _distinct_amounts(same_rides(charges, refunds, "pickup_at"), "charged", "is_new_charge")
     return (
-        lookup_join(disputed, refunds, TRIP_IDENTITY, "inner")
+        disputed.join(refunds, list(TRIP_IDENTITY))
         .where("is_new_charge OR is_new_refund")
         .select(*TRIP_IDENTITY, "charged", "refunded", F.expr("charged = refunded").alias("is_full"))
     )

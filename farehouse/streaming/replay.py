@@ -1,6 +1,8 @@
 """Playing a stored trip table through a streaming job, to seed its tables or to compare it with a batch build."""
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -17,17 +19,23 @@ ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 def replay(job: StreamJob, trips: DataFrame, raw: RawZone) -> DataFrame:
     """Land the older half of the months and let the job catch up; then land the rest and restart it."""
+    column_types = dict(trips.drop(*FILE_MONTH).dtypes)
+    for files_per_batch in land_in_sittings(trips, raw, sittings=2):
+        job.catch_up(read_trip_stream(raw, files_per_batch, column_types))
+    return job.result()
+
+
+def land_in_sittings(trips: DataFrame, raw: RawZone, sittings: int) -> Iterator[int]:
+    """Land the months by force, a share at a time, oldest first. After each share, give the batch size for it."""
     storage = Storage(raw.spark)
     with raw.staged_months(trips, {"parquet.block.size": ROW_GROUP_BYTES}) as staged:
         months = sorted(staged)
-        middle = len(months) // 2
-        for sitting in filter(None, (months[:middle], months[middle:])):
-            files = sum(storage.count_matching(staged[month], "*.parquet") for month in sitting)
-            for month in sitting:
+        for first, end in pairwise(sorted({len(months) * number // sittings for number in range(sittings + 1)})):
+            files = sum(storage.count_matching(staged[month], "*.parquet") for month in months[first:end])
+            for month in months[first:end]:
                 raw.commit(staged[month], "yellow", month)
-            job.catch_up(read_trip_stream(raw, math.ceil(files / BATCHES_PER_SITTING)))
-    if not months:
+            yield math.ceil(files / BATCHES_PER_SITTING)
+    if not raw.months("yellow"):
         # A job creates its tables in its first batch, and only a file starts one.
         trips.drop(*FILE_MONTH).write.parquet(raw.path("yellow", Month(1970, 1)))
-        job.catch_up(read_trip_stream(raw, files_per_batch=1))
-    return job.result()
+        yield 1

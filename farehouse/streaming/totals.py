@@ -78,36 +78,30 @@ class QualityAlerts(RunningTotals):
 class BusySpells(StreamJob):
     """Spells in which a zone never goes more than a quarter of an hour without a pickup.
 
-    Pickups within one quarter hour always share a spell, so each batch stores its totals by zone and quarter hour,
-    and spells are stitched from those on reading. Unlike a session window, this spreads a busy zone over all tasks,
-    and a late trip that bridges two spells needs nothing retracted.
+    Each batch stores the stretches that its own trips form within a zone and day. On reading, those of all batches are
+    stitched day by day, and only the ones that touch a midnight are then linked across days. Unlike a session window,
+    this spreads a busy zone over all tasks, and a late trip that bridges two spells needs nothing retracted.
     """
 
-    table = "live.zone_quarter_hours"
+    table = "live.zone_stretches"
 
     def sinks(self, trips: DataFrame) -> list[DataStreamWriter]:
         return [self.each_batch(trips, self.table, self.store)]
 
     def store(self, trips: DataFrame, batch_id: int) -> None:
-        slots = accepted_cab_trips(trips).groupBy("pulocationid", slot_number("pickup_at", QUARTER_HOUR).alias("slot"))
+        slots = accepted_cab_trips(trips).groupBy("pulocationid", slot_number("pickup_at", QUARTER_HOUR))
         pickups = F.min("pickup_at").alias("first"), F.max("pickup_at").alias("last")
-        totals = slots.agg(*pickups, *marts.trips_and_revenue())
-        self.warehouse.replace_partition(self.table, totals, {"batch_id": batch_id})
+        stretches = _stitch(slots.agg(*pickups, *marts.trips_and_revenue()), F.col("first").cast("date"))
+        self.warehouse.replace_partition(self.table, stretches, {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
-        in_order = Window.partitionBy("pulocationid").orderBy("first")
-        latest_before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        slots = self.warehouse.read(self.table).withColumn("lull", F.col("first") - latest_before)
-        spells = slots.withColumn("spell", F.count_if(F.col("lull") > minutes(QUARTER_HOUR)).over(in_order))
-        return (
-            spells.groupBy("pulocationid", "spell")
-            .agg(
-                F.min("first").alias("first_pickup_at"),
-                F.max("last").alias("last_pickup_at"),
-                F.sum("trips").alias("trips"),
-                money(F.sum("revenue")).alias("gross_revenue"),
-            )
-            .drop("spell")
+        # Stretches that begin in the same quarter hour share a spell, so a day has at most 96 from all its batches.
+        merged = _merge(self.warehouse.read(self.table), slot_number("first", QUARTER_HOUR))
+        day, lull = F.col("first").cast("date"), minutes(QUARTER_HOUR)
+        within_day = (F.col("first") - lull).cast("date") == (F.col("last") + lull).cast("date")
+        spells = _stitch(_stitch(merged, day), F.when(within_day, day))
+        return spells.withColumn("revenue", money("revenue")).toDF(
+            "pulocationid", "first_pickup_at", "last_pickup_at", "trips", "gross_revenue"
         )
 
 
@@ -137,6 +131,22 @@ class LateTripRouting(StreamJob):
         return side_by_side([self.warehouse.read(self.totals_table), late], ["pickup_date"]).fillna(0)
 
 
+def _merge(stretches: DataFrame, *keys: Column | str) -> DataFrame:
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    totals = F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")
+    merged = stretches.groupBy("pulocationid", *keys).agg(*ends, *totals)
+    return merged.select("pulocationid", "first", "last", "trips", "revenue")
+
+
+def _stitch(stretches: DataFrame, part: Column) -> DataFrame:
+    """Merge the stretches of a zone and ``part`` that no lull of more than a quarter of an hour separates."""
+    in_order = Window.partitionBy("pulocationid", "part").orderBy("first")
+    latest_before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    lulls = stretches.withColumn("part", part).withColumn("lull", F.col("first") - latest_before)
+    spell = F.count_if(F.col("lull") > minutes(QUARTER_HOUR)).over(in_order)
+    return _merge(lulls.withColumn("spell", spell), "part", "spell")
+
+
 def _daily_revenue(trips: DataFrame, count_name: str, revenue_name: str) -> DataFrame:
     revenue = money(exact_sum("total_amount"))
     return trips.groupBy("pickup_date").agg(F.count("*").alias(count_name), revenue.alias(revenue_name))

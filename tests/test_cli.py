@@ -68,10 +68,13 @@ def test_maintenance_commands_work_from_the_raw_zone(run, land, lake):
         ["check-marts"],
         ["merge", "2024-01"],
         ["release"],
+        ["lineage"],
         ["deduplicate"],
         ["compact"],
         ["other-feeds"],
         ["stream", "hourly-demand"],
+        ["stream", "corrected-months"],
+        ["catalog"],
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
     assert lake.warehouse.read("silver.yellow_trips_clean").count() == 2
@@ -82,7 +85,7 @@ def test_maintenance_commands_work_from_the_raw_zone(run, land, lake):
 def test_a_command_that_changes_silver_does_not_start_beside_another(run, land, lake):
     land(1, [trip()])
     with lake.exclusive():
-        assert [run("build"), run("append")] == [2, 2]
+        assert [run("build"), run("append"), run("release")] == [2, 2, 2]
     assert lake.warehouse.tables() == []
 
 
@@ -113,9 +116,18 @@ def test_named_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 19
 
 
-def test_the_python_example_of_the_readme_runs_on_the_sample(spark, tmp_path, capsys):
+def test_a_build_from_some_months_is_checked_against_those(run, land, lake):
+    for month in (1, 2, 3):
+        land(month, [trip()] * month)
+    assert [run("build", "--months", "2025-01", "2025-12"), run("build", "--raw-glob", "year=2025")] == [2, 2]
+    assert [run("build", "--months", "2024-02", "2024-12"), run("check")] == [0, 0]
+    assert values(lake.warehouse.read("gold.pipeline_run_summary"), "raw_rows") == [5]
+
+
+def test_the_python_example_of_the_readme_runs_after_the_demo(spark, run, tmp_path, capsys):
     readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
     example = readme.partition("```python")[2].partition("```")[0]
-    assert main(["sample", "--root", str(tmp_path)]) == 0
+    yellow(spark, [trip()] * 6).write.parquet(str(tmp_path / "trips"))
+    assert run("demo", "--source", tmp_path / "trips", "--month", "2024-01") == 0
     exec(example.replace("/tmp/demo-lake", str(tmp_path)), {})
     assert "invalid_time_order" in capsys.readouterr().out

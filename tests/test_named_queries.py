@@ -1,12 +1,16 @@
 """Every named query against its SQL statement, on ordinary tables, awkward ones, and ones without trips."""
 
+import re
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from farehouse.catalog import named_queries
-from farehouse.crosscheck import crosscheck_sql
+from farehouse.crosscheck import crosscheck_sql, with_shared_tables
+from farehouse.sources.exports import export_csv
+from farehouse.sources.tables import late_yellow_files, taxi_zones, yellow_trips
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
@@ -15,11 +19,37 @@ FOLDERS = ("small_dir", "awkward_dir", "tripless_dir")
 # These report on every column even when there are no rows, which their statements cannot.
 PER_COLUMN = ("raw_column_profile", "check_not_null")
 
+# One query for each way of reading the trips: in batch, as a stream, keyed, sampled, compacted and learnt from.
+OVER_DRIFTED_MONTHS = (
+    "mart_hourly_demand",
+    "stream_hourly_demand",
+    "stream_drop_repeats",
+    "build_warehouse",
+    "sampled_revenue_estimate",
+    "quarantine_review_sample",
+    "compact_by_pickup_month",
+    "tip_propensity_model",
+)
+
+
+@pytest.fixture(scope="module")
+def written_plans() -> Iterator[list[tuple[str, str]]]:
+    """The path and the physical plan of everything that is written as Parquet while this module's tests run."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append((path, writer._df._jdf.queryExecution().sparkPlan().toString()))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request, spark, written_plans) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected queries, run a few at a time, since one of them on small tables leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if {"results", "name"} <= {*item.fixturenames}]
     folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
     pool = ThreadPoolExecutor(8)
 
@@ -40,5 +70,24 @@ def test_query_runs_and_agrees_with_its_statement(name, folder, results, request
         assert_matches_sql(result, statement, request.getfixturevalue(folder))
 
 
+def test_nothing_is_written_by_a_cross_join_a_python_function_or_a_window_over_everything(results, written_plans):
+    wait(results.values())
+    unscalable = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+    one_window = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )"
+    assert [path for path, plan in written_plans if re.search(f"{unscalable}|{one_window}", plan)] == []
+
+
+def test_queries_run_over_a_lakehouse_whose_months_have_drifted(spark, lake, small_dir, tmp_path):
+    export_csv(taxi_zones(spark, small_dir), lake.lookup_csv)
+    for delivery in (yellow_trips, late_yellow_files):
+        lake.raw.land_months(delivery(spark, small_dir), "yellow", force=True)
+    with ThreadPoolExecutor(8) as pool:
+        tables = pool.map(lambda name: QUERIES[name](spark, str(tmp_path)).toArrow(), OVER_DRIFTED_MONTHS)
+        found = dict(zip(OVER_DRIFTED_MONTHS, tables, strict=True))
+    hourly = with_shared_tables("SELECT * EXCLUDE (stage) FROM hourly_by_stage WHERE stage = 'after'")
+    for name in ("mart_hourly_demand", "stream_hourly_demand"):
+        assert_matches_sql(found[name], hourly, small_dir)
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

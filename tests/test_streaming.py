@@ -4,11 +4,16 @@ from datetime import date
 
 import pytest
 
+from farehouse.operators import joins
+from farehouse.operators.services import ROUTE
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.months import Month
-from farehouse.streaming import history, records, totals
-from farehouse.streaming.job import STATE_PARTITIONS, StreamJob, read_trip_stream
-from tests.rows import Crash, trip, values, yellow
+from farehouse.sources.warehouse import Warehouse
+from farehouse.streaming import corrections, records, totals
+from farehouse.streaming.corrections import CorrectedMonths
+from farehouse.streaming.history import History
+from farehouse.streaming.job import STATE_PARTITIONS, MonthReplaced, StreamJob, read_trip_stream
+from tests.rows import Crash, crashing, trip, values, yellow
 
 
 def deliver(lake: Lakehouse, job: StreamJob, month: int, trips: list[dict]) -> None:
@@ -56,9 +61,47 @@ def test_a_replayed_batch_does_not_take_its_own_rows_for_repeats(lake):
     assert values(job.result(), "tip_amount") == [0, 2, 3]
 
 
-@pytest.mark.parametrize("max_probes", [0, 1, 1000])
-def test_late_copies_are_recognised_whether_or_not_their_month_is_sifted(lake, monkeypatch, max_probes):
-    monkeypatch.setattr(history, "MAX_PROBES", max_probes)
+def test_the_old_rows_that_a_batch_pulls_in_do_not_grow_with_the_history(spark, warehouse):
+    seen = History(warehouse, "live.seen", "pickup_at")
+    pickup = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 MINUTE * (id * 7919 % 40000) AS pickup_at"
+    pulled_in = []
+    for number in range(20):
+        # Each batch is spread over the whole month, and repeats three rows of the one before.
+        ids = spark.range(100 * number, 100 * number + 103, numPartitions=1)
+        batch = ids.selectExpr(pickup, *(f"1 AS {end}" for end in ROUTE))
+        pulled_in.append(seen.related(batch, number).count())
+        seen.add(batch, number)
+    assert pulled_in == [0] + [3] * 19
+
+
+def test_a_job_that_only_adds_refuses_a_month_that_was_landed_again(lake):
+    job = totals.HourlyDemand(lake.warehouse)
+    deliver(lake, job, 1, [trip()] * 3)
+    lake.raw.land_months(yellow(lake.spark, [trip()] * 3), "yellow", force=True)
+    with pytest.raises(MonthReplaced, match="2024-01"):
+        deliver(lake, job, 2, [trip()])
+    assert values(job.result(), "trips") == [3]
+
+
+def test_a_republished_month_is_taken_back_even_across_batches_and_a_crash(lake):
+    job = CorrectedMonths(lake.warehouse, lake.raw)
+    lake.raw.land_months(yellow(lake.spark, [trip(), trip(None), trip("2024-02-01", file_month=2)]), "yellow")
+    job.catch_up(files_per_batch=1)
+    corrected = yellow(lake.spark, [trip(total_amount=11, passenger_count=1.5)], passenger_count="double")
+    lake.raw.land_months(corrected.union(corrected), "yellow", force=True)
+    lake.raw.land_months(yellow(lake.spark, [trip(fare_amount=-1, file_month=2)]), "yellow", force=True)
+    with crashing(Warehouse, "replace"):
+        job.catch_up(files_per_batch=1)
+    job.catch_up(files_per_batch=1)
+
+    assert values(job.result()) == [(date(2024, 1, 15), 2, 22, 1, 10), (date(2024, 2, 1), 0, 0, 1, 10)]
+    assert values(lake.warehouse.read(corrections.CLEAN), "passenger_count", "edition") == [(2, 1)] * 2
+    assert values(lake.warehouse.read(corrections.REJECTED), "file_month", "rejection_reason") == [(2, "invalid_fare")]
+
+
+@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS])
+def test_late_copies_are_recognised_however_coarsely_the_history_is_sifted(lake, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
     job = records.RepeatFilter(lake.warehouse)
     first_file = [trip(), trip("2023-12-01"), trip(None), trip(pulocationid=None)]
     deliver(lake, job, 1, first_file)
