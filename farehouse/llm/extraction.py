@@ -98,11 +98,17 @@ def _total_by_path(page: Page) -> dict[Element, TagPath]:
     """The path of each element. A step is a tag with its class or id; containers without either go by position."""
     path_of: dict[Element, TagPath] = {}
     known: dict[tuple, TagPath] = {}
+    within_article_tag: set[Element] = set()
     for position, element in enumerate(page.elements):
         tag, attributes, parent = element.tag, element.attributes, path_of.get(element.parent)
         tag = "main" if attributes.get("role") == "main" else tag
-        name = attributes.get("class") or attributes.get("id") or (position if element.children > 1 else "")
-        is_furniture = tag in FURNITURE_TAGS or (tag != "main" and _is_named_furniture(attributes))
+        is_container = element.children + element.blocks > 1
+        name = attributes.get("class") or attributes.get("id") or (position if is_container else "")
+        # HTML nests one article in another for a reader's comment.
+        is_comment = tag == "article" and element.parent in within_article_tag
+        if tag == "article" or element.parent in within_article_tag:
+            within_article_tag.add(element)
+        is_furniture = is_comment or tag in FURNITURE_TAGS or (tag != "main" and _is_named_furniture(attributes))
         step = (parent, tag, name, is_furniture)
         if step not in known:
             known[step] = TagPath(parent, tag, is_furniture, tag == "article" or _is_named(attributes, ARTICLE_WORDS))

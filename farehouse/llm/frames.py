@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.columns import bit_at
 from farehouse.operators.joins import BROADCAST_LIMIT_BYTES, estimated_bytes
 
 SALTS = 64
@@ -37,8 +38,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def salted_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
     """Aggregate by ``key``, and note in ``salts`` over which salts :func:`join_totals` will spread each group."""
-    salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
-    return rows.groupBy(key).agg(*totals, F.bit_or(salt_bit).alias("salts"))
+    return rows.groupBy(key).agg(*totals, F.bit_or(bit_at(_salt(spread_by))).alias("salts"))
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -142,7 +142,8 @@ def _tile_members(sets: DataFrame) -> DataFrame:
     banded = sets.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
     totals = salted_totals(banded, "bucket", "id", F.count("*").alias("sets"), F.sum("size").alias("ngrams"))
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("ngrams") / BLOCK_NGRAMS)).alias("blocks")
-    shared = join_totals(banded.drop("size"), totals.where("sets > 1").select("bucket", "salts", blocks), "bucket", "id")
+    buckets = totals.where("sets > 1").select("bucket", "salts", blocks)
+    shared = join_totals(banded.drop("size"), buckets, "bucket", "id")
 
     placed = shared.join(sets.select("id", "text_hash", "copies", "bands"), "id").withColumns(
         {"block": F.pmod(F.xxhash64("id"), "blocks"), "before": F.slice("bands", 1, F.col("band"))}

@@ -6,6 +6,7 @@ takes time in proportion to the page however deeply it nests.
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -44,12 +45,13 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``children`` counts the block elements directly inside it."""
+    """A block element. ``children`` and ``blocks`` count the block elements and the texts directly inside it."""
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None"
     children: int = 0
+    blocks: int = 0
 
 
 @dataclass
@@ -72,7 +74,7 @@ class Page:
 class _Reader:
     """Keeps the stack of open tags while a page is read."""
 
-    def __init__(self, skips_inline):
+    def __init__(self, skips_inline: Callable[[dict[str, str]], bool]):
         self.page = Page()
         self._skips_inline = skips_inline
         self._element = self.page.elements[0]
@@ -120,10 +122,11 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
+            self._element.blocks += 1
             self.page.blocks.append(Block(self._element, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max((depths[-1] for tag in tags if (depths := self._depths[tag])), default=-1)
 
     def _end_implied(self, tag: str) -> None:
@@ -157,7 +160,7 @@ class _Reader:
         return hidden or skipped or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def read_page(html: str, skips_inline=lambda attributes: False) -> Page:
+def read_page(html: str, skips_inline: Callable[[dict[str, str]], bool]) -> Page:
     """The visible text of a page, with character references decoded and each run of white space as one space.
 
     Scripts, styles, comments, controls and hidden elements are left out, and so are the inline elements for whose

@@ -46,7 +46,8 @@ class Features:
     def of(cls, text: str, metadata_slots: Sequence[int] = ()) -> "Features":
         words = word_hashes(text.lower())
         slots, counts = np.unique((words % HASHED_FEATURES).astype(np.int32), return_counts=True)
-        values = np.concatenate([np.sqrt(counts / max(len(words), 1)), np.ones(len(metadata_slots))], dtype=np.float32)
+        # A word counts by its presence, so that repeating a well-regarded one earns a text nothing.
+        values = np.repeat(np.float32([max(len(words), 1) ** -0.5, 1]), [len(slots), len(metadata_slots)])
         slots = np.concatenate([slots, np.array(metadata_slots, np.int32)])
         return cls(_structure(text, words, counts), slots, values)
 

@@ -57,6 +57,8 @@ class Vocabulary:
         no_word = whitespace.encode() + _WIDE_SPACE_LEADS + bytes(token.encode()[0] for token in self.special)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = _byte_table(whitespace.encode())[data[:-1]] & ~_byte_table(no_word)[data[1:]]
+        # The last byte of a text has been judged by the first of the next.
+        is_cut[edges[1:] - edges[0] - 1] = False
         is_cut[edges - edges[0]] = True
         cuts = (np.flatnonzero(is_cut) + edges[0]).astype(np.int32)
         chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
