@@ -8,7 +8,7 @@ Texts are read where they lie, and only the positions of their matches are shuff
 spans. Rows may repeat, and may share an id or lack one: each gets the spans of its own text. No rows give no rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -172,12 +172,19 @@ def _matches(text: Column, detector: Detector, place: int) -> Column:
 
 def _located_parts(docs: DataFrame, detectors: Sequence[Detector], id_col: str, text_col: str) -> DataFrame:
     """Each passing match with its detector, its scope, and its position, which is a running sum of sizes."""
+    # Most texts hold neither a secret nor a strong part, and nothing else needs to be looked for in those.
+    everything = [*detectors, SCOPE_BREAK]
+    leading = [place for place, each in enumerate(detectors) if each.role == SECRET or not each.weak]
 
     def all_matches(text: Column) -> Column:
-        def with_breaks(matches: Column) -> Column:
-            return F.when(F.size(matches) > 0, F.concat(matches, _matches(text, SCOPE_BREAK, len(detectors))))
+        def matches_of(places: Iterable[int]) -> list[Column]:
+            return [_matches(text, everything[place], place) for place in places]
 
-        return let(F.concat(*(_matches(text, each, place) for place, each in enumerate(detectors))), with_breaks)
+        def with_the_rest(found: Column) -> Column:
+            rest = matches_of(place for place in range(len(everything)) if place not in leading)
+            return F.when(F.size(found) > 0, F.concat(found, *rest))
+
+        return let(F.concat(*matches_of(leading)), with_the_rest)
 
     # The outer form keeps Spark from matching every text twice, the first time to see whether there is any match.
     matches = F.inline_outer(let(text_or_empty(text_col), all_matches))
