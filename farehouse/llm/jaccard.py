@@ -7,7 +7,9 @@
 4. A pair is a candidate only in the first band that it agrees on. Texts travel only to the tiles in which they have
    such a candidate, and there the full n-gram sets are compared.
 
-No step puts out the pairs of a group, unless :func:`similar_pairs` is asked for just that.
+No step puts out the pairs of a group, unless :func:`similar_pairs` is asked for just that. Counting every link of a
+large group of *different* near copies still takes all its tiles. :func:`drop_near_duplicates` needs no counts, and
+skips the tiles whose members it already knows to be connected.
 
 In all functions here, a text of fewer words than an n-gram is one n-gram. A null or wordless text has none and is
 similar to nothing. Rows that share an id are one document, judged by one of their texts. A row without an id cannot
@@ -18,7 +20,7 @@ from collections.abc import Callable, Iterator
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
@@ -31,8 +33,8 @@ from farehouse.llm.tasks import map_groups, with_computed
 from farehouse.llm.words import text_or_empty
 from farehouse.sources.scratch import materialize
 
-# A block holds about this many sets and n-grams at most.
-BLOCK_SETS, BLOCK_NGRAMS = 1024, 1_000_000
+# A block holds about this many n-grams. Every set counts as a thousandth of that at least, which bounds their number.
+BLOCK_LOAD, MIN_LOAD = 1_000_000, 1000
 TILE = ("bucket", "low_block", "high_block")
 
 
@@ -44,8 +46,15 @@ def jaccard_join(
     ``n_links`` counts the other documents that it is similar to, its copies included. A class is a connected group of
     linked documents, and goes by its lowest id.
     """
-    classes = _classify(_texts(docs, id_col, text_col), similarity)
-    return classes.select(F.col("id").alias(id_col), "class_id", "n_links")
+    texts = _texts(docs, id_col, text_col)
+    sketches = _sketches(texts, similarity)
+    sets = _distinct_sets(sketches)
+    found = _link_summaries(texts, _all_tiles(_bucket_members(sets)), similarity)
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    n_links = (F.col("copies") - 1 + or_zero("links")).alias("n_links")
+    classes = _with_class(sets, found).join(links, "id", "left").select("fingerprint", "salts", "class_id", n_links)
+    members = join_totals(sketches, classes.where("n_links > 0"), "fingerprint", "id", "left")
+    return members.select("id", F.coalesce("class_id", "id"), or_zero("n_links")).toDF(id_col, "class_id", "n_links")
 
 
 def similar_pairs(
@@ -63,7 +72,8 @@ def similar_pairs(
         for low, high in zip(*np.nonzero(np.triu(jaccard)), strict=True):
             yield {"id": members[low]["id"], "other_id": members[high]["id"], "jaccard": jaccard[low, high]}
 
-    between_sets = _verify(texts, sets, similarity, pairs, "id long, other_id long, jaccard double")
+    tiles = _all_tiles(_bucket_members(sets))
+    between_sets = _verify(texts, tiles, similarity, pairs, "id long, other_id long, jaccard double")
     members = sketches.select(F.col("id").alias("other_id"), "fingerprint")
     copied = sets.where("copies > 1").select("fingerprint", "salts", "id")
     copies = join_totals(members, copied, "fingerprint", "other_id")
@@ -74,14 +84,19 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Keep one row of each class of :func:`jaccard_join`, that of the lowest id, and all rows without an id."""
-    classes = _classify(_texts(docs, id_col, text_col), similarity)
-    surplus = materialize(classes.where("id != class_id OR repeats > 1").select("id", "class_id"))
+    texts = _texts(docs, id_col, text_col)
+    sketches = _sketches(texts, similarity)
+    sets = _distinct_sets(sketches)
+    classes = _with_class(sets, _connecting_links(texts, sets, similarity)).where("copies > 1 OR id != class_id")
+    members = join_totals(sketches, classes.select("fingerprint", "salts", "class_id"), "fingerprint", "id", "left")
+    stays = F.col("id") == F.coalesce("class_id", "id")
+    surplus = materialize(members.where(~stays | (F.col("repeats") > 1)).select("id", stays.alias("stays")))
     key = unused_name(docs, "id")
 
     def by_id(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(ids.select(F.col("id").alias(key))), F.col(id_col) == F.col(key), how)
 
-    kept, repeated = by_id(surplus, "left_anti"), surplus.where("id = class_id")
+    kept, repeated = by_id(surplus, "left_anti"), surplus.where("stays")
     return kept if repeated.isEmpty() else kept.union(by_id(repeated, "left_semi").dropDuplicates([id_col]))
 
 
@@ -110,47 +125,79 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return materialize(sets.select("fingerprint", "salts", "copies", "first.*"))
 
 
-def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each id with its ``repeats``, ``class_id`` and ``n_links``."""
-    sketches = _sketches(texts, similarity)
-    sets = _distinct_sets(sketches)
+def _with_class(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the ``class_id`` that the :func:`_link_summaries` give each row's id."""
+    roots = connected_components(found.select("id", "reaches")).withColumnRenamed("node", "id")
+    return rows.join(roots, "id", "left").withColumn("class_id", F.coalesce("root", "id")).drop("root")
+
+
+def _connecting_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough :func:`_link_summaries` to connect every class.
+
+    Comparing each block with its neighbours is complete for buckets of one or two blocks, and already joins up most of
+    a large group. In larger buckets, only the sets outside the main class then have to meet all others.
+    """
+    members, block = materialize(_bucket_members(sets)), F.col("block")
+    neighbours = _tiles(members, F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
+    found, crowded = _link_summaries(texts, neighbours, similarity), members.where("blocks > 2")
+    if crowded.isEmpty():
+        return found
+    return found.union(_link_summaries(texts, _tiles_outside_main_class(_with_class(crowded, found)), similarity))
+
+
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """Each set in every bucket that it shares: its ``block`` of the ``blocks``, and the band hashes ``before``."""
+    banded = sets.withColumn("load", F.greatest("size", F.lit(MIN_LOAD)))
+    placed = banded.select("id", "load", F.posexplode("bands").alias("band", "bucket"))
+    blocks = F.ceil(F.sum("load") / BLOCK_LOAD).alias("blocks")
+    buckets = salted_totals(placed, "bucket", "id", F.count("*").alias("sets"), blocks).where("sets > 1").drop("sets")
+    shared = join_totals(placed.drop("load"), buckets, "bucket", "id").join(banded, "id")
+    own = [_block_among(F.col("blocks")).alias("block"), F.slice("bands", 1, F.col("band")).alias("before")]
+    return shared.select("bucket", "blocks", "id", "text_hash", "copies", "load", *own)
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def _tiles(members: DataFrame, first_partner: Column, last_partner: Column) -> DataFrame:
+    """Each member once for every tile that its block forms with the given blocks."""
+    tiled = members.withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
+    ends = [F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")]
+    return tiled.select("bucket", *ends, "block", "id", "text_hash", "copies", "before")
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    return _tiles(members, F.lit(0), F.col("blocks") - 1)
+
+
+def _tiles_outside_main_class(members: DataFrame) -> DataFrame:
+    """Cut each bucket anew, with its largest class in the last blocks, which form no tiles among themselves."""
+    placed = members.withColumn("part", F.struct("bucket", "class_id"))
+    parts = salted_totals(placed, "part", "id", F.sum("load").alias("load")).select("part.*", "load", "salts")
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("load", "class_id"))["class_id"].alias("main_class"),
+        F.ceil(F.max("load") / BLOCK_LOAD).alias("main_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("other_blocks"),
+        F.bit_or("salts").alias("salts"),
+    )
+    is_main, main, others = F.col("class_id") == F.col("main_class"), F.col("main_blocks"), F.col("other_blocks")
+    block = F.when(is_main, others + _block_among(main)).otherwise(_block_among(others))
+    divided = join_totals(members, buckets.where(others > 0), "bucket", "id").withColumn("block", block)
+    return _tiles(divided, F.lit(0), F.when(is_main, others).otherwise(others + main) - 1)
+
+
+def _link_summaries(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each linked set of a tile, not each link: its ``links`` there, and the lowest id it ``reaches``."""
 
     def summarise(members: list[dict], jaccard: np.ndarray) -> Iterator[dict]:
-        """A row for each linked set rather than each link: how many documents it meets, and whom it can reach."""
         linked = jaccard > 0
         copies = np.array([member["copies"] for member in members])
         for member, partners, lowest in zip(members, linked, lowest_connected(linked), strict=True):
             if partners.any():
                 yield {"id": member["id"], "reaches": members[lowest]["id"], "links": copies[partners].sum()}
 
-    found = materialize(_verify(texts, sets, similarity, summarise, "id long, reaches long, links long"))
-    roots = connected_components(found.select("id", "reaches")).withColumnRenamed("node", "id")
-    outcomes = found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
-    grouped = sets.join(outcomes, "id", "left").select(
-        "fingerprint",
-        "salts",
-        F.coalesce("root", "id").alias("class_id"),
-        (F.col("copies") - 1 + or_zero("links")).alias("n_links"),
-    )
-    members = sketches.select("id", "repeats", "fingerprint")
-    classified = join_totals(members, grouped.where("n_links > 0"), "fingerprint", "id", "left")
-    return classified.withColumns({"class_id": F.coalesce("class_id", "id"), "n_links": or_zero("n_links")})
-
-
-def _tile_members(sets: DataFrame) -> DataFrame:
-    """One row for each set and tile that it belongs to, with its hashes in the bands ``before`` that tile's."""
-    banded = sets.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
-    totals = salted_totals(banded, "bucket", "id", F.count("*").alias("sets"), F.sum("size").alias("ngrams"))
-    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("ngrams") / BLOCK_NGRAMS)).alias("blocks")
-    buckets = totals.where("sets > 1").select("bucket", "salts", blocks)
-    shared = join_totals(banded.drop("size"), buckets, "bucket", "id")
-
-    placed = shared.join(sets.select("id", "text_hash", "copies", "bands"), "id").withColumns(
-        {"block": F.pmod(F.xxhash64("id"), "blocks"), "before": F.slice("bands", 1, F.col("band"))}
-    )
-    tiled = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    ends = [F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")]
-    return tiled.select("bucket", *ends, "block", "id", "text_hash", "copies", "before")
+    return materialize(_verify(texts, tiles, similarity, summarise, "id long, reaches long, links long"))
 
 
 def _candidates(members: list[dict]) -> np.ndarray:
@@ -167,7 +214,7 @@ def _candidates(members: list[dict]) -> np.ndarray:
 
 def _verify(
     texts: DataFrame,
-    sets: DataFrame,
+    tiles: DataFrame,
     similarity: Similarity,
     report: Callable[[list[dict], np.ndarray], Iterator[dict]],
     schema: str,
@@ -185,8 +232,7 @@ def _verify(
         jaccard[(jaccard < similarity.threshold) | ~_candidates(members)] = 0
         return report(members, jaccard)
 
-    members = _tile_members(sets)
-    needed = materialize(map_groups(members, TILE, with_candidate, members.schema))
+    needed = materialize(map_groups(tiles, TILE, with_candidate, tiles.schema))
     keys = ["id", "text_hash"]
     wanted = broadcast_if_small(materialize(needed.select(*keys).distinct()))
     with_texts = needed.join(texts.join(wanted, keys, "left_semi").dropDuplicates(keys), keys)

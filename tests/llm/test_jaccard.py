@@ -52,8 +52,7 @@ def texts() -> list:
 @pytest.mark.parametrize("tiled", [False, True], ids=["whole buckets", "tiles and no broadcast"])
 def test_classes_and_link_counts_agree_with_all_pairs(spark, monkeypatch, texts, tiled):
     if tiled:
-        monkeypatch.setattr(jaccard, "BLOCK_SETS", 6)
-        monkeypatch.setattr(jaccard, "BLOCK_NGRAMS", 20_000)
+        monkeypatch.setattr(jaccard, "BLOCK_LOAD", 6 * jaccard.MIN_LOAD)
         monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
     links = all_links(texts)
     lowest = lowest_reachable(range(len(texts)), links)
@@ -70,6 +69,12 @@ def test_pairs_link_copies_to_their_first_and_those_to_each_other(spark, texts):
     assert values(similar_pairs(numbered(spark, texts))) == expected
 
 
+def test_skipping_connected_blocks_loses_no_class(spark, monkeypatch, texts):
+    monkeypatch.setattr(jaccard, "BLOCK_LOAD", 3 * jaccard.MIN_LOAD)
+    lowest = lowest_reachable(range(len(texts)), all_links(texts))
+    assert values(drop_near_duplicates(numbered(spark, texts)), "doc_id") == sorted(set(lowest.values()))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, reworded(text, 1, 1)), (7, text), (8, prose(2)), (9, None), (None, text)]
@@ -93,7 +98,8 @@ def test_overlaps_are_exact():
     draw = np.random.default_rng(4)
     sets = [np.unique(draw.integers(9000, size=size, dtype=np.uint64)) for size in (1, 40, 5000, 8000)]
     found = overlaps(sets)
-    assert all(found[i, j] == found[j, i] == len(np.intersect1d(sets[i], sets[j])) for i, j in combinations(range(4), 2))
+    for i, j in combinations(range(4), 2):
+        assert found[i, j] == found[j, i] == len(np.intersect1d(sets[i], sets[j]))
 
 
 def test_components_of_a_long_path_a_star_and_random_edges(spark):
