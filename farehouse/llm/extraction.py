@@ -11,7 +11,7 @@ from math import sqrt
 
 from pyspark.sql import DataFrame
 
-from farehouse.llm.markup import Element, Page, read_page
+from farehouse.llm.markup import HEADINGS, Element, Page, read_page
 from farehouse.llm.tasks import with_computed
 from farehouse.llm.words import text_or_empty
 
@@ -29,6 +29,8 @@ FURNITURE_WORDS = frozenset(
 )
 # Words of class names that describe a layout or a topic, as in "has-sidebar", rather than the element itself.
 MODIFIER_WORDS = frozenset("category has no tag with without".split())
+# Tags whose names, such as "related-work" or "header", say nothing about their being furniture.
+FREELY_NAMED = HEADINGS | frozenset("main th thead tr".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 WRAPPER_TAGS = FURNITURE_TAGS | frozenset("article center div main section td".split())
 
@@ -108,7 +110,8 @@ def _total_by_path(page: Page) -> dict[Element, TagPath]:
         is_comment = tag == "article" and element.parent in within_article_tag
         if tag == "article" or element.parent in within_article_tag:
             within_article_tag.add(element)
-        is_furniture = is_comment or tag in FURNITURE_TAGS or (tag != "main" and _is_named_furniture(attributes))
+        is_named_so = tag not in FREELY_NAMED and _is_named_furniture(attributes)
+        is_furniture = is_comment or is_named_so or tag in FURNITURE_TAGS
         step = (parent, tag, name, is_furniture)
         if step not in known:
             known[step] = TagPath(parent, tag, is_furniture, tag == "article" or _is_named(attributes, ARTICLE_WORDS))
@@ -177,10 +180,16 @@ def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath,
     def damping(path: TagPath) -> float:
         return WRAPPER_DAMPING if path.tag in WRAPPER_TAGS and not path.parent.in_article else 1.0
 
+    def damping_inwards(path: TagPath) -> float:
+        """A table's cell belongs to the text around it, while a bare box amid paragraphs tends to be an insert."""
+        if path.tag == "div" and not path.has_children and body_tag != "div":
+            return WRAPPER_DAMPING
+        return 1.0 if path.tag == "td" and not path.has_children else damping(path)
+
+    body_tag = max(ratios, key=ratios.get, default=paths[0]).tag
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * damping(path))
     for path in paths[1:]:
-        is_data_cell = path.tag == "td" and not path.has_children
-        smoothed[path] = max(smoothed[path], smoothed[path.parent] * (1.0 if is_data_cell else damping(path)))
+        smoothed[path] = max(smoothed[path], smoothed[path.parent] * damping_inwards(path))
     return smoothed

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 
 TILE_QUERIES = 256
 TILE_CANDIDATES = 4096
-LARGEST_EXACT_DOUBLE = 2**53
+SAFELY_EXACT_DOUBLE = 2**52
 LARGEST_SCORE = 2**63 - 1
 
 
@@ -145,8 +145,10 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     if left.dtype.kind == "f":
         return np.nan_to_num(left @ right)
     left_doubles, right_doubles = left.astype(float), right.astype(float)
-    bounds = np.outer(np.abs(left_doubles).sum(axis=1), np.abs(right_doubles).max(axis=0, initial=0))
-    too_large = bounds >= LARGEST_EXACT_DOUBLE / 2
+    left_sums, right_peaks = np.abs(left_doubles).sum(axis=1), np.abs(right_doubles).max(axis=0, initial=0)
+    if left_sums.max() * right_peaks.max() < SAFELY_EXACT_DOUBLE:
+        return (left_doubles @ right_doubles).astype(np.int64)
+    too_large = np.outer(left_sums, right_peaks) >= SAFELY_EXACT_DOUBLE
     scores = np.where(too_large, 0, left_doubles @ right_doubles).astype(np.int64)
     for row in np.flatnonzero(too_large.any(axis=1)):
         exact = left[row].astype(object) @ right[:, too_large[row]].astype(object)

@@ -29,7 +29,8 @@ def prose(seed: object, words: int = 60, language: str = "north") -> str:
     """Sentences of an invented language, a few to a line."""
     draw = random.Random(f"{seed}{language}")
     tokens = ["".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(words)]
-    return "".join(token + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for token in tokens[:-1]) + tokens[-1] + "."
+    gaps = [*draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1], k=words - 1), "."]
+    return "".join(token + gap for token, gap in zip(tokens, gaps, strict=True))
 
 
 def reworded(text: str, seed: object, changes: int) -> str:

@@ -24,13 +24,15 @@ ARTICLE = f"<h1>Title</h1>{paragraphs(BODY)}"
 MENU = "<ul>" + "".join(f'<li><a href="/{seed}">{sentence(seed, 3)}</a>' for seed in range(12)) + "</ul>"
 NOTE, ADVERT, LEGAL = (sentence(seed, 20) for seed in ("note", "advert", "legal"))
 REMARKS = [f"<p>reader {seed}</p><p>{sentence(seed, 40)}</p>" for seed in range(10, 22)]
+SOUP = "<p> </p> <td> <table> </div> <div> <h1> <nav> <article> <a href=x> <svg> <li> a, \n < &".split(" ")
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>{NOTE}</p></header><nav>{MENU}</nav><main><article>{ARTICLE}
         <aside>{ADVERT}</aside><footer>{NOTE}</footer></article><section id="comments">{paragraphs(REMARKS, "article")}
         </section><form><p>{NOTE}</p><textarea>a <b></textarea></form></main><footer><p>{LEGAL}</p></footer>""",
     "class names": f"""<div class="page has-sidebar"><div class="cookieNotice"><p>{NOTE}</p></div><div class="post">
-        {ARTICLE}<div class="ad-slot"><p>{ADVERT}</p></div></div><div id="sidebar"><p>{sentence(5, 900)}</p></div></div>""",
+        {ARTICLE}<div class="ad-slot"><p>{ADVERT}</p></div></div>
+        <div id="sidebar"><p>{sentence(5, 900)}</p></div></div>""",
     "meaningless names": f"""<div class="c1">{MENU}</div><div class="c2">{NOTE}</div><div class="c3"><div class="c4">
         {ARTICLE}<div class="c5">{ADVERT}</div>{MENU}</div><div class="c6">{paragraphs(REMARKS, 'div class="c7"')}</div>
         </div><p>{LEGAL}</p>""",
@@ -42,6 +44,7 @@ LAYOUTS = {
     "title in a header": f"<article><header><h1>Title</h1><p>By someone</p></header>{paragraphs(BODY)}</article>",
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{'<br><br>'.join(BODY)}</div><div>{LEGAL}</div>",
     "wrapped paragraphs": f"<div><h1>Title</h1>{paragraphs([f'<p>{text}</p>' for text in BODY], 'div')}</div>{MENU}",
+    "box in the article": f'<article>{ARTICLE}<div class="x7">{ADVERT}</div></article>',
     "comments in the article": f"<article>{ARTICLE}<div>{paragraphs(REMARKS, 'article')}</div></article>",
 }
 
@@ -54,7 +57,8 @@ def test_only_the_article_is_left(layout):
 
 @pytest.mark.parametrize("container", ["article", "div"])
 def test_short_parts_of_an_article_follow_its_paragraphs(container):
-    parts = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>said</blockquote><table><tr><th>k<td>v</table><pre>x  y"
+    parts = """<h2 id="related-work">Part</h2><ul><li>one<li>two</ul><blockquote><p>said</blockquote>
+        <table><tr class="header"><th>k<td>v</table><pre>x  y"""
     page = f"<div>{NOTE}</div><{container}>{ARTICLE}{parts}</{container}>"
     assert main_text(page).split("\n") == ["Title", *BODY, "Part", "one", "two", "said", "k", "v", "x y"]
 
@@ -66,7 +70,7 @@ def test_short_parts_of_an_article_follow_its_paragraphs(container):
         ("<p>un<b>brok</b>en <a href='>'>link</a> and more of the text</p>", "unbroken link and more of the text"),
         ('<script>var t="</p>";</script><!-- <p>no</p> --><P>1 < 2<SCRIPT>never closed', "1 < 2"),
         ("<p><b>left open<br><p>next</i></div>", "left open\nnext"),
-        ("<p>seen<span hidden>x</span><button>Go</button><svg><text>y</text></svg></p><p style='display: none'>z", "seen"),
+        ("<p>a<span hidden>x</span><button>Go</button><svg><text>y</text></svg><p style='display: none'>z", "a"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("no markup at all", "no markup at all"),
@@ -87,7 +91,7 @@ def test_time_follows_the_size_of_a_hostile_page(piece):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <td> <table> </div> <div> <h1> <nav> <a href=x> <svg> <li> a, \n < &".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text(" ".join(pieces))
     assert all(line == " ".join(line.split()) != "" for line in text.splitlines())

@@ -53,11 +53,11 @@ def test_copies_follow_the_rates_and_repeat_in_any_partitioning(spark):
 
 
 def test_odd_rows_and_weights_have_defined_results(spark):
-    rows = [(0, "full", 5), (0, "full", 5), (None, "full", None), (2, "empty", -3), (3, "unweighted", 4), (4, "zero", 1)]
+    rows = [(0, "full", 5), (0, "full", 5), (None, "full", None), (2, "empty", -3), (3, "unlisted", 4), (4, "zero", 1)]
     docs = with_clashes(table(spark, rows, SIZED))
     weights = table(spark, [("full", 1), ("full", 1), ("empty", 5), ("zero", 0), ("absent", 2), (None, None)], WEIGHTS)
     plan = plan_mix(source_sizes(docs), weights, budget=10, max_rate=2)
-    assert values(plan) == [("empty", 0, 0, 0), ("full", 10, 20, 2), ("unweighted", 4, 0, 0), ("zero", 1, 0, 0)]
+    assert values(plan) == [("empty", 0, 0, 0), ("full", 10, 20, 2), ("unlisted", 4, 0, 0), ("zero", 1, 0, 0)]
     taken = [(None, 1), (None, 2), (0, 1), (0, 1), (0, 2), (0, 2)]
     assert values(mix_sources(docs, plan), "doc_id", "copy_no") == taken
     everything = mix_sources(docs, plan, keep_unused=True)

@@ -27,7 +27,7 @@ def test_many_ties_across_tiles_blocks_shards_and_merge_levels(spark, monkeypatc
     monkeypatch.setattr(search, "TILE_QUERIES", 3)
     monkeypatch.setattr(search, "TILE_CANDIDATES", 7)
     draw = random.Random(k)
-    rows = [(number - 20, [draw.randint(-2, 2) for _ in range(3)] if number % 3 else [2, 2, 2]) for number in range(240)]
+    rows = [(number, draw.choices(range(-2, 3), k=3) if number % 3 else [2, 2, 2]) for number in range(-20, 220)]
     queries, candidates = (with_clashes(table(spark, side, INTEGERS)) for side in (rows[::4], rows))
     found = top_k_search(queries, candidates, k, exclude_self=exclude_self, block_rows=25, merge_width=3)
     assert values(found) == brute_force(rows[::4], rows, k, exclude_self)
@@ -55,4 +55,5 @@ def test_unusable_vectors_take_no_part_and_repeats_take_several_ranks(spark):
 
 def test_nothing_is_found_without_queries_or_without_other_candidates(spark):
     one = table(spark, [(0, [1])], INTEGERS)
-    assert [top_k_search(*sides, 5).count() for sides in ((one, one), (one.limit(0), one), (one, one.limit(0)))] == [0] * 3
+    for sides in ((one, one), (one.limit(0), one), (one, one.limit(0))):
+        assert top_k_search(*sides, 5).count() == 0

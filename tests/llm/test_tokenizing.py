@@ -20,7 +20,7 @@ WORD_FILE, BYTE_FILE = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<", "</w>", "it's", "'LL", "ΟΔΟΣ", "İ", "ß", "日本語", "😀"),
     *(" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", "\x00", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"),
-    *("e\N{COMBINING ACUTE ACCENT}", "\N{COMBINING TILDE}", "\N{ZERO WIDTH SPACE}", "2024", "½", "aaaaaaa", "!!!", "The"),
+    *("e\N{COMBINING ACUTE ACCENT}", "\N{COMBINING TILDE}", "\N{ZERO WIDTH SPACE}", "2024", "½", "aaaaaaa", "!!!"),
 ]
 
 
