@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 WINDOW_CHARACTERS = 1 << 18
 FITTING_TASKS = 16
 
+# The fits of a text in a known language add up to about 1. Where they fall below this, the score falls with them.
+MIN_EVIDENCE = 0.5
+
 # The 32-bit golden ratio, a customary odd multiplier for hashing.
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -79,7 +82,7 @@ class LanguageModel:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         fits = self.kernel(self.spectrum.presence(texts)) @ self.coefficients
         evidence = np.maximum(fits, 0)
-        shares = evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), np.finfo(float).tiny)
+        shares = evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), MIN_EVIDENCE)
         best = zip(texts, fits.argmax(axis=1), strict=True)
         return [self.languages[column] if text else UNDETERMINED for text, column in best], shares.round(6)
 

@@ -67,6 +67,11 @@ def test_the_filter_drops_unreadable_and_unclear_texts_and_fills_in_labels(spark
     assert_extras_survive(kept)
 
 
+def test_a_script_that_the_model_has_never_seen_scores_low(spark, model):
+    foreign = numbered(spark, ["今天天气很好", "καλημέρα σε όλους", "".join(map(chr, range(0x4E00, 0x5400)))])
+    assert max(values(identify_language(foreign, model), "score")) < 0.4
+
+
 def test_a_model_without_examples_names_no_language_and_rejects_no_readable_text(spark):
     docs = table(spark, [(0, prose(1), None), (1, None, "north")], LABELLED)
     untrained = train_language_model(docs)
