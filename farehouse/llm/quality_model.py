@@ -20,7 +20,9 @@ from farehouse.llm.tasks import share, with_computed
 from farehouse.llm.words import distinct, ngram_hashes, text_or_empty, word_hashes
 
 HASHED_FEATURES = 1 << 16
-MAX_DEVIATIONS = 6
+
+# Statistics are cut off this far from their mean, so that one extreme value cannot outweigh all others.
+MAX_DEVIATIONS = 3
 
 # Kinds of byte whose shares of a text are statistics of its structure.
 BYTE_KINDS = (
