@@ -1,10 +1,11 @@
 """Audits of the money on trips that the row contract accepts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import cents, exact_sum, finite, money_or_zero
 from farehouse.functions.columns import add_up, or_zero
+from farehouse.operators.combine import one_row_each
 from farehouse.operators.contract import YELLOW_CONTRACT, is_accepted
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.quantiles import share_rank, values_at_ranks
@@ -32,6 +33,18 @@ def unbalanced_bills(trips: DataFrame) -> DataFrame:
     )
 
 
+def non_finite_amounts(bronze: DataFrame) -> DataFrame:
+    """By file and column, the NaN and infinite amounts that totals leave out, and how many are on accepted trips."""
+    accepted = is_accepted(YELLOW_CONTRACT.rules())
+
+    def counts(name: str) -> dict[str, Column]:
+        left_out = F.isnotnull(name) & F.isnull(finite(name))
+        figures = {"raw_rows": F.count_if(left_out), "accepted_rows": F.count_if(left_out & accepted)}
+        return {"column_name": F.lit(name), **figures}
+
+    return bronze.groupBy(*FILE_MONTH).agg(one_row_each(map(counts, (*YELLOW_CHARGES, "total_amount"))))
+
+
 def net_of_reversals(bronze: DataFrame) -> DataFrame:
     """Daily revenue before and after the charges that a reversal of the same trip and amount cancels.
 

@@ -78,6 +78,11 @@ def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.feed_gaps(yellow_trips(spark, data_dir))
 
 
+def non_finite_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count by file and column the NaN and infinite amounts that every total leaves out."""
+    return billing.non_finite_amounts(yellow_trips(spark, data_dir))
+
+
 def fare_component_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check by file and vendor whether the itemised charges add up to the total."""
     return billing.unbalanced_bills(accepted_trips(spark, data_dir))
