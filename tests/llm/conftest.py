@@ -3,10 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, reworded, table, with_clashes
-
-# A credential that is made up for the tests.
-LEAK = 'token = "madeup0123456789"'
+from tests.llm.corpus import DOCUMENTS, planted_documents, table, with_clashes
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -16,22 +13,6 @@ SCHEMAS = {
 }
 
 
-def planted_documents() -> list[tuple]:
-    """Sixty clean documents, then copies from id 100, a leak at 200, and rows with nulls or no letters from 300."""
-    names = list(SYLLABLES)
-    clean = [(number, prose(number, 120, names[number % 3]), names[number % 3], "clean") for number in range(60)]
-    planted = [
-        (100, clean[0][1], "north", "mirror"),
-        (101, reworded(clean[0][1], 1, 1), "north", "mirror"),
-        (200, f"{prose(200)} {LEAK} {prose(201)}", "north", "clean"),
-        (300, None, "north", "clean"),
-        (301, "", None, None),
-        (302, "404 - 500", "south", "clean"),
-        (303, prose(303, 120, "east"), None, None),
-    ]
-    return [(*row, row[1] and len(row[1]) or None) for row in [*clean, clean[1], *planted]]
-
-
 def write_tables(spark, folder: Path, rows: dict[str, list]) -> str:
     for name, schema in SCHEMAS.items():
         with_clashes(table(spark, rows.get(name, []), schema)).write.parquet(str(folder / f"{name}.parquet"))

@@ -18,6 +18,9 @@ SYLLABLES = {
     "east": "ко ва ни ще ло ду ри мя ст же".split(),
 }
 
+# A credential that is made up for the tests.
+LEAK = 'token = "madeup0123456789"'
+
 # Names that the operators use for their own working columns and results, and two that need quoting.
 CLASHING = (
     "id size Score salt salts bucket label rate target place found document row spans n_tokens token_ids n_words "
@@ -41,6 +44,22 @@ def reworded(text: str, seed: object, changes: int) -> str:
     return " ".join(words)
 
 
+def planted_documents() -> list[tuple]:
+    """Sixty clean documents, then copies from id 100, a leak at 200, and rows with nulls or no letters from 300."""
+    names = list(SYLLABLES)
+    clean = [(number, prose(number, 120, names[number % 3]), names[number % 3], "clean") for number in range(60)]
+    planted = [
+        (100, clean[0][1], "north", "mirror"),
+        (101, reworded(clean[0][1], 1, 1), "north", "mirror"),
+        (200, f"{prose(200)} {LEAK} {prose(201)}", "north", "clean"),
+        (300, None, "north", "clean"),
+        (301, "", None, None),
+        (302, "404 - 500", "south", "clean"),
+        (303, prose(303, 120, "east"), None, None),
+    ]
+    return [(*row, len(row[1]) if row[1] else None) for row in [*clean, clean[1], *planted]]
+
+
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]

@@ -5,7 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from farehouse.llm.queries import documents
 from farehouse.sources.scratch import materialize
-from tests.llm.conftest import LEAK
+from tests.llm.corpus import LEAK
 from tests.rows import values
 
 

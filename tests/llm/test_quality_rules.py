@@ -1,8 +1,6 @@
 """The rule ledger against plain Python, and policies and ablations against judging every document again."""
 
 import random
-import re
-from collections import Counter
 
 import pytest
 
@@ -19,20 +17,9 @@ from farehouse.llm.quality_rules import (
     store_ledger,
 )
 from tests.llm.corpus import in_id_order, numbered, prose, table, with_clashes
+from tests.llm.plain import BASE, measure
 from tests.rows import values
 
-BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
-
-def measure(text: str | None) -> tuple[int, ...]:
-    words = (text or "").encode().split()
-    lines = [line for line in (text or "").split("\n") if line.encode().split()]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
-    seen = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
-    symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len(b"".join(words).decode()), len(symbols), len(lines) - len(set(lines)), len(repeated)
-
 
 def test_measurements_agree_with_plain_python(spark):
     draw = random.Random(5)

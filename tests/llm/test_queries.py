@@ -8,16 +8,14 @@ from concurrent.futures import ThreadPoolExecutor
 from html import unescape
 
 import pytest
-from tokenizers import Tokenizer
 
 from farehouse.crosscheck import crosscheck_sql
 from farehouse.llm import queries, secrets, tasks
 from farehouse.llm.quality_rules import build_ledger
 from farehouse.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.llm.conftest import planted_documents
-from tests.llm.test_quality_rules import BASE, measure
-from tests.llm.test_tokenizing import path_of
+from tests.llm.corpus import planted_documents
+from tests.llm.plain import BASE, library_tokenizer, measure
 from tests.rows import values
 
 ROWS = len(planted_documents())
@@ -91,7 +89,7 @@ def test_rule_verdicts_agree_with_plain_python(spark, medium_dir, texts):
 
 
 def test_token_counts_and_digests_agree_with_the_library(spark, medium_dir, texts):
-    library = Tokenizer.from_file(str(path_of(queries.VOCABULARY_FILE)))
+    library = library_tokenizer(queries.VOCABULARY_FILE)
     counts, digests = [], []
     for doc_id, text in texts.items():
         ids = library.encode(text, add_special_tokens=False).ids

@@ -1,9 +1,7 @@
 """Token counts, ids and decoded texts against the tokenizers library."""
 
 import json
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -15,6 +13,7 @@ from farehouse.llm import bpe, vocabulary
 from farehouse.llm.token_counts import TokenCounter, count_merges, count_tokens
 from farehouse.llm.vocabulary import Vocabulary
 from tests.llm.corpus import assert_extras_survive, in_id_order, numbered, prose, table, with_clashes
+from tests.llm.plain import library_tokenizer
 
 WORD_FILE, BYTE_FILE = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [
@@ -24,14 +23,10 @@ PIECES = [
 ]
 
 
-def path_of(file: str) -> Path:
-    return Path(os.environ[vocabulary.FOLDER_VARIABLE], file)
-
-
 @pytest.fixture(scope="module", params=[WORD_FILE, BYTE_FILE])
 def tools(request) -> tuple[Tokenizer, bpe.Codec, TokenCounter]:
     loaded = Vocabulary.load(request.param)
-    return Tokenizer.from_file(str(path_of(request.param))), bpe.Codec(loaded), TokenCounter(loaded)
+    return library_tokenizer(request.param), bpe.Codec(loaded), TokenCounter(loaded)
 
 
 def assert_as_library(tools, texts: list[str]) -> None:
@@ -90,7 +85,7 @@ def test_decoding_skips_what_is_not_an_id(spark):
 
 
 def test_a_tokenizer_that_would_be_approximated_is_refused():
-    definition = json.loads(path_of(WORD_FILE).read_text("utf-8"))
+    definition = json.loads(library_tokenizer(WORD_FILE).to_str())
     definition["model"]["byte_fallback"] = True
     with pytest.raises(ValueError, match="byte_fallback"):
         Vocabulary(definition)
