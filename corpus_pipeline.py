@@ -1,7 +1,10 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet and read back as the next stage's
-``docs``, so a lost executor costs part of one stage at most. All stages but the last keep the documents' columns.
+``docs``, so a lost executor costs part of one stage at most. All stages but the last return the documents' columns.
+
+Other columns are dropped, whatever their names. Texts are read whole, however long. Unless a stage says otherwise, it
+passes on nulls in any column, empty texts and repeated rows as they are, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +25,17 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, null and empty ones included, or fit no labelled language clearly.
 
-    A missing ``lang`` is filled in with the predicted one.
+    A missing ``lang`` is filled in with the predicted one, the first in alphabetical order on a tie. If no document
+    has a ``lang``, all that have a letter stay.
     """
     return keep_identified(docs.select(*DOCUMENT_COLUMNS), train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies, and one of repeated rows."""
+    """Keep the document with the lowest id of each group of copies and near copies, and one of repeated rows.
+
+    Documents without an id or without words are nobody's copies, and stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -40,7 +47,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin the documents until each source has its share of the words. Copies keep their ``doc_id``."""
+    """Repeat or thin the documents until each source has its share of the words. Copies keep their ``doc_id``.
+
+    Null is a source of its own, and a source without any words is left out. Rows that share an id are taken alike.
+    """
     plan = queries.standard_mix(docs.select("source", word_count("text").alias("size")))
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), plan).select(*DOCUMENT_COLUMNS)
 
@@ -62,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a data folder through all stages. No documents give no rows."""
+    """Take the ``documents`` of a data folder through all stages."""
     docs = queries.documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
