@@ -14,7 +14,7 @@ from farehouse.operators.combine import stack
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 32
 REACHES_PER_SLOT = 6
-FILTER_WORDS = 2**22
+FILTER_WORDS = 2**21
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -46,7 +46,7 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> Da
     """All rows whose keys occur in ``wanted``, and a few others, without shuffling them. Null keys match.
 
     ``wanted`` becomes a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, which is broadcast. However many rows
-    are wanted, it grows no larger: ten million keys let about one other row in 500 through, and more keys more.
+    are wanted, it grows no larger: ten million keys let about one other row in 100 through, and more keys more.
     """
     digest = F.xxhash64(*keys)
     word = F.pmod(digest, F.lit(FILTER_WORDS))
