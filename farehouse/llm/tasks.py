@@ -16,8 +16,9 @@ from farehouse.llm.frames import with_fields
 
 MAX_MODEL_BYTES = 512 * 1024 * 1024
 SLICE_ROWS = 128
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 OUTPUT_BATCH_ROWS = 4096
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _Pickled:
@@ -47,6 +48,8 @@ def slices(rows: pa.Array | pa.RecordBatch, max_rows: int = SLICE_ROWS) -> Itera
             part = part.slice(0, len(part) * 3 // 4)
         yield part
         start += len(part)
+    # Workers outlive their task, and Arrow would keep the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def with_arrays(
@@ -60,6 +63,7 @@ def with_arrays(
 
     ``compute`` gets an Arrow array for each input, a slice of rows at a time, and returns one for each new column.
     """
+    _keep_batches_small(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -93,6 +97,7 @@ def map_groups(
 
     Unlike ``applyInArrow`` this sends many groups in one batch, which matters when most have two or three rows.
     """
+    _keep_batches_small(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,3 +107,12 @@ def map_groups(
             yield pa.RecordBatch.from_pylist(ready, arrow_schema)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send batches that fit a slice.
+
+    Its default of 64 MB is held several times over outside the heap, on both sides of every running task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)

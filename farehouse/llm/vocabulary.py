@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MEMO_BYTES = 64 * 1024 * 1024
+MEMO_BYTES = 32 * 1024 * 1024
 MEMO_KEY_BYTES = 64
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
