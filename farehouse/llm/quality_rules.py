@@ -7,6 +7,7 @@ answered from the bits.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from farehouse.sources.scratch import materialize
 
 WINDOW_WORDS = 8
 MAX_RULES = 63
+SENTENCE_ENDS = ".!?\"'”。！？"
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ def measurements(text: Column | str) -> Column:
 
     ``word_chars`` are the code points in words, and ``n_symbols`` those among ``#*$%&|<>``. Lines end at a line feed
     and count only if they hold a word; ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` are the words
-    in windows of ``WINDOW_WORDS`` that occur more than once, the first time included.
+    in windows of ``WINDOW_WORDS`` that occur more than once, the first time included. Windows are compared by a
+    64-bit hash.
     """
 
     def count(whole: Column, words: Column, lines: Column) -> Column:
@@ -77,7 +80,7 @@ def measurements(text: Column | str) -> Column:
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_finished_lines": F.regexp_count(whole, F.lit(r"""[.!?"'”。！？][^\S\n]*+(?:\n|\z)""")),
+            "n_finished_lines": F.size(F.filter(lines, _is_finished)),
             "n_repeat_words": let(_windows(words), _words_in_repeated),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
@@ -159,14 +162,25 @@ def deciding_rule(policy: Policy = CURRENT_POLICY, rules: Sequence[Rule] = RULES
     return F.when(~is_kept(policy, rules), F.coalesce(*rescuers))
 
 
+def _is_finished(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(whitespace))
+    return F.right(trimmed, F.lit(1)).isin(*SENTENCE_ENDS)
+
+
 def _long(number: int) -> Column:
     return F.lit(number).cast("long")
 
 
-def _windows(words: Column) -> Column:
-    """Every run of ``WINDOW_WORDS`` words, as a string."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(first_words, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)))
+def _windows(words: Column, size: int = WINDOW_WORDS) -> Column:
+    """A 64-bit hash of every run of ``size`` words, which is a power of two, from the hashes of the run's halves."""
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def paired(halves: Column) -> Column:
+        second_halves = F.slice(halves, size // 2 + 1, F.size(halves))
+        return F.transform(second_halves, lambda second, start: F.xxhash64(halves[start], second))
+
+    return let(_windows(words, size // 2), paired)
 
 
 def _words_in_repeated(windows: Column) -> Column:

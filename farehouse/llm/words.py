@@ -5,7 +5,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space means just the space and U+0009 to U+000D.
+WORD = r"\S+"
 
 # The 64-bit golden ratio, a customary odd multiplier for mixing hashes.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
