@@ -23,11 +23,14 @@ _SETTINGS_LOCK = threading.Lock()
 
 # Any session will do: no figure depends on these settings, nor on the session time zone.
 DEFAULT_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     NANOS_AS_LONG: "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
