@@ -63,10 +63,15 @@ class QualityModel:
     spread: np.ndarray
 
     def row(self, document: Features) -> tuple[np.ndarray, np.ndarray]:
-        """The machine's input: the hashed features, then the standardised statistics and a constant."""
+        """The machine's input: the hashed features, then the standardised statistics and a constant.
+
+        A statistic is one feature above its mean and another below, so that "too long is bad" does not teach that
+        "very short is good".
+        """
         standard = np.clip((document.structure - self.centre) / self.spread, -MAX_DEVIATIONS, MAX_DEVIATIONS)
-        dense = np.arange(HASHED_FEATURES, HASHED_FEATURES + len(standard) + 1, dtype=np.int32)
-        return np.concatenate([document.slots, dense]), np.concatenate([document.values, standard, [1]], dtype="f4")
+        values = np.append(standard, 1).astype(np.float32)
+        slots = HASHED_FEATURES + 2 * np.arange(len(values), dtype=np.int32) + (values < 0)
+        return np.concatenate([document.slots, slots]), np.concatenate([document.values, values])
 
     def scores(self, documents: Sequence[Features]) -> np.ndarray:
         return self.machine.chances(SparseRows.of([self.row(document) for document in documents]))
@@ -137,7 +142,7 @@ def _inputs(text_col: str, metadata: Sequence[Column | str]) -> list[Column]:
 
 def _fit(documents: Sequence[Features], labels: np.ndarray, training: Training) -> QualityModel:
     statistics = np.array([document.structure for document in documents or [Features.of("")]])
-    machine = FactorisationMachine(HASHED_FEATURES + statistics.shape[1] + 1, training.rank)
+    machine = FactorisationMachine(HASHED_FEATURES + 2 * statistics.shape[1] + 1, training.rank)
     model = QualityModel(machine, statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.01))
     if documents:
         machine.fit([model.row(document) for document in documents], labels, training)
