@@ -137,7 +137,7 @@ def test_rules_and_secret_scans_run_no_python_and_read_each_text_once(spark, sma
         rows.explain("formatted")
         plan = capsys.readouterr().out
         assert not re.search("Python|Pandas|Arrow", plan)
-        assert sum(mark in line for line in plan.splitlines()) == 1
+        assert sum(mark in node for node in plan.split("\n\n")) == 1
 
 
 @pytest.mark.parametrize("query", [queries.page_texts, queries.token_counts, queries.token_digests])
