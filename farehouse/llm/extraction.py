@@ -5,45 +5,30 @@ paragraphs carries much text and much punctuation. Both are totalled for each pa
 so that headings and lists follow their article, and fused into one score. Paths near the best score are content.
 """
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import sqrt
 
 from pyspark.sql import DataFrame
 
-from farehouse.llm.markup import HEADINGS, Element, Page, read_page
+from farehouse.llm.markup import Element, Page, read_page
+from farehouse.llm.page_parts import Part, is_named_furniture, parts_of
 from farehouse.llm.tasks import with_computed
 from farehouse.llm.words import text_or_empty
 
-# The tags, ARIA roles and words in class names or ids by which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended related "
-    "replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
-# Words of class names that describe a layout or a topic, as in "has-sidebar", rather than the element itself.
-MODIFIER_WORDS = frozenset("category has no tag with without".split())
-# Tags whose names, such as "related-work" or "header", say nothing about their being furniture.
-FREELY_NAMED = HEADINGS | frozenset("main th thead tr".split())
-ARTICLE_WORDS = frozenset("article entry post story".split())
-WRAPPER_TAGS = FURNITURE_TAGS | frozenset("article center div main section td".split())
+WRAPPER_TAGS = frozenset("article aside center dialog div footer form header main menu nav section td".split())
+TITLE_TAGS = ("h1", "h2")
+UNREAD_PARTS = (Part.FURNITURE, Part.MASTHEAD)
 
 # The share of a ratio that smoothing carries across the edge of a wrapper outside an article.
 WRAPPER_DAMPING = 0.35
-# How much more text counts inside a declared article, inside the main element, and beside the headline.
-ARTICLE_WEIGHT, MAIN_WEIGHT, HEADLINE_WEIGHT = 6.0, 3.0, 4.0
+# How much text counts inside each part of a page. A part within one of its own kind adds nothing.
+PART_WEIGHTS = {Part.ARTICLE: 6.0, Part.MAIN: 3.0, Part.LISTING: 0.1, Part.FURNITURE: 0.0, Part.MASTHEAD: 0.0}
+# How much more it counts beside the headline, and beside a heading that only stands in for one.
+HEADLINE_WEIGHT, STAND_IN_WEIGHT = 4.0, 2.5
 MAX_LINKED_SHARE = 0.6
 PAGE_WRAPPER_SHARE = 0.7
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
-
 
 @dataclass(eq=False)
 class TagPath:
@@ -51,15 +36,15 @@ class TagPath:
 
     parent: "TagPath | None"
     tag: str
-    is_furniture: bool = False
-    is_article: bool = False
+    part: Part | None
     has_children: bool = False
     blocks: int = 0
     length: int = 0
     linked: int = 0
     punctuation: int = 0
     weight: float = 1.0
-    in_article: bool = False
+    within: frozenset[Part] = frozenset()
+    holds_only_title: bool = False
 
 
 def extract_main_text(
@@ -79,11 +64,12 @@ def extract_main_text(
 
 def main_text(html: str, threshold: float = 0.6) -> str:
     """The blocks whose path scores at least ``threshold`` times the page's best, in page order, one on each line."""
-    page = read_page(html, skips_inline=_is_named_furniture)
+    page = read_page(html, skips_inline=is_named_furniture)
     path_of = _total_by_path(page)
     paths = list(dict.fromkeys(path_of.values()))
     _pardon_page_wrappers(paths)
-    _weigh(paths)
+    _weigh_by_part(paths)
+    _weigh_by_title(paths)
 
     prose = [path for path in paths if path.blocks and path.weight and not _is_link_list(path)]
     # Dividing by the root of the count is the geometric mean of a path's total and its mean for each block.
@@ -100,21 +86,12 @@ def _total_by_path(page: Page) -> dict[Element, TagPath]:
     """The path of each element. A step is a tag with its class or id; containers without either go by position."""
     path_of: dict[Element, TagPath] = {}
     known: dict[tuple, TagPath] = {}
-    within_article_tag: set[Element] = set()
-    for position, element in enumerate(page.elements):
-        tag, attributes, parent = element.tag, element.attributes, path_of.get(element.parent)
-        tag = "main" if attributes.get("role") == "main" else tag
-        is_container = element.children + element.blocks > 1
-        name = attributes.get("class") or attributes.get("id") or (position if is_container else "")
-        # HTML nests one article in another for a reader's comment.
-        is_comment = tag == "article" and element.parent in within_article_tag
-        if tag == "article" or element.parent in within_article_tag:
-            within_article_tag.add(element)
-        is_named_so = tag not in FREELY_NAMED and _is_named_furniture(attributes)
-        is_furniture = is_comment or is_named_so or tag in FURNITURE_TAGS
-        step = (parent, tag, name, is_furniture)
+    for position, (element, part) in enumerate(parts_of(page).items()):
+        parent, is_container = path_of.get(element.parent), element.children + element.blocks > 1
+        name = element.attributes.get("class") or element.attributes.get("id") or (position if is_container else "")
+        step = (parent, element.tag, name, part)
         if step not in known:
-            known[step] = TagPath(parent, tag, is_furniture, tag == "article" or _is_named(attributes, ARTICLE_WORDS))
+            known[step] = TagPath(parent, element.tag, part)
         path_of[element] = known[step]
         known[step].has_children |= element.children > 0
     for block in page.blocks:
@@ -126,65 +103,96 @@ def _total_by_path(page: Page) -> dict[Element, TagPath]:
     return path_of
 
 
-def _is_named(attributes: dict[str, str], vocabulary: frozenset[str]) -> bool:
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = {word.lower() for word in _NAME_PART.findall(name)}
-        if words & vocabulary and not words & MODIFIER_WORDS and not _GENERATED_NAME.search(name):
-            return True
-    return False
-
-
-def _is_named_furniture(attributes: dict[str, str]) -> bool:
-    return attributes.get("role") in FURNITURE_ROLES or _is_named(attributes, FURNITURE_WORDS)
+def _subtree_totals(paths: list[TagPath], figure: Callable[[TagPath], int]) -> dict[TagPath, int]:
+    """For each path, a figure added up over it and all paths that extend it."""
+    totals = {path: figure(path) for path in paths}
+    for path in reversed(paths[1:]):
+        totals[path.parent] += totals[path]
+    return totals
 
 
 def _is_link_list(path: TagPath) -> bool:
-    is_headline = path.tag == "h1" and path.in_article
+    is_headline = path.tag == "h1" and Part.ARTICLE in path.within
     return path.linked > MAX_LINKED_SHARE * (path.length + path.linked) and not is_headline
 
 
+def _inside(paths: list[TagPath], *parts: Part) -> set[TagPath]:
+    """The paths that end at, or lead through, one of the given parts."""
+    inside = set()
+    for path in paths:
+        if path.part in parts or path.parent in inside:
+            inside.add(path)
+    return inside
+
+
+def _page_wrappers(paths: list[TagPath]) -> set[TagPath]:
+    """The paths that hold every headline outside the masthead, or else every block of a page with any title."""
+    page, masthead = paths[0], _inside(paths, Part.MASTHEAD)
+    landmarks = _subtree_totals(paths, lambda path: path.tag in ("h1", "main") and path not in masthead)
+    if not landmarks[page]:
+        landmarks = _subtree_totals(paths, lambda path: path.tag in ("h1", "main"))
+    wrappers = {path for path in paths if 0 < landmarks[path] == landmarks[page]} - masthead
+    if any(path.tag in TITLE_TAGS for path in paths):
+        blocks = _subtree_totals(paths, lambda path: path.blocks)
+        wrappers |= {path for path in paths if blocks[path] == blocks[page] and path.tag != "header"}
+    return wrappers
+
+
 def _pardon_page_wrappers(paths: list[TagPath]) -> None:
-    """A form or the like that holds the headline or main element and most of the text is the page, not furniture."""
-    lengths = {path: 0 if path.tag == "h1" else path.length for path in paths}
-    landmarks = {path: int(path.tag in ("h1", "main")) for path in paths}
+    """A form or the like is the page, not furniture, if it holds the title and most of the text that would be left."""
+    wrappers, furniture = _page_wrappers(paths), _inside(paths, *UNREAD_PARTS)
+    lengths = {path: 0 if path.tag in TITLE_TAGS else path.length for path in paths}
+    outside = sum(length for path, length in lengths.items() if path not in furniture)
     for path in reversed(paths[1:]):
-        lengths[path.parent] += lengths[path]
-        landmarks[path.parent] += landmarks[path]
-    page = paths[0]
-    for path in paths:
-        if 0 < landmarks[path] == landmarks[page] and lengths[path] > PAGE_WRAPPER_SHARE * lengths[page]:
-            path.is_furniture = path.tag == "header"
+        holds_most = lengths[path] > PAGE_WRAPPER_SHARE * (lengths[path] + outside)
+        if path.part in UNREAD_PARTS and path in wrappers and holds_most:
+            path.part = None
+        if path.part not in UNREAD_PARTS:
+            lengths[path.parent] += lengths[path]
 
 
-def _weigh(paths: list[TagPath]) -> None:
+def _weigh_by_part(paths: list[TagPath]) -> None:
     """Let the markup say how much each path counts. Furniture counts nothing, except for an article's title."""
-    beside_headline = {path.parent for path in paths if path.tag == "h1" and path.blocks}
     for path in paths[1:]:
         above = path.parent
-        if path.tag == "h1" and above.is_furniture and above.parent.in_article:
-            above = above.parent
-        path.in_article = above.in_article or path.is_article
-        path.weight = 0.0 if path.is_furniture else above.weight
-        path.weight *= ARTICLE_WEIGHT if path.in_article and not above.in_article else 1
-        path.weight *= MAIN_WEIGHT if path.tag == "main" and above.weight < MAIN_WEIGHT else 1
-    near = set()
+        if path.tag in TITLE_TAGS and above.part is Part.MASTHEAD and above.within & {Part.ARTICLE, Part.MAIN}:
+            above.holds_only_title, above = True, above.parent
+        path.weight, path.within = above.weight, above.within
+        if path.part and path.part not in above.within:
+            path.weight *= PART_WEIGHTS[path.part]
+            path.within |= {path.part}
+
+
+def _weigh_by_title(paths: list[TagPath]) -> None:
+    """Favour the smallest container that holds more than the headline. Without one, links and subheadings stand in."""
+    titles = [path for path in paths if path.tag in TITLE_TAGS and path.blocks and path.weight >= 1]
+    headlines = [path for path in titles if path.tag == "h1" and not _is_link_list(path)]
+    chosen = set(headlines or titles)
+    others = _subtree_totals(paths, lambda path: path.blocks if path.weight and path not in chosen else 0)
+    near = set(chosen)
+    for path in reversed(paths[1:]):
+        if path in chosen or (path in near and not others[path]):
+            path.holds_only_title |= path.parent is not paths[0]
+            near.add(path.parent)
     for path in paths:
-        if path in beside_headline or path.parent in near:
+        if path in near or path.parent in near:
             near.add(path)
-            path.weight *= HEADLINE_WEIGHT
+            path.weight *= HEADLINE_WEIGHT if headlines else STAND_IN_WEIGHT
 
 
 def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
     """Raise each path to the highest ratio that reaches it through the tree, damped at each wrapper on the way."""
 
     def damping(path: TagPath) -> float:
-        return WRAPPER_DAMPING if path.tag in WRAPPER_TAGS and not path.parent.in_article else 1.0
+        return WRAPPER_DAMPING if path.tag in WRAPPER_TAGS and Part.ARTICLE not in path.parent.within else 1.0
 
     def damping_inwards(path: TagPath) -> float:
-        """A table's cell belongs to the text around it, while a bare box amid paragraphs tends to be an insert."""
+        """A title or a table's cell belongs to the text around it, while a bare box or a listing is an insert."""
+        if path.part is Part.LISTING and Part.LISTING not in path.parent.within:
+            return PART_WEIGHTS[Part.LISTING]
         if path.tag == "div" and not path.has_children and body_tag != "div":
             return WRAPPER_DAMPING
-        return 1.0 if path.tag == "td" and not path.has_children else damping(path)
+        return 1.0 if path.holds_only_title or (path.tag == "td" and not path.has_children) else damping(path)
 
     body_tag = max(ratios, key=ratios.get, default=paths[0]).tag
     smoothed = {path: ratios.get(path, 0.0) for path in paths}

@@ -24,6 +24,8 @@ ARTICLE = f"<h1>Title</h1>{paragraphs(BODY)}"
 MENU = "<ul>" + "".join(f'<li><a href="/{seed}">{sentence(seed, 3)}</a>' for seed in range(12)) + "</ul>"
 NOTE, ADVERT, LEGAL = (sentence(seed, 20) for seed in ("note", "advert", "legal"))
 REMARKS = [f"<p>reader {seed}</p><p>{sentence(seed, 40)}</p>" for seed in range(10, 22)]
+SIGNED = paragraphs([f"<b>reader {seed}</b><p>{sentence(seed, 80)}</p>" for seed in range(9)], 'div class="k9"')
+TEASERS = paragraphs([f'<h3><a href="/">More</a></h3><p>{sentence(seed, 40)}</p>' for seed in range(4)], "article")
 SOUP = "<p> </p> <td> <table> </div> <div> <h1> <nav> <article> <a href=x> <svg> <li> a, \n < &".split(" ")
 
 LAYOUTS = {
@@ -46,6 +48,19 @@ LAYOUTS = {
     "wrapped paragraphs": f"<div><h1>Title</h1>{paragraphs([f'<p>{text}</p>' for text in BODY], 'div')}</div>{MENU}",
     "box in the article": f'<article>{ARTICLE}<div class="x7">{ADVERT}</div></article>',
     "comments in the article": f"<article>{ARTICLE}<div>{paragraphs(REMARKS, 'article')}</div></article>",
+    "unnamed comments in the article": f"<article>{ARTICLE}<section><h3>9 so far</h3>{SIGNED}</section></article>",
+    "comments beside the body": f"<div><h1>Title</h1><div>{paragraphs(BODY)}</div><div>{SIGNED}</div></div>",
+    "teasers as articles": f"<div>{ARTICLE}</div><div>{TEASERS}</div>",
+    "misleading wrapper": f"""<header><h1>Site</h1></header><div class="layout-sidebar"><div>{ARTICLE}</div>
+        <div class="sidebar"><p>{sentence(5, 900)}</p></div></div>""",
+    "page named for its header": f'<div class="fixed-header">{MENU}<div>{ARTICLE}</div><p>{LEGAL}</div>',
+    "misleading article": f'<article class="comments-open">{ARTICLE}</article><div class="comments">{SIGNED}</div>',
+    "form without a headline": f"<form>{MENU}<div><h2>Title</h2>{paragraphs(BODY)}</div><footer>{LEGAL}</footer>",
+    "subheading as title": f"""<div><h1><a href="/">Site</a></h1><p>{NOTE}</p></div><div><h2>Title</h2>
+        {paragraphs(BODY)}</div><div><p>{sentence(5, 120)}</p></div>""",
+    "subheading in a header": f"<article><header><h2>Title</h2></header>{paragraphs(BODY)}</article>",
+    "title in the main header": f"<main><header><h1>Title</h1><p>By someone</p></header>{paragraphs(BODY)}</main>",
+    "title in a box": f"<div><div><h1>Title</h1></div><div>{paragraphs(BODY)}</div></div><p>{LEGAL}</p>",
 }
 
 
@@ -63,6 +78,16 @@ def test_short_parts_of_an_article_follow_its_paragraphs(container):
     assert main_text(page).split("\n") == ["Title", *BODY, "Part", "one", "two", "said", "k", "v", "x y"]
 
 
+@pytest.mark.parametrize("opening", ["<h2>Part</h2>", "<b>Why?</b>", "<p>It began.</p>"])
+def test_sections_of_an_article_are_not_taken_for_comments(opening):
+    sections = paragraphs([f"{opening}<p>{text}</p>" for text in BODY], "section")
+    assert main_text(f"<article>{ARTICLE}{sections}</article>").split("\n")[6::2] == BODY
+
+
+def test_a_page_of_nothing_but_posts_keeps_them():
+    assert all(sentence(seed, 80) in main_text(f"{MENU}<div>{SIGNED}</div>") for seed in range(9))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -76,8 +101,10 @@ def test_short_parts_of_an_article_follow_its_paragraphs(container):
         ("no markup at all", "no markup at all"),
         (f'<div class="ad">{ADVERT}</div><article><h1>A.</h1><p>A.</article><footer>{LEGAL}', "A.\nA."),
         (f"<nav>{MENU}</nav><article></article><footer>{LEGAL}</footer>", ""),
+        (f'<div class="header"><h1>Site</h1><p>{NOTE}</div><aside><h2>More</h2><p>{ADVERT}</aside>', ""),
+        (f"<nav>{MENU}</nav><aside><h2>More</h2><p>{ADVERT}</aside>", ""),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html) == text
