@@ -83,21 +83,27 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one row of each class of :func:`jaccard_join`, that of the lowest id, and all rows without an id."""
+    """Keep one row of each class of :func:`jaccard_join`, that of the lowest id, and all rows without an id.
+
+    Of rows that share that id, it is one with the text by which they were judged.
+    """
     texts = _texts(docs, id_col, text_col)
     sketches = _sketches(texts, similarity)
     sets = _distinct_sets(sketches)
     classes = _with_class(sets, _connecting_links(texts, sets, similarity)).where("copies > 1 OR id != class_id")
     members = join_totals(sketches, classes.select("fingerprint", "salts", "class_id"), "fingerprint", "id", "left")
     stays = F.col("id") == F.coalesce("class_id", "id")
-    surplus = materialize(members.where(~stays | (F.col("repeats") > 1)).select("id", stays.alias("stays")))
-    key = unused_name(docs, "id")
-
-    def by_id(ids: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_small(ids.select(F.col("id").alias(key))), F.col(id_col) == F.col(key), how)
-
-    kept, repeated = by_id(surplus, "left_anti"), surplus.where("stays")
-    return kept if repeated.isEmpty() else kept.union(by_id(repeated, "left_semi").dropDuplicates([id_col]))
+    doubled = members.where(~stays | (F.col("repeats") > 1))
+    surplus = materialize(doubled.select("id", "text_hash", stays.alias("stays")))
+    key, text_key = unused_name(docs, "id"), unused_name(docs, "text_hash")
+    same_id, same_text = F.col(id_col) == F.col(key), F.hash(text_or_empty(text_col)) == F.col(text_key)
+
+    kept = docs.join(broadcast_if_small(surplus.select("id").toDF(key)), same_id, "left_anti")
+    repeated = surplus.where("stays").select("id", "text_hash").toDF(key, text_key)
+    if repeated.isEmpty():
+        return kept
+    judged = docs.join(broadcast_if_small(repeated), same_id & same_text, "left_semi")
+    return kept.union(judged.dropDuplicates([id_col]))
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

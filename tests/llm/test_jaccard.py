@@ -83,6 +83,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_extras_survive(kept)
 
 
+def test_rows_that_share_an_id_keep_the_text_they_were_judged_by(spark):
+    short, long = prose(1, 20), prose(2, 200)
+    docs = table(spark, [(5, short), (5, long), (5, short), (6, short)], "doc_id long, text string")
+    assert values(drop_near_duplicates(docs)) == [(5, long), (6, short)]
+
+
 def test_bands_reach_the_recall_asked_for():
     similarity = Similarity(recall=0.9, max_hashes=64)
     assert 1 - (1 - 0.8**similarity.rows) ** similarity.bands >= 0.9
