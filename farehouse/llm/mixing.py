@@ -63,7 +63,7 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """One row for each copy that the mix takes: the document, its ``copy_no`` from 1, and its source's plan.
+    """One row for each copy that the mix takes: the document, ``copy_no`` from 1 to ``n_copies``, its source's plan.
 
     With ``keep_unused``, a document that is not taken shows once, with a null ``copy_no``. So does one whose source the
     plan lacks. Rows that share an id, or have none, share a draw. Texts are not read, and no rows give no rows.
@@ -77,5 +77,6 @@ def mix_sources(
     rated = lookup_join(keyed(docs, source_col).drop(*PLAN_COLUMNS), keyed(plan, "source").drop("source"), [key])
     draw = F.shiftrightunsigned(F.xxhash64(id_col, F.lit(seed)), 64 - DRAW_BITS) / 2.0**DRAW_BITS
     copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
-    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int")))
-    return rated.drop(key).withColumn("copy_no", F.explode_outer(numbers) if keep_unused else F.explode(numbers))
+    counted = rated.drop(key).withColumn("n_copies", or_zero(copies).cast("int"))
+    numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies"))
+    return counted.withColumn("copy_no", F.explode_outer(numbers) if keep_unused else F.explode(numbers))

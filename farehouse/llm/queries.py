@@ -7,6 +7,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.columns import or_zero
 from farehouse.llm import bpe, mixing, quality_rules, search
 from farehouse.llm.extraction import extract_main_text
 from farehouse.llm.jaccard import jaccard_join
@@ -17,6 +18,7 @@ from farehouse.llm.token_counts import count_tokens
 from farehouse.llm.vocabulary import Vocabulary
 from farehouse.llm.words import text_or_empty, word_count
 from farehouse.operators.numbering import number_rows
+from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -118,18 +120,14 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the :func:`standard_mix` takes from every document. Rows that share an id are added up."""
-    docs = documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size"))
-    copies = mixing.mix_sources(docs, standard_mix(docs), keep_unused=True)
-
-    def words_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("size")).otherwise(0))
-
-    totals = copies.groupBy("doc_id", "source", "source_size", "target").agg(
-        words_where(F.coalesce("copy_no", F.lit(1)) == 1).alias("size"),
-        words_where(F.isnotnull("copy_no")).alias("taken"),
-    )
-    return totals.select("doc_id", "size", "source_size", "target", "taken", "source")
+    """The words that the :func:`standard_mix` takes from every document. Repeated rows stay repeated.
+
+    The sizes are stored, so that the texts are read once for both the plan and the copies.
+    """
+    docs = materialize(documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
+    copies, copy_no = mixing.mix_sources(docs, standard_mix(docs), keep_unused=True), or_zero("copy_no")
+    last_copies = copies.where(copy_no == F.col("n_copies")).withColumn("taken", copy_no * F.col("size"))
+    return last_copies.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def standard_mix(sized: DataFrame) -> DataFrame:

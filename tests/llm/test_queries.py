@@ -29,7 +29,7 @@ EXPECTED_ROWS = {
     queries.near_duplicate_classes: ROWS - 1,
     queries.secret_spans: ROWS,
     queries.token_digests: ROWS,
-    queries.source_mix: ROWS - 1,
+    queries.source_mix: ROWS,
 }
 
 
@@ -127,6 +127,14 @@ def test_the_mix_comes_near_its_targets_and_repeats_no_document_more_than_twice(
     assert sum(row.taken for row in rows) == pytest.approx(1.5 * sum(row.size for row in rows), rel=0.05)
 
 
+def test_the_mix_gives_each_row_its_own_size_without_a_shuffle_or_a_second_read(spark, planted_dir, capsys):
+    mix = queries.source_mix(spark, planted_dir)
+    mix.explain()
+    assert not re.search(r"\bExchange|text#", capsys.readouterr().out)
+    sizes = sorted((doc_id, len((text or "").split())) for doc_id, text, *_ in planted_documents())
+    assert values(mix, "doc_id", "size") == sizes
+
+
 def test_rules_and_secret_scans_run_no_python_and_read_each_text_once(spark, small_dir, capsys):
     docs = queries.documents(spark, small_dir)
     plans = {
