@@ -13,7 +13,7 @@ from farehouse.llm.extraction import extract_main_text
 from farehouse.llm.jaccard import jaccard_join
 from farehouse.llm.language import identify_language, train_language_model
 from farehouse.llm.quality_model import score_quality, train_quality_model
-from farehouse.llm.secrets import DETECTORS, scan_secrets
+from farehouse.llm.secrets import BASE_DETECTORS, scan_secrets
 from farehouse.llm.token_counts import count_tokens
 from farehouse.llm.vocabulary import Vocabulary
 from farehouse.llm.words import text_or_empty, word_count
@@ -91,7 +91,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials, with counts and a digest of the spans that need no second part."""
-    strong = [detector.kind for detector in DETECTORS if not detector.weak]
+    base = [detector.kind for detector in BASE_DETECTORS]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -101,8 +101,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return scan_secrets(documents(spark, data_dir)).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
-        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 

@@ -41,7 +41,8 @@ class Detector:
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/]"
 
-DETECTORS = (
+# The parts that need nothing around them to be recognised.
+BASE_DETECTORS = (
     Detector(
         "assign",
         SECRET,
@@ -51,6 +52,12 @@ DETECTORS = (
     ),
     Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}"),
     Detector("hex", SECRET, r"[0-9a-f]{32,}"),
+)
+
+DETECTORS = (
+    *BASE_DETECTORS,
+    # The user and password of a connection URL, which brings its own endpoint.
+    Detector("login", SECRET, r"""(?<=://)[\w.%+~-]*+:[^\s/?#@"<>,]++(?=@[\w\[])"""),
     Detector(
         "key",
         SECRET,

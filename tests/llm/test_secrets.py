@@ -12,10 +12,11 @@ from tests.rows import values
 
 ACCESS, HEX, KEY = "AKIA" + "MADEUP00" * 2, "0123abcd" * 4, "MadeUp/0" * 5
 URL, USER, PASSWORD = "postgres://db.example.test:5432", "user=nobody", "pwd: h4ck"
+CONNECTION = "postgres://nobody:h4ck!@db.example.test/shop"
 
 PIECES = [
     *(ACCESS, ACCESS[:15], HEX, HEX[:31], KEY, URL, USER, PASSWORD, "token = '", "API_KEY:", "secret=", "abcdefg"),
-    *(" ", " ", " ", "\n", "\n\n", "\n[other]\n", "😀é", " and so on" * 3),
+    *(" ", " ", " ", "\n", "\n\n", "\n[other]\n", "😀é", " and so on" * 3, CONNECTION),
 ]
 
 
@@ -74,6 +75,12 @@ def test_a_weak_part_needs_a_complementary_one_nearby_in_its_scope(spark):
     assert [[span.kind for span in spans] for spans in found] == list(cases.values())
 
 
+def test_the_login_of_a_connection_url_is_redacted_and_other_urls_stay(spark):
+    harmless = ["ssh://git@example.test:22", "https://example.test:8080?to=a@example.test", f"{URL}/a@b", f"{URL},a@b"]
+    redacted = in_id_order(redact_secrets(numbered(spark, [CONNECTION, "redis://:h4ck@cache", *harmless])), "text")
+    assert redacted == ["postgres://[SECRET]@db.example.test/shop", "redis://[SECRET]@cache", *harmless]
+
+
 def test_each_row_gets_the_spans_of_its_own_text(spark):
     rows = [(None, HEX), (None, None), (1, ""), (2, f"😀 {HEX}"), (2, f"😀 {HEX}"), (2, f"{ACCESS}.")]
     docs = with_clashes(table(spark, rows, "doc_id long, text string"))
