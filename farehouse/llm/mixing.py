@@ -28,9 +28,11 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float, max_rate: floa
 
     No ``target`` exceeds ``max_rate`` times its source's size. What a source cannot take is shared again among the
     others, by weight, until none is above its limit; if all are at theirs, the rest of the budget goes unused. A source
-    without a positive weight, or of size 0, gets a target and a ``rate`` of 0. Repeated weights add up.
+    without a positive, finite weight, or of size 0, gets a target and a ``rate`` of 0. Repeated weights add up.
     """
-    positive = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    # To Spark, NaN is above infinity.
+    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
+    positive = usable.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = materialize(join_with_null_keys(sizes, positive, ["source"], "left").fillna({"weight": 0.0}))
     size, weight = F.col("source_size"), F.col("weight")
     limit = size * float(max_rate)

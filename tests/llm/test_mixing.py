@@ -63,3 +63,10 @@ def test_odd_rows_and_weights_have_defined_results(spark):
     everything = mix_sources(docs, plan, keep_unused=True)
     assert values(everything, "doc_id", "copy_no") == [*taken, (2, None), (3, None), (4, None)]
     assert_extras_survive(everything, ["size", "rate", "target"])
+
+
+def test_weights_that_are_not_finite_take_nothing_from_the_other_sources(spark):
+    weights = {"endless": math.inf, "sound": 1, "undefined": math.nan}
+    sizes = source_sizes(table(spark, [(0, source, 10) for source in weights], SIZED))
+    plan = plan_mix(sizes, table(spark, weights.items(), WEIGHTS), budget=0.5, max_rate=2)
+    assert values(plan, "source", "target") == [("endless", 0), ("sound", 15), ("undefined", 0)]
