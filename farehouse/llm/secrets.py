@@ -10,6 +10,8 @@ spans. Rows may repeat, and may share an id or lack one: each gets the spans of
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ class Detector:
     """The leftmost, non-overlapping matches of ``pattern`` whose ``group`` has at least ``min_length`` characters.
 
     A span is a whole match, which must not be empty. A ``weak`` one needs a complementary part to be reported.
+    ``clues`` are strings of which a text must hold one for the pattern to match; looking for them is far cheaper.
     """
 
     kind: str
@@ -36,9 +39,11 @@ class Detector:
     weak: bool = False
     group: int = 0
     min_length: int = 1
+    clues: Sequence[str] = ()
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_ASSIGNMENT_SIGNS = (":", "=")
 _BASE64 = "[A-Za-z0-9+/]"
 
 # The parts that need nothing around them to be recognised.
@@ -49,15 +54,16 @@ BASE_DETECTORS = (
         rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
+        clues=_ASSIGNMENT_SIGNS,
     ),
-    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}"),
+    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", clues=("AKIA",)),
     Detector("hex", SECRET, r"[0-9a-f]{32,}"),
 )
 
 DETECTORS = (
     *BASE_DETECTORS,
     # The user and password of a connection URL, which brings its own endpoint.
-    Detector("login", SECRET, r"""(?<=://)[\w.%+~-]*+:[^\s/?#@"<>,]++(?=@[\w\[])"""),
+    Detector("login", SECRET, r"""(?<=://)[\w.%+~-]*+:[^\s/?#@"<>,]++(?=@[\w\[])""", clues=("://",)),
     Detector(
         "key",
         SECRET,
@@ -70,6 +76,7 @@ DETECTORS = (
         SECRET,
         rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret){_ASSIGNED}[^\s"',;]{{4,}}""",
         weak=True,
+        clues=_ASSIGNMENT_SIGNS,
     ),
     Detector(
         "user",
@@ -174,7 +181,8 @@ def _matches(text: Column, detector: Detector, place: int) -> Column:
 
         return F.when(F.size(matches) > 0, F.transform(F.slice(pieces, 1, F.size(matches)), measure))
 
-    return F.coalesce(let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), sizes), F.array())
+    may_match = reduce(or_, map(text.contains, detector.clues), F.lit(not detector.clues))
+    return F.coalesce(F.when(may_match, let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), sizes)), F.array())
 
 
 def _located_parts(docs: DataFrame, detectors: Sequence[Detector], id_col: str, text_col: str) -> DataFrame:
