@@ -20,6 +20,8 @@ from tokenizers import Tokenizer
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MEMO_BYTES = 32 * 1024 * 1024
 MEMO_KEY_BYTES = 64
+MEMO_PARTS = 256
+STRINGS_AT_ONCE = 16_384
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -87,31 +89,35 @@ class Vocabulary:
 class Memo:
     """Applies a function of many strings to lists of strings, but only to those that it does not remember.
 
-    Beyond ``MEMO_BYTES`` it forgets the newer half, since frequent strings tend to turn up early.
+    Beyond ``MEMO_BYTES`` it forgets the newer half, since frequent strings tend to turn up early. What a call adds
+    stays a part of its own, up to ``MEMO_PARTS`` of them, so that growing seldom needs room for a second copy.
     """
 
-    def __init__(self, compute: Callable[[np.ndarray], pa.Array]):
+    def __init__(self, compute: Callable[[list[str]], pa.Array]):
         self._compute = compute
-        self._keys, self._values = pa.array([], pa.string()), compute(np.array([], object))
+        self.entries = pa.table({"key": pa.array([], pa.string()), "value": compute([])})
 
     def __call__(self, lists: pa.ListArray) -> pa.ListArray:
         coded = lists.values.dictionary_encode()
-        places = pc.index_in(self._keys, coded.dictionary)
+        places = pc.index_in(self.entries["key"], coded.dictionary)
         known = places.drop_null().to_numpy()
+        remembered = self.entries["value"].filter(places.is_valid())
         missing = np.delete(np.arange(len(coded.dictionary)), known)
-        fresh_keys = coded.dictionary.take(missing)
-        fresh_values = self._compute(fresh_keys.to_numpy(zero_copy_only=False))
-        values = pa.concat_arrays([self._values.filter(places.is_valid()), fresh_values])
-        self._remember(fresh_keys, fresh_values)
+        values = pa.concat_arrays([*remembered.chunks, self._learn(coded.dictionary.take(missing))])
         in_order = values.take(np.argsort(np.concatenate([known, missing])))
         return pa.ListArray.from_arrays(lists.offsets, in_order.take(coded.indices))
 
-    def _remember(self, keys: pa.Array, values: pa.Array) -> None:
-        if self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
-            self._keys, self._values = (column[: len(column) // 2] for column in (self._keys, self._values))
+    def _learn(self, keys: pa.Array) -> pa.Array:
+        """The values of new strings. As Python objects they take many times their size, so only some go at once."""
+        starts = range(0, max(len(keys), 1), STRINGS_AT_ONCE)
+        values = pa.concat_arrays([self._compute(keys.slice(start, STRINGS_AT_ONCE).to_pylist()) for start in starts])
         is_short = pc.less_equal(pc.binary_length(keys), MEMO_KEY_BYTES)
-        self._keys = pa.concat_arrays([self._keys, keys.filter(is_short)])
-        self._values = pa.concat_arrays([self._values, values.filter(is_short)])
+        self.entries = pa.concat_tables([self.entries, pa.table({"key": keys, "value": values}).filter(is_short)])
+        while self.entries.nbytes > MEMO_BYTES:
+            self.entries = self.entries[: len(self.entries) // 2]
+        if self.entries["key"].num_chunks > MEMO_PARTS:
+            self.entries = self.entries.combine_chunks()
+        return values
 
 
 def word_by_word(
@@ -126,7 +132,7 @@ def word_by_word(
     """
     of_words = Memo(lambda words: pa.array([of_symbols(vocabulary.symbols(word)) for word in words], value_type))
 
-    def of_new_chunks(chunks: np.ndarray) -> pa.Array:
+    def of_new_chunks(chunks: list[str]) -> pa.Array:
         return combine(of_words(pa.array([tuple(vocabulary.words(chunk)) for chunk in chunks], pa.list_(pa.string()))))
 
     of_chunks = Memo(of_new_chunks)

@@ -52,6 +52,24 @@ def test_awkward_neighbours_are_tokenised_as_by_the_library_while_the_memo_keeps
         assert_as_library(tools, ["".join(draw.choices(PIECES, k=draw.randrange(12))) for _ in range(150)])
 
 
+def test_the_memo_stays_bounded_and_computes_few_strings_at_once(monkeypatch):
+    for name, limit in {"MEMO_BYTES": 2000, "MEMO_PARTS": 3, "STRINGS_AT_ONCE": 7}.items():
+        monkeypatch.setattr(vocabulary, name, limit)
+    calls = []
+
+    def lengths(strings: list[str]) -> pa.Array:
+        calls.append(strings)
+        return pa.array(map(len, strings), pa.int64())
+
+    memo = vocabulary.Memo(lengths)
+    for turn, size in enumerate([0, 0, 7, 14, 3, 3, 3, 900, 0, 20]):
+        lists = [["early"], [], [f"{turn}-{number}" for number in range(size)] * 2, ["long" * 100]]
+        assert memo(pa.array(lists)).to_pylist() == [list(map(len, strings)) for strings in lists]
+        assert memo.entries.nbytes <= 2000 and memo.entries["key"].num_chunks <= 3
+    assert max(map(len, calls)) == 7
+    assert sum("early" in strings for strings in calls) == 1
+
+
 def test_of_equal_pairs_the_leftmost_merges_first_and_stale_pairs_are_skipped():
     assert count_merges(list("aaab"), {("a", "a"): 0, ("a", "b"): 1, ("aa", "ab"): 2}) == 3
     assert count_merges(list("abc"), {("b", "c"): 0, ("a", "b"): 1}) == 1
