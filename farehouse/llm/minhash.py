@@ -53,7 +53,9 @@ class Similarity:
         for start in range(0, len(short), NGRAMS_AT_ONCE):
             permuted = np.multiply.outer(shuffles, short[start : start + NGRAMS_AT_ONCE])
             np.minimum(signature, permuted.min(axis=1), out=signature)
-        return (signature * mixers).reshape(self.bands, self.rows).sum(axis=1).view(np.int64)
+        hashes = (signature * mixers).reshape(self.bands, self.rows).sum(axis=1).view(np.int64)
+        # The low bits hold the band's number, so that not even a collision brings two bands into one bucket.
+        return hashes << self.bands.bit_length() | np.arange(self.bands)
 
     def _bands_for(self, rows: int) -> int:
         """The fewest bands b for which 1 - (1 - threshold ** rows) ** b reaches the recall."""

@@ -21,6 +21,9 @@ SYLLABLES = {
 # A credential that is made up for the tests.
 LEAK = 'token = "madeup0123456789"'
 
+# Five words, made up for the tests, whose hash begins with 32 zero bits. One run of words in four billion is like this.
+ZERO_RUN = "the cab numbers 22332 93092"
+
 # Names that the operators use for their own working columns and results, and two that need quoting.
 CLASHING = (
     "id size Score salt salts bucket label rate target place found document row spans n_tokens token_ids n_words "

@@ -100,6 +100,11 @@ def test_bands_reach_the_recall_asked_for():
         Similarity(threshold=0.01)
 
 
+@pytest.mark.parametrize("ngram", [0, 2**32 - 1, 2**32, 2**63, 2**64 - 1])
+def test_the_bands_of_a_set_never_share_a_bucket(ngram):
+    assert len(set(Similarity().band_hashes(np.array([ngram], np.uint64)))) == Similarity().bands
+
+
 def test_overlaps_are_exact():
     draw = np.random.default_rng(4)
     sets = [np.unique(draw.integers(9000, size=size, dtype=np.uint64)) for size in (1, 40, 5000, 8000)]

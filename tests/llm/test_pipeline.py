@@ -5,7 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from farehouse.llm.queries import documents
 from farehouse.sources.scratch import materialize
-from tests.llm.corpus import LEAK
+from tests.llm.corpus import DOCUMENTS, LEAK, ZERO_RUN, prose, table
 from tests.rows import values
 
 
@@ -31,5 +31,11 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, plante
     assert all(0 < n_tokens == len(ids) == len(decoded.split(" ")) for *_, n_tokens, ids, decoded in tokenized)
 
 
+def test_near_copies_are_removed_when_they_hold_words_that_hash_to_zero(spark, tmp_path):
+    texts = [f"{ZERO_RUN} {prose(1, 200)}", f"{ZERO_RUN} {prose(1, 200)} more", prose(2)]
+    docs = table(spark, [(number, text, "north", "clean", len(text)) for number, text in enumerate(texts)], DOCUMENTS)
+    assert values(corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path)), "doc_id") == [0, 2]
+
+
 def test_no_documents_give_no_rows(spark, textless_dir):
     assert corpus_pipeline.run(spark, textless_dir).count() == 0
