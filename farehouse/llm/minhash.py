@@ -49,7 +49,8 @@ class Similarity:
         """One 64-bit hash for each band of a set's MinHash signature. Different bands do not share values."""
         shuffles, mixers = self._multipliers
         signature = np.full(len(shuffles), np.iinfo(np.uint32).max, np.uint32)
-        short = (ngrams >> 32).astype(np.uint32)
+        # Zero would stay zero under every multiplier, and so be the whole signature of any set that holds it.
+        short = np.maximum(ngrams >> 32, 1).astype(np.uint32)
         for start in range(0, len(short), NGRAMS_AT_ONCE):
             permuted = np.multiply.outer(shuffles, short[start : start + NGRAMS_AT_ONCE])
             np.minimum(signature, permuted.min(axis=1), out=signature)

@@ -11,7 +11,7 @@ from farehouse.llm import frames, jaccard
 from farehouse.llm.components import connected_components
 from farehouse.llm.jaccard import drop_near_duplicates, jaccard_join, similar_pairs
 from farehouse.llm.minhash import Similarity, overlaps
-from tests.llm.corpus import assert_extras_survive, numbered, prose, reworded, table, with_clashes
+from tests.llm.corpus import ZERO_RUN, assert_extras_survive, numbered, prose, reworded, table, with_clashes
 from tests.rows import values
 
 
@@ -60,6 +60,12 @@ def test_classes_and_link_counts_agree_with_all_pairs(spark, monkeypatch, texts,
     assert values(jaccard_join(with_clashes(numbered(spark, texts)))) == expected
 
 
+def test_words_that_hash_to_zero_do_not_hide_a_text_from_its_near_copy(spark):
+    assert Similarity().ngrams(ZERO_RUN)[0] >> 32 == 0
+    texts = [prose(1, 200), f"{prose(1, 200)} {ZERO_RUN}", f"{prose(2, 200)} {ZERO_RUN}"]
+    assert values(jaccard_join(numbered(spark, texts))) == [(0, 0, 1), (1, 0, 1), (2, 2, 0)]
+
+
 def test_pairs_link_copies_to_their_first_and_those_to_each_other(spark, texts):
     sets = list(map(ngrams, texts))
     is_first = [sets.index(each) == number for number, each in enumerate(sets)]
