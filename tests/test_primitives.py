@@ -58,6 +58,14 @@ def test_three_years_of_minutes_are_numbered_by_even_tasks_without_a_stored_copy
     assert not numbered.inputFiles()
 
 
+def test_more_rows_make_more_ranges_rather_than_larger_ones(spark):
+    rows = timed_rows(spark, "id div 1000", 16_000_000).select("at")
+    numbered = number_rows_by_time(rows, "at", ["at"], "number")
+    sizes = values(numbered.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 16_000_000
+    assert max(sizes) <= 1_500_000
+
+
 @pytest.mark.parametrize(
     ("second", "stored_rows"),
     [("hash(id) % 9000", 0), ("if(id % 3 = 0, -7, id)", 40_000), ("if(id % 4 = 0, id * 900, 1 + id % 4 % 2)", 90_000)],
