@@ -5,7 +5,7 @@ Each zone is treated as a taxi rank: the k-th cab to drop off in one quarter hou
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum, ratio
@@ -18,47 +18,46 @@ from farehouse.sources.scratch import materialize
 # The queue in which a trip's passenger waited, and the one that its cab joins afterwards.
 PICKUP_QUEUE = ["pickup_slot", "pulocationid"]
 NEXT_QUEUE = ["next_slot", "dolocationid"]
+ARRIVAL_ORDER = ["dropoff_at", "pickup_at", "pulocationid"]
 
+# The most cabs of one queue that a task puts in order, and the consecutive trips whose links a task follows by itself.
+MAX_QUEUE_CABS = 1_000_000
+BLOCK_TRIPS = 250_000
 MERGES_PER_PASS = 3
 
 
 def link_trips(trips: DataFrame) -> DataFrame:
     """Distinct trips with a ``trip_no``, the ``next_no`` that their cab serves, and whether each ``is_first``.
 
-    Trips are numbered twice over the whole table, in pickup and in dropoff queue order. A place in a queue is then
-    a difference of two numbers, so a crowded queue is never sorted by one task.
+    Trips are numbered over the whole table in pickup queue order, so a queue's passengers have consecutive numbers.
+    A cab's next trip then follows from its own place, and trips are never joined to trips.
     """
     distinct = trips.select("pickup_at", "dropoff_at", *ROUTE).distinct()
-    pickup_slot, dropoff_slot = slot_number("pickup_at", QUARTER_HOUR), slot_number("dropoff_at", QUARTER_HOUR)
-    queued = distinct.withColumns({"pickup_slot": pickup_slot, "next_slot": dropoff_slot + 1})
+    queued = distinct.withColumn("pickup_slot", slot_number("pickup_at", QUARTER_HOUR))
     by_pickup = number_rows(queued, [*PICKUP_QUEUE, "pickup_at", "dropoff_at", "dolocationid"], "trip_no")
-    numbered = number_rows(by_pickup, [*NEXT_QUEUE, "dropoff_at", "pickup_at", "pulocationid"], "arrival_no")
+    arrivals = by_pickup.drop("pickup_slot").withColumn("next_slot", slot_number("dropoff_at", QUARTER_HOUR) + 1)
 
     passengers = by_pickup.groupBy(*PICKUP_QUEUE).agg(F.min("trip_no"), F.count("*"))
-    cabs = numbered.groupBy(*NEXT_QUEUE).agg(F.min("arrival_no").alias("first_arrival"), F.count("*").alias("cabs"))
-    queues = materialize(cabs.join(passengers.toDF(*NEXT_QUEUE, "first_trip", "passengers"), NEXT_QUEUE))
+    cabs = arrivals.groupBy(*NEXT_QUEUE).agg(F.count("*").alias("cabs"))
+    queues = materialize(cabs.join(passengers.toDF(*NEXT_QUEUE, "first_trip", "passengers"), NEXT_QUEUE, "left"))
 
-    place = F.col("arrival_no") - F.col("first_arrival")
-    served = queues.select(*NEXT_QUEUE, F.col("first_trip") + F.col("cabs")).toDF(*PICKUP_QUEUE, "first_unserved")
-    return (
-        numbered.join(queues, NEXT_QUEUE, "left")
-        .withColumn("next_no", F.when(place < F.col("passengers"), F.col("first_trip") + place))
-        .join(served, PICKUP_QUEUE, "left")
-        .withColumn("is_first", F.coalesce(F.col("trip_no") >= F.col("first_unserved"), F.lit(True)))
-        .select("trip_no", "next_no", "is_first", "pickup_at", "dropoff_at")
-    )
+    next_no = F.when(F.col("place") < F.col("passengers"), F.col("first_trip") + F.col("place"))
+    placed = _place_in_queues(arrivals, queues).select("trip_no", next_no.alias("next_no"), "pickup_at", "dropoff_at")
+    linked = _mark_first_trips(placed, queues, by_pickup.count() // BLOCK_TRIPS + 1)
+    return linked.select("trip_no", "next_no", "is_first", "pickup_at", "dropoff_at")
 
 
 def collapse_chains(linked: DataFrame) -> DataFrame:
     """One row per chain: its first ``pickup_at``, last ``dropoff_at`` and ``chain_length``.
 
-    This is random list contraction. Each merge joins about a third of the remaining links with one evenly spread
-    shuffle, so the steps are logarithmic in the longest chain and the total work is linear in the trips.
+    Links within a block of consecutive trips are followed in place. The pieces that span blocks are joined by random
+    list contraction: each merge joins about a third of the remaining links with one evenly spread shuffle, so the
+    steps are logarithmic in the longest chain and the total work is linear in the trips.
     """
-    pieces = linked.withColumn("chain_length", F.lit(1).cast("long"))
+    pieces = materialize(_merge_within_blocks(linked))
     is_whole = F.col("is_first") & F.isnull("next_no")
     chains, seeds = [], count()
-    while not chains or not pieces.where(~is_whole).isEmpty():
+    while not pieces.where(~is_whole).isEmpty():
         chains.append(pieces.where(is_whole))
         pieces = pieces.where(~is_whole)
         for _ in range(MERGES_PER_PASS):
@@ -74,6 +73,79 @@ def summarise_chains(chains: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("chains"), mean_span.alias("avg_span_seconds"))
 
 
+def _place_in_queues(arrivals: DataFrame, queues: DataFrame) -> DataFrame:
+    """Add each cab's ``place`` from 0, and its queue's figures. A crowded queue is never sorted by one task."""
+    crowded = F.broadcast(queues.where(F.col("cabs") > MAX_QUEUE_CABS))
+    place = F.row_number().over(Window.partitionBy(*NEXT_QUEUE).orderBy(*ARRIVAL_ORDER)) - 1
+    placed = arrivals.join(crowded, NEXT_QUEUE, "left_anti").withColumn("place", place).join(queues, NEXT_QUEUE, "left")
+    if crowded.isEmpty():
+        return placed
+    crowds = number_rows(arrivals.join(crowded, NEXT_QUEUE), [*NEXT_QUEUE, *ARRIVAL_ORDER], "arrival_no")
+    heads = F.broadcast(crowds.groupBy(*NEXT_QUEUE).agg(F.min("arrival_no").alias("first_arrival")))
+    place_in_crowd = F.col("arrival_no") - F.col("first_arrival")
+    return stack([placed, crowds.join(heads, NEXT_QUEUE).withColumn("place", place_in_crowd)])
+
+
+def _block_of(trip_no: Column | str) -> Column:
+    return F.call_function("div", trip_no, F.lit(BLOCK_TRIPS)).cast("int")
+
+
+def _mark_first_trips(trips: DataFrame, queues: DataFrame, blocks: int) -> DataFrame:
+    """Add ``is_first``, and leave each block in a task of its own, where :func:`_merge_within_blocks` needs it.
+
+    A queue's cabs serve a run of trip numbers. A marker at its start in each block says where the run ends.
+    """
+    served = queues.where(F.isnotnull("first_trip"))
+    last_served = F.col("first_trip") + F.least("cabs", "passengers") - 1
+    touched = served.withColumn("block", F.explode(F.sequence(_block_of("first_trip"), _block_of(last_served))))
+    start = F.greatest("first_trip", F.col("block").cast("long") * BLOCK_TRIPS)
+    markers = touched.select(start.alias("trip_no"), last_served.alias("last_served"))
+
+    in_blocks = stack([trips, markers]).repartitionById(blocks, _block_of("trip_no"))
+    served_until = F.max("last_served").over(Window.partitionBy(_block_of("trip_no")).orderBy("trip_no"))
+    is_first = F.coalesce(F.col("trip_no") > served_until, F.lit(True))
+    return in_blocks.withColumn("is_first", is_first).where(F.isnull("last_served"))
+
+
+def _merge_within_blocks(linked: DataFrame) -> DataFrame:
+    """One piece for each run of linked trips that stays in a block.
+
+    A block becomes an array in which each trip has a *hop* of some ``steps`` along its chain ``to`` a later place.
+    Hops are doubled until all have reached the last trip of their run.
+    """
+    trips, hops, ends = F.col("trips"), F.col("hops"), F.col("ends")
+
+    def hop(to: Column, steps: Column) -> Column:
+        return F.struct(to.alias("to"), steps.alias("steps"))
+
+    def first_hop(trip: Column, place: Column) -> Column:
+        to = (place + trip["next_no"] - trip["trip_no"]).try_cast("int")
+        return F.when(F.get(trips, to)["trip_no"] == trip["next_no"], hop(to, F.lit(1))).otherwise(hop(place, F.lit(0)))
+
+    def doubled(so_far: Column, _: Column) -> Column:
+        twice = F.transform(so_far, lambda one: hop(so_far[one["to"]]["to"], one["steps"] + so_far[one["to"]]["steps"]))
+        return F.when(F.exists(so_far, lambda one: so_far[one["to"]]["steps"] > 0), twice).otherwise(so_far)
+
+    def piece(place: Column) -> Column:
+        first, last = trips[place], trips[ends[place]["to"]]
+        return F.struct(
+            *(first[name].alias(name) for name in ("trip_no", "is_first", "pickup_at")),
+            *(last[name].alias(name) for name in ("next_no", "dropoff_at")),
+            (ends[place]["steps"] + 1).cast("long").alias("chain_length"),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct("trip_no", "next_no", "is_first", "pickup_at", "dropoff_at")))
+    blocks = (
+        linked.groupBy(_block_of("trip_no"))
+        .agg(in_order.alias("trips"))
+        .withColumn("hops", F.transform(trips, first_hop))
+        .withColumn("ends", F.aggregate(F.sequence(F.lit(1), F.lit(BLOCK_TRIPS.bit_length())), hops, doubled))
+    )
+    followers = F.filter(hops, lambda one: one["steps"] > 0)["to"]
+    starts = F.array_except(F.sequence(F.lit(0), F.size(trips) - 1), followers)
+    return blocks.select(F.inline(F.transform(starts, piece)))
+
+
 def _merge_neighbours(pieces: DataFrame, seed: int) -> DataFrame:
     """Let each piece pick one of its links, named after the later piece. Two that pick the same one are merged."""
     prefers_next = F.xxhash64("next_no", F.lit(seed)) < F.xxhash64("trip_no", F.lit(seed))

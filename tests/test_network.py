@@ -1,10 +1,14 @@
 """The network jobs against dense single-machine versions."""
 
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 
+from farehouse.crosscheck import crosscheck_sql
+from farehouse.network import chains as chaining
 from farehouse.network import queries
 from farehouse.network.catchments import catchments
 from farehouse.network.chains import collapse_chains, link_trips
@@ -12,7 +16,8 @@ from farehouse.network.communities import find_communities
 from farehouse.network.paths import fastest_paths
 from farehouse.network.rank import flow_rank
 from farehouse.session import local_table
-from tests.compare import ask
+from tests import awkward
+from tests.compare import ask, assert_matches_sql
 from tests.rows import accepted, trip, values, zones
 
 FLOWS = "from_id bigint, to_id bigint, trips bigint"
@@ -105,3 +110,25 @@ def test_a_chain_may_run_for_days(spark):
     shuttle = [trip(start + timedelta(minutes=15 * n), pulocationid=n % 2, dolocationid=1 - n % 2) for n in range(500)]
     chains = collapse_chains(link_trips(accepted(spark, [*shuttle, *shuttle[:50], trip()])))
     assert values(chains)[1:] == [(start, shuttle[-1]["tpep_dropoff_datetime"], 500)]
+
+
+def test_links_within_a_block_are_followed_without_a_merging_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(chaining, "_merge_neighbours", lambda *_: pytest.fail("The trips were shuffled to be merged"))
+    start = datetime(2024, 3, 8)
+    shuttle = [trip(start + timedelta(minutes=15 * n), pulocationid=n % 2, dolocationid=1 - n % 2) for n in range(40)]
+    assert values(collapse_chains(link_trips(accepted(spark, shuttle))), "chain_length") == [40]
+
+
+def test_chains_cross_blocks_and_crowded_queues(spark, monkeypatch, tmp_path, small_dir):
+    monkeypatch.setattr(chaining, "BLOCK_TRIPS", 50)
+    monkeypatch.setattr(chaining, "MAX_QUEUE_CABS", 20)
+    draw, start = random.Random(1), datetime(2024, 1, 15, 22)
+
+    def made_up_trip(within_seconds: int) -> dict:
+        origin, destination = draw.choices([1, 2, 3], [8, 1, 1], k=2)
+        pickup = start + timedelta(seconds=draw.randrange(within_seconds))
+        return trip(pickup, draw.randint(1, 20), pulocationid=origin, dolocationid=destination)
+
+    trips = [made_up_trip(seconds) for seconds in [3600] * 500 + [30_000] * 200]
+    data_dir = awkward.write_tables(tmp_path, small_dir, awkward.tables() | {"yellow_trips": [*trips, *trips[::9]]})
+    assert_matches_sql(queries.trip_chains(spark, data_dir).toArrow(), crosscheck_sql(queries.trip_chains), data_dir)
