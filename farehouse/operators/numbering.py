@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import epoch_micros
 from farehouse.sources.scratch import materialize
 
-# Ranges are sized to keep every core busy, within these limits. A task holds its range twice when it also sorts it for
-# a partitioned write, which takes about 400 MB for a million trips.
+# Ranges are sized to keep every core busy, within these limits. A task sorts its range, which takes about 200 MB for a
+# million trips.
 MIN_RANGE_ROWS, MAX_RANGE_ROWS = 20_000, 1_000_000
 MIN_PARALLELISM = 8
 SECONDS_PER_DAY = 86_400

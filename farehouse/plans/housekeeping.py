@@ -38,7 +38,8 @@ def compact(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """
     pickup = YELLOW_CONTRACT.pickup
     accepted = filter_valid_trips(bronze, YELLOW_CONTRACT.rules()).withColumn("pickup_month", month_start(pickup))
-    return warehouse.replace(BY_PICKUP_MONTH, spread_in_order(accepted, ["pickup_month", pickup]), ["pickup_month"])
+    ordered = spread_in_order(accepted, ["pickup_month", pickup])
+    return warehouse.replace(BY_PICKUP_MONTH, ordered, ["pickup_month"], presorted=True)
 
 
 def compaction_manifest(compacted: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ class History:
         """Store a batch's rows, in place of those of an earlier try, and return them as stored."""
         dated = rows.withColumn("pickup_month", month_start(self._pickup))
         ordered = dated.sortWithinPartitions("pickup_month", self._pickup)
-        stored = self._warehouse.replace_partition(self._table, ordered, {"batch_id": batch_id}, ["pickup_month"])
+        partition = {"batch_id": batch_id}
+        stored = self._warehouse.replace_partition(self._table, ordered, partition, ["pickup_month"], presorted=True)
         return stored.select(*rows.columns)
 
     def rows(self) -> DataFrame:
