@@ -14,6 +14,7 @@ from tests.rows import trip, values, yellow
 JOBS = [
     "reload_and_rebuild",
     "build_warehouse",
+    "export_quality_report",
 ]
 
 
