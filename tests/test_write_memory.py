@@ -15,6 +15,7 @@ JOBS = [
     "reload_and_rebuild",
     "build_warehouse",
     "export_quality_report",
+    "incremental_silver_append",
 ]
 
 
