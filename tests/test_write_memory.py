@@ -16,6 +16,7 @@ JOBS = [
     "build_warehouse",
     "export_quality_report",
     "incremental_silver_append",
+    "late_file_reconciliation",
 ]
 
 
