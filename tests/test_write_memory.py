@@ -19,6 +19,7 @@ JOBS = [
     "late_file_reconciliation",
     "run_quality_gates",
     "scheduled_monthly_run",
+    "quarantine_replay",
 ]
 
 
