@@ -20,6 +20,7 @@ JOBS = [
     "run_quality_gates",
     "scheduled_monthly_run",
     "quarantine_replay",
+    "stale_mart_rows",
 ]
 
 
