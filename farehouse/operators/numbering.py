@@ -12,7 +12,7 @@ from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import epoch_micros
@@ -22,7 +22,7 @@ from farehouse.sources.scratch import materialize
 # million trips.
 MIN_RANGE_ROWS, MAX_RANGE_ROWS = 20_000, 1_000_000
 MIN_PARALLELISM = 8
-SECONDS_PER_DAY = 86_400
+SECONDS_PER_SLOT, SECONDS_PER_DAY = 600, 86_400
 
 # The low part of ``monotonically_increasing_id`` counts the rows of a partition.
 IDS_PER_PARTITION = 2**33
@@ -93,22 +93,18 @@ def number_rows_by_time(
 def _time_ranges(timed: DataFrame) -> list[TimeRange]:
     """Even ranges of seconds.
 
-    The counts and their running sums stay in Spark, a day to a window. Only the places where a day may be cut are
-    fetched: one for each quiet day, and one for each range's worth of a busy day's rows.
+    Rows are counted by slots of ten minutes, since a count for each second would be nearly one for each row. Only the
+    slots that outweigh a range are counted again, by the second.
     """
     parallelism = max(timed.sparkSession.sparkContext.defaultParallelism, MIN_PARALLELISM)
-    seconds = timed.groupBy("_second").count().withColumn("day", F.floor(F.col("_second") / SECONDS_PER_DAY))
-    day, size = Window.partitionBy("day").orderBy("_second"), F.col("count")
-    in_day = F.sum(size).over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    earlier = F.sum(size).over(day.rowsBetween(Window.unboundedPreceding, 0)) - size
-    piece_rows = F.least(F.greatest(in_day / parallelism, F.lit(MIN_RANGE_ROWS)), F.lit(MAX_RANGE_ROWS))
-    cut = seconds.withColumns({"piece": F.floor(earlier / piece_rows), "alone": size > piece_rows})
-    pieces = cut.groupBy("day", "piece", "alone").agg(F.min("_second").alias("first"), F.sum(size).alias("rows"))
-
-    ordered = sorted(pieces.select("first", "rows", "alone").collect())
-    range_rows = min(max(sum(piece.rows for piece in ordered) / parallelism, MIN_RANGE_ROWS), MAX_RANGE_ROWS)
+    pieces = _pieces(timed, SECONDS_PER_SLOT, SECONDS_PER_DAY, parallelism)
+    range_rows = min(max(sum(piece.rows for piece in pieces) / parallelism, MIN_RANGE_ROWS), MAX_RANGE_ROWS)
+    if busy := {piece.first for piece in pieces if piece.alone and piece.rows > range_rows}:
+        finer = _pieces(timed.where(_start_of(SECONDS_PER_SLOT).isin(busy)), 1, SECONDS_PER_SLOT, parallelism)
+        pieces = [piece for piece in pieces if piece.first not in busy] + finer
+
     ranges = [TimeRange(-math.inf, 0)]
-    for first, count, alone in ordered:
+    for first, count, alone in sorted(pieces):
         is_crowded = alone and count > range_rows
         if is_crowded or ranges[-1].rows >= range_rows or ranges[-1].rows + count > 1.5 * range_rows:
             ranges.append(TimeRange(first, 0, is_crowded))
@@ -116,6 +112,26 @@ def _time_ranges(timed: DataFrame) -> list[TimeRange]:
     return ranges
 
 
+def _pieces(timed: DataFrame, step_seconds: int, span_seconds: int, parallelism: int) -> list[Row]:
+    """Runs of whole steps within a span: their ``first`` second, their ``rows``, and if they are one step ``alone``.
+
+    The counts of the steps and their running sums stay in Spark, a span to a window. Only the places where a span may
+    be cut are fetched: one for each quiet span, and one for each range's worth of a busy span's rows.
+    """
+    steps = timed.groupBy(_start_of(step_seconds).alias("_second")).count().withColumn("span", _start_of(span_seconds))
+    span, size = Window.partitionBy("span").orderBy("_second"), F.col("count")
+    in_span = F.sum(size).over(span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    earlier = F.sum(size).over(span.rowsBetween(Window.unboundedPreceding, 0)) - size
+    piece_rows = F.least(F.greatest(in_span / parallelism, F.lit(MIN_RANGE_ROWS)), F.lit(MAX_RANGE_ROWS))
+    cut = steps.withColumns({"piece": F.floor(earlier / piece_rows), "alone": size > piece_rows})
+    pieces = cut.groupBy("span", "piece", "alone").agg(F.min("_second").alias("first"), F.sum(size).alias("rows"))
+    return pieces.select("first", "rows", "alone").collect()
+
+
+def _start_of(seconds: int) -> Column:
+    return F.col("_second") - F.pmod("_second", F.lit(seconds))
+
+
 def _place_in_file(rows: DataFrame) -> Column:
     """A row's index in its Parquet file, or 0 for rows that do not come straight from one."""
     try:

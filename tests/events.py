@@ -35,6 +35,12 @@ def peak_task_bytes(events: list[dict]) -> int:
     return max(event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)
 
 
+def shuffled_rows(events: list[dict]) -> int:
+    """The rows that all tasks together wrote to shuffles."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def writes_sorted_by(events: list[dict], column: str) -> list[bool]:
     """For each plan that writes files, whether its last step is a sort by the column."""
 
