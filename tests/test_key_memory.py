@@ -18,6 +18,7 @@ JOBS = [
     "quarantine_replay",
     "run_quality_gates",
     "scheduled_monthly_run",
+    "stale_mart_rows",
 ]
 TRIPS = 20_000
 
